@@ -14,12 +14,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listweave.operators.components import (
-    TASK_ROWS,
-    Record,
-    solve_small_components,
-    with_component,
-)
+from listweave.operators.components import Record, solve_small_components, with_component
 from listweave.operators.copies import CopyGroups
 from listweave.operators.ranking import top_per_key
 from listweave.operators.records import as_side, both_ends, union_all
@@ -84,7 +79,7 @@ def _accept_dominant(edges: DataFrame, waiting: DataFrame) -> DataFrame:
     return accepted.select("type", "ofac_id", "uk_id", "closeness")
 
 
-def assign_one_to_one(pairs: DataFrame, copies: CopyGroups, task_rows: int = TASK_ROWS) -> DataFrame:
+def assign_one_to_one(pairs: DataFrame, copies: CopyGroups) -> DataFrame:
     """The accepted pairs: ``type``, ``ofac_id``, ``uk_id`` and ``closeness``.
 
     Components don't affect each other, so each one that fits in a task is gone through there.
@@ -104,12 +99,12 @@ def assign_one_to_one(pairs: DataFrame, copies: CopyGroups, task_rows: int = TAS
     )
     accepted = []
     while True:
-        edges = with_component(edges, "uk_queue", "ofac_queue", "type", task_rows)
+        edges = with_component(edges, "uk_queue", "ofac_queue", "type")
         edges = materialize(edges, "labelled")
         waiting = waiting.join(both_ends(edges, "queue", "type", "component").distinct(), _QUEUE)
         graph = union_all([edges, materialize(waiting, "waiting")])
         solved, large = solve_small_components(
-            graph, ["type", "component"], _assign_component, _RESULT_DDL, task_rows
+            graph, ["type", "component"], _assign_component, _RESULT_DDL
         )
         accepted.append(solved)
         if large.isEmpty():

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from listweave.limits import TASK_ROWS
 from listweave.workspace import materialize, ships_with_tasks
 
-TASK_ROWS = 200_000
-"""The most rows of a graph that one task holds in memory."""
-
 Record = dict[str, Any]
 Solver = Callable[[list[Record]], Iterable[Record]]
 
@@ -74,14 +72,12 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return renaming, materialize(remaining.distinct(), "edges")
 
 
-def with_component(
-    memberships: DataFrame, node: str, via: str, scope: str = "''", task_rows: int = TASK_ROWS
-) -> DataFrame:
+def with_component(memberships: DataFrame, node: str, via: str, scope: str = "''") -> DataFrame:
     """Add ``component``, a label shared by all nodes that chains of equal ``via`` values connect.
 
     Each value is reduced to a star around its lowest node, never to all pairs. The graph is then
     contracted, in a number of steps that grows with the logarithm of its size, until no more than
-    ``task_rows`` edges are left to merge in a task.
+    ``TASK_ROWS`` edges are left to merge in a task.
 
     Args:
         memberships: A table with a bigint column ``node`` and a column ``via``.
@@ -92,7 +88,7 @@ def with_component(
     stars = rows.join(hubs, ["scope", via]).selectExpr("scope", f"{node} AS node", "other")
     edges = materialize(stars.where("node <> other").distinct(), "edges")
     renamings = []
-    while edges.count() > task_rows:
+    while edges.count() > TASK_ROWS.of(edges):
         renaming, edges = _contract(edges, seed=len(renamings))
         renamings.append(renaming)
 
@@ -106,13 +102,13 @@ def with_component(
 
 
 def solve_small_components(
-    rows: DataFrame, keys: Sequence[str], solve: Solver, schema: str, task_rows: int = TASK_ROWS
+    rows: DataFrame, keys: Sequence[str], solve: Solver, schema: str
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``solve`` to the rows of each component, named by ``keys``, that fits in a task.
 
     Returns the results and the rows of the components that are too large.
     """
     keys = list(keys)
-    large = rows.groupBy(keys).count().where(f"count > {task_rows}")
+    large = rows.groupBy(keys).count().where(f"count > {TASK_ROWS.of(rows)}")
     solved = _solve_groups(rows.join(large, keys, "anti"), keys, solve, schema)
     return solved, materialize(rows.join(large, keys, "semi"), "large-components")

@@ -17,11 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS
 from listweave.operators.records import union_all
 from listweave.workspace import materialize, spread
 
-BUCKET_LIMIT = 128
-BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 Placement = tuple[int, int, int]
@@ -80,23 +79,17 @@ class EditIndex:
         column: The text column. Null texts pair with nothing.
         max_edits: The largest distance that a lookup returns.
         block: Columns that must be equal in both rows of a pair.
-        bucket_limit: The number of texts under one key above which they are filed again.
     """
 
     def __init__(
-        self,
-        texts: DataFrame,
-        column: str,
-        max_edits: int,
-        block: Sequence[str] = (),
-        bucket_limit: int = BUCKET_LIMIT,
+        self, texts: DataFrame, column: str, max_edits: int, block: Sequence[str] = ()
     ) -> None:
         self._column, self._max_edits, self._block = column, max_edits, list(block)
         self._crowded_keys: list[DataFrame] = []
         self._bytes = 0
 
         own_segments = [(0, segment, 0) for segment in range(max_edits + 1)]
-        crowded = f"texts > {bucket_limit}"
+        crowded = f"texts > {BUCKET_TEXTS.of(texts)}"
         pending, levels = self._whole(texts, column), []
         while True:
             filed = _file_under_segments(pending, own_segments, max_edits + 1)
@@ -129,9 +122,10 @@ class EditIndex:
         asked, entries = union_all(levels).drop("_rest", "_width"), self._entries
 
         # The planner sizes both sides as if each text had one key, so it is told what fits.
-        if self._bytes <= BROADCAST_BYTES:
+        room = BROADCAST_BYTES.of(probes)
+        if self._bytes <= room:
             entries = F.broadcast(entries)
-        elif self._table_bytes(probes, column) * len(placements) * len(levels) <= BROADCAST_BYTES:
+        elif self._table_bytes(probes, column) * len(placements) * len(levels) <= room:
             asked = F.broadcast(asked)
         else:
             entries = entries.hint("merge")

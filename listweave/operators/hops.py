@@ -6,12 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listweave.operators.components import (
-    TASK_ROWS,
-    Record,
-    solve_small_components,
-    with_component,
-)
+from listweave.operators.components import Record, solve_small_components, with_component
 from listweave.operators.records import union_all
 from listweave.workspace import materialize, ships_with_tasks
 
@@ -49,9 +44,7 @@ def _advance(rows: DataFrame) -> DataFrame:
     return materialize(waiting.join(reached, "id", "left"), "frontier")
 
 
-def hops_from_origins(
-    memberships: DataFrame, origins: DataFrame, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def hops_from_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """The ``id``, ``hops`` and lowest nearest ``origin_id`` of every node that an origin reaches.
 
     A component that fits in a task is searched there, so long chains cost no further Spark jobs.
@@ -67,11 +60,9 @@ def hops_from_origins(
     rows = memberships.join(shared, "value", "semi").join(starts.drop("hops"), "id", "left")
     rows, found, depth = materialize(rows, "frontier"), [starts], 0
     while not rows.where(_REACHED).isEmpty():
-        labelled = materialize(with_component(rows, "id", "value", task_rows=task_rows), "labelled")
+        labelled = materialize(with_component(rows, "id", "value"), "labelled")
         schema = "id bigint, hops int, origin_id bigint"
-        solved, rows = solve_small_components(
-            labelled, ["component"], _search_component, schema, task_rows
-        )
+        solved, rows = solve_small_components(labelled, ["component"], _search_component, schema)
         found.append(solved.withColumn("hops", F.col("hops") + depth))
         for _ in range(0 if rows.isEmpty() else _STEPS_BETWEEN_SPLITS):
             rows, depth = _advance(rows), depth + 1

@@ -6,32 +6,31 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listweave.limits import CROWDED_BEARERS
 from listweave.operators.edit_join import EditIndex
 from listweave.operators.records import as_side
 from listweave.operators.skew import tiled_join
 from listweave.schemas import OFAC, UK
 from listweave.workspace import materialize
 
-CROWDED_BEARERS = 100
-
 
 @dataclass(frozen=True)
 class NameLinks:
     """The pairs of a UK name and an OFAC name of one type that are within the edit limit.
 
+    A link is *crowded* if many records bear either of its names. Pairing the records of an
+    ordinary link is a bounded piece of work; crowded links need more care.
+
     Attributes:
         table: ``type``, ``uk_name``, ``ofac_name``, ``name_distance``, and how many records bear
             each name in ``uk_bearers`` and ``ofac_bearers``.
-        crowded_bearers: A link is crowded if either name has more bearers than this. Pairing the
-            records of an ordinary link is a bounded piece of work; crowded links need more care.
     """
 
     table: DataFrame
-    crowded_bearers: int = CROWDED_BEARERS
 
-    @property
+    @cached_property
     def _is_crowded(self) -> str:
-        return f"greatest(uk_bearers, ofac_bearers) > {self.crowded_bearers}"
+        return f"greatest(uk_bearers, ofac_bearers) > {CROWDED_BEARERS.of(self.table)}"
 
     @property
     def ordinary(self) -> DataFrame:

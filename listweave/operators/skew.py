@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.limits import BUSY_FACTS, TILE_ROWS
 from listweave.workspace import materialize
 
-TILE_ROWS = 500
-BUSY_FACTS = 200
-
 
 def _wide_partition_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
@@ -21,16 +19,14 @@ def _wide_partition_count(rows: DataFrame) -> int:
     return max(configured, 4 * spark.sparkContext.defaultParallelism)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join of two frames of distinct rows, with frequent keys spread over many tasks.
 
-    The rows of a frequent key are hashed into bands of about ``tile_rows`` on each side, and each
+    The rows of a frequent key are hashed into bands of about ``TILE_ROWS`` on each side, and each
     left band meets each right band in a tile of its own. Both inputs are read more than once, so
     they should be tables or cheap to compute.
     """
-    on = list(on)
+    on, tile_rows = list(on), TILE_ROWS.of(left)
     sides = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false"))
     grid = materialize(
         sides.groupBy(*on)
@@ -80,12 +76,11 @@ class SharedFacts:
         left_key: Sequence[str],
         right_key: Sequence[str],
         on: Sequence[str],
-        busy_facts: int = BUSY_FACTS,
     ) -> None:
         self._left, self._right = left, right
         self._left_key, self._right_key, self._on = list(left_key), list(right_key), list(on)
         counts = left.groupBy(*left_key).count()
-        busy = materialize(counts.where(f"count > {busy_facts}"), "busy-ids")
+        busy = materialize(counts.where(f"count > {BUSY_FACTS.of(left)}"), "busy-ids")
         self._busy = None if busy.isEmpty() else busy
 
     def attach(self, pairs: DataFrame) -> DataFrame:

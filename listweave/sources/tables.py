@@ -34,3 +34,13 @@ def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return combine_lists(
         read_table(spark, tables_dir, "uk_changes"), read_table(spark, tables_dir, "ofac_changes")
     )
+
+
+def stream_changes(
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow both change feeds as one stream, in the form of ``combine_lists``."""
+    return combine_lists(
+        stream_table(spark, tables_dir, "uk_changes", files_per_batch),
+        stream_table(spark, tables_dir, "ofac_changes", files_per_batch),
+    )

@@ -21,7 +21,6 @@ from listweave.operators.name_links import count_bearers, index_uk_names, link_t
 from listweave.operators.records import (
     as_list,
     as_side,
-    combine_lists,
     name_rows,
     of_list,
     union_all,
@@ -29,7 +28,7 @@ from listweave.operators.records import (
 )
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import LIST_NAMES, OFAC, RECORD_FIELDS, UK
-from listweave.sources.tables import read_lists, stream_table
+from listweave.sources.tables import read_lists, stream_changes, stream_table
 from listweave.sources.versioned import AppendTable, KeyedTable
 from listweave.streaming.job import StreamJob, accumulate, join_new_rows
 from listweave.workspace import in_parallel, scratch_path
@@ -158,13 +157,6 @@ class CrossListingLag(StreamJob):
         return self.pairs.read()
 
 
-def stream_changes(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Both change feeds of a folder of tables as one stream."""
-    return combine_lists(
-        *(stream_table(spark, tables_dir, f"{name}_changes", files_per_batch) for name in LIST_NAMES)
-    )
-
-
 def stream_apply_changes(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Follow both change feeds and return the latest state of every listing that they touch."""
     job = LatestListings(spark, output or scratch_path(spark, "latest-listings"))
