@@ -7,94 +7,98 @@ handed to a date parser, so unreadable text costs no exception and no session se
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listweave.rules import CircaPadding
+from listweave.rules import DEFAULT_RULES, CircaPadding
 
 # The month names of worded dates.
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 
-def _number(text: str, pattern: str) -> str:
-    """SQL for the digits that ``pattern`` captures in ``text``, or 0 if it doesn't match."""
-    return f"int('0' || regexp_extract({text}, r'{pattern}', 1))"
+def _parts(year: str, month: str, day: str, month_stands: str) -> str:
+    """SQL for a struct of numbers; ``month_stands`` if the month counts without a valid day."""
+    return f"struct({year} AS year, {month} AS month, {day} AS day, {month_stands} AS month_stands)"
 
 
-def _with_bounds(
-    rows: DataFrame, parts: str, month_stands: str, days: str, months: str, year_months: str
-) -> DataFrame:
-    """Replace the (year, month, day) struct column ``parts`` by a (first, last) struct.
+def _numeric_parts(text: str, numbers: str) -> str:
+    """The parts of ``17/08/1957``, given the first three slash-separated ``numbers`` in it."""
 
-    The finest valid precision wins. ``month_stands`` says whether the month counts although
-    the day is invalid; the last three arguments are the SQL paddings of each precision.
-    """
-    starts = f"""named_struct(
-        'year', make_date(nullif({parts}.year, 0), 1, 1),
-        'month', make_date(
-            nullif({parts}.year, 0), if({parts}.month BETWEEN 1 AND 12, {parts}.month, NULL), 1),
-        'day', {parts}.day)"""
-    bounds = f"""CASE
-        WHEN {parts}.day BETWEEN 1 AND day(last_day({parts}.month)) THEN struct(
-            date_add({parts}.month, {parts}.day - 1 - {days}) AS first,
-            date_add({parts}.month, {parts}.day - 1 + {days}) AS last)
-        WHEN {parts}.month IS NOT NULL AND {month_stands} THEN struct(
-            add_months({parts}.month, -{months}) AS first,
-            add_months(last_day({parts}.month), {months}) AS last)
-        ELSE struct(
-            add_months({parts}.year, -{year_months}) AS first,
-            last_day(add_months({parts}.year, 11 + {year_months})) AS last)
-        END"""
-    return rows.withColumn(parts, F.expr(starts)).withColumn(parts, F.expr(bounds))
-
-
-def with_numeric_range(rows: DataFrame) -> DataFrame:
-    """Add ``min_dob`` and ``max_dob`` for a cleaned ``dob`` like ``17/08/1957`` or ``00/00/1957``.
-
-    An unknown or invalid day widens the range to the month, and such a month to the year. Text
-    without a four-digit year in third place gets null bounds.
-    """
-    numbers = r"split(regexp_extract(dob, r'(?<!\d)\d+/\d+/\d+', 0), '/')"
-    year = _number("get(_numbers, 2)", r"\A(\d{4})\z")
-    month = _number("get(_numbers, 1)", r"\A(\d{2})\z")
-    day = _number("dob", r"\A(\d{2})/\d{2}/\d{4}\z")
-    cut = rows.selectExpr("*", f"{numbers} AS _numbers").selectExpr(
-        "*", f"struct({year} AS year, {month} AS month, {day} AS day) AS _range"
-    )
-    bounded = _with_bounds(cut, "_range", "true", "0", "0", "0")
-    return bounded.selectExpr(*rows.columns, "_range.first AS min_dob", "_range.last AS max_dob")
+    def number(place: int, digits: int) -> str:
+        return f"if(length(get({numbers}, {place})) = {digits}, int(get({numbers}, {place})), 0)"
+
+    day = f"if({text} = array_join({numbers}, '/'), {number(0, 2)}, 0)"
+    return _parts(number(2, 4), number(1, 2), day, month_stands="true")
+
+
+def _worded_parts(text: str) -> str:
+    """The parts of ``05 mar 1971``, of ``mar 1971``, or of anything that ends in a year."""
+
+    def captured(pattern: str) -> str:
+        return f"regexp_extract({text}, r'{pattern}', 1)"
+
+    year, day = (f"int('0' || {captured(pattern)})" for pattern in (r"(\d{4})\z", r"\A(\d\d) "))
+    month_name = captured(r"\A(?:\d\d )?([a-z]{3}) \d{4}\z")
+    month = f"find_in_set({month_name}, '{_MONTHS}')"
+    return _parts(year, month, day, month_stands=f"length({text}) = length('mar 1971')")
 
 
-def with_worded_range(rows: DataFrame, padding: CircaPadding) -> DataFrame:
-    """Add ``circa``, ``min_dob`` and ``max_dob`` for a cleaned ``dob`` in words.
+def _with_first_days(parts: str) -> str:
+    """``parts`` with its year and month as their first days, null where they are invalid."""
+    year = f"nullif({parts}.year, 0)"
+    month = f"if({parts}.month BETWEEN 1 AND 12, {parts}.month, NULL)"
+    first_days = (f"make_date({year}, 1, 1)", f"make_date({year}, {month}, 1)")
+    return _parts(*first_days, f"{parts}.day", f"{parts}.month_stands")
 
-    A date is ``05 mar 1971``, ``mar 1971`` or anything that ends in a year, possibly after
+
+def _bound(parts: str, padding: CircaPadding, is_last: bool) -> str:
+    """The first or last day of the finest valid part, moved outwards if ``circa``."""
+    year, month, day = (f"{parts}.{unit}" for unit in ("year", "month", "day"))
+    month_bound = f"last_day({month})" if is_last else month
+    year_bound = f"make_date(year({year}), 12, 31)" if is_last else year
+    outwards = f"if(circa, {1 if is_last else -1}, 0)"
+    return f"""CASE
+        WHEN {day} BETWEEN 1 AND day(last_day({month}))
+            THEN date_add({month}, {day} - 1 + {outwards} * {padding.days_around_day})
+        WHEN {month} IS NOT NULL AND {parts}.month_stands
+            THEN add_months({month_bound}, {outwards} * {padding.months_around_month})
+        ELSE add_months({year_bound}, {outwards} * {padding.months_around_year}) END"""
+
+
+def with_date_range(
+    rows: DataFrame, is_worded: str = "false", padding: CircaPadding = DEFAULT_RULES.circa
+) -> DataFrame:
+    """Add ``circa``, ``min_dob`` and ``max_dob`` for the cleaned text ``dob``.
+
+    A numeric date is like ``17/08/1957`` or ``00/00/1957``: an unknown or invalid day widens the
+    range to the month, and such a month to the year.
+
+    A worded date is ``05 mar 1971``, ``mar 1971`` or anything that ends in a year, possibly after
     ``circa`` or as ``... to ...``. A span runs from the start of its first date to the end of its
     second, or of its first if the second is unreadable; it is not checked for being reversed.
+
+    Text without a year gets null bounds.
+
+    Args:
+        is_worded: SQL for whether a row's date is worded rather than numeric.
     """
-    ranged = rows.selectExpr(
+    opening = "if(contains(dob, ' to '), substring_index(dob, ' to ', 1), replace(dob, 'circa '))"
+    texts = rows.selectExpr(
         "*",
-        "startswith(dob, 'circa') AS circa",
-        "if(contains(dob, ' to '), substring_index(dob, ' to ', 1), replace(dob, 'circa '))"
-        " AS _from_text",
-        "split_part(dob, ' to ', 2) AS _until_text",
+        f"{is_worded} AND startswith(dob, 'circa') AS circa",
+        r"split(regexp_extract(dob, r'(?<!\d)\d+/\d+/\d+', 0), '/') AS _numbers",
+        f"{opening} AS _from",
+        f"if({is_worded} AND contains(dob, ' to '), split_part(dob, ' to ', 2), NULL) AS _until",
+    )
+    kept = [*rows.columns, "circa"]
+    numbers = texts.selectExpr(
+        *kept,
+        f"if({is_worded}, {_worded_parts('_from')}, {_numeric_parts('dob', '_numbers')}) AS _from",
+        f"{_worded_parts('_until')} AS _until",
     )
-    for end in ("_from", "_until"):
-        text = f"{end}_text"
-        year = _number(text, r"(\d{4})\z")
-        month_name = rf"regexp_extract({text}, r'\A(?:\d\d )?([a-z]{{3}}) \d{{4}}\z', 1)"
-        month = f"find_in_set({month_name}, '{_MONTHS}')"
-        day = _number(text, r"\A(\d\d) ")
-        ranged = _with_bounds(
-            ranged.selectExpr("*", f"struct({year} AS year, {month} AS month, {day} AS day) {end}"),
-            end,
-            month_stands=f"length({text}) = length('mar 1971')",
-            days=f"if(circa, {padding.days_around_day}, 0)",
-            months=f"if(circa, {padding.months_around_month}, 0)",
-            year_months=f"if(circa, {padding.months_around_year}, 0)",
-        )
-    return ranged.selectExpr(
-        *rows.columns,
-        "circa",
-        "_from.first AS min_dob",
-        "coalesce(_until.last, _from.last) AS max_dob",
+    ends = ("_until", "_from")
+    days = numbers.selectExpr(*kept, *(f"{_with_first_days(end)} AS {end}" for end in ends))
+    return days.selectExpr(
+        *kept,
+        f"{_bound('_from', padding, is_last=False)} AS min_dob",
+        f"coalesce({', '.join(_bound(end, padding, is_last=True) for end in ends)}) AS max_dob",
     )
 
 

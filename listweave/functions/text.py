@@ -7,9 +7,10 @@ ColumnOrName = Column | str
 
 _WHOLE_NUMBER = r"\A *([+-]?[0-9]+) *\z"
 _WORD = r"[\p{L}\p{Nd}]+"
-_COMMA_OR_LIST_MARKER = r",|\([0-9]+\)"
-
-MIN_ID_NUMBER_LENGTH = 6
+_COMMA = " *, *"
+_COMMA_OR_LIST_MARKER = r" *(?:,|\([0-9]+\)) *"
+# At least six characters, one of them a digit other than 0.
+_REAL_NUMBER = r"\A(?=.*[1-9]).{6,}"
 
 
 def clean(text: ColumnOrName) -> Column:
@@ -37,28 +38,21 @@ def sorted_words(text: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(words(text)), " ")
 
 
-def _trimmed_parts(text: ColumnOrName, separator: str) -> Column:
-    return F.transform(F.split(text, separator), lambda part: F.trim(part))
-
-
 def list_pieces(text: ColumnOrName) -> Column:
     """The cleaned, non-empty items of a text like ``(1) Tunis (2) Sfax, Tunisia``."""
-    return F.array_remove(_trimmed_parts(clean(text), _COMMA_OR_LIST_MARKER), "")
-
-
-def standard_address(value: ColumnOrName) -> Column:
-    """A cleaned address without its empty template slots, joined by a comma and a space."""
-    return F.array_join(F.array_remove(_trimmed_parts(clean(value), ","), ""), ", ")
+    return F.array_remove(F.split(clean(text), _COMMA_OR_LIST_MARKER), "")
 
 
-def reduced_number(value: ColumnOrName) -> Column:
-    """An id number as lower-case ASCII letters and digits only."""
-    return F.lower(F.regexp_replace(value, "[^A-Za-z0-9]", ""))
+def street_address(value: ColumnOrName) -> Column:
+    """A cleaned address without its empty template slots; null if it is no more than a town."""
+    pieces = F.array_remove(F.split(clean(value), _COMMA), "")
+    return F.when(F.size(pieces) > 1, F.array_join(pieces, ", "))
 
 
-def is_real_number(number: ColumnOrName) -> Column:
-    """Whether a reduced id number can identify someone, unlike ``none`` or ``000000``."""
-    return (F.length(number) >= MIN_ID_NUMBER_LENGTH) & F.rlike(number, F.lit("[1-9]"))
+def real_number(value: ColumnOrName) -> Column:
+    """An id number as lower-case ASCII letters and digits; empty for ``none`` or ``000000``."""
+    reduced = F.lower(F.regexp_replace(value, "[^A-Za-z0-9]", ""))
+    return F.regexp_extract(reduced, _REAL_NUMBER, 0)
 
 
 def sound_codes(name: ColumnOrName) -> Column:
@@ -78,6 +72,6 @@ def within_distance(left: ColumnOrName, right: ColumnOrName, limit: int, missing
 
 
 def piece_overlap(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """How many distinct comma-separated pieces both texts have, or -1 if either is null."""
-    shared = F.array_intersect(_trimmed_parts(left, ","), _trimmed_parts(right, ","))
+    """How many distinct comma-separated pieces two cleaned texts share; -1 if either is null."""
+    shared = F.array_intersect(F.split(left, _COMMA), F.split(right, _COMMA))
     return F.coalesce(F.array_size(shared), F.lit(-1))

@@ -21,11 +21,11 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-BUCKET_TEXTS = Limit("spark.listweave.bucketTexts", 128)
+BUCKET_TEXTS = Limit("spark.listweave.bucketTexts", 2000)
 """The most texts that an edit index keeps under one key."""
 
 BROADCAST_BYTES = Limit("spark.listweave.broadcastBytes", 32 * 1024 * 1024)
-"""The largest measured side of an edit join that is broadcast rather than shuffled."""
+"""The largest measured part of an edit join that is broadcast or held in one hash table."""
 
 CROWDED_BEARERS = Limit("spark.listweave.crowdedBearers", 100)
 """The most records with one name that are simply paired with those of a similar name."""

@@ -107,7 +107,7 @@ def assign_one_to_one(pairs: DataFrame, copies: CopyGroups) -> DataFrame:
             graph, ["type", "component"], _assign_component, _RESULT_DDL
         )
         accepted.append(solved)
-        if large.isEmpty():
+        if large is None:
             return union_all(accepted)
         edges = large.where("id IS NULL").select(_EDGE)
         waiting = large.where("id IS NOT NULL").select(*_QUEUE, "id")

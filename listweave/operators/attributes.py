@@ -1,75 +1,99 @@
-"""The comparable values of a record's secondary fields, one row per record and value.
+"""The comparable values of a record's secondary fields, and how many of them two ids share."""
 
-Every function returns ``list_name``, ``type``, ``id`` and ``value``; rows may repeat.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listweave.functions.text import (
-    clean,
-    is_real_number,
-    list_pieces,
-    reduced_number,
-    standard_address,
-)
-from listweave.operators.records import as_side, union_all
+from listweave.functions.text import clean, list_pieces, real_number, street_address
+from listweave.operators.records import as_side
 from listweave.operators.skew import SharedFacts
 from listweave.schemas import LIST_NAMES, PAIR_KEY, PARTY_KEY
 from listweave.workspace import materialize
 
 
-def _elements(records: DataFrame, array: Column | str) -> DataFrame:
-    return records.select(*PARTY_KEY, F.explode(array).alias("value"))
-
-
-def cleaned_values(records: DataFrame, array: Column | str) -> DataFrame:
-    """The cleaned, non-empty elements of an array of text, such as ``addresses.country``."""
-    return _elements(records, array).withColumn("value", clean("value")).where("value <> ''")
-
-
-def id_numbers(records: DataFrame) -> DataFrame:
-    """Passport, register and other numbers, reduced, without placeholders."""
-    numbers = _elements(records, "id_numbers.value").withColumn("value", reduced_number("value"))
-    return numbers.where(is_real_number("value"))
-
-
-def street_addresses(records: DataFrame) -> DataFrame:
-    """Addresses in standard form that have at least two pieces, so more than a town."""
-    standard = _elements(records, F.transform("addresses.value", standard_address))
-    return standard.where("contains(value, ',')")
+@dataclass(frozen=True)
+class Attribute:
+    """Where a record holds one kind of value, and how such values are made comparable.
 
+    Attributes:
+        written: Gives the array of a record's texts.
+        standard: Gives the standard form of one text, null or empty if it tells nothing.
+    """
 
-def birth_places(records: DataFrame) -> DataFrame:
-    """The single places that a birth place names."""
-    return _elements(records, list_pieces("place_of_birth"))
+    written: Callable[[], Column]
+    standard: Callable[[str], Column] = clean
 
 
-def nationality_spellings(records: DataFrame) -> DataFrame:
-    """The single countries and demonyms that the nationalities name."""
-    return _elements(_elements(records, "nationality"), list_pieces("value"))
+PRIMARY_NAME = Attribute(lambda: F.array("name"))
+ID_NUMBER = Attribute(lambda: F.col("id_numbers.value"), real_number)
+STREET_ADDRESS = Attribute(lambda: F.col("addresses.value"), street_address)
+POSTAL_CODE = Attribute(lambda: F.col("addresses.postal_code"))
+COUNTRY = Attribute(lambda: F.col("addresses.country"))
+BIRTH_PLACE = Attribute(lambda: list_pieces("place_of_birth"))
+NATIONALITY = Attribute(lambda: list_pieces(F.array_join("nationality", ",")))
 
 
-def count_shared(pairs: DataFrame, attributes: Mapping[str, DataFrame]) -> DataFrame:
-    """Add to a table of distinct id pairs a column per attribute, named by its key.
+def attribute_values(records: DataFrame, **attributes: Attribute) -> DataFrame:
+    """Each party with the ``attribute`` name and standard ``value`` of all it has, in one scan.
 
-    The column counts the distinct values that both ids have. It is -1 if either has none, so that
-    0 means disagreement rather than missing data.
+    Rows may repeat.
     """
-    labelled = [rows.withColumn("attribute", F.lit(name)) for name, rows in attributes.items()]
-    facts = materialize(union_all(labelled).distinct(), "attributes")
-    tally = [F.expr(f"int(count_if(attribute = '{name}')) AS {name}") for name in attributes]
-
-    uk, ofac = (as_side(facts, side, "type", "attribute", "value") for side in LIST_NAMES)
-    agreeing = SharedFacts(uk, ofac, ["type", "uk_id"], ["type", "ofac_id"], ["attribute", "value"])
-    shared = agreeing.attach(pairs.select(PAIR_KEY)).groupBy(PAIR_KEY).agg(*tally)
-    counted = pairs.join(shared, PAIR_KEY, "left")
-    known = facts.groupBy(PARTY_KEY).agg(*tally)
-    for side in LIST_NAMES:
-        counted = counted.join(as_side(known, side, "type"), ["type", f"{side}_id"], "left")
-    return counted.selectExpr(
-        *pairs.columns,
-        *(f"if(uk_{a} > 0 AND ofac_{a} > 0, coalesce({a}, 0), -1) AS {a}" for a in attributes),
+    arrays = (
+        F.struct(F.lit(name).alias("attribute"), kind.written().alias("texts"))
+        for name, kind in attributes.items()
+    )
+    standard = (
+        F.when(F.col("attribute") == name, kind.standard("text"))
+        for name, kind in attributes.items()
     )
+    return (
+        records.select(*PARTY_KEY, F.inline(F.array(*arrays)))
+        .selectExpr(*PARTY_KEY, "attribute", "explode(texts) AS text")
+        .select(*PARTY_KEY, "attribute", F.coalesce(*standard).alias("value"))
+        .where("value <> ''")
+    )
+
+
+def distinct_values(records: DataFrame, attribute: Attribute, column: str = "value") -> DataFrame:
+    """Each party with each of its distinct values of one attribute."""
+    values = attribute_values(records, only=attribute)
+    return values.selectExpr(*PARTY_KEY, f"value AS {column}").distinct()
+
+
+def as_attributes(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Bring SQL ``values`` of rows of parties, by name, into the form of ``attribute_values``."""
+    labelled = ", ".join(f"'{name}', string({sql})" for name, sql in values.items())
+    stacked = rows.selectExpr(*PARTY_KEY, f"stack({len(values)}, {labelled}) AS (attribute, value)")
+    return stacked.where("value IS NOT NULL")
+
+
+class SharedAttributes:
+    """The rows of ``attribute_values``, stored for counting what pairs of ids have in common."""
+
+    def __init__(self, values: DataFrame, names: Sequence[str]) -> None:
+        self.names = list(names)
+        self._values = materialize(values.distinct(), "attributes")
+        on = ["attribute", "value"]
+        sides = (as_side(self._values, side, "type", *on) for side in LIST_NAMES)
+        self._agreeing = SharedFacts(*sides, ["type", "uk_id"], ["type", "ofac_id"], on)
+
+    def count(self, pairs: DataFrame) -> DataFrame:
+        """Add to a table of distinct id pairs a column per attribute, under its name.
+
+        The column counts the distinct values that both ids have. It is -1 if either has none, so
+        that 0 means disagreement rather than missing data.
+        """
+        tally = [F.expr(f"int(count_if(attribute = '{name}')) AS {name}") for name in self.names]
+        shared = self._agreeing.attach(pairs.select(PAIR_KEY)).groupBy(PAIR_KEY).agg(*tally)
+        counted = pairs.join(shared, PAIR_KEY, "left")
+        for side in LIST_NAMES:
+            party = ["type", f"{side}_id"]
+            values = as_side(self._values, side, "type", "attribute").join(pairs, party, "semi")
+            known = values.groupBy(party).agg(*tally)
+            counted = counted.join(
+                known.toDF(*party, *(f"{side}_{name}" for name in self.names)), party, "left"
+            )
+        counts = (f"if(uk_{a} > 0 AND ofac_{a} > 0, coalesce({a}, 0), -1) AS {a}" for a in self.names)
+        return counted.selectExpr(*pairs.columns, *counts)

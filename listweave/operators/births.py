@@ -10,6 +10,8 @@ from listweave.rules import BirthTest, CircaPadding
 from listweave.schemas import LIST_NAMES
 from listweave.workspace import materialize
 
+DOB_DISTANCE = "abs(datediff(uk_min_dob, ofac_min_dob))"
+
 
 def birth_test(test: BirthTest) -> Column:
     """Whether the UK and the OFAC range in a row agree under ``test``."""
@@ -37,9 +39,12 @@ class Births:
         """One list's ranges, with the list's name before each column name."""
         return as_side(self.ranges, list_name)
 
-    def in_same_year(self, pairs: DataFrame) -> DataFrame:
-        """Extend rows with ``uk_id`` and ``ofac_id`` by each two ranges that touch the same year.
+    def agreeing(self, pairs: DataFrame, test: BirthTest, every: bool = False) -> DataFrame:
+        """Extend rows with ``uk_id`` and ``ofac_id`` by two ranges that agree under ``test``.
 
-        A UK range never leaves its calendar year, so no combination appears twice.
+        The result has the closest such ranges, and all others only if ``every`` is set. Ranges
+        meet under a year; a UK range never leaves its own, so no combination appears twice.
         """
-        return self._by_year.attach(pairs).drop("birth_year")
+        closest = [F.expr(DOB_DISTANCE), "uk_min_dob", "uk_dob", "ofac_dob"]
+        found = self._by_year.attach(pairs, birth_test(test), () if every else closest)
+        return found.drop("birth_year")

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from listweave.limits import TASK_ROWS
-from listweave.workspace import materialize, ships_with_tasks
+from listweave.workspace import materialize, materialize_if_any, ships_with_tasks
 
 Record = dict[str, Any]
 Solver = Callable[[list[Record]], Iterable[Record]]
@@ -53,7 +53,7 @@ def _merge_connected(edges: list[Record]) -> Iterator[Record]:
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Rename each node to the lowest-hashing of itself and its neighbours.
 
-    Returns the renaming and the edges that remain. Whatever the shape of the graph, a constant
+    Returns the renaming and the renamed edges. Whatever the shape of the graph, a constant
     share of the nodes is expected to vanish (Bögeholz, Brand and Todor, ICDE 2020).
     """
     around = "stack(4, node, other, other, node, node, node, other, other) AS (node, other)"
@@ -66,10 +66,13 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     for end in ("node", "other"):
         renamed = edges.join(renaming.toDF("scope", end, "label"), ["scope", end])
         edges = renamed.drop(end).withColumnRenamed("label", end)
-    remaining = edges.where("node <> other").selectExpr(
-        "scope", "greatest(node, other) AS node", "least(node, other) AS other"
-    )
-    return renaming, materialize(remaining.distinct(), "edges")
+    return renaming, edges
+
+
+def _store_edges(edges: DataFrame) -> DataFrame:
+    """Store each edge between two different nodes once."""
+    ends = ("greatest(node, other) AS node", "least(node, other) AS other")
+    return materialize(edges.where("node <> other").selectExpr("scope", *ends).distinct(), "edges")
 
 
 def with_component(memberships: DataFrame, node: str, via: str, scope: str = "''") -> DataFrame:
@@ -86,10 +89,11 @@ def with_component(memberships: DataFrame, node: str, via: str, scope: str = "''
     rows = memberships.withColumn("scope", F.expr(scope))
     hubs = rows.groupBy("scope", via).agg(F.min(node).alias("other"))
     stars = rows.join(hubs, ["scope", via]).selectExpr("scope", f"{node} AS node", "other")
-    edges = materialize(stars.where("node <> other").distinct(), "edges")
+    edges = _store_edges(stars)
     renamings = []
     while edges.count() > TASK_ROWS.of(edges):
-        renaming, edges = _contract(edges, seed=len(renamings))
+        renaming, renamed = _contract(edges, seed=len(renamings))
+        edges = _store_edges(renamed)
         renamings.append(renaming)
 
     label_ddl = "scope string, node bigint, label bigint"
@@ -103,12 +107,15 @@ def with_component(memberships: DataFrame, node: str, via: str, scope: str = "''
 
 def solve_small_components(
     rows: DataFrame, keys: Sequence[str], solve: Solver, schema: str
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame | None]:
     """Apply ``solve`` to the rows of each component, named by ``keys``, that fits in a task.
 
-    Returns the results and the rows of the components that are too large.
+    Returns the results and the rows of the components that are too large, if there are any.
     """
     keys = list(keys)
-    large = rows.groupBy(keys).count().where(f"count > {TASK_ROWS.of(rows)}")
+    sizes = rows.groupBy(keys).count()
+    large = materialize_if_any(sizes.where(f"count > {TASK_ROWS.of(rows)}"), "large-components")
+    if large is None:
+        return _solve_groups(rows, keys, solve, schema), None
     solved = _solve_groups(rows.join(large, keys, "anti"), keys, solve, schema)
-    return solved, materialize(rows.join(large, keys, "semi"), "large-components")
+    return solved, materialize(rows.join(large, keys, "semi"), "unsolved")

@@ -1,8 +1,9 @@
 """Groups of ids under which one list holds the same content."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listweave.functions.text import clean, clean_set
@@ -25,6 +26,12 @@ class CopyGroups:
     members: DataFrame
     scope: tuple[str, ...]
 
+    @classmethod
+    def none(cls, spark: SparkSession) -> Self:
+        """No groups at all; the optimizer then drops every join with their members."""
+        columns = ("'' AS list_name", "id", "id AS keep_id", "id AS group_size")
+        return cls(spark.range(0).selectExpr(*columns).where("false"), scope=())
+
     @property
     def dropped(self) -> DataFrame:
         """The members that don't lead their group."""
@@ -58,7 +65,7 @@ class CopyGroups:
         return of_list(members, side).selectExpr(*self.scope, f"keep_id AS {side}_id", value)
 
 
-def _group_by_content(
+def group_by_content(
     records: DataFrame, scope: tuple[str, ...], content: Column, needs_item: str = "true"
 ) -> CopyGroups:
     """Group the ids for which the arrays ``content`` of their records pool to the same set.
@@ -101,11 +108,11 @@ def logical_duplicates(records: DataFrame) -> CopyGroups:
         labelled("address", F.array_remove(addresses, "{}")),
         labelled("born", clean_set("reported_dates_of_birth")),
     )
-    return _group_by_content(records, ("type",), content, "startswith(item, 'name:')")
+    return group_by_content(records, ("type",), content, "startswith(item, 'name:')")
 
 
 def interchangeable_ids(records: DataFrame) -> CopyGroups:
-    """Ids that matching and screening cannot tell apart, as their records make the same offers.
+    """Ids that matching cannot tell apart, as their records make the same offers.
 
     Work that would grow with the number of pairs is done for one id of each such group.
     """
@@ -118,4 +125,4 @@ def interchangeable_ids(records: DataFrame) -> CopyGroups:
     )
     details = F.when(F.col("type") == ENTITY, F.to_json(entity)).otherwise(F.to_json(person))
     offers = F.concat(F.to_json(F.sort_array(names_of_record())), details)
-    return _group_by_content(records, (), F.array(offers))
+    return group_by_content(records, (), F.array(offers))

@@ -1,9 +1,9 @@
 """An exact join on edit distance that never compares all pairs.
 
-A text cut into k + 1 segments keeps at least one of them intact under k edits, near its old
-position (Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011). So indexed texts are filed under each
-of their segments, a probe asks for the few substrings that could be such a segment, and only
-texts that meet under a key are compared.
+Of k + 1 segments of a text, k edits leave at least one intact and near its old position (Li, Deng,
+Wang and Feng, "Pass-Join", PVLDB 2011). So indexed texts are filed under each of their segments, a
+probe asks for the few substrings that could be such a segment, and only texts that meet under a
+key are compared: first by a 64-bit sketch, and the few that pass by their edit distance.
 
 Names share segments such as " trading ltd", and the pairs under such a key would grow with the
 square of the data. But two texts within k edits are still within k edits once their common
@@ -19,57 +19,68 @@ from pyspark.sql import functions as F
 
 from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS
 from listweave.operators.records import union_all
-from listweave.workspace import materialize, spread
+from listweave.workspace import materialize, spread, task_count
 
 _BYTES_PER_FIELD = 16
+_SKETCH_BITS_PER_EDIT = 4
 
-Placement = tuple[int, int, int]
 
+def _sketch(text: str) -> str:
+    """SQL that flips one of 64 bits for each pair of neighbouring characters.
+
+    An edit replaces at most two such pairs by two others. What two texts have in common cancels
+    out between their sketches, however long it is.
+    """
+    flip = f"(bits, at) -> bits ^ shiftleft(1L, hash(substr({text}, at, 2)))"
+    # Were it nullable, the optimizer would compute it a second time for an inferred null filter.
+    return f"coalesce(aggregate(sequence(1, length({text})), 0L, {flip}), 0L)"
 
-def _probe_placements(max_edits: int) -> list[Placement]:
-    """Every (growth, segment, shift) at which a probe can hold an intact segment.
 
-    ``growth`` is how much longer the probe is than the indexed text. Some segment i is intact with
-    at most i edits before it and k - i after it, which bounds its shift from both ends.
+def _placements(max_edits: int, is_probe: bool) -> list[tuple[int, int]]:
+    """Each (segment, shift) under which a text is filed.
+
+    Some segment i is intact with at most i edits before it and k - i after it. Counted from the
+    nearer end of the text, it has therefore moved by no more than the smaller of the two.
     """
-    return [
-        (growth, segment, shift)
-        for growth in range(-max_edits, max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(growth - shift) <= max_edits - segment
-    ]
+    reaches = [min(i, max_edits - i) if is_probe else 0 for i in range(max_edits + 1)]
+    return [(i, shift) for i, reach in enumerate(reaches) for shift in range(-reach, reach + 1)]
 
 
-def _file_under_segments(texts: DataFrame, placements: list[Placement], parts: int) -> DataFrame:
+def _file_under_segments(texts: DataFrame, max_edits: int, is_probe: bool) -> DataFrame:
     """One row per placement, with the segment hashed into ``_key`` and cut out of ``_rest``.
 
-    A text with fewer characters than ``parts`` gets only its first segment, which is empty.
+    A text's segments are equally wide, and a probe tries every width that a partner can have.
+    A text too short to be cut has one empty segment.
     """
+    parts, slack = max_edits + 1, max_edits if is_probe else 0
     carried = [name for name in texts.columns if name not in ("_key", "_rest", "_width")]
-    choices = ", ".join(f"struct{placement}" for placement in placements)
+    widths = f"sequence(int((_length - {slack}) / {parts}), int((_length + {slack}) / {parts}))"
+    placements = ", ".join(f"struct{placement}" for placement in _placements(max_edits, is_probe))
+    start = f"_segment * _width + _shift + if(2 * _segment < {parts}, 0, _length - {parts} * _width)"
     return (
         texts.selectExpr(*carried, "_key", "_rest", "length(_rest) AS _length")
-        .selectExpr("*", f"inline(array({choices})) AS (_growth, _segment, _shift)")
-        .selectExpr(
-            "*",
-            f"int((_length - _growth) * _segment div {parts}) + _shift AS _start",
-            f"int((_length - _growth) * (_segment + 1) div {parts}) + _shift AS _end",
-        )
-        .where(
-            "_growth <= _length AND _start >= 0 AND _end <= _length"
-            f" AND (_segment = 0 OR _length - _growth >= {parts})"
-        )
+        .selectExpr("*", f"explode({widths}) AS _width")
+        .selectExpr("*", f"inline(array({placements})) AS (_segment, _shift)")
+        .where(f"{start} BETWEEN 0 AND _length - _width AND (_width > 0 OR _segment = 0)")
         .selectExpr(
             *carried,
-            "xxhash64(_key, _length - _growth, _segment, substr(_rest, _start + 1, _end - _start))"
-            " AS _key",
-            "substr(_rest, 1, _start) || substr(_rest, _end + 1) AS _rest",
-            "_end - _start AS _width",
+            f"xxhash64(_key, _width, _segment, substr(_rest, {start} + 1, _width)) AS _key",
+            f"overlay(_rest, '', {start} + 1, _width) AS _rest",
+            "_width",
         )
     )
 
 
+def _divide(filed: DataFrame, crowded_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key is final and those to be filed again."""
+    again = materialize(filed.join(crowded_keys, "_key", "semi"), "refiled-texts")
+    return filed.join(crowded_keys, "_key", "anti"), again
+
+
+def _row_bytes(rows: DataFrame, column: str) -> str:
+    return f"octet_length({column}) + {_BYTES_PER_FIELD * len(rows.columns)}"
+
+
 class EditIndex:
     """Texts prepared once for any number of lookups by edit distance.
 
@@ -88,22 +99,14 @@ class EditIndex:
         self._crowded_keys: list[DataFrame] = []
         self._bytes = 0
 
-        own_segments = [(0, segment, 0) for segment in range(max_edits + 1)]
-        crowded = f"texts > {BUCKET_TEXTS.of(texts)}"
-        pending, levels = self._whole(texts, column), []
+        pending, levels = self._whole(texts, column, "_indexed_sketch"), []
         while True:
-            filed = _file_under_segments(pending, own_segments, max_edits + 1)
-            buckets = filed.groupBy("_key").agg(
-                F.expr("count_if(_width > 0) AS texts"),
-                F.expr(f"sum({self._row_bytes(texts, column)}) AS bytes"),
-            )
-            size, any_crowded = buckets.selectExpr("sum(bytes)", f"bool_or({crowded})").first()
-            self._bytes += size or 0
-            if not any_crowded:
+            filed = _file_under_segments(pending, max_edits, is_probe=False)
+            keys = self._measure(filed, _row_bytes(texts, column))
+            if keys is None:
                 break
-            keys = materialize(buckets.where(crowded).select("_key"), "crowded-segments")
             self._crowded_keys.append(keys)
-            settled, pending = self._divide(filed, keys)
+            settled, pending = _divide(filed, keys)
             levels.append(settled)
         self._entries = union_all([*levels, filed]).drop("_rest", "_width")
 
@@ -112,44 +115,49 @@ class EditIndex:
 
         The result has the columns of both sides, which share only the block, and ``distance``.
         """
-        placements = _probe_placements(self._max_edits)
-        pending, levels = self._whole(spread(probes), column), []
+        limit = self._max_edits
+        pending, levels = self._whole(spread(probes), column, "_probe_sketch"), []
         for keys in self._crowded_keys:
-            filed = _file_under_segments(pending, placements, self._max_edits + 1)
-            settled, pending = self._divide(filed, keys)
+            settled, pending = _divide(_file_under_segments(pending, limit, is_probe=True), keys)
             levels.append(settled)
-        levels.append(_file_under_segments(pending, placements, self._max_edits + 1))
-        asked, entries = union_all(levels).drop("_rest", "_width"), self._entries
+        levels.append(_file_under_segments(pending, limit, is_probe=True))
+        asked = union_all(levels).drop("_rest", "_width")
 
-        # The planner sizes both sides as if each text had one key, so it is told what fits.
-        room = BROADCAST_BYTES.of(probes)
-        if self._bytes <= room:
-            entries = F.broadcast(entries)
-        elif self._table_bytes(probes, column) * len(placements) * len(levels) <= room:
-            asked = F.broadcast(asked)
-        else:
-            entries = entries.hint("merge")
+        edits = f"levenshtein({column}, {self._column}, {limit})"
+        sketches_agree = f"bit_count(_probe_sketch ^ _indexed_sketch) <= {_SKETCH_BITS_PER_EDIT * limit}"
         return (
-            asked.join(entries, [*self._block, "_key"])
-            .drop("_key")
-            .withColumn(distance, F.levenshtein(column, self._column, self._max_edits))
-            .where(f"{distance} >= 0")
+            self._meet(asked, _row_bytes(probes, column))
+            .where(f"{sketches_agree} AND {edits} >= 0")
+            .drop("_key", "_probe_sketch", "_indexed_sketch")
             .distinct()
+            .selectExpr("*", f"{edits} AS {distance}")
         )
 
-    def _whole(self, texts: DataFrame, column: str) -> DataFrame:
+    def _whole(self, texts: DataFrame, column: str, sketch: str) -> DataFrame:
         block_key = f"xxhash64({', '.join(['0', *self._block])})"
-        return texts.selectExpr("*", f"{block_key} AS _key", f"{column} AS _rest")
-
-    @staticmethod
-    def _divide(filed: DataFrame, crowded_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split rows into those whose key is final and those to be filed again."""
-        again = materialize(filed.join(crowded_keys, "_key", "semi"), "refiled-texts")
-        return filed.join(crowded_keys, "_key", "anti"), again
-
-    @staticmethod
-    def _row_bytes(rows: DataFrame, column: str) -> str:
-        return f"octet_length({column}) + {_BYTES_PER_FIELD * len(rows.columns)}"
+        return texts.selectExpr(
+            "*", f"{_sketch(column)} AS {sketch}", f"{block_key} AS _key", f"{column} AS _rest"
+        )
 
-    def _table_bytes(self, rows: DataFrame, column: str) -> int:
-        return rows.selectExpr(f"sum({self._row_bytes(rows, column)})").first()[0] or 0
+    def _measure(self, filed: DataFrame, row_bytes: str) -> DataFrame | None:
+        """Add one level of entries to the size of the index, and return its crowded keys."""
+        buckets = filed.groupBy("_key").agg(
+            F.expr(f"count_if(_width > 0) > {BUCKET_TEXTS.of(filed)} AS is_crowded"),
+            F.expr(f"sum({row_bytes}) AS bytes"),
+        )
+        size, any_crowded = buckets.selectExpr("sum(bytes)", "bool_or(is_crowded)").first()
+        self._bytes += size or 0
+        crowded = buckets.where("is_crowded").select("_key")
+        return materialize(crowded, "crowded-segments") if any_crowded else None
+
+    def _meet(self, asked: DataFrame, row_bytes: str) -> DataFrame:
+        """Join by measured sizes; the planner would size both sides as if a text had one key."""
+        on, entries, room = [*self._block, "_key"], self._entries, BROADCAST_BYTES.of(asked)
+        if self._bytes <= room:
+            return asked.join(F.broadcast(entries), on)
+        # Stops after the rows that could fit, so it costs little however many probes there are.
+        fitting = asked.selectExpr(f"{row_bytes} AS bytes").limit(room // _BYTES_PER_FIELD + 1)
+        if (fitting.groupBy().sum().first()[0] or 0) <= room:
+            return F.broadcast(asked).join(entries, on)
+        partitions_fit = self._bytes <= room * task_count(asked)
+        return asked.join(entries.hint("shuffle_hash" if partitions_fit else "merge"), on)

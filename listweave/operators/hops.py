@@ -64,7 +64,9 @@ def hops_from_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         schema = "id bigint, hops int, origin_id bigint"
         solved, rows = solve_small_components(labelled, ["component"], _search_component, schema)
         found.append(solved.withColumn("hops", F.col("hops") + depth))
-        for _ in range(0 if rows.isEmpty() else _STEPS_BETWEEN_SPLITS):
+        if rows is None:
+            break
+        for _ in range(_STEPS_BETWEEN_SPLITS):
             rows, depth = _advance(rows), depth + 1
             reached = rows.where(_REACHED).selectExpr("id", f"{depth} AS hops", "origin_id")
             found.append(reached.distinct())

@@ -2,36 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import cached_property
-from typing import Any
+from functools import cached_property, partial
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listweave.operators.births import Births, parse_births
+from listweave.operators.comparisons import EntityComparison, PersonComparison, with_each_origin
 from listweave.operators.copies import CopyGroups, interchangeable_ids
-from listweave.operators.matchers import (
-    EntityMatcher,
-    IndividualMatcher,
-    TypeMatcher,
-    person_offers,
-)
+from listweave.operators.matchers import Matcher
 from listweave.operators.name_links import NameLinks, link_names
-from listweave.operators.records import name_rows, union_all, usable_records
+from listweave.operators.records import both_sides, name_rows, of_type, union_all, usable_records
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import (
-    ENTITY,
-    INDIVIDUAL,
-    MATCHED_TYPES,
-    OFAC,
-    PAIR_KEY,
-    PARTY_KEY,
-    UK,
-)
+from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, MATCHED_TYPES, OFAC, PAIR_KEY, PARTY_KEY
 from listweave.workspace import in_parallel
 
-MATCHERS = {ENTITY: EntityMatcher, INDIVIDUAL: IndividualMatcher}
-
 
 class Linkage:
     """Matches the organisations and people of the UK list with those of the OFAC list.
@@ -64,27 +50,23 @@ class Linkage:
         self._links = links
         self._births = births
 
-    @property
+    @cached_property
     def names(self) -> DataFrame:
-        """One row per record and name: ``list_name``, ``type``, ``id`` and ``name``."""
+        """``list_name``, ``type`` and ``id`` of each record with each ``name``; rows may repeat."""
         return name_rows(self.records, *PARTY_KEY)
 
-    @cached_property
+    @property
     def links(self) -> NameLinks:
         """The pairs of names that the rules allow."""
+        if self._links is None:
+            self._links = link_names(self.names, self.rules.max_name_edits)
         if self.rules.characters_per_edit is None:
-            return self._links_within_limit
-        return self._links_within_limit.where(
+            return self._links
+        return self._links.where(
             f"{self.rules.characters_per_edit} * name_distance"
             " <= greatest(length(uk_name), length(ofac_name))"
         )
 
-    @property
-    def _links_within_limit(self) -> NameLinks:
-        if self._links is None:
-            self._links = link_names(self.names, self.rules.max_name_edits)
-        return self._links
-
     @property
     def births(self) -> Births:
         """The parsed birth dates."""
@@ -93,35 +75,36 @@ class Linkage:
         return self._births
 
     @cached_property
-    def entities(self) -> EntityMatcher:
+    def entities(self) -> Matcher:
         """The matcher of organisations."""
-        return EntityMatcher(self.records, self.links, self.rules)
+        return Matcher(self.records, self.links, EntityComparison(self.rules))
 
     @cached_property
-    def individuals(self) -> IndividualMatcher:
+    def individuals(self) -> Matcher:
         """The matcher of people."""
         self.prepare()
-        return IndividualMatcher(self.records, self.links, self.rules, self.births)
+        return Matcher(self.records, self.links, PersonComparison(self.rules, self.births))
 
-    def prepare(self) -> "Linkage":
+    def prepare(self) -> Self:
         """Compute the name links and, if people are matched, the birth dates side by side."""
-        steps = [lambda: self.links.crowded_types]
-        if INDIVIDUAL in self.types:
+        steps = [lambda: self.links] if self._links is None else []
+        if self._births is None and INDIVIDUAL in self.types:
             steps.append(lambda: self.births)
-        in_parallel(self.records.sparkSession, *steps)
+        self._in_parallel(*steps)
         return self
 
-    def matcher(self, record_type: str) -> TypeMatcher:
+    def matcher(self, record_type: str) -> Matcher:
         """The matcher of one record type."""
         return self.entities if record_type == ENTITY else self.individuals
 
-    def per_type(self, result: Callable[[TypeMatcher], DataFrame]) -> DataFrame:
+    def per_type(self, result: Callable[[Matcher], DataFrame]) -> DataFrame:
         """Stack one result of every type's matcher, under a leading ``type`` column."""
+
+        def labelled(record_type: str) -> DataFrame:
+            return result(self.matcher(record_type)).selectExpr(f"'{record_type}' AS type", "*")
+
         self.prepare()
-        return union_all(
-            result(self.matcher(record_type)).selectExpr(f"'{record_type}' AS type", "*")
-            for record_type in self.types
-        )
+        return union_all(self._in_parallel(*(partial(labelled, name) for name in self.types)))
 
     def matches(self, chooser: str = OFAC) -> DataFrame:
         """The best counterpart of each id of the list ``chooser``, ties going to the lowest id.
@@ -139,31 +122,40 @@ class Linkage:
 
     def individual_candidates(self) -> DataFrame:
         """The people with linked names, with birth places and nationalities but no birth test."""
-        pairs = self.links.fan_out(person_offers(self.records))
-        fields = ("id", "name", "place_of_birth", "nationality")
-        return pairs.select([f"{side}_{f}" for f in fields for side in (UK, OFAC)]).distinct()
+        fields = PersonComparison.record_fields
+        people = name_rows(of_type(self.records, INDIVIDUAL), *PARTY_KEY, *fields)
+        pairs = with_each_origin(self.links.fan_out(people), *LIST_NAMES)
+        return pairs.select(both_sides("id", "name", *fields)).distinct()
 
     def with_rules(self, **changes: Any) -> "Linkage":
         """The same lists under changed rules, reusing what the changes leave valid."""
-        rules = replace(self.rules, **changes)
-        same_links = rules.max_name_edits == self.rules.max_name_edits
-        same_births = rules.circa == self.rules.circa
+        rules, own = replace(self.rules, **changes), self.rules
+        same_links = rules.max_name_edits == own.max_name_edits and (
+            rules.strict_aliases or not own.strict_aliases
+        )
         self.prepare()
         return Linkage(
             self.lists,
             rules,
             self.types,
             self._links if same_links else None,
-            self._births if same_births else None,
+            self._births if rules.circa == own.circa else None,
         )
 
     def without_copies(self) -> tuple["Linkage", CopyGroups]:
-        """The linkage of one id from each group of interchangeable ids, and those groups."""
-        spark = self.records.sparkSession
-        copies, _ = in_parallel(spark, lambda: interchangeable_ids(self.records), self.prepare)
+        """The linkage of one id from each group of interchangeable ids, and those groups.
+
+        A large group makes its names crowded, so without crowded names none is looked for.
+        """
+        if not self.prepare().links.crowded_types:
+            return self, CopyGroups.none(self.records.sparkSession)
+        copies = interchangeable_ids(self.records)
         return self.restricted_to(copies.leads_only(self.lists)), copies
 
     def restricted_to(self, lists: DataFrame) -> "Linkage":
         """The same rules on lists from which whole parties have been dropped."""
         self.prepare()
         return Linkage(lists, self.rules, self.types, self._links, self._births)
+
+    def _in_parallel(self, *steps: Callable[[], Any]) -> list[Any]:
+        return in_parallel(self.records.sparkSession, *steps)

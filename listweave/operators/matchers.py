@@ -1,306 +1,112 @@
 """Turning name links into scored candidates and best matches, for one record type at a time.
 
-A record makes an *offer* for each of its names with each of its addresses (organisations) or
-nationalities and birth dates (people). An offer's *head* is the part that decides whether it is a
-candidate for another: the name and the country, or the name and the birth range. The rest, its
-*detail*, only orders candidates.
-
-Under an ordinary name link all offers are simply paired. Under a crowded link the work is done on
-distinct heads first. The two leading ranking measures depend on heads alone, so only the closest
-heads have their details compared, and offers that differ only in their id are compared once.
+Under an ordinary link, the records that bear its names are paired, and only then unfolded into
+offers. Which names two records have in common has no bearing on their other scores. So where only
+the best candidate matters, each pair of records keeps its closest names and is scored once, rather
+than once for each pair of aliases. Crowded links are left to ``Crowd``.
 """
 
-from abc import ABC, abstractmethod
-from dataclasses import dataclass
 from functools import cached_property
-from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listweave.functions.dates import years_covered
-from listweave.functions.text import clean, distance_or, piece_overlap, within_distance
-from listweave.operators.births import Births, birth_test
+from listweave.operators.comparisons import Comparison
+from listweave.operators.crowds import Crowd
 from listweave.operators.name_links import NameLinks
-from listweave.operators.ranking import best_per_key, best_with_ties
-from listweave.operators.records import as_side, cleaned_addresses, name_rows, of_type, union_all
-from listweave.operators.skew import tiled_join
-from listweave.rules import MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, OFAC, OTHER_LIST, PARTY_KEY, UK
-from listweave.workspace import materialize
-
-
-def _both_sides(*fields: str) -> list[str]:
-    return [f"{side}_{field}" for field in fields for side in LIST_NAMES]
+from listweave.operators.ranking import best_per_key
+from listweave.operators.records import as_side, both_sides, name_rows, of_type
+from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, PARTY_KEY, UK
+from listweave.workspace import task_count
 
+_IDS = both_sides("id")
 
-@dataclass(frozen=True)
-class _Crowd:
-    """The offers under crowded links, by list, and the pairs of their heads that pass."""
 
-    offers: dict[str, DataFrame]
-    head_pairs: DataFrame
+def _stacked(ordinary: DataFrame, crowded: DataFrame) -> DataFrame:
+    shared = [name for name in ordinary.columns if name in crowded.columns]
+    return ordinary.select(shared).union(crowded.select(shared))
 
 
-class TypeMatcher(ABC):
-    """Candidates and best matches among the records of one type."""
+class Matcher:
+    """Candidates and best matches among the records of one type.
 
-    record_type: ClassVar[str]
-    head_fields: ClassVar[tuple[str, ...]]
-    detail_fields: ClassVar[tuple[str, ...]]
-    text_columns: ClassVar[list[str]]
-    score_columns: ClassVar[list[str]]
-    closeness: ClassVar[str]
-    """SQL for the ranking measures as one array, which is lower for a better candidate."""
+    Args:
+        records: Usable records of both lists.
+        links: The links between their names.
+        comparison: The record type, with its test and scores.
+    """
 
-    def __init__(self, records: DataFrame, links: NameLinks, rules: MatchRules) -> None:
-        self._records = of_type(records, self.record_type)
-        self._links = links
-        self._rules = rules
+    def __init__(self, records: DataFrame, links: NameLinks, comparison: Comparison) -> None:
+        self.comparison = comparison
+        self._links = links.where(F.col("type") == comparison.record_type)
+        own_type = of_type(records, comparison.record_type)
+        named = name_rows(own_type, *PARTY_KEY, *comparison.record_fields)
+        self._records = {side: as_side(named, side, "type") for side in LIST_NAMES}
 
-    @classmethod
-    def match_ddl(cls) -> str:
-        """The schema of ``matches``, and so of this type's match file."""
-        texts = [f"{column} string" for column in cls.text_columns]
-        scores = [f"{column} int" for column in (*cls.score_columns, "rank")]
-        return ", ".join(["uk_id bigint", "ofac_id bigint", *texts, *scores])
-
-    def candidates(self) -> DataFrame:
-        """Every pair of offers that passes, with its scores and ``closeness``; rows may repeat."""
-        pairs = self._ordinary_pairs()
-        if self._crowd is not None:
-            offers, head_pairs = self._crowd.offers, self._crowd.head_pairs
-            crowded = tiled_join(head_pairs.join(offers[UK], "uk_head"), offers[OFAC], ["ofac_head"])
-            pairs = pairs.unionByName(self._unpacked(crowded).select(pairs.columns))
-        return self._scored(pairs)
+    def scores(self) -> DataFrame:
+        """Every distinct pair of offers that passes, with its scores."""
+        comparison, pairs = self.comparison, self._record_pairs
+        # The same partitioning serves both distincts, and spreads a pair with many aliases.
+        balanced = pairs.repartition(task_count(pairs), *both_sides("id", "name")).distinct()
+        passing = self._with_crowd(comparison.passing_offers(balanced, every=True))
+        shown = [*comparison.text_columns, *comparison.score_columns, *comparison.derived_columns]
+        return comparison.scored(passing).select(*_IDS, *shown).distinct()
 
     def matches(self) -> DataFrame:
         """The best candidate of every OFAC id, in the columns of a match file.
 
         Ties go to the lowest UK id and then to the lowest texts, so every run gives the same rows.
         """
-        order = ["closeness", "uk_id", *self.text_columns]
-        best = best_per_key(self._contenders(OFAC), ["ofac_id"], order)
-        return best.selectExpr(
-            "uk_id", "ofac_id", *self.text_columns, *self.score_columns, "1 AS rank"
-        )
+        texts, scores = self.comparison.text_columns, self.comparison.score_columns
+        best = best_per_key(self._contenders(OFAC), ["ofac_id"], ["closeness", "uk_id", *texts])
+        return best.selectExpr(*_IDS, *texts, *scores, "1 AS rank")
 
     def best_pairs(self, chooser: str = OFAC) -> DataFrame:
-        """The ids and scores of the best candidate of every id of the list ``chooser``."""
+        """The ids, scores and ``closeness`` of the best candidate of each id of one list."""
         order = ["closeness", f"{OTHER_LIST[chooser]}_id"]
         best = best_per_key(self._contenders(chooser), [f"{chooser}_id"], order)
-        return best.select("ofac_id", "uk_id", *self.score_columns)
+        return best.select("ofac_id", "uk_id", *self.comparison.score_columns, "closeness")
+
+    def passing_pairs(self) -> DataFrame:
+        """Every pair of ids with a candidate, and the least ``name_distance`` among those."""
+        pairs = self._with_crowd(self._closest_offers).groupBy(_IDS)
+        return pairs.agg(F.min("name_distance").alias("name_distance"))
 
     def scored_pairs(self) -> DataFrame:
         """Every pair of ids with a candidate, and the ``closeness`` of its best one."""
-        return self.candidates().groupBy("uk_id", "ofac_id").agg(F.expr("min(closeness) closeness"))
+        pairs = self.comparison.scored(self._with_crowd(self._closest_offers)).groupBy(_IDS)
+        return pairs.agg(F.min("closeness").alias("closeness"))
 
     def spanning_pairs(self) -> DataFrame:
         """Enough candidate id pairs to reach and connect the same ids as all of them do."""
-        pairs = [self._ordinary_pairs()]
-        if self._crowd is not None:
-            offers, linked = self._crowd.offers, self._crowd.head_pairs
-            for side in LIST_NAMES:
-                lowest = F.min(f"{side}_id").alias(f"{side}_id")
-                linked = linked.join(offers[side].groupBy(f"{side}_head").agg(lowest), f"{side}_head")
-            pairs.append(linked)
-            for side, other in OTHER_LIST.items():
-                partner = linked.groupBy(f"{side}_head").agg(F.expr(f"min({other}_id) {other}_id"))
-                pairs.append(offers[side].join(partner, f"{side}_head"))
-        return union_all(part.select("uk_id", "ofac_id") for part in pairs)
-
-    @abstractmethod
-    def _build_offers(self) -> DataFrame:
-        """The offers of both lists, without anything that is pooled over an id's records."""
-
-    @abstractmethod
-    def _head_test(self) -> Column:
-        """Whether two heads with linked names make a candidate."""
-
-    @abstractmethod
-    def _scores(self) -> dict[str, Column]:
-        """The scores after ``name_distance``, in ranking order; the first uses heads only."""
-
-    def _complete_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Add the pooled fields to pairs of offers."""
-        return pairs
-
-    def _complete_offers(self, offers: DataFrame, side: str) -> DataFrame:
-        """Add the pooled fields to one list's offers."""
-        return offers
-
-    def _head_blocks(self, side: str) -> Column:
-        """An array of keys, exactly one of which is shared by any two heads that pass."""
-        return F.array(F.lit(0))
+        pairs = self._closest_offers.select(_IDS)
+        return pairs if self._crowd is None else pairs.unionByName(self._crowd.spanning_pairs())
 
     @cached_property
-    def _offers(self) -> dict[str, DataFrame]:
-        offers = self._build_offers()
-        return {side: as_side(offers, side, "type") for side in LIST_NAMES}
-
-    def _ordinary_pairs(self) -> DataFrame:
-        pairs = self._links.ordinary
-        for side in LIST_NAMES:
-            pairs = pairs.join(self._offers[side], ["type", f"{side}_name"])
-        fields = _both_sides("id", *self.head_fields, *self.detail_fields)
-        return self._complete_pairs(pairs).where(self._head_test()).select("name_distance", *fields)
+    def _record_pairs(self) -> DataFrame:
+        linked = self._links.linked(self._records[OFAC], OFAC)
+        return self._links.join_ordinary(self._records[UK], linked).drop("type")
 
-    def _scored(self, pairs: DataFrame) -> DataFrame:
-        return pairs.withColumns(self._scores()).withColumn("closeness", F.expr(self.closeness))
-
-    @staticmethod
-    def _unpacked(pairs: DataFrame) -> DataFrame:
-        return pairs.selectExpr("*", *(f"{part}.*" for part in _both_sides("head", "detail")))
+    @cached_property
+    def _closest_offers(self) -> DataFrame:
+        """Passing offers that include the best of every pair of records under ordinary links."""
+        records = both_sides("id", *self.comparison.record_fields)
+        closest_names = F.expr("min(struct(name_distance, uk_name, ofac_name)) AS names")
+        pairs = self._record_pairs.groupBy(records).agg(closest_names).select(*records, "names.*")
+        return self.comparison.passing_offers(pairs, every=False)
 
     @cached_property
-    def _crowd(self) -> _Crowd | None:
-        if self.record_type not in self._links.crowded_types:
+    def _crowd(self) -> Crowd | None:
+        if self.comparison.record_type not in self._links.crowded_types:
             return None
-        links = of_type(self._links.crowded, self.record_type).drop("type")
-        offers, heads = {}, {}
-        for side in LIST_NAMES:
-            head, detail = (
-                F.struct(*(f"{side}_{field}" for field in fields)).alias(f"{side}_{part}")
-                for part, fields in (("head", self.head_fields), ("detail", self.detail_fields))
-            )
-            linked = self._offers[side].join(links, f"{side}_name", "semi").distinct()
-            packed = self._complete_offers(linked, side).select(f"{side}_id", head, detail)
-            offers[side] = materialize(packed, "crowded-offers")
-            heads[side] = (
-                offers[side]
-                .select(f"{side}_head")
-                .distinct()
-                .selectExpr("*", f"{side}_head.*")
-                .withColumn("block", F.explode(self._head_blocks(side)))
-            )
-        head_distance = next(iter(self._scores().values()))
-        head_pairs = (
-            tiled_join(links.join(heads[UK], "uk_name"), heads[OFAC], ["ofac_name", "block"])
-            .where(self._head_test())
-            .select("uk_head", "ofac_head", "name_distance", head_distance.alias("head_distance"))
-        )
-        return _Crowd(offers, materialize(head_pairs, "head-pairs"))
+        return Crowd(self._records, self._links.crowded.drop("type"), self.comparison)
+
+    def _with_crowd(self, ordinary: DataFrame) -> DataFrame:
+        return ordinary if self._crowd is None else _stacked(ordinary, self._crowd.all_pairs())
 
     def _contenders(self, chooser: str) -> DataFrame:
         """Scored candidates that include the best one of every id of the list ``chooser``."""
-        contenders = self._scored(self._ordinary_pairs())
+        ordinary = self.comparison.scored(self._closest_offers)
         if self._crowd is None:
-            return contenders
-        other, offers = OTHER_LIST[chooser], self._crowd.offers
-        own_head, other_head = f"{chooser}_head", f"{other}_head"
-        own_offer, other_id = [own_head, f"{chooser}_detail"], f"{other}_id"
-
-        closest = best_with_ties(
-            self._crowd.head_pairs, [own_head], ["name_distance", "head_distance"]
-        )
-        asking = offers[chooser].select(own_offer).distinct().join(closest, own_head)
-        choices = offers[other].groupBy(other_head, f"{other}_detail").min(other_id)
-        compared = tiled_join(
-            materialize(asking, "closest-heads"),
-            choices.withColumnRenamed(f"min({other_id})", other_id),
-            [other_head],
-        )
-        order = ["closeness", other_id, *self.text_columns]
-        best = best_per_key(self._scored(self._unpacked(compared)), own_offer, order)
-        crowded = best.join(offers[chooser], own_offer)
-        return contenders.unionByName(crowded.select(contenders.columns))
-
-
-class EntityMatcher(TypeMatcher):
-    """Organisations: similar names in similar countries, ranked by how close the addresses are."""
-
-    record_type = ENTITY
-    head_fields = ("name", "address_country")
-    detail_fields = ("address_value", "address_postal_code")
-    text_columns = _both_sides("name", "address_country", "address_value", "address_postal_code")
-    score_columns = [
-        "name_distance",
-        "address_country_distance",
-        "address_value_distance",
-        "address_postal_code_distance",
-    ]
-    closeness = f"array({', '.join(score_columns)})"
-
-    def scores(self) -> DataFrame:
-        """The distinct candidates with their four distances."""
-        columns = ["uk_id", "ofac_id", *self.text_columns, *self.score_columns]
-        return self.candidates().select(columns).distinct()
-
-    def _build_offers(self) -> DataFrame:
-        cleaned = self._records.withColumn("addresses", cleaned_addresses())
-        named = name_rows(cleaned, *PARTY_KEY, "addresses")
-        return named.selectExpr(*PARTY_KEY, "name", "inline_outer(addresses)")
-
-    def _head_test(self) -> Column:
-        limit, missing = self._rules.max_country_edits, self._rules.missing_distance
-        return within_distance("uk_address_country", "ofac_address_country", limit, missing)
-
-    def _scores(self) -> dict[str, Column]:
-        return {
-            f"{field}_distance": distance_or(*_both_sides(field), self._rules.missing_distance)
-            for field in ("address_country", *self.detail_fields)
-        }
-
-
-def person_offers(records: DataFrame) -> DataFrame:
-    """Each name of a person record with its birth place and each of its nationalities."""
-    cleaned = of_type(records, INDIVIDUAL).withColumns(
-        {
-            "place_of_birth": clean("place_of_birth"),
-            "nationality": F.array_distinct(F.transform("nationality", clean)),
-        }
-    )
-    named = name_rows(cleaned, *PARTY_KEY, "place_of_birth", "nationality")
-    return named.withColumn("nationality", F.explode_outer("nationality"))
-
-
-class IndividualMatcher(TypeMatcher):
-    """People: similar names and agreeing birth dates, ranked by birth place and nationality."""
-
-    record_type = INDIVIDUAL
-    head_fields = ("name", "min_dob", "max_dob")
-    detail_fields = ("dob", "place_of_birth", "nationality")
-    text_columns = _both_sides("name", "dob", "place_of_birth", "nationality")
-    score_columns = [
-        "name_distance",
-        "dob_distance",
-        "place_of_birth_overlap",
-        "nationality_overlap",
-    ]
-    closeness = (
-        "array(name_distance, dob_distance, -place_of_birth_overlap, -nationality_overlap,"
-        " unix_date(uk_min_dob))"
-    )
-
-    def __init__(
-        self, records: DataFrame, links: NameLinks, rules: MatchRules, births: Births
-    ) -> None:
-        super().__init__(records, links, rules)
-        self._births = births
-
-    def scores(self) -> DataFrame:
-        """The distinct candidates with their four scores and the first day of both ranges."""
-        columns = ["uk_id", "ofac_id", *self.text_columns, *self.score_columns]
-        return self.candidates().select(*columns, "uk_min_dob", "ofac_min_dob").distinct()
-
-    def _build_offers(self) -> DataFrame:
-        return person_offers(self._records)
-
-    def _head_test(self) -> Column:
-        return birth_test(self._rules.birth_test)
-
-    def _scores(self) -> dict[str, Column]:
-        return {
-            "dob_distance": F.expr("abs(datediff(uk_min_dob, ofac_min_dob))"),
-            "place_of_birth_overlap": piece_overlap(*_both_sides("place_of_birth")),
-            "nationality_overlap": piece_overlap(*_both_sides("nationality")),
-        }
-
-    def _complete_pairs(self, pairs: DataFrame) -> DataFrame:
-        return self._births.in_same_year(pairs)
-
-    def _complete_offers(self, offers: DataFrame, side: str) -> DataFrame:
-        return offers.join(self._births.of_side(side), f"{side}_id")
-
-    def _head_blocks(self, side: str) -> Column:
-        return years_covered(f"{side}_")
+            return ordinary
+        return _stacked(ordinary, self._crowd.best_candidates(chooser))

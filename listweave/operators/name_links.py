@@ -1,7 +1,8 @@
-"""Similar names across the two lists, found once per distinct name rather than per record."""
+"""Similar names on two sides, found once per distinct name rather than per record."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,62 +11,92 @@ from listweave.limits import CROWDED_BEARERS
 from listweave.operators.edit_join import EditIndex
 from listweave.operators.records import as_side
 from listweave.operators.skew import tiled_join
-from listweave.schemas import OFAC, UK
-from listweave.workspace import materialize
+from listweave.schemas import LIST_NAMES, OFAC, UK
+from listweave.workspace import in_parallel, materialize
 
 
 @dataclass(frozen=True)
 class NameLinks:
-    """The pairs of a UK name and an OFAC name of one type that are within the edit limit.
+    """The pairs of names, one from each of two sides, that are within the edit limit.
 
-    A link is *crowded* if many records bear either of its names. Pairing the records of an
-    ordinary link is a bounded piece of work; crowded links need more care.
+    A link is *crowded* if many rows bear either of its names. Pairing the rows of an ordinary
+    link is a bounded piece of work; crowded links need more care.
 
     Attributes:
-        table: ``type``, ``uk_name``, ``ofac_name``, ``name_distance``, and how many records bear
-            each name in ``uk_bearers`` and ``ofac_bearers``.
+        table: The block, ``<side>_name`` for both sides, ``name_distance`` and ``is_crowded``.
+        crowded_types: The record types that may have a crowded link.
+        sides: What the columns of the left and the right side start with.
+        block: The columns in which both names of a link agree, ``type`` among them.
     """
 
     table: DataFrame
-
-    @cached_property
-    def _is_crowded(self) -> str:
-        return f"greatest(uk_bearers, ofac_bearers) > {CROWDED_BEARERS.of(self.table)}"
-
-    @property
-    def ordinary(self) -> DataFrame:
-        """The links that are not crowded."""
-        return self.table.where(f"NOT {self._is_crowded}").drop("uk_bearers", "ofac_bearers")
+    crowded_types: frozenset[str]
+    sides: tuple[str, str]
+    block: tuple[str, ...]
+
+    @classmethod
+    def store(
+        cls,
+        links: DataFrame,
+        sides: tuple[str, str] = LIST_NAMES,
+        block: tuple[str, ...] = ("type",),
+    ) -> Self:
+        """Store links that tell in ``<side>_bearers`` how many rows bear each of their names."""
+        bearers = [f"{side}_bearers" for side in sides]
+        is_crowded = f"greatest({', '.join(bearers)}) > {CROWDED_BEARERS.of(links)}"
+        flagged = links.selectExpr("*", f"{is_crowded} AS is_crowded").drop(*bearers)
+        table = materialize(flagged, "name-links")
+        crowded = table.where("is_crowded")
+        types = [] if crowded.isEmpty() else crowded.agg(F.collect_set("type")).first()[0]
+        return cls(table, frozenset(types), sides, block)
 
     @property
     def crowded(self) -> DataFrame:
         """The crowded links."""
-        return self.table.where(self._is_crowded).drop("uk_bearers", "ofac_bearers")
+        return self.table.where("is_crowded").drop("is_crowded")
 
-    @cached_property
-    def crowded_types(self) -> frozenset[str]:
-        """The record types that have a crowded link."""
-        return frozenset(self.crowded.agg(F.collect_set("type")).first()[0])
-
-    def where(self, condition: Column | str) -> "NameLinks":
+    def where(self, condition: Column | str) -> Self:
         """The links that meet a further condition."""
         return replace(self, table=self.table.where(condition))
 
-    def fan_out(self, rows: DataFrame) -> DataFrame:
-        """Pair every UK row with every OFAC row whose ``type`` and ``name`` link to its own."""
-        uk_rows, ofac_rows = as_side(rows, UK, "type"), as_side(rows, OFAC, "type")
-        uk_key, ofac_key = ["type", "uk_name"], ["type", "ofac_name"]
-        pairs = self.ordinary.join(uk_rows, uk_key).join(ofac_rows, ofac_key)
+    def linked(self, rows: DataFrame, side: str) -> DataFrame:
+        """Those of one side's rows whose name has a link."""
+        return rows.join(self.table, self._key(side), "semi")
+
+    def join_ordinary(self, left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """Like ``join``, for the links that are not crowded."""
+        left_key, right_key = map(self._key, self.sides)
+        ordinary = self.table.where("NOT is_crowded").drop("is_crowded")
+        return ordinary.join(left, left_key).join(right, [*right_key, *on])
+
+    def join(self, left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """Pair the rows of both sides whose names are linked and that agree in ``on``.
+
+        Rows that are repeated in the input may or may not be repeated in the result.
+        """
+        pairs = self.join_ordinary(left, right, on)
         if not self.crowded_types:
             return pairs
-        left = materialize(self.crowded.join(uk_rows.distinct(), uk_key), "crowded-uk")
-        right = materialize(ofac_rows.join(self.crowded, ofac_key, "semi").distinct(), "crowded-us")
-        return pairs.unionByName(tiled_join(left, right, ofac_key))
+        left_key, right_key = map(self._key, self.sides)
+        crowds = in_parallel(
+            left.sparkSession,
+            lambda: materialize(self.crowded.join(left.distinct(), left_key), "crowd"),
+            lambda: materialize(right.join(self.crowded, right_key, "semi").distinct(), "crowd"),
+        )
+        return pairs.unionByName(tiled_join(*crowds, [*right_key, *on]))
+
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        """``join`` the UK and the OFAC rows of a frame with ``list_name``, ``type`` and ``name``."""
+        uk, ofac = (as_side(rows, side, "type") for side in LIST_NAMES)
+        return self.join(uk, self.linked(ofac, OFAC))
+
+    def _key(self, side: str) -> list[str]:
+        return [*self.block, f"{side}_name"]
 
 
-def count_bearers(names: DataFrame) -> DataFrame:
-    """Store each distinct ``list_name``, ``type`` and ``name`` with its number of rows."""
-    counted = names.groupBy("list_name", "type", "name").agg(F.expr("count(*) AS bearers"))
+def count_bearers(names: DataFrame, scope: Sequence[str] = ("list_name", "type")) -> DataFrame:
+    """Store each distinct ``scope`` and ``name`` with its number of rows."""
+    counted = names.groupBy(*scope, "name").agg(F.expr("count(*) AS bearers"))
     return materialize(counted, "names")
 
 
@@ -76,8 +107,7 @@ def index_uk_names(bearers: DataFrame, max_edits: int) -> EditIndex:
 
 def link_to_index(uk_index: EditIndex, bearers: DataFrame) -> NameLinks:
     """Link the OFAC names of a ``count_bearers`` table to indexed UK names."""
-    links = uk_index.lookup(as_side(bearers, OFAC, "type"), "ofac_name")
-    return NameLinks(materialize(links, "name-links"))
+    return NameLinks.store(uk_index.lookup(as_side(bearers, OFAC, "type"), "ofac_name"))
 
 
 def link_names(names: DataFrame, max_edits: int) -> NameLinks:

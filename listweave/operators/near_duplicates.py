@@ -6,81 +6,74 @@ from pyspark.sql import functions as F
 from listweave.functions.dates import share_a_day, years_covered
 from listweave.functions.text import clean, within_distance
 from listweave.operators.edit_join import EditIndex
-from listweave.operators.records import birth_ranges, name_rows, of_type, prefixed
-from listweave.operators.skew import SharedFacts, tiled_join
+from listweave.operators.name_links import NameLinks
+from listweave.operators.records import birth_ranges, name_rows, of_type, prefixed, union_all
+from listweave.operators.skew import SharedFacts
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import ENTITY, PARTY_KEY
+from listweave.schemas import ENTITY, INDIVIDUAL, PARTY_KEY
 from listweave.workspace import in_parallel, materialize
 
-_SCOPE = ["list_name", "type"]
+_SCOPE = ("list_name", "type")
 _ENDS = ("low", "high")
+_PAIR = [*_SCOPE, "low_id", "high_id"]
 
 
-def _self_links(names: DataFrame, max_edits: int) -> DataFrame:
+def _self_links(names: DataFrame, max_edits: int) -> NameLinks:
     """Similar names of one list, the first of which some lower id bears than the second."""
-    spans = materialize(
-        names.groupBy(*_SCOPE, "name").agg(F.min("id").alias("first"), F.max("id").alias("last")),
-        "names",
+    figures = ("min(id) AS first", "max(id) AS last", "count(*) AS bearers")
+    spans = materialize(names.groupBy(*_SCOPE, "name").agg(*map(F.expr, figures)), "names")
+    low = prefixed(spans.drop("last"), "low", *_SCOPE)
+    high = prefixed(spans.drop("first"), "high", *_SCOPE)
+    links = EditIndex(high, "high_name", max_edits, _SCOPE).lookup(low, "low_name")
+    ascending = links.where("low_first < high_last").drop("low_first", "high_last")
+    return NameLinks.store(ascending, _ENDS, _SCOPE)
+
+
+def _facts(records: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each organisation's distinct countries, under year 0, and each person's ranges by year."""
+    countries = (
+        of_type(records, ENTITY)
+        .selectExpr(*PARTY_KEY, "explode_outer(addresses.country) AS country", "0 AS year")
+        .withColumn("country", clean("country"))
     )
-    index = EditIndex(prefixed(spans.drop("first"), "high", *_SCOPE), "high_name", max_edits, _SCOPE)
-    links = index.lookup(prefixed(spans.drop("last"), "low", *_SCOPE), "low_name")
-    return materialize(links.where("low_first < high_last").drop("low_first", "high_last"), "links")
-
-
-def _marks(names: DataFrame, links: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every linked name of an id with every one of its distinct ``facts``."""
-    linked = links.selectExpr(*_SCOPE, "explode(array(low_name, high_name)) AS name")
-    named = names.join(linked, [*_SCOPE, "name"], "semi").distinct()
-    return materialize(named.join(facts.distinct(), PARTY_KEY), "marks")
-
-
-def _closest(pairs: DataFrame) -> DataFrame:
-    by_ids = pairs.where("low_id < high_id").groupBy(*_SCOPE, "low_id", "high_id")
-    return by_ids.agg(F.min("name_distance").alias("name_distance"))
-
-
-def _entity_pairs(records: DataFrame, links: DataFrame, rules: MatchRules) -> DataFrame:
-    """Countries are compared once per pair of names, and only then traced to their ids."""
-    entities = of_type(records, ENTITY)
-    country = F.explode_outer(F.transform("addresses.country", clean)).alias("country")
-    marks = _marks(name_rows(entities, *PARTY_KEY), links, entities.select(*PARTY_KEY, country))
-    heads = marks.selectExpr(*PARTY_KEY, "struct(name, country) AS head")
-    named_heads = heads.drop("id").distinct().withColumn("name", F.col("head.name"))
-    for end in _ENDS:
-        links = links.join(prefixed(named_heads, end, *_SCOPE), [*_SCOPE, f"{end}_name"])
-    limits = (rules.max_country_edits, rules.missing_distance)
-    passing = links.where(within_distance("low_head.country", "high_head.country", *limits))
-    low, high = (prefixed(heads, end, *_SCOPE) for end in _ENDS)
-    reaching = materialize(passing.join(low, [*_SCOPE, "low_head"]), "reaching")
-    return _closest(tiled_join(reaching, high, [*_SCOPE, "high_head"]))
-
-
-def _person_pairs(records: DataFrame, links: DataFrame, rules: MatchRules) -> DataFrame:
-    """People meet only under a common birth year; their exact ranges are compared afterwards."""
-    ranges = birth_ranges(records, rules.circa, PARTY_KEY).select(*PARTY_KEY, "min_dob", "max_dob")
-    births = materialize(ranges.distinct(), "births").withColumn("year", F.explode(years_covered()))
-    marks = _marks(name_rows(records, *PARTY_KEY), links, births.select(*PARTY_KEY, "year"))
-    low, high = (prefixed(marks, end, *_SCOPE, "year") for end in _ENDS)
-    reaching = links.join(low, [*_SCOPE, "low_name"])
-    same_year = _closest(tiled_join(reaching, high, [*_SCOPE, "high_name", "year"]))
-    exact = SharedFacts(
-        *(prefixed(births, end, *_SCOPE, "year") for end in _ENDS),
-        *([*_SCOPE, f"{end}_id"] for end in _ENDS),
-        on=["year"],
+    births = birth_ranges(records, rules.circa, PARTY_KEY).select(
+        *PARTY_KEY, "min_dob", "max_dob", F.explode(years_covered()).alias("year")
     )
-    return _closest(exact.attach(same_year).where(share_a_day("low_", "high_")))
+    return union_all([countries, births]).distinct()
 
 
 def near_duplicates(records: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Pairs of ids of one list and type with similar names, pooling the records of each id.
 
     Organisations must also have similar countries, and people a possible day of birth in common.
+    People meet only under a common birth year; their exact ranges are compared afterwards.
     The result has ``low_id`` below ``high_id``, and the least ``name_distance`` between them.
     """
-    links = _self_links(name_rows(records, *PARTY_KEY), rules.max_name_edits)
-    entities, people = in_parallel(
-        records.sparkSession,
-        lambda: _entity_pairs(records, links, rules),
-        lambda: _person_pairs(records, links, rules),
+
+    def store_facts() -> tuple[DataFrame, SharedFacts]:
+        facts = materialize(_facts(records, rules), "facts")
+        ranges = of_type(facts, INDIVIDUAL).drop("country")
+        sides = (prefixed(ranges, end, *_SCOPE, "year") for end in _ENDS)
+        return facts, SharedFacts(*sides, *([*_SCOPE, f"{end}_id"] for end in _ENDS), on=["year"])
+
+    names = name_rows(records, *PARTY_KEY)
+    links, (facts, births) = in_parallel(
+        records.sparkSession, lambda: _self_links(names, rules.max_name_edits), store_facts
+    )
+    linked_names = links.table.selectExpr(*_SCOPE, "explode(array(low_name, high_name)) AS name")
+    marks = materialize(
+        names.join(linked_names, [*_SCOPE, "name"], "semi")
+        .distinct()
+        .join(facts.drop("min_dob", "max_dob").distinct(), PARTY_KEY),
+        "marks",
+    )
+    limits = (rules.max_country_edits, rules.missing_distance)
+    same_country = within_distance("low_country", "high_country", *limits)
+    pairs = (
+        links.join(*(prefixed(marks, end, *_SCOPE, "year") for end in _ENDS), on=["year"])
+        .where((F.col("low_id") < F.col("high_id")) & (same_country | (F.col("type") != ENTITY)))
+        .groupBy(_PAIR)
+        .agg(F.min("name_distance").alias("name_distance"))
     )
-    return entities.unionByName(people)
+    people = births.attach(of_type(pairs, INDIVIDUAL), share_a_day("low_", "high_"))
+    return of_type(pairs, ENTITY).unionByName(people.select(pairs.columns).distinct())

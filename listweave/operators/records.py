@@ -8,12 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from listweave.functions.dates import with_numeric_range, with_worded_range
+from listweave.functions.dates import with_date_range
 from listweave.functions.text import clean, clean_set, parse_id
 from listweave.rules import DEFAULT_RULES, CircaPadding
-from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, PARTY_KEY, UK
+from listweave.schemas import (
+    ADDRESS_PARTS,
+    ENTITY,
+    INDIVIDUAL,
+    LIST_NAMES,
+    MATCHED_TYPES,
+    OFAC,
+    PARTY_KEY,
+    UK,
+)
 
-_ADDRESS_PARTS = ("country", "value", "postal_code")
+_WRITTEN_NAMES = "array_append(coalesce(aliases.value, array()), name)"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -69,6 +78,11 @@ def as_side(rows: DataFrame, list_name: str, *shared: str) -> DataFrame:
     return prefixed(of_list(rows, list_name).drop("list_name"), list_name, *shared)
 
 
+def both_sides(*fields: str) -> list[str]:
+    """The columns that hold ``fields`` in a pair: ``uk_id`` and ``ofac_id`` for ``id``."""
+    return [f"{side}_{field}" for field in fields for side in LIST_NAMES]
+
+
 def both_ends(pairs: DataFrame, column: str, *keep: str) -> DataFrame:
     """Two rows per pair, with ``list_name`` and that list's ``column``, such as its id."""
     ends = f"stack(2, '{UK}', {UK}_{column}, '{OFAC}', {OFAC}_{column}) AS (list_name, {column})"
@@ -77,21 +91,22 @@ def both_ends(pairs: DataFrame, column: str, *keep: str) -> DataFrame:
 
 def names_of_record() -> Column:
     """A record's distinct cleaned names: its primary name and its alias values."""
-    return clean_set(F.expr("array_append(coalesce(aliases.value, array()), name)"))
+    return clean_set(F.expr(_WRITTEN_NAMES))
 
 
 def cleaned_addresses() -> Column:
     """A record's distinct cleaned addresses, with the fields ``address_country`` and so on."""
 
     def cleaned(address: Column) -> Column:
-        return F.struct(*(clean(address[part]).alias(f"address_{part}") for part in _ADDRESS_PARTS))
+        return F.struct(*(clean(address[part]).alias(f"address_{part}") for part in ADDRESS_PARTS))
 
     return F.array_distinct(F.transform("addresses", cleaned))
 
 
 def name_rows(records: DataFrame, *keep: str) -> DataFrame:
-    """One row per record and name, with the ``keep`` columns."""
-    return records.select(*keep, F.explode(names_of_record()).alias("name"))
+    """The ``keep`` columns of each record with each cleaned ``name`` it has; rows may repeat."""
+    written = records.selectExpr(*keep, f"explode(array_distinct({_WRITTEN_NAMES})) AS name")
+    return written.where("name IS NOT NULL").withColumn("name", clean("name"))
 
 
 def name_index(records: DataFrame) -> DataFrame:
@@ -104,20 +119,24 @@ def name_index(records: DataFrame) -> DataFrame:
     )
 
 
+def with_listed_range(rows: DataFrame, padding: CircaPadding) -> DataFrame:
+    """Add ``circa``, ``min_dob`` and ``max_dob`` for a cleaned ``dob`` in its list's style."""
+    return with_date_range(rows, f"list_name = '{OFAC}'", padding)
+
+
 def birth_ranges(
     records: DataFrame,
     padding: CircaPadding = DEFAULT_RULES.circa,
     keep: Sequence[str] = ("list_name", "id"),
 ) -> DataFrame:
-    """One row per reported date of birth of a person, read in the style of its list.
+    """One row per reported date of birth of a person: numeric in the UK list, worded in OFAC's.
 
     Has the ``keep`` columns, the cleaned text ``dob``, ``circa``, ``min_dob`` and ``max_dob``.
     """
     people = of_type(records, INDIVIDUAL)
-    reported = F.explode(F.transform("reported_dates_of_birth", clean)).alias("dob")
-    worded = with_worded_range(of_list(people, OFAC).select(*keep, reported), padding)
-    numeric = with_numeric_range(of_list(people, UK).select(*keep, reported))
-    return union_all([worded, numeric])
+    reported = people.selectExpr("*", "explode(reported_dates_of_birth) AS dob")
+    cleaned = reported.select(*dict.fromkeys([*keep, "list_name"]), clean("dob").alias("dob"))
+    return with_listed_range(cleaned, padding).select(*keep, "dob", "circa", "min_dob", "max_dob")
 
 
 def _flatten(records: DataFrame, entries: str, entry_fields: dict[str, str]) -> DataFrame:
@@ -144,7 +163,7 @@ def _flatten(records: DataFrame, entries: str, entry_fields: dict[str, str]) ->
 
 def flatten_entities(lists: DataFrame) -> DataFrame:
     """One row per organisation record and combination of id number, alias and address."""
-    fields = {f"address_{part}": f"entry.{part}" for part in _ADDRESS_PARTS}
+    fields = {f"address_{part}": f"entry.{part}" for part in ADDRESS_PARTS}
     return _flatten(usable_records(lists, [ENTITY]), "array_distinct(addresses)", fields)
 
 

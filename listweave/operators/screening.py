@@ -4,8 +4,8 @@ A request hits a record of its type (either type, if it gives none) when its nam
 edit limit of one of the record's names and a second test passes: a similar country for an
 organisation, a shared possible day of birth for a person. A request without that datum passes.
 
-Requests are screened once per distinct *profile*, their cleaned type, name, country and date of
-birth, however often it was sent.
+Requests are screened once per distinct *profile*, their type with those of their cleaned name,
+country and date of birth that matter for it, however often it was sent.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listweave.functions.dates import share_a_day, with_numeric_range, years_covered
+from listweave.functions.dates import share_a_day, with_date_range, years_covered
 from listweave.functions.text import clean, within_distance
 from listweave.operators.edit_join import EditIndex
-from listweave.operators.records import birth_ranges, names_of_record, of_type, union_all
-from listweave.operators.skew import tiled_join
+from listweave.operators.name_links import NameLinks, count_bearers
+from listweave.operators.records import name_rows, of_type, prefixed, with_listed_range
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES
 from listweave.workspace import in_parallel, materialize
@@ -28,9 +28,31 @@ _ANY_YEAR = -1
 
 def with_profile(requests: DataFrame) -> DataFrame:
     """Replace what a request asks about by the struct ``profile``, of cleaned values."""
-    asked = {"name": "name", "country": "country", "dob": "date_of_birth"}
-    profile = F.struct("type", *(clean(column).alias(field) for field, column in asked.items()))
-    return requests.withColumn("profile", profile).drop("type", *asked.values())
+    profile = F.struct(
+        "type",
+        clean("name").alias("name"),
+        clean(F.expr(f"if(type = '{INDIVIDUAL}', NULL, country)")).alias("country"),
+        clean(F.expr(f"if(type = '{ENTITY}', NULL, date_of_birth)")).alias("dob"),
+    )
+    return requests.withColumn("profile", profile).drop("type", "name", "country", "date_of_birth")
+
+
+def _probes(requests: DataFrame) -> DataFrame:
+    """Each distinct profile with a name, once for every type that it can hit."""
+    profiles = requests.select("profile").where("profile.name <> ''").distinct()
+    types = f"if(profile.type IS NULL, array{MATCHED_TYPES}, array(profile.type))"
+    typed = profiles.selectExpr("profile", f"explode({types}) AS type", "profile.name AS asked_name")
+    return of_type(typed, *MATCHED_TYPES)
+
+
+def _with_asked_range(probes: DataFrame) -> DataFrame:
+    dob = f"if(type = '{INDIVIDUAL}', profile.dob, NULL) AS dob"
+    return with_date_range(probes.selectExpr("*", dob)).selectExpr(
+        *probes.columns,
+        "min_dob AS asked_min_dob",
+        "max_dob AS asked_max_dob",
+        f"coalesce(year(min_dob), {_ANY_YEAR}) AS year",
+    )
 
 
 class Screen:
@@ -46,67 +68,53 @@ class Screen:
     def __init__(
         self, records: DataFrame, keys: Sequence[str], rules: MatchRules = DEFAULT_RULES
     ) -> None:
-        self._keys, self._rules = list(keys), rules
-        named = records.withColumn("names", names_of_record())
-        self._index, self._targets = in_parallel(
-            records.sparkSession,
-            lambda: self._index_names(named),
-            lambda: materialize(self._build_targets(named), "screening-targets"),
-        )
+        self._records, self._keys, self._rules = records, list(keys), rules
+        self._index: EditIndex | None = None
+
+    def build_index(self) -> EditIndex:
+        """Index the listed names, unless that is done; the first batch would otherwise do it."""
+        if self._index is None:
+            bearers = count_bearers(name_rows(self._records, "type"), scope=["type"])
+            names = prefixed(bearers, "listed", "type")
+            self._index = EditIndex(names, "listed_name", self._rules.max_name_edits, ["type"])
+        return self._index
 
     def hits(self, requests: DataFrame) -> DataFrame:
         """One row per ``profile`` of ``requests`` and key hit, with the least ``name_distance``."""
-        probes = materialize(self._build_probes(requests), "screening-probes")
-        names = materialize(probes.select("type", "asked_name").distinct(), "asked-names")
-        links = self._index.lookup(names, "asked_name")
-        linked = probes.join(links, ["type", "asked_name"]).drop("asked_name")
-        pairs = tiled_join(
-            materialize(linked, "linked-probes"), self._targets, ["type", "name", "year"]
-        )
-        rules = self._rules
-        same_country = within_distance(
-            "profile.country", "country", rules.max_country_edits, rules.missing_distance
-        )
-        passes = F.when(F.col("type") == ENTITY, same_country).otherwise(
-            (F.col("year") == _ANY_YEAR) | share_a_day("asked_", "")
+        index, probes = in_parallel(
+            requests.sparkSession,
+            self.build_index,
+            lambda: materialize(_probes(requests), "screening-probes"),
         )
+        names = probes.groupBy("type", "asked_name").agg(F.expr("count(*) AS asked_bearers"))
+        links = NameLinks.store(index.lookup(names, "asked_name"), sides=("asked", "listed"))
+        asked = _with_asked_range(links.linked(probes, "asked"))
+
+        limits = (self._rules.max_country_edits, self._rules.missing_distance)
+        same_country = within_distance("profile.country", "country", *limits)
+        same_birth = (F.col("year") == _ANY_YEAR) | share_a_day("asked_", "")
         return (
-            pairs.where(passes)
+            links.join(asked, self._targets(links), on=["year"])
+            .where(F.when(F.col("type") == ENTITY, same_country).otherwise(same_birth))
             .groupBy("profile", *self._keys)
             .agg(F.min("name_distance").alias("name_distance"))
         )
 
-    def _index_names(self, named: DataFrame) -> EditIndex:
-        names = named.select("type", F.explode("names").alias("name")).distinct()
-        return EditIndex(materialize(names, "names"), "name", self._rules.max_name_edits, ["type"])
-
-    def _build_targets(self, named: DataFrame) -> DataFrame:
-        """Each name of a record with each of its countries, or with each year of its dates."""
-        keep = [*self._keys, "type", "names"]
-        countries = F.array_distinct(F.transform("addresses.country", clean))
-        undated = named.select(
-            *keep,
-            F.lit(_ANY_YEAR).alias("year"),
-            F.explode_outer(F.when(F.col("type") == ENTITY, countries)).alias("country"),
+    def _targets(self, links: NameLinks) -> DataFrame:
+        """Each linked name of a record with each country, or each birth year and once without."""
+        dates = "array_append(coalesce(reported_dates_of_birth, array()), NULL)"
+        records = self._records.selectExpr(
+            "*", f"array_distinct(if(type = '{ENTITY}', addresses.country, {dates})) AS data"
         )
-        dated = birth_ranges(named, self._rules.circa, keep).select(
-            *keep, "min_dob", "max_dob", F.explode(years_covered()).alias("year")
+        kept = dict.fromkeys([*self._keys, "list_name", "type", "data"])
+        named = name_rows(records, *kept).withColumnRenamed("name", "listed_name")
+        is_entity, datum = F.col("type") == ENTITY, clean("datum")
+        tested = (
+            links.linked(named, "listed")
+            .selectExpr("*", "explode_outer(data) AS datum")
+            .withColumns({"country": F.when(is_entity, datum), "dob": F.when(~is_entity, datum)})
         )
-        targets = union_all([undated, dated]).withColumn("name", F.explode("names"))
-        return targets.drop("names").distinct()
-
-    @staticmethod
-    def _build_probes(requests: DataFrame) -> DataFrame:
-        """Each profile with a name, once for every type that it can hit."""
-        profiles = requests.select("profile").distinct().where("profile.name <> ''")
-        dated = with_numeric_range(profiles.selectExpr("profile", "profile.dob"))
-        types = f"if(profile.type IS NULL, array{MATCHED_TYPES}, array(profile.type))"
-        typed = of_type(dated.selectExpr("*", f"explode({types}) AS type"), *MATCHED_TYPES)
-        return typed.selectExpr(
-            "profile",
-            "type",
-            "profile.name AS asked_name",
-            "min_dob AS asked_min_dob",
-            "max_dob AS asked_max_dob",
-            f"coalesce(if(type = '{INDIVIDUAL}', year(min_dob), NULL), {_ANY_YEAR}) AS year",
+        years = F.explode(F.coalesce(years_covered(), F.lit([_ANY_YEAR]))).alias("year")
+        return with_listed_range(tested, self._rules.circa).select(
+            *self._keys, "type", "listed_name", "country", "min_dob", "max_dob", years
         )

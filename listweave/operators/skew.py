@@ -6,17 +6,12 @@ with one key on both sides will produce billions of rows, so such keys are count
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listweave.limits import BUSY_FACTS, TILE_ROWS
-from listweave.workspace import materialize
-
-
-def _wide_partition_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, 4 * spark.sparkContext.defaultParallelism)
+from listweave.operators.ranking import Order, best_per_key
+from listweave.workspace import materialize_if_any, task_count
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -28,7 +23,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     """
     on, tile_rows = list(on), TILE_ROWS.of(left)
     sides = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false"))
-    grid = materialize(
+    grid = materialize_if_any(
         sides.groupBy(*on)
         .agg(
             F.expr(f"int(ceil(count_if(_left) / {tile_rows})) AS _left_bands"),
@@ -37,7 +32,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         .where("greatest(_left_bands, _right_bands) > 1"),
         "frequent-keys",
     )
-    if grid.isEmpty():
+    if grid is None:
         return left.join(right, on)
 
     tile = [*on, "_left_band", "_right_band"]
@@ -50,7 +45,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
                 F.pmod(F.hash(*rows.columns), f"{own}_bands").alias(f"{own}_band"),
                 F.expr(f"explode(sequence(0, {other}_bands - 1)) AS {other}_band"),
             )
-            .repartition(_wide_partition_count(rows), *tile)
+            .repartition(task_count(rows), *tile)
         )
 
     # The hint keeps a side from being broadcast on its size before replication.
@@ -65,8 +60,8 @@ class SharedFacts:
     """Finds, for pairs of ids, the facts of both ids that agree in the ``on`` columns.
 
     A pair is joined to all facts of one id and then to the agreeing facts of the other. Pairs
-    whose left id is busy, having very many facts, start from the right id instead, so those facts
-    are not repeated for each of its partners.
+    whose left id is busy, having very many facts, start from the right id instead, and only once
+    however many rows they have. So a busy id's facts are not repeated for each of its partners.
     """
 
     def __init__(
@@ -80,17 +75,34 @@ class SharedFacts:
         self._left, self._right = left, right
         self._left_key, self._right_key, self._on = list(left_key), list(right_key), list(on)
         counts = left.groupBy(*left_key).count()
-        busy = materialize(counts.where(f"count > {BUSY_FACTS.of(left)}"), "busy-ids")
-        self._busy = None if busy.isEmpty() else busy
-
-    def attach(self, pairs: DataFrame) -> DataFrame:
-        """One row per row of ``pairs`` and agreeing combination of a left and a right fact."""
-        light = pairs if self._busy is None else pairs.join(self._busy, self._left_key, "anti")
-        found = light.join(self._left, self._left_key).join(self._right, self._right_key + self._on)
+        self._busy = materialize_if_any(counts.where(f"count > {BUSY_FACTS.of(left)}"), "busy-ids")
+
+    def attach(
+        self, pairs: DataFrame, condition: Column | str = "true", preferred: Order = ()
+    ) -> DataFrame:
+        """One row per row of ``pairs`` and agreeing combination of a left and a right fact.
+
+        Args:
+            condition: A further test of the two facts.
+            preferred: If given, the caller needs only each pair's first combination in this
+                order, and others may be left out.
+        """
+        left_key, right_key = self._left_key, self._right_key
+        light = pairs if self._busy is None else pairs.join(self._busy, left_key, "anti")
+        found = light.join(self._left, left_key).join(self._right, right_key + self._on)
         if self._busy is None:
-            return found
-        return found.unionByName(
-            pairs.join(self._busy, self._left_key, "semi")
-            .join(self._right, self._right_key)
-            .join(self._left, self._left_key + self._on)
+            return found.where(condition)
+
+        pair_key = list(dict.fromkeys(left_key + right_key))
+        heavy = pairs.join(self._busy, left_key, "semi")
+        combinations = (
+            heavy.select(pair_key)
+            .distinct()
+            .repartition(task_count(pairs), *pair_key)
+            .join(self._right, right_key)
+            .join(self._left, left_key + self._on)
+            .where(condition)
         )
+        if preferred:
+            combinations = best_per_key(combinations, pair_key, preferred)
+        return found.where(condition).unionByName(heavy.join(combinations, pair_key))

@@ -4,27 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listweave.operators.attributes import (
-    birth_places,
-    count_shared,
-    id_numbers,
-    nationality_spellings,
-    street_addresses,
+    BIRTH_PLACE,
+    ID_NUMBER,
+    NATIONALITY,
+    STREET_ADDRESS,
+    SharedAttributes,
+    as_attributes,
+    attribute_values,
+    distinct_values,
 )
 from listweave.operators.linkage import Linkage
 from listweave.operators.ranking import best_per_key
 from listweave.operators.records import as_side, usable_records
 from listweave.operators.skew import tiled_join
-from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, PAIR_KEY, PARTY_KEY
+from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, PAIR_KEY
 from listweave.sources.tables import read_lists, read_table
 from listweave.workspace import in_parallel, materialize
 
 
 def id_number_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids of the two lists that share a passport, register or other number, whatever their names."""
+    """Ids of the two lists with the same passport, register or other number, under any names."""
     linkage = Linkage(read_lists(spark, tables_dir))
 
     def pairs_by_number() -> DataFrame:
-        numbers = materialize(id_numbers(linkage.records).distinct(), "id-numbers")
+        numbers = materialize(distinct_values(linkage.records, ID_NUMBER), "id-numbers")
         block = ["type", "value"]
         return (
             tiled_join(*(as_side(numbers, side, *block) for side in LIST_NAMES), block)
@@ -39,8 +42,7 @@ def id_number_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_nationalities(people: DataFrame, country_names: DataFrame) -> DataFrame:
     """Each ``spelling`` in a person's nationalities with its ``country_code``, null if unknown."""
-    spellings = nationality_spellings(people).withColumnRenamed("value", "spelling")
-    return spellings.distinct().join(country_names, "spelling", "left")
+    return distinct_values(people, NATIONALITY, "spelling").join(country_names, "spelling", "left")
 
 
 def nationality_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,37 +55,35 @@ def nationality_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repaired_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched people's shared places and countries, with lists split and demonyms resolved."""
     linkage = Linkage(read_lists(spark, tables_dir), types=[INDIVIDUAL])
-    resolved = resolve_nationalities(linkage.records, read_table(spark, tables_dir, "country_names"))
-    attributes = {
-        "shared_places": birth_places(linkage.records),
-        "shared_countries": resolved.selectExpr(*PARTY_KEY, "country_code AS value").dropna(),
-    }
-    matches = materialize(linkage.matches(), "matches")
-    return count_shared(matches, attributes).select("ofac_id", "uk_id", *attributes)
+    country_names = read_table(spark, tables_dir, "country_names")
+    resolved = resolve_nationalities(linkage.records, country_names)
+    places = attribute_values(linkage.records, shared_places=BIRTH_PLACE)
+    values = places.union(as_attributes(resolved, {"shared_countries": "country_code"}))
+    origins, matches = in_parallel(
+        spark,
+        lambda: SharedAttributes(values, ["shared_places", "shared_countries"]),
+        lambda: materialize(linkage.matches(), "matches"),
+    )
+    return origins.count(matches).select("ofac_id", "uk_id", *origins.names)
 
 
 def shared_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Street addresses that several organisations of one list use, across both address formats."""
     entities = usable_records(read_lists(spark, tables_dir), [ENTITY])
     counts = [F.expr(f"count_if(list_name = '{name}') AS {name}_id_count") for name in LIST_NAMES]
-    return (
-        street_addresses(entities)
-        .distinct()
-        .groupBy(F.col("value").alias("address"))
-        .agg(*counts)
-        .where("greatest(uk_id_count, ofac_id_count) > 1")
-    )
+    by_address = distinct_values(entities, STREET_ADDRESS, "address").groupBy("address")
+    return by_address.agg(*counts).where("greatest(uk_id_count, ofac_id_count) > 1")
 
 
 def mined_nationality_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each UK nationality word, the OFAC spelling that matched people most often pair it with."""
+    """For each UK nationality word, the OFAC spelling that matched people most often have."""
     linkage = Linkage(read_lists(spark, tables_dir), types=[INDIVIDUAL])
+    written = distinct_values(linkage.records, NATIONALITY, "spelling").drop("type")
     spellings, matches = in_parallel(
         spark,
-        lambda: materialize(nationality_spellings(linkage.records).distinct(), "spellings"),
+        lambda: materialize(written, "spellings"),
         lambda: materialize(linkage.matches(), "matches"),
     )
-    spellings = spellings.selectExpr("list_name", "id", "value AS spelling")
     uk, ofac = (as_side(spellings, side) for side in LIST_NAMES)
     informative = matches.join(ofac, "ofac_id", "semi").join(uk, "uk_id")
     votes = (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listweave.operators.changes import changed_lists, version_history
 from listweave.operators.linkage import Linkage
+from listweave.operators.records import union_all
 from listweave.plans.editions.store import ListStore, MatchStore
 from listweave.sources.tables import read_changes, read_lists
 from listweave.workspace import in_parallel, materialize, scratch_path, write_table
@@ -53,10 +54,13 @@ def compare_matches(before: DataFrame, after: DataFrame) -> DataFrame:
 def match_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which matches appear, vanish or move to another UK record when the changes are applied."""
     lists = read_lists(spark, tables_dir)
-    changed = changed_lists(lists, read_changes(spark, tables_dir)).drop("id_numbers", "position")
-    before, after = in_parallel(
+    changes = read_changes(spark, tables_dir)
+    changed = changed_lists(lists, changes).drop("id_numbers", "position")
+    # Most names are in both editions, so all that either can have are linked in one go.
+    links, records = in_parallel(
         spark,
-        lambda: materialize(Linkage(lists).matches(), "matches"),
-        lambda: Linkage(materialize(changed, "records")).matches(),
+        lambda: Linkage(union_all([lists, changes])).links,
+        lambda: materialize(changed, "records"),
     )
-    return compare_matches(before, after)
+    editions = (Linkage(edition, links=links) for edition in (lists, records))
+    return compare_matches(*in_parallel(spark, *(linkage.matches for linkage in editions)))

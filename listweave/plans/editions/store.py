@@ -11,16 +11,15 @@ from listweave.operators.changes import (
     unusable_changes,
     usable_changes,
 )
-from listweave.operators.edit_join import EditIndex
 from listweave.operators.linkage import Linkage
-from listweave.operators.name_links import count_bearers
-from listweave.operators.records import as_side, name_rows, of_list, union_all, usable_records
+from listweave.operators.ranking import best_per_key
+from listweave.operators.records import as_side, of_list, union_all
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import OFAC, PARTY_KEY, RECORD_FIELDS, UK
+from listweave.schemas import OFAC, RECORD_FIELDS, UK
 from listweave.sources.versioned import KeyedTable
 from listweave.workspace import in_parallel, materialize
 
-_MATCH_DDL = "type string, ofac_id bigint, uk_id bigint, name_distance int"
+_MATCH_DDL = "type string, ofac_id bigint, uk_id bigint, closeness array<int>"
 _MATCH_KEY = ["type", "ofac_id"]
 
 
@@ -82,7 +81,7 @@ class MatchStore:
 
     def current(self) -> DataFrame:
         """The stored matches."""
-        return self.table.read().where("uk_id IS NOT NULL")
+        return self._matches().selectExpr(*_MATCH_KEY, "uk_id", "closeness[0] AS name_distance")
 
     def refresh(self, before: int | None = None) -> None:
         """Catch up with the lists, or with their versions below ``before``.
@@ -94,36 +93,42 @@ class MatchStore:
         missing = [version for version in listings.versions(before) if version >= first_missing]
         if not missing:
             return
-        records = usable_records(self._lists.current(missing[-1] + 1))
+        records = self._lists.current(missing[-1] + 1)
         if first_missing == 0:
-            outcomes = Linkage(records, self._rules).matches()
+            outcomes = self._best_pairs(records)
         else:
             outcomes = self._rematch(records, listings.read_versions(missing).select(LISTING_KEY))
         self.table.upsert(outcomes, missing[-1])
 
+    def _matches(self) -> DataFrame:
+        return self.table.read().where("uk_id IS NOT NULL")
+
+    def _best_pairs(self, records: DataFrame) -> DataFrame:
+        columns = ["ofac_id", "uk_id", "closeness"]
+        return Linkage(records, self._rules).per_type(lambda m: m.best_pairs().select(columns))
+
     def _rematch(self, records: DataFrame, changed: DataFrame) -> DataFrame:
-        """The new outcome of every affected OFAC id; a lost match has a null ``uk_id``."""
-        affected = materialize(self._affected_ids(records, changed).distinct(), "affected-ids")
-        asking = of_list(records, OFAC).join(affected.toDF("id"), "id", "semi")
-        involved = of_list(records, UK).unionByName(asking).drop("id_numbers", "position")
-        fresh = Linkage(materialize(involved, "records"), self._rules).matches()
-        earlier = self.current().join(affected, "ofac_id", "semi").select(_MATCH_KEY)
-        return fresh.join(earlier, _MATCH_KEY, "full")
-
-    def _affected_ids(self, records: DataFrame, changed: DataFrame) -> DataFrame:
-        """OFAC ids that changed, whose match changed, or that a changed UK record could match."""
-        changed_uk = of_list(records, UK).join(changed, LISTING_KEY, "semi")
-        names = materialize(
-            name_rows(changed_uk.unionByName(of_list(records, OFAC)), *PARTY_KEY), "names"
-        )
-        bearers = count_bearers(names)
-        index = EditIndex(
-            as_side(bearers, OFAC, "type"), "ofac_name", self._rules.max_name_edits, ["type"]
+        """The new outcome of every affected OFAC id; a lost match has a null ``uk_id``.
+
+        An OFAC id that changed, or whose match did, is compared with all UK records again. Any
+        other keeps its match unless one of the changed UK records is better.
+        """
+        stored, uk, ofac = self._matches(), of_list(records, UK), of_list(records, OFAC)
+        orphaned = stored.join(as_side(changed, UK), "uk_id", "semi").select("ofac_id")
+        unsettled = materialize(as_side(changed, OFAC).union(orphaned).distinct(), "unsettled-ids")
+
+        def match(few: DataFrame, all_others: DataFrame) -> DataFrame:
+            involved = materialize(few, "changed-records").unionByName(all_others)
+            return materialize(self._best_pairs(involved), "fresh-matches")
+
+        fresh = union_all(
+            in_parallel(
+                records.sparkSession,
+                lambda: match(ofac.join(unsettled.toDF("id"), "id", "semi"), uk),
+                lambda: match(uk.join(changed, LISTING_KEY, "semi"), ofac),
+            )
         )
-        reached = index.lookup(as_side(bearers, UK, "type"), "uk_name")
-        causes = [
-            as_side(changed, OFAC),
-            self.current().join(as_side(changed, UK), "uk_id", "semi"),
-            as_side(names, OFAC, "type").join(reached, ["type", "ofac_name"], "semi"),
-        ]
-        return union_all(rows.select("ofac_id") for rows in causes)
+        challenged = stored.join(unsettled, "ofac_id", "anti").join(fresh, _MATCH_KEY, "semi")
+        best = best_per_key(fresh.unionByName(challenged), _MATCH_KEY, ["closeness", "uk_id"])
+        withdrawn = stored.join(unsettled, "ofac_id", "semi").select(_MATCH_KEY)
+        return best.join(withdrawn, _MATCH_KEY, "full")

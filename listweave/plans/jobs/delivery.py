@@ -8,8 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listweave.operators.comparisons import COMPARISONS
 from listweave.operators.lines import accepted_records, check_lines, rejects
-from listweave.operators.linkage import MATCHERS, Linkage
+from listweave.operators.linkage import Linkage
 from listweave.operators.records import union_all
 from listweave.operators.timeline import number_rows
 from listweave.plans.jobs.match_job import MatchFileReport, write_matches
@@ -76,7 +77,8 @@ def run_delivery(
         path = f"{output}/{record_type.lower()}_matches"
         linkage = Linkage(records, rules, [record_type])
         once(path, lambda: write_matches(linkage.matcher(record_type).matches(), path))
-        report = MatchFileReport.of(read_match_file(spark, path, MATCHERS[record_type].match_ddl()))
+        written = read_match_file(spark, path, COMPARISONS[record_type].match_ddl())
+        report = MatchFileReport.of(written)
         logger.info("%s %s", record_type, report)
         return report
 

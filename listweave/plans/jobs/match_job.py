@@ -2,19 +2,21 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.operators.comparisons import COMPARISONS
 from listweave.operators.duplicates import duplicate_report
 from listweave.operators.linkage import Linkage
 from listweave.operators.records import combine_lists
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, OFAC, UK
+from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, OFAC, PARTY_KEY, UK
 from listweave.sources.list_files import read_list_file, write_json_lines
 from listweave.sources.match_files import read_match_file, write_match_file
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import in_parallel, materialize, scratch_path
+from listweave.workspace import in_parallel, materialize, scratch_path, spread
 
 logger = logging.getLogger(__name__)
 
@@ -33,30 +35,26 @@ class MatchFileReport:
     """What a written match file holds. The DataFrames are whole; the previews are first rows."""
 
     matches: DataFrame
+    duplicates: DataFrame
     match_count: int
     preview: list[Row]
-    duplicates: DataFrame
     duplicate_counts: dict[str, int]
     duplicate_preview: list[Row]
 
     @classmethod
     def of(cls, written: DataFrame) -> "MatchFileReport":
         """Report on the rows read back from a match file."""
-
-        def find_duplicates() -> tuple[DataFrame, dict[str, int], list[Row]]:
-            found = materialize(duplicate_report(written), "duplicates")
-            counts = found.selectExpr(*(f"count_if(list_name = '{n}') AS {n}" for n in LIST_NAMES))
-            shortened = found.withColumn("dup_ids", F.slice("dup_ids", 1, PREVIEW_ROWS))
-            preview = shortened.orderBy("list_name", "id").take(PREVIEW_ROWS)
-            return found, counts.first().asDict(), preview
-
-        count, preview, duplicates = in_parallel(
+        duplicates = duplicate_report(written)
+        shortened = duplicates.withColumn("dup_ids", F.slice("dup_ids", 1, PREVIEW_ROWS))
+        per_list = (f"count_if(list_name = '{name}') AS {name}" for name in LIST_NAMES)
+        figures = in_parallel(
             written.sparkSession,
             written.count,
             lambda: written.orderBy(MATCH_FILE_ORDER).take(PREVIEW_ROWS),
-            find_duplicates,
+            lambda: duplicates.selectExpr(*per_list).first().asDict(),
+            lambda: shortened.orderBy("list_name", "id").take(PREVIEW_ROWS),
         )
-        return cls(written, count, preview, *duplicates)
+        return cls(written, duplicates, *figures)
 
     def __str__(self) -> str:
         return (
@@ -90,6 +88,15 @@ def write_matches(matches: DataFrame, path: str) -> DataFrame:
     return read_match_file(matches.sparkSession, path, matches.schema)
 
 
+def _count_faults(rows: DataFrame) -> list[dict[str, int]]:
+    """The unreadable lines, and the records with an unusable id, by list name."""
+    counts = [
+        F.struct(*(F.expr(f"count_if(list_name = '{n}' AND {fault}) AS {n}") for n in LIST_NAMES))
+        for fault in ("NOT readable", "readable AND id IS NULL")
+    ]
+    return [by_list.asDict() for by_list in rows.select(counts).first()]
+
+
 def run_match_job(
     spark: SparkSession,
     record_type: str,
@@ -105,36 +112,28 @@ def run_match_job(
         combine_lists(files[UK], files[OFAC])
         .withColumn("readable", F.isnull("corrupt_text"))
         .where((F.col("type") == record_type) | ~F.col("readable"))
-        .drop("corrupt_text", "written_id", "id_numbers", "position"),
+        .select(*PARTY_KEY, "name", "aliases", *COMPARISONS[record_type].source_fields, "readable"),
         "records",
     )
 
-    def count_faults() -> dict[str, dict[str, int]]:
-        counts = {fault: dict.fromkeys(LIST_NAMES, 0) for fault in ("unreadable_lines", "unusable_ids")}
-        fault = F.expr("if(readable, 'unusable_ids', 'unreadable_lines')")
-        faulty = rows.where("NOT readable OR id IS NULL").groupBy(fault, "list_name").count()
-        for fault_name, list_name, count in faulty.collect():
-            counts[fault_name][list_name] = count
-        return counts
-
     def match() -> MatchFileReport:
         matcher = Linkage(rows.where("readable"), rules, [record_type]).matcher(record_type)
         return MatchFileReport.of(write_matches(matcher.matches(), output_path))
 
-    faults, output = in_parallel(spark, count_faults, match)
+    (unreadable, unusable), output = in_parallel(spark, lambda: _count_faults(rows), match)
     schemas = {name: file.drop("corrupt_text").schema.treeString() for name, file in files.items()}
-    report = MatchJobReport(record_type, schemas, output=output, **faults)
+    report = MatchJobReport(record_type, schemas, unreadable, unusable, output)
     logger.info("%s", report)
     return report
 
 
 def _run_on_stored_lists(spark: SparkSession, tables_dir: str, record_type: str) -> DataFrame:
     folder = scratch_path(spark, "match-job")
-    in_parallel(
-        spark,
-        lambda: write_json_lines(read_table(spark, tables_dir, "uk_list"), f"{folder}/{UK}"),
-        lambda: write_json_lines(read_table(spark, tables_dir, "ofac_list"), f"{folder}/{OFAC}"),
-    )
+
+    def export(name: str) -> None:
+        write_json_lines(spread(read_table(spark, tables_dir, f"{name}_list")), f"{folder}/{name}")
+
+    in_parallel(spark, *(partial(export, name) for name in LIST_NAMES))
     paths = (f"{folder}/{name}" for name in (UK, OFAC, "matches"))
     return run_match_job(spark, record_type, *paths).output.matches
 

@@ -12,13 +12,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listweave.operators.attributes import birth_places, count_shared, id_numbers
-from listweave.operators.births import birth_test
+from listweave.operators.attributes import BIRTH_PLACE, ID_NUMBER, SharedAttributes, attribute_values
 from listweave.operators.linkage import Linkage
 from listweave.rules import BirthTest
 from listweave.schemas import INDIVIDUAL, PAIR_KEY
 from listweave.sources.tables import read_lists
-from listweave.workspace import materialize
+from listweave.workspace import in_parallel, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -71,13 +70,19 @@ class AgreementModel:
 
 def agreement_patterns(linkage: Linkage) -> DataFrame:
     """The ``pattern`` of agreements of every pair of ids with linked names."""
-    named = linkage.prepare().links.fan_out(linkage.names)
-    pairs = materialize(named.groupBy(PAIR_KEY).agg(F.expr("min(name_distance) name_distance")), "pairs")
-    born_alike = linkage.births.in_same_year(pairs).where(birth_test(BirthTest.OVERLAP))
-    attributes = {"places": birth_places(linkage.records), "numbers": id_numbers(linkage.records)}
+
+    def store_pairs() -> DataFrame:
+        named = linkage.prepare().links.fan_out(linkage.names).groupBy(PAIR_KEY)
+        return materialize(named.agg(F.min("name_distance").alias("name_distance")), "pairs")
+
+    values = attribute_values(linkage.records, places=BIRTH_PLACE, numbers=ID_NUMBER)
+    pairs, shared = in_parallel(
+        values.sparkSession, store_pairs, lambda: SharedAttributes(values, ["places", "numbers"])
+    )
+    born_alike = linkage.births.agreeing(pairs, BirthTest.OVERLAP)
     bits = " + ".join(f"if({test}, {2**bit}, 0)" for bit, test in enumerate(AGREEMENTS.values()))
     return (
-        count_shared(pairs, attributes)
+        shared.count(pairs)
         .join(born_alike.selectExpr(*PAIR_KEY, "true AS birth_agrees").distinct(), PAIR_KEY, "left")
         .selectExpr("uk_id", "ofac_id", f"{bits} AS pattern")
     )

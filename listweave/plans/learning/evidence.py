@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listweave.functions.dates import years_covered
-from listweave.operators.attributes import (
-    birth_places,
-    cleaned_values,
-    count_shared,
-    id_numbers,
-    street_addresses,
-)
+from listweave.operators import attributes
+from listweave.operators.attributes import SharedAttributes, as_attributes, attribute_values
 from listweave.operators.linkage import Linkage
-from listweave.schemas import ENTITY, INDIVIDUAL, PAIR_KEY, PARTY_KEY
-from listweave.workspace import materialize
+from listweave.schemas import ENTITY, INDIVIDUAL, PAIR_KEY
+from listweave.workspace import in_parallel, materialize
 
 _NAME_FEATURES = {
     "is_entity": f"type = '{ENTITY}'",
@@ -22,22 +17,32 @@ _NAME_FEATURES = {
     "short_names_only": "longest_name <= 7",
     "several_names": "linked_names > 1",
 }
+_RECORD_ATTRIBUTES = {
+    "primary_name": attributes.PRIMARY_NAME,
+    "id_number": attributes.ID_NUMBER,
+    "address": attributes.STREET_ADDRESS,
+    "postal_code": attributes.POSTAL_CODE,
+    "country": attributes.COUNTRY,
+    "birth_place": attributes.BIRTH_PLACE,
+}
+_BIRTH_ATTRIBUTES = {"birth_year": "year", "birth_day": "if(min_dob = max_dob, min_dob, NULL)"}
+
 
+def _store_attributes(linkage: Linkage) -> SharedAttributes:
+    people = linkage.births.ranges.withColumn("type", F.lit(INDIVIDUAL))
+    births = as_attributes(people.withColumn("year", F.explode(years_covered())), _BIRTH_ATTRIBUTES)
+    values = attribute_values(linkage.records, **_RECORD_ATTRIBUTES).union(births)
+    return SharedAttributes(values, [*_RECORD_ATTRIBUTES, *_BIRTH_ATTRIBUTES])
 
-def _attributes(linkage: Linkage) -> dict[str, DataFrame]:
-    records = linkage.records
-    births = linkage.births.ranges.withColumn("type", F.lit(INDIVIDUAL))
-    years = births.select(*PARTY_KEY, F.explode(years_covered()).alias("year"))
-    return {
-        "primary_name": cleaned_values(records, F.array("name")),
-        "id_number": id_numbers(records),
-        "address": street_addresses(records),
-        "postal_code": cleaned_values(records, "addresses.postal_code"),
-        "country": cleaned_values(records, "addresses.country"),
-        "birth_place": birth_places(records),
-        "birth_year": years.selectExpr(*PARTY_KEY, "string(year) AS value"),
-        "birth_day": births.where("min_dob = max_dob").selectExpr(*PARTY_KEY, "string(min_dob) value"),
-    }
+
+def _store_pairs(linkage: Linkage) -> DataFrame:
+    pairs = linkage.name_pairs().groupBy(PAIR_KEY)
+    figures = pairs.agg(
+        F.expr("min(name_distance) AS name_distance"),
+        F.expr("max(length(uk_name)) AS longest_name"),
+        F.expr("count(*) AS linked_names"),
+    )
+    return materialize(figures, "pairs")
 
 
 def pair_evidence(linkage: Linkage) -> DataFrame:
@@ -45,23 +50,16 @@ def pair_evidence(linkage: Linkage) -> DataFrame:
 
     Each attribute has an ``_agrees`` and a ``_differs`` feature, and both are 0 if it is missing.
     """
-    pairs = (
-        linkage.prepare()
-        .name_pairs()
-        .groupBy(PAIR_KEY)
-        .agg(
-            F.expr("min(name_distance) AS name_distance"),
-            F.expr("max(length(uk_name)) AS longest_name"),
-            F.expr("count(*) AS linked_names"),
-        )
+    shared, pairs = in_parallel(
+        linkage.lists.sparkSession,
+        lambda: _store_attributes(linkage),
+        lambda: _store_pairs(linkage),
     )
-    attributes = _attributes(linkage)
     features = dict(_NAME_FEATURES)
-    for name in attributes:
+    for name in shared.names:
         features |= {f"{name}_agrees": f"{name} > 0", f"{name}_differs": f"{name} = 0"}
-    counted = count_shared(materialize(pairs, "pairs"), attributes)
     columns = [f"double({test}) AS {name}" for name, test in features.items()]
-    return materialize(counted.selectExpr(*PAIR_KEY, *columns), "evidence")
+    return materialize(shared.count(pairs).selectExpr(*PAIR_KEY, *columns), "evidence")
 
 
 def feature_names(evidence: DataFrame) -> list[str]:

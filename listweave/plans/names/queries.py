@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listweave.functions.dates import years_covered
 from listweave.functions.scripts import latin_forms, script_of
 from listweave.functions.text import sorted_words, sound_codes
-from listweave.operators.births import Births, birth_test, parse_births
+from listweave.operators.births import Births, parse_births
 from listweave.operators.edit_join import EditIndex
 from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import NameLinks, count_bearers, link_names
@@ -60,7 +60,7 @@ def sound_alike_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("uk_id", "ofac_id")
         .agg(F.expr("min(levenshtein(uk_name, ofac_name)) AS name_distance"))
     )
-    agreeing = births.in_same_year(same_year).where(birth_test(DEFAULT_RULES.birth_test))
+    agreeing = births.agreeing(same_year, DEFAULT_RULES.birth_test)
     return agreeing.select(same_year.columns).distinct()
 
 
@@ -108,7 +108,7 @@ def cross_script_links(names: DataFrame, max_edits: int, characters_per_edit: in
         .groupBy("type", "script", *map(F.expr, by_list))
         .agg(F.min("edits").alias("name_distance"))
     )
-    return NameLinks(materialize(links, "name-links"))
+    return NameLinks.store(links)
 
 
 def cross_script_name_pairs(

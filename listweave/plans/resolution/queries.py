@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from listweave.functions.text import clean_set
 from listweave.operators.assignment import assign_one_to_one
-from listweave.operators.attributes import id_numbers, street_addresses
+from listweave.operators.attributes import ID_NUMBER, STREET_ADDRESS, attribute_values
 from listweave.operators.components import with_component
 from listweave.operators.hops import hops_from_origins
 from listweave.operators.linkage import Linkage
-from listweave.operators.matchers import TypeMatcher
+from listweave.operators.matchers import Matcher
 from listweave.operators.records import both_ends, names_of_record, of_list
 from listweave.schemas import ENTITY, LIST_NAMES, OFAC, PAIR_KEY, PARTY_KEY, UK
 from listweave.sources.list_files import write_json_lines
@@ -27,14 +27,14 @@ def mutual_best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_to_one_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most one counterpart per id, best pairs first; who loses a favourite takes the next best."""
     linkage, copies = Linkage(read_lists(spark, tables_dir)).without_copies()
-    accepted = assign_one_to_one(linkage.per_type(TypeMatcher.scored_pairs), copies)
+    accepted = assign_one_to_one(linkage.per_type(Matcher.scored_pairs), copies)
     return accepted.selectExpr("type", "ofac_id", "uk_id", "closeness[0] AS name_distance")
 
 
 def match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids that any chain of candidates connects, labelled by their lowest UK id."""
     linkage = Linkage(read_lists(spark, tables_dir))
-    pairs = materialize(linkage.per_type(TypeMatcher.spanning_pairs).distinct(), "pairs")
+    pairs = materialize(linkage.per_type(Matcher.spanning_pairs).distinct(), "pairs")
     labelled = with_component(pairs, "uk_id", "ofac_id", scope="type")
     nodes = materialize(both_ends(labelled, "id", "type", "component").distinct(), "nodes")
     clusters = nodes.groupBy("type", "component").agg(
@@ -49,7 +49,7 @@ def linked_entity_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
     linkage = Linkage(read_lists(spark, tables_dir), types=[ENTITY])
     entities = of_list(linkage.records, OFAC)
     # An address has a comma and a number has none, so the two kinds of value never coincide.
-    values = street_addresses(entities).union(id_numbers(entities)).select("id", "value")
+    values = attribute_values(entities, address=STREET_ADDRESS, number=ID_NUMBER).select("id", "value")
 
     def matched_ids() -> DataFrame:
         """Every OFAC id with a candidate gets a match, so no scores are needed to know them."""

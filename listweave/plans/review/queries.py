@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listweave.functions.text import clean
 from listweave.operators.linkage import Linkage
-from listweave.operators.matchers import TypeMatcher
+from listweave.operators.matchers import Matcher
 from listweave.operators.ranking import top_per_key
 from listweave.operators.records import as_side, both_ends, union_all, with_every_key
 from listweave.operators.reviews import verdicts
@@ -28,7 +28,7 @@ def review_shortlist(spark: SparkSession, tables_dir: str, length: int = 3) -> D
     Interchangeable ids are scored once and counted by the size of their group.
     """
     linkage, copies = Linkage(read_lists(spark, tables_dir)).without_copies()
-    pairs = materialize(copies.with_size(linkage.per_type(TypeMatcher.scored_pairs), UK), "pairs")
+    pairs = materialize(copies.with_size(linkage.per_type(Matcher.scored_pairs), UK), "pairs")
     asker, order = ["type", "ofac_id"], ["closeness", "uk_id"]
     levels = pairs.groupBy(*asker, "closeness").agg(F.expr("sum(uk_group_size) > 1 AS tied"))
     totals = pairs.groupBy(asker).agg(F.expr("sum(uk_group_size) AS candidate_count"))
@@ -89,7 +89,7 @@ def unmatched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "named": linkage.names,
         "linked": linkage.names.join(linked_names, linked_names.columns, "semi"),
         "dated": linkage.births.ranges.dropna().withColumn("type", F.lit(INDIVIDUAL)),
-        "scored": both_ends(linkage.per_type(TypeMatcher.spanning_pairs), "id", "type"),
+        "scored": both_ends(linkage.per_type(Matcher.spanning_pairs), "id", "type"),
         "matched": both_ends(linkage.matches(), "id", "type"),
     }
     reason = f"""CASE

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listweave.functions.times import micros, micros_between, nearby_slots, slot_of
-from listweave.operators.changes import usable_changes
-from listweave.operators.copies import interchangeable_ids
+from listweave.operators.changes import LISTING_KEY, usable_changes
+from listweave.operators.copies import group_by_content
 from listweave.operators.records import of_list, union_all, usable_records
 from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import tiled_join
 from listweave.operators.timeline import as_of_join
 from listweave.schemas import OFAC
 from listweave.sources.tables import read_changes, read_lists, read_table
-from listweave.workspace import materialize, scratch_path, write_table
+from listweave.workspace import in_parallel, materialize, scratch_path, write_table
 
 
 def _read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,54 +23,56 @@ def _read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_hits(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Per request and list with a hit, the closest ``id`` and the number of ids hit.
-
-    Of interchangeable ids only the lowest is screened, and it counts for its whole group.
-    """
-    copies = interchangeable_ids(records)
-    hits = Screen(copies.leads_only(records), ["list_name", "id"]).hits(requests)
+    """Per request and list with a hit, the closest ``id`` and the number of ids hit."""
     per_profile = (
-        copies.with_size(hits)
+        Screen(records, LISTING_KEY)
+        .hits(requests)
         .groupBy("profile", "list_name")
-        .agg(F.expr("min(struct(name_distance, id)) AS best"), F.expr("sum(group_size) hit_count"))
+        .agg(F.expr("min(struct(name_distance, id)) AS best"), F.expr("count(*) AS hit_count"))
     )
-    answered = requests.join(per_profile, "profile")
-    return answered.select("request_id", "list_name", "best.id", "best.name_distance", "hit_count").distinct()
+    columns = ["request_id", "list_name", "best.id", "best.name_distance", "hit_count"]
+    return requests.join(per_profile, "profile").select(columns).distinct()
 
 
 def screen_requests(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Screen every request against both lists and write the best hit per list as a table."""
-    hits = best_hits(_read_requests(spark, tables_dir), usable_records(read_lists(spark, tables_dir)))
+    records = usable_records(read_lists(spark, tables_dir))
+    hits = best_hits(_read_requests(spark, tables_dir), records)
     return write_table(hits, output or scratch_path(spark, "hits"))
 
 
 def hits_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which listings cause the screening hits, and how many of those hits are inexact.
 
-    Requests are summed up per profile and requester before they meet the ids that they hit.
+    Requests are summed up per profile and requester before they meet the ids that they hit, and
+    ids that the same profiles hit in the same way are counted once.
     """
-    requests = _read_requests(spark, tables_dir)
-    records = usable_records(read_lists(spark, tables_dir))
-    copies = interchangeable_ids(records)
-    hits = Screen(copies.leads_only(records), ["list_name", "id"]).hits(requests)
-    asked = (
-        requests.drop("received_at")
+    requests = _read_requests(spark, tables_dir).drop("received_at")
+    screen = Screen(usable_records(read_lists(spark, tables_dir)), LISTING_KEY)
+    hits = materialize(screen.hits(requests).withColumn("inexact", F.expr("name_distance > 0")), "hits")
+    sent = (
+        requests.join(hits, "profile", "semi")
         .distinct()
         .groupBy("profile", "requester_id")
         .agg(*map(F.expr, ("count(*) sent", "min(requested_at) first", "max(requested_at) last")))
     )
+    asked, alike = in_parallel(
+        spark,
+        lambda: materialize(sent, "sent-requests"),
+        lambda: group_by_content(hits, (), F.expr("array(to_json(struct(profile, inexact)))")),
+    )
     per_lead = (
-        asked.join(hits, "profile")
-        .groupBy("list_name", "id")
+        tiled_join(asked, alike.leads_only(hits), ["profile"])
+        .groupBy(LISTING_KEY)
         .agg(
             F.expr("sum(sent) AS request_count"),
             F.expr("count(DISTINCT requester_id) AS requester_count"),
-            F.expr("sum(if(name_distance > 0, sent, 0)) AS inexact_count"),
+            F.expr("sum(if(inexact, sent, 0)) AS inexact_count"),
             F.expr("min(first) AS first_requested_at"),
             F.expr("max(last) AS last_requested_at"),
         )
     )
-    return copies.expand(per_lead)
+    return alike.expand(per_lead)
 
 
 def screen_as_of_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:

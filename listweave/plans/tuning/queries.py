@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listweave.operators.linkage import Linkage
-from listweave.operators.matchers import TypeMatcher
+from listweave.operators.matchers import Matcher
 from listweave.operators.records import union_all, with_every_key
 from listweave.rules import BirthTest, CircaPadding, MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, PAIR_KEY, UK
+from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, UK
 from listweave.sources.tables import read_lists
 from listweave.workspace import in_parallel
 
@@ -38,7 +38,7 @@ def individual_matches_full_overlap(spark: SparkSession, tables_dir: str) -> Dat
     linkage = Linkage(read_lists(spark, tables_dir), types=[INDIVIDUAL])
     overlapping = linkage.with_rules(birth_test=BirthTest.OVERLAP).individuals.best_pairs()
     standard = linkage.matches().selectExpr("ofac_id", "uk_id AS standard_uk_id")
-    return overlapping.join(standard, "ofac_id", "left")
+    return overlapping.drop("closeness").join(standard, "ofac_id", "left")
 
 
 def circa_padding_sweep(
@@ -65,11 +65,7 @@ def name_threshold_sweep(spark: SparkSession, tables_dir: str, widest: int = 3)
     linkage, copies = Linkage(read_lists(spark, tables_dir), rules).without_copies()
     limits = F.expr(f"explode(sequence(name_distance, {widest}))")
 
-    pairs = (
-        linkage.per_type(lambda m: m.candidates().select("uk_id", "ofac_id", "name_distance"))
-        .groupBy(PAIR_KEY)
-        .agg(F.min("name_distance").alias("name_distance"))
-    )
+    pairs = linkage.per_type(Matcher.passing_pairs)
     pair_counts = (
         copies.with_size(copies.with_size(pairs, UK), OFAC)
         .withColumn("max_distance", limits)
@@ -93,14 +89,16 @@ def entity_matches_relative_distance(
 ) -> DataFrame:
     """Match organisations with an edit allowance that shrinks for short names."""
     rules = MatchRules(characters_per_edit=characters_per_edit)
-    return Linkage(read_lists(spark, tables_dir), rules, [ENTITY]).entities.best_pairs()
+    linkage = Linkage(read_lists(spark, tables_dir), rules, [ENTITY])
+    return linkage.entities.best_pairs().drop("closeness")
 
 
 def match_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distribution of every score among the accepted matches of each type."""
 
-    def scores(matcher: TypeMatcher) -> DataFrame:
-        return matcher.best_pairs().unpivot([], matcher.score_columns, "measure", "score")
+    def scores(matcher: Matcher) -> DataFrame:
+        measures = matcher.comparison.score_columns
+        return matcher.best_pairs().unpivot([], measures, "measure", "score")
 
     counts = (
         Linkage(read_lists(spark, tables_dir))

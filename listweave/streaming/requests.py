@@ -37,6 +37,7 @@ class ScreeningJob(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.screen = Screen(usable_records(lists), self.hit_keys, rules)
+        self.screen.build_index()
 
 
 class ScreeningAlerts(ScreeningJob):

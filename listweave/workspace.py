@@ -83,10 +83,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_if_any(rows: DataFrame, label: str) -> DataFrame | None:
+    """Like ``materialize`` for rows that are often absent; None then, with nothing written."""
+    return None if rows.isEmpty() else materialize(rows, label)
+
+
+def task_count(rows: DataFrame) -> int:
+    """Partitions for a step with much work per byte, which adaptive execution would merge."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for the work after a scan that has too few splits, such as one gzip file."""
+    """Use every core for the work after a scan of few files, which may not be splittable."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * len(scan.inputFiles()) <= cores else scan
 
 
 def ships_with_tasks(function: Function) -> Function:
@@ -97,6 +109,8 @@ def ships_with_tasks(function: Function) -> Function:
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps that each start Spark jobs, and return their results in order."""
+    if len(steps) < 2:
+        return [step() for step in steps]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         inherit = inheritable_thread_target
         running = [pool.submit(copy_context().run, inherit(spark)(step)) for step in steps]
