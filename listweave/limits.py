@@ -22,9 +22,9 @@ class Limit:
 
 
 BUCKET_TEXTS = Limit("spark.listweave.bucketTexts", 2000)
-"""The most texts that an edit index keeps under one key."""
+"""About the most texts that an edit index keeps under one key."""
 
-BROADCAST_BYTES = Limit("spark.listweave.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.listweave.broadcastBytes", 64 * 1024 * 1024)
 """The largest measured part of an edit join that is broadcast or held in one hash table."""
 
 CROWDED_BEARERS = Limit("spark.listweave.crowdedBearers", 100)
@@ -33,7 +33,7 @@ CROWDED_BEARERS = Limit("spark.listweave.crowdedBearers", 100)
 BUSY_FACTS = Limit("spark.listweave.busyFacts", 200)
 """The most dates or other values of one id that are repeated for each of its partners."""
 
-TILE_ROWS = Limit("spark.listweave.tileRows", 500)
+TILE_ROWS = Limit("spark.listweave.tileRows", 100)
 """About how many rows of one key from each side of a many-to-many join meet in one place."""
 
 TASK_ROWS = Limit("spark.listweave.taskRows", 200_000)

@@ -14,7 +14,13 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listweave.operators.components import Record, solve_small_components, with_component
+from listweave.limits import TASK_ROWS
+from listweave.operators.components import (
+    Record,
+    solve_groups,
+    solve_small_components,
+    with_component,
+)
 from listweave.operators.copies import CopyGroups
 from listweave.operators.ranking import top_per_key
 from listweave.operators.records import as_side, both_ends, union_all
@@ -22,7 +28,8 @@ from listweave.operators.timeline import number_rows
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, PARTY_KEY, UK
 from listweave.workspace import materialize, ships_with_tasks
 
-_STEPS_BETWEEN_SPLITS = 2
+_COMPONENT = ["type", "component"]
+_PAIR_ORDER = ["closeness", "uk_id", "ofac_id"]
 _QUEUE = ["list_name", "type", "queue"]
 _EDGE = ["type", "uk_queue", "ofac_queue", "closeness"]
 _RESULT_DDL = "type string, ofac_id bigint, uk_id bigint, closeness array<int>"
@@ -49,6 +56,20 @@ def _assign_component(rows: list[Record]) -> Iterator[Record]:
                     heapq.heappush(turns, (queues[name][-1], name))
 
 
+@ships_with_tasks
+def _assign_opening(rows: list[Record]) -> Iterator[Record]:
+    """Go through a component's first edges and ids, up to where a later one could matter."""
+    place = itemgetter(*_PAIR_ORDER)
+    horizon = max(place(row) for row in rows if row["id"] is None)
+    last_sent = {(row["list_name"], row["id"]) for row in rows if row["is_last_sent"]}
+    for pair in _assign_component(rows):
+        if place(pair) > horizon:
+            return
+        yield pair
+        if (UK, pair["uk_id"]) in last_sent or (OFAC, pair["ofac_id"]) in last_sent:
+            return
+
+
 def _with_fronts(edges: DataFrame, waiting: DataFrame) -> DataFrame:
     """The edges between queues that are not empty, with the first id of both."""
     fronts = waiting.groupBy(_QUEUE).agg(F.min("id").alias("id"))
@@ -79,11 +100,31 @@ def _accept_dominant(edges: DataFrame, waiting: DataFrame) -> DataFrame:
     return accepted.select("type", "ofac_id", "uk_id", "closeness")
 
 
+def _accept_opening(edges: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Accept the first pairs of each component, from as many of its rows as one task can hold.
+
+    Among many equally close pairs only one at a time is dominant; this gets through them in bulk
+    (Blelloch, Fineman and Shun, SPAA 2012).
+    """
+    room = TASK_ROWS.of(edges)
+    in_order = number_rows(_with_fronts(edges, waiting), _COMPONENT, _PAIR_ORDER)
+    opening = materialize(in_order.where(f"position <= {room}").drop("position"), "opening")
+    queues = both_ends(opening, "queue", *_COMPONENT).distinct()
+    depths = queues.groupBy(_COMPONENT).agg(F.expr(f"2 + {room} div count(*) AS depth"))
+    first_ids = (
+        number_rows(waiting.join(queues, _QUEUE), _QUEUE, ["id"])
+        .join(depths, _COMPONENT)
+        .where("position <= depth")
+        .selectExpr(*_QUEUE, "component", "id", "position = depth AS is_last_sent")
+    )
+    return solve_groups(union_all([opening, first_ids]), _COMPONENT, _assign_opening, _RESULT_DDL)
+
+
 def assign_one_to_one(pairs: DataFrame, copies: CopyGroups) -> DataFrame:
     """The accepted pairs: ``type``, ``ofac_id``, ``uk_id`` and ``closeness``.
 
     Components don't affect each other, so each one that fits in a task is gone through there.
-    From a larger one the dominant pairs are taken by joins until it falls apart.
+    From a larger one, its dominant pairs and its first pairs are taken until it falls apart.
 
     Args:
         pairs: ``type``, ``uk_id``, ``ofac_id`` and ``closeness`` of the ids that lead ``copies``.
@@ -103,16 +144,14 @@ def assign_one_to_one(pairs: DataFrame, copies: CopyGroups) -> DataFrame:
         edges = materialize(edges, "labelled")
         waiting = waiting.join(both_ends(edges, "queue", "type", "component").distinct(), _QUEUE)
         graph = union_all([edges, materialize(waiting, "waiting")])
-        solved, large = solve_small_components(
-            graph, ["type", "component"], _assign_component, _RESULT_DDL
-        )
+        solved, large = solve_small_components(graph, _COMPONENT, _assign_component, _RESULT_DDL)
         accepted.append(solved)
         if large is None:
             return union_all(accepted)
-        edges = large.where("id IS NULL").select(_EDGE)
+        edges = large.where("id IS NULL").select(*_EDGE, "component")
         waiting = large.where("id IS NOT NULL").select(*_QUEUE, "id")
-        for _ in range(_STEPS_BETWEEN_SPLITS):
-            accepted.append(materialize(_accept_dominant(edges, waiting), "accepted"))
+        for step in (_accept_dominant, _accept_opening):
+            accepted.append(materialize(step(edges, waiting), "accepted"))
             served = both_ends(accepted[-1], "id", "type")
             waiting = materialize(waiting.join(served, PARTY_KEY, "anti"), "waiting")
-            edges = materialize(_with_fronts(edges, waiting).select(_EDGE), "edges")
+        edges = materialize(_with_fronts(edges, waiting).select(_EDGE), "edges")

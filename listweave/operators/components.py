@@ -19,7 +19,7 @@ Solver = Callable[[list[Record]], Iterable[Record]]
 
 
 @ships_with_tasks
-def _solve_groups(rows: DataFrame, keys: Sequence[str], solve: Solver, schema: str) -> DataFrame:
+def solve_groups(rows: DataFrame, keys: Sequence[str], solve: Solver, schema: str) -> DataFrame:
     """Apply ``solve`` to each group; far cheaper than a pandas frame per group if most are tiny."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -97,7 +97,7 @@ def with_component(memberships: DataFrame, node: str, via: str, scope: str = "''
         renamings.append(renaming)
 
     label_ddl = "scope string, node bigint, label bigint"
-    labels = _solve_groups(edges, ["scope"], _merge_connected, label_ddl)
+    labels = solve_groups(edges, ["scope"], _merge_connected, label_ddl)
     for renaming in reversed(renamings):
         followed = renaming.join(labels.toDF("scope", "label", "final"), ["scope", "label"], "left")
         labels = followed.selectExpr("scope", "node", "coalesce(final, label) AS label")
@@ -116,6 +116,6 @@ def solve_small_components(
     sizes = rows.groupBy(keys).count()
     large = materialize_if_any(sizes.where(f"count > {TASK_ROWS.of(rows)}"), "large-components")
     if large is None:
-        return _solve_groups(rows, keys, solve, schema), None
-    solved = _solve_groups(rows.join(large, keys, "anti"), keys, solve, schema)
+        return solve_groups(rows, keys, solve, schema), None
+    solved = solve_groups(rows.join(large, keys, "anti"), keys, solve, schema)
     return solved, materialize(rows.join(large, keys, "semi"), "unsolved")

@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 
 from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS
 from listweave.operators.records import union_all
-from listweave.workspace import materialize, spread, task_count
+from listweave.workspace import in_parallel, materialize, materialize_if_any, spread, task_count
 
 _BYTES_PER_FIELD = 16
 _SKETCH_BITS_PER_EDIT = 4
 
+# Key sizes are estimated from a share of the texts in which a key at the limit is seen this often.
+_SIGHTINGS_AT_LIMIT = 100
+# A further level costs a pass over all texts, so it also relieves keys of this part of the limit.
+_WORTH_REFILING = 0.1
+
 
 def _sketch(text: str) -> str:
     """SQL that flips one of 64 bits for each pair of neighbouring characters.
@@ -36,57 +41,104 @@ def _sketch(text: str) -> str:
     return f"coalesce(aggregate(sequence(1, length({text})), 0L, {flip}), 0L)"
 
 
-def _placements(max_edits: int, is_probe: bool) -> list[tuple[int, int]]:
-    """Each (segment, shift) under which a text is filed.
+class _Filing:
+    """One side of the join: its texts under their segment keys, in one or more levels.
 
-    Some segment i is intact with at most i edits before it and k - i after it. Counted from the
-    nearer end of the text, it has therefore moved by no more than the smaller of the two.
+    Args:
+        texts: The rows of this side.
+        column: Their text column.
+        block: The columns that go into every key.
+        max_edits: The edit limit of the join.
+        slack: How far a segment may have moved; 0 for indexed texts, the edit limit for probes.
     """
-    reaches = [min(i, max_edits - i) if is_probe else 0 for i in range(max_edits + 1)]
-    return [(i, shift) for i, reach in enumerate(reaches) for shift in range(-reach, reach + 1)]
-
 
-def _file_under_segments(texts: DataFrame, max_edits: int, is_probe: bool) -> DataFrame:
-    """One row per placement, with the segment hashed into ``_key`` and cut out of ``_rest``.
-
-    A text's segments are equally wide, and a probe tries every width that a partner can have.
-    A text too short to be cut has one empty segment.
-    """
-    parts, slack = max_edits + 1, max_edits if is_probe else 0
-    carried = [name for name in texts.columns if name not in ("_key", "_rest", "_width")]
-    widths = f"sequence(int((_length - {slack}) / {parts}), int((_length + {slack}) / {parts}))"
-    placements = ", ".join(f"struct{placement}" for placement in _placements(max_edits, is_probe))
-    start = f"_segment * _width + _shift + if(2 * _segment < {parts}, 0, _length - {parts} * _width)"
-    return (
-        texts.selectExpr(*carried, "_key", "_rest", "length(_rest) AS _length")
-        .selectExpr("*", f"explode({widths}) AS _width")
-        .selectExpr("*", f"inline(array({placements})) AS (_segment, _shift)")
-        .where(f"{start} BETWEEN 0 AND _length - _width AND (_width > 0 OR _segment = 0)")
-        .selectExpr(
-            *carried,
-            f"xxhash64(_key, _width, _segment, substr(_rest, {start} + 1, _width)) AS _key",
-            f"overlay(_rest, '', {start} + 1, _width) AS _rest",
-            "_width",
+    def __init__(
+        self, texts: DataFrame, column: str, block: Sequence[str], max_edits: int, slack: int
+    ) -> None:
+        self._column, self._carried = column, texts.columns
+        self._parts, self._slack = max_edits + 1, slack
+        # Some segment i is intact with at most i edits before it and k - i after it. Counted from
+        # the nearer end of the text, it has moved by no more than the smaller of the two.
+        reaches = [min(segment, max_edits - segment, slack) for segment in range(self._parts)]
+        self._placements = [
+            (segment, shift)
+            for segment, reach in enumerate(reaches)
+            for shift in range(-reach, reach + 1)
+        ]
+        block_key = f"xxhash64({', '.join(['0', *block])})"
+        self._levels = [texts.selectExpr("*", f"{block_key} AS _key", f"{column} AS _rest")]
+        self.crowded_keys: list[DataFrame] = []
+
+    def find_crowded_keys(self) -> DataFrame | None:
+        """The fullest keys of the last level, or None if none of them holds too many texts.
+
+        Which keys are filed again affects only the speed of the join, so sizes are estimated.
+        """
+        texts = self._levels[-1]
+        share = min(1.0, _SIGHTINGS_AT_LIMIT / BUCKET_TEXTS.of(texts))
+        limit = share * BUCKET_TEXTS.of(texts)
+        seen = self._under_segments(texts.sample(share, seed=0)).where("_width > 0")
+        sizes = seen.groupBy("_key").count()
+        if sizes.where(f"count > {limit}").isEmpty():
+            return None
+        fullest = sizes.where(f"count > {limit * _WORTH_REFILING}")
+        return materialize(fullest.select("_key"), "crowded-segments")
+
+    def refile(self, keys: DataFrame) -> None:
+        """Move the texts under these keys of the last level to a new level."""
+        moved = self._under_segments(self._levels[-1]).join(keys, "_key", "semi")
+        self._levels.append(materialize(moved.drop("_width"), "refiled-texts"))
+        self.crowded_keys.append(keys)
+
+    def entries(self, sketch: str) -> DataFrame:
+        """Every row with each of its final keys, and its text's sketch in the column ``sketch``."""
+        sketched = f"{_sketch(self._column)} AS {sketch}"
+        levels = [spread(level) if self._slack else level for level in self._levels]
+        *upper, last = (self._under_segments(level.selectExpr("*", sketched)) for level in levels)
+        settled = (
+            filed.join(keys, "_key", "anti")
+            for filed, keys in zip(upper, self.crowded_keys, strict=True)
         )
-    )
-
+        return union_all([*settled, last]).drop("_rest", "_width")
 
-def _divide(filed: DataFrame, crowded_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key is final and those to be filed again."""
-    again = materialize(filed.join(crowded_keys, "_key", "semi"), "refiled-texts")
-    return filed.join(crowded_keys, "_key", "anti"), again
+    def max_bytes(self) -> int:
+        """An upper bound on the size of the ``entries``, from an exact count of the texts."""
+        widths = 3 if self._slack else 1
+        row_bytes = f"octet_length({self._column}) + {_BYTES_PER_FIELD * len(self._carried)}"
+        total = union_all(self._levels).selectExpr(f"sum({row_bytes})").first()[0] or 0
+        return total * widths * len(self._placements)
 
+    def _under_segments(self, texts: DataFrame) -> DataFrame:
+        """One row per placement, with the segment hashed into ``_key`` and cut out of ``_rest``.
 
-def _row_bytes(rows: DataFrame, column: str) -> str:
-    return f"octet_length({column}) + {_BYTES_PER_FIELD * len(rows.columns)}"
+        A text's segments are equally wide, and a probe tries every width that a partner can have.
+        A text too short to be cut has one empty segment.
+        """
+        parts, slack = self._parts, self._slack
+        narrowest, widest = (f"int((_length {sign} {slack}) / {parts})" for sign in "-+")
+        placements = ", ".join(f"struct{placement}" for placement in self._placements)
+        leftover = f"if(2 * _segment < {parts}, 0, _length - {parts} * _width)"
+        start = f"_segment * _width + _shift + {leftover}"
+        return (
+            texts.selectExpr("*", "length(_rest) AS _length")
+            .selectExpr("*", f"explode(sequence({narrowest}, {widest})) AS _width")
+            .selectExpr("*", f"inline(array({placements})) AS (_segment, _shift)")
+            .where(f"{start} BETWEEN 0 AND _length - _width AND (_width > 0 OR _segment = 0)")
+            .selectExpr(
+                *(name for name in texts.columns if name not in ("_key", "_rest")),
+                f"xxhash64(_key, _width, _segment, substr(_rest, {start} + 1, _width)) AS _key",
+                f"overlay(_rest, '', {start} + 1, _width) AS _rest",
+                "_width",
+            )
+        )
 
 
 class EditIndex:
     """Texts prepared once for any number of lookups by edit distance.
 
     Args:
-        texts: A table with one row per distinct ``block`` and text. Other columns are carried
-            into the result.
+        texts: A table with one row per distinct ``block`` and text. Other columns, which should
+            be narrow, are carried into the result.
         column: The text column. Null texts pair with nothing.
         max_edits: The largest distance that a lookup returns.
         block: Columns that must be equal in both rows of a pair.
@@ -96,19 +148,14 @@ class EditIndex:
         self, texts: DataFrame, column: str, max_edits: int, block: Sequence[str] = ()
     ) -> None:
         self._column, self._max_edits, self._block = column, max_edits, list(block)
-        self._crowded_keys: list[DataFrame] = []
-        self._bytes = 0
-
-        pending, levels = self._whole(texts, column, "_indexed_sketch"), []
+        self._filing = _Filing(texts, column, block, max_edits, slack=0)
         while True:
-            filed = _file_under_segments(pending, max_edits, is_probe=False)
-            keys = self._measure(filed, _row_bytes(texts, column))
+            keys, self._max_bytes = in_parallel(
+                texts.sparkSession, self._filing.find_crowded_keys, self._filing.max_bytes
+            )
             if keys is None:
                 break
-            self._crowded_keys.append(keys)
-            settled, pending = _divide(filed, keys)
-            levels.append(settled)
-        self._entries = union_all([*levels, filed]).drop("_rest", "_width")
+            self._filing.refile(keys)
 
     def lookup(self, probes: DataFrame, column: str, distance: str = "name_distance") -> DataFrame:
         """Pair each row of the table ``probes`` with every indexed row within the edit limit.
@@ -116,48 +163,27 @@ class EditIndex:
         The result has the columns of both sides, which share only the block, and ``distance``.
         """
         limit = self._max_edits
-        pending, levels = self._whole(spread(probes), column, "_probe_sketch"), []
-        for keys in self._crowded_keys:
-            settled, pending = _divide(_file_under_segments(pending, limit, is_probe=True), keys)
-            levels.append(settled)
-        levels.append(_file_under_segments(pending, limit, is_probe=True))
-        asked = union_all(levels).drop("_rest", "_width")
+        asking = _Filing(probes, column, self._block, limit, slack=limit)
+        for keys in self._filing.crowded_keys:
+            asking.refile(keys)
 
+        differing_bits = "bit_count(_probe_sketch ^ _indexed_sketch)"
         edits = f"levenshtein({column}, {self._column}, {limit})"
-        sketches_agree = f"bit_count(_probe_sketch ^ _indexed_sketch) <= {_SKETCH_BITS_PER_EDIT * limit}"
         return (
-            self._meet(asked, _row_bytes(probes, column))
-            .where(f"{sketches_agree} AND {edits} >= 0")
+            self._meet(asking)
+            .where(f"{differing_bits} <= {_SKETCH_BITS_PER_EDIT * limit} AND {edits} >= 0")
             .drop("_key", "_probe_sketch", "_indexed_sketch")
             .distinct()
             .selectExpr("*", f"{edits} AS {distance}")
         )
 
-    def _whole(self, texts: DataFrame, column: str, sketch: str) -> DataFrame:
-        block_key = f"xxhash64({', '.join(['0', *self._block])})"
-        return texts.selectExpr(
-            "*", f"{_sketch(column)} AS {sketch}", f"{block_key} AS _key", f"{column} AS _rest"
-        )
-
-    def _measure(self, filed: DataFrame, row_bytes: str) -> DataFrame | None:
-        """Add one level of entries to the size of the index, and return its crowded keys."""
-        buckets = filed.groupBy("_key").agg(
-            F.expr(f"count_if(_width > 0) > {BUCKET_TEXTS.of(filed)} AS is_crowded"),
-            F.expr(f"sum({row_bytes}) AS bytes"),
-        )
-        size, any_crowded = buckets.selectExpr("sum(bytes)", "bool_or(is_crowded)").first()
-        self._bytes += size or 0
-        crowded = buckets.where("is_crowded").select("_key")
-        return materialize(crowded, "crowded-segments") if any_crowded else None
-
-    def _meet(self, asked: DataFrame, row_bytes: str) -> DataFrame:
+    def _meet(self, asking: _Filing) -> DataFrame:
         """Join by measured sizes; the planner would size both sides as if a text had one key."""
-        on, entries, room = [*self._block, "_key"], self._entries, BROADCAST_BYTES.of(asked)
-        if self._bytes <= room:
+        asked, entries = asking.entries("_probe_sketch"), self._filing.entries("_indexed_sketch")
+        on, room = [*self._block, "_key"], BROADCAST_BYTES.of(asked)
+        if self._max_bytes <= room:
             return asked.join(F.broadcast(entries), on)
-        # Stops after the rows that could fit, so it costs little however many probes there are.
-        fitting = asked.selectExpr(f"{row_bytes} AS bytes").limit(room // _BYTES_PER_FIELD + 1)
-        if (fitting.groupBy().sum().first()[0] or 0) <= room:
+        if asking.max_bytes() <= room:
             return F.broadcast(asked).join(entries, on)
-        partitions_fit = self._bytes <= room * task_count(asked)
+        partitions_fit = self._max_bytes <= room * task_count(asked)
         return asked.join(entries.hint("shuffle_hash" if partitions_fit else "merge"), on)

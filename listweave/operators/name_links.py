@@ -69,6 +69,20 @@ class NameLinks:
         ordinary = self.table.where("NOT is_crowded").drop("is_crowded")
         return ordinary.join(left, left_key).join(right, [*right_key, *on])
 
+    def join_crowded(self, left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """Like ``join``, for the crowded links, whose pairs are spread over many tasks."""
+        left_key, right_key = map(self._key, self.sides)
+
+        def bearers(rows: DataFrame, key: list[str]) -> DataFrame:
+            return rows.join(self.crowded, key, "semi").distinct()
+
+        crowds = in_parallel(
+            left.sparkSession,
+            lambda: materialize(self.crowded.join(bearers(left, left_key), left_key), "crowd"),
+            lambda: materialize(bearers(right, right_key), "crowd"),
+        )
+        return tiled_join(*crowds, [*right_key, *on])
+
     def join(self, left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Pair the rows of both sides whose names are linked and that agree in ``on``.
 
@@ -77,16 +91,10 @@ class NameLinks:
         pairs = self.join_ordinary(left, right, on)
         if not self.crowded_types:
             return pairs
-        left_key, right_key = map(self._key, self.sides)
-        crowds = in_parallel(
-            left.sparkSession,
-            lambda: materialize(self.crowded.join(left.distinct(), left_key), "crowd"),
-            lambda: materialize(right.join(self.crowded, right_key, "semi").distinct(), "crowd"),
-        )
-        return pairs.unionByName(tiled_join(*crowds, [*right_key, *on]))
+        return pairs.unionByName(self.join_crowded(left, right, on))
 
     def fan_out(self, rows: DataFrame) -> DataFrame:
-        """``join`` the UK and the OFAC rows of a frame with ``list_name``, ``type`` and ``name``."""
+        """``join`` the UK and OFAC rows of a frame with ``list_name``, ``type`` and ``name``."""
         uk, ofac = (as_side(rows, side, "type") for side in LIST_NAMES)
         return self.join(uk, self.linked(ofac, OFAC))
 

@@ -10,7 +10,7 @@ from listweave.operators.name_links import NameLinks
 from listweave.operators.records import birth_ranges, name_rows, of_type, prefixed, union_all
 from listweave.operators.skew import SharedFacts
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, PARTY_KEY
+from listweave.schemas import ENTITY, PARTY_KEY
 from listweave.workspace import in_parallel, materialize
 
 _SCOPE = ("list_name", "type")
@@ -42,38 +42,40 @@ def _facts(records: DataFrame, rules: MatchRules) -> DataFrame:
     return union_all([countries, births]).distinct()
 
 
+def _ends(rows: DataFrame, *shared: str) -> list[DataFrame]:
+    """The rows as the low and as the high end of a pair."""
+    return [prefixed(rows, end, *_SCOPE, *shared) for end in _ENDS]
+
+
 def near_duplicates(records: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Pairs of ids of one list and type with similar names, pooling the records of each id.
 
     Organisations must also have similar countries, and people a possible day of birth in common.
-    People meet only under a common birth year; their exact ranges are compared afterwards.
+    That is tested once per pair of ids, so an id's names never multiply with its other facts.
     The result has ``low_id`` below ``high_id``, and the least ``name_distance`` between them.
     """
 
     def store_facts() -> tuple[DataFrame, SharedFacts]:
         facts = materialize(_facts(records, rules), "facts")
-        ranges = of_type(facts, INDIVIDUAL).drop("country")
-        sides = (prefixed(ranges, end, *_SCOPE, "year") for end in _ENDS)
-        return facts, SharedFacts(*sides, *([*_SCOPE, f"{end}_id"] for end in _ENDS), on=["year"])
+        keys = ([*_SCOPE, f"{end}_id"] for end in _ENDS)
+        return facts, SharedFacts(*_ends(facts, "year"), *keys, on=["year"])
 
     names = name_rows(records, *PARTY_KEY)
-    links, (facts, births) = in_parallel(
+    links, (facts, shared_facts) = in_parallel(
         records.sparkSession, lambda: _self_links(names, rules.max_name_edits), store_facts
     )
-    linked_names = links.table.selectExpr(*_SCOPE, "explode(array(low_name, high_name)) AS name")
-    marks = materialize(
-        names.join(linked_names, [*_SCOPE, "name"], "semi")
-        .distinct()
-        .join(facts.drop("min_dob", "max_dob").distinct(), PARTY_KEY),
-        "marks",
-    )
-    limits = (rules.max_country_edits, rules.missing_distance)
-    same_country = within_distance("low_country", "high_country", *limits)
+    named_alike = [links.join_ordinary(*_ends(names))]
+    if links.crowded_types:
+        # The many bearers of a common name meet only under a common birth year.
+        dated_names = names.join(facts.select(*PARTY_KEY, "year").distinct(), PARTY_KEY)
+        named_alike.append(links.join_crowded(*_ends(dated_names, "year"), on=["year"]))
     pairs = (
-        links.join(*(prefixed(marks, end, *_SCOPE, "year") for end in _ENDS), on=["year"])
-        .where((F.col("low_id") < F.col("high_id")) & (same_country | (F.col("type") != ENTITY)))
+        union_all(named_alike)
+        .where("low_id < high_id")
         .groupBy(_PAIR)
         .agg(F.min("name_distance").alias("name_distance"))
     )
-    people = births.attach(of_type(pairs, INDIVIDUAL), share_a_day("low_", "high_"))
-    return of_type(pairs, ENTITY).unionByName(people.select(pairs.columns).distinct())
+    limits = (rules.max_country_edits, rules.missing_distance)
+    same_country = within_distance("low_country", "high_country", *limits)
+    agree = F.when(F.col("type") == ENTITY, same_country).otherwise(share_a_day("low_", "high_"))
+    return shared_facts.attach(pairs, agree).select(pairs.columns).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from listweave.functions.dates import share_a_day, with_date_range, years_covered
 from listweave.functions.text import clean, within_distance
+from listweave.operators.copies import CopyGroups, group_by_content
 from listweave.operators.edit_join import EditIndex
 from listweave.operators.name_links import NameLinks, count_bearers
 from listweave.operators.records import name_rows, of_type, prefixed, with_listed_range
@@ -25,6 +26,9 @@ from listweave.workspace import in_parallel, materialize
 # The year under which requests and records meet when no birth date is to be compared.
 _ANY_YEAR = -1
 
+# All that a request is compared with.
+_TARGET = ["type", "listed_name", "country", "min_dob", "max_dob"]
+
 
 def with_profile(requests: DataFrame) -> DataFrame:
     """Replace what a request asks about by the struct ``profile``, of cleaned values."""
@@ -41,7 +45,7 @@ def _probes(requests: DataFrame) -> DataFrame:
     """Each distinct profile with a name, once for every type that it can hit."""
     profiles = requests.select("profile").where("profile.name <> ''").distinct()
     types = f"if(profile.type IS NULL, array{MATCHED_TYPES}, array(profile.type))"
-    typed = profiles.selectExpr("profile", f"explode({types}) AS type", "profile.name AS asked_name")
+    typed = profiles.selectExpr("*", f"explode({types}) AS type", "profile.name AS asked_name")
     return of_type(typed, *MATCHED_TYPES)
 
 
@@ -81,6 +85,23 @@ class Screen:
 
     def hits(self, requests: DataFrame) -> DataFrame:
         """One row per ``profile`` of ``requests`` and key hit, with the least ``name_distance``."""
+        links, asked = self._link(requests)
+        return self._test(links, asked, self._targets(links))
+
+    def lead_hits(self, requests: DataFrame) -> tuple[DataFrame, CopyGroups]:
+        """Like ``hits`` for one id of each group that the requests cannot tell apart.
+
+        Also returns those groups. The screen's keys must be ``list_name`` and ``id``.
+        """
+        links, asked = self._link(requests)
+        targets, alike = self._targets(links), CopyGroups.none(requests.sparkSession)
+        if links.crowded_types:
+            targets = materialize(targets, "screening-targets")
+            alike = group_by_content(targets, (), F.array(F.to_json(F.struct(*_TARGET))))
+        return self._test(links, asked, alike.leads_only(targets)), alike
+
+    def _link(self, requests: DataFrame) -> tuple[NameLinks, DataFrame]:
+        """The links from requested to listed names, and the probes that have one."""
         index, probes = in_parallel(
             requests.sparkSession,
             self.build_index,
@@ -88,13 +109,15 @@ class Screen:
         )
         names = probes.groupBy("type", "asked_name").agg(F.expr("count(*) AS asked_bearers"))
         links = NameLinks.store(index.lookup(names, "asked_name"), sides=("asked", "listed"))
-        asked = _with_asked_range(links.linked(probes, "asked"))
+        return links, _with_asked_range(links.linked(probes, "asked"))
 
+    def _test(self, links: NameLinks, asked: DataFrame, targets: DataFrame) -> DataFrame:
+        """Apply the country or birth date test to the probes and targets with linked names."""
         limits = (self._rules.max_country_edits, self._rules.missing_distance)
         same_country = within_distance("profile.country", "country", *limits)
         same_birth = (F.col("year") == _ANY_YEAR) | share_a_day("asked_", "")
         return (
-            links.join(asked, self._targets(links), on=["year"])
+            links.join(asked, targets, on=["year"])
             .where(F.when(F.col("type") == ENTITY, same_country).otherwise(same_birth))
             .groupBy("profile", *self._keys)
             .agg(F.min("name_distance").alias("name_distance"))
@@ -115,6 +138,4 @@ class Screen:
             .withColumns({"country": F.when(is_entity, datum), "dob": F.when(~is_entity, datum)})
         )
         years = F.explode(F.coalesce(years_covered(), F.lit([_ANY_YEAR]))).alias("year")
-        return with_listed_range(tested, self._rules.circa).select(
-            *self._keys, "type", "listed_name", "country", "min_dob", "max_dob", years
-        )
+        return with_listed_range(tested, self._rules.circa).select(*self._keys, *_TARGET, years)

@@ -13,21 +13,29 @@ from listweave.limits import BUSY_FACTS, TILE_ROWS
 from listweave.operators.ranking import Order, best_per_key
 from listweave.workspace import materialize_if_any, task_count
 
+_BANDS_PER_TASK = 4
+
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join of two frames of distinct rows, with frequent keys spread over many tasks.
 
-    The rows of a frequent key are hashed into bands of about ``TILE_ROWS`` on each side, and each
-    left band meets each right band in a tile of its own. Both inputs are read more than once, so
-    they should be tables or cheap to compute.
+    The rows of a frequent key are hashed into bands on each side, and each left band meets each
+    right band in a tile of its own. A band has about ``TILE_ROWS`` rows, or more once there are
+    enough bands to occupy every task. Both inputs are read twice, so they should be tables or
+    cheap to compute.
     """
-    on, tile_rows = list(on), TILE_ROWS.of(left)
+    on, tasks = list(on), task_count(left)
+
+    def bands(on_side: str) -> str:
+        needed = f"ceil(count_if({on_side}) / {TILE_ROWS.of(left)})"
+        return f"int(least({needed}, {_BANDS_PER_TASK * tasks}))"
+
     sides = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false"))
     grid = materialize_if_any(
         sides.groupBy(*on)
         .agg(
-            F.expr(f"int(ceil(count_if(_left) / {tile_rows})) AS _left_bands"),
-            F.expr(f"int(ceil(count_if(NOT _left) / {tile_rows})) AS _right_bands"),
+            F.expr(f"{bands('_left')} AS _left_bands"),
+            F.expr(f"{bands('NOT _left')} AS _right_bands"),
         )
         .where("greatest(_left_bands, _right_bands) > 1"),
         "frequent-keys",
@@ -39,21 +47,21 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(grid.where("least(_left_bands, _right_bands) > 0"), on)
+            rows.join(grid, on, "left")
+            .fillna(1, ["_left_bands", "_right_bands"])
+            .where(f"{other}_bands > 0")
             .select(
                 *rows.columns,
                 F.pmod(F.hash(*rows.columns), f"{own}_bands").alias(f"{own}_band"),
                 F.expr(f"explode(sequence(0, {other}_bands - 1)) AS {other}_band"),
             )
-            .repartition(task_count(rows), *tile)
+            .repartition(tasks, *tile)
         )
 
     # The hint keeps a side from being broadcast on its size before replication.
-    frequent = in_tiles(left, "_left", "_right").join(
-        in_tiles(right, "_right", "_left").hint("merge"), tile
-    )
-    ordinary = left.join(grid, on, "anti").join(right.join(grid, on, "anti"), on)
-    return ordinary.unionByName(frequent.drop("_left_band", "_right_band"))
+    right_tiles = in_tiles(right, "_right", "_left").hint("merge")
+    pairs = in_tiles(left, "_left", "_right").join(right_tiles, tile)
+    return pairs.drop("_left_band", "_right_band")
 
 
 class SharedFacts:

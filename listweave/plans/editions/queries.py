@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listweave.operators.changes import changed_lists, version_history
+from listweave.operators.changes import (
+    changed_lists,
+    latest_per_listing,
+    usable_changes,
+    version_history,
+)
 from listweave.operators.linkage import Linkage
 from listweave.operators.records import union_all
 from listweave.plans.editions.store import ListStore, MatchStore
@@ -56,11 +61,10 @@ def match_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     lists = read_lists(spark, tables_dir)
     changes = read_changes(spark, tables_dir)
     changed = changed_lists(lists, changes).drop("id_numbers", "position")
+    either = union_all([lists, latest_per_listing(usable_changes(changes))])
     # Most names are in both editions, so all that either can have are linked in one go.
     links, records = in_parallel(
-        spark,
-        lambda: Linkage(union_all([lists, changes])).links,
-        lambda: materialize(changed, "records"),
+        spark, lambda: Linkage(either).links, lambda: materialize(changed, "records")
     )
     editions = (Linkage(edition, links=links) for edition in (lists, records))
     return compare_matches(*in_parallel(spark, *(linkage.matches for linkage in editions)))

@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,15 +61,22 @@ def fit_match_model(evidence: DataFrame, reviews: DataFrame) -> PipelineModel:
 
 
 def score_pairs(model: PipelineModel, evidence: DataFrame) -> DataFrame:
-    """Add ``match_probability`` to a ``pair_evidence`` table."""
-    probability = vector_to_array(F.col("probability"))[1].alias("match_probability")
-    return model.transform(evidence).select(*evidence.columns, probability)
+    """Add ``match_probability`` to a ``pair_evidence`` table.
+
+    The model is applied as a column expression. A freshly fitted one holds on to its session and
+    so cannot always be sent to the executors.
+    """
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(regression.intercept))
+    return evidence.withColumn("match_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
     """Score every name candidate with a model that an earlier run saved, without training."""
     evidence = pair_evidence(Linkage(read_lists(spark, tables_dir)))
-    return score_pairs(PipelineModel.load(model_path), evidence).select(*PAIR_KEY, "match_probability")
+    scored = score_pairs(PipelineModel.load(model_path), evidence)
+    return scored.select(*PAIR_KEY, "match_probability")
 
 
 def measure_quality(scored: DataFrame) -> HeldOutQuality:
@@ -91,19 +97,26 @@ def learned_match_probability(
 ) -> DataFrame:
     """Learn from the reviews before ``cutoff`` how likely each name candidate is a true match.
 
-    The model is saved at ``output``. Pairs first decided after the cutoff are ``held_out``, and
-    the model's quality on them is logged.
+    The model is saved as ``match_model`` below ``output``. Pairs first decided after the cutoff
+    are ``held_out``, and the model's quality on them is logged.
     """
     reviews = read_table(spark, tables_dir, "match_reviews")
     evidence = pair_evidence(Linkage(read_lists(spark, tables_dir)))
     model = fit_match_model(evidence, reviews.where(F.col("reviewed_at") < cutoff))
 
     def score_and_report() -> DataFrame:
-        judged = score_pairs(model, evidence).join(verdicts(reviews), ["uk_id", "ofac_id"], "left")
-        held_out = F.coalesce(F.col("first_decided_at") >= cutoff, F.lit(False)).alias("held_out")
-        scored = materialize(judged.select(*PAIR_KEY, "match_probability", held_out, "verdict"), "scored")
+        held_out = F.coalesce(F.col("first_decided_at") >= cutoff, F.lit(False))
+        scored = materialize(
+            score_pairs(model, evidence)
+            .join(verdicts(reviews), ["uk_id", "ofac_id"], "left")
+            .select(*PAIR_KEY, "match_probability", held_out.alias("held_out"), "verdict"),
+            "scored",
+        )
         logger.info("%s", measure_quality(scored.where("held_out")))
         return scored.drop("verdict")
 
-    model_path = output or scratch_path(spark, "match-model")
-    return in_parallel(spark, score_and_report, lambda: model.write().overwrite().save(model_path))[0]
+    def save_model() -> None:
+        model.write().overwrite().save(f"{output or scratch_path(spark, 'learned')}/match_model")
+
+    scored, _ = in_parallel(spark, score_and_report, save_model)
+    return scored

@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from listweave.workspace import materialize, spread
 logger = logging.getLogger(__name__)
 
 _HASHED_FEATURES = 2**16
-_PENALTY = 1e-4
 
 
 def name_tokens(name: str) -> Column:
@@ -34,15 +33,15 @@ def name_tokens(name: str) -> Column:
 
 
 def fit_type_model(labelled: DataFrame) -> PipelineModel:
-    """Fit a classifier to rows of ``name`` and ``type``; class 1 is an organisation.
+    """Fit naive Bayes, in one pass, to rows of ``name`` and ``type``; class 1 is an organisation.
 
     A featureless example of either class is added, so that a model exists for any input.
     """
     examples = labelled.select(name_tokens("name"), F.expr(f"double(type = '{ENTITY}')"))
     neutral = labelled.sparkSession.range(0, 2, 1, 1).selectExpr("array()", "double(id)")
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=30)
-    return Pipeline(stages=[hashing, regression]).fit(examples.union(neutral).toDF("tokens", "label"))
+    training = examples.union(neutral).toDF("tokens", "label")
+    return Pipeline(stages=[hashing, NaiveBayes()]).fit(training)
 
 
 def predict_type(model: PipelineModel, names: DataFrame) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from listweave.functions.times import micros, micros_between, nearby_slots, slot_of
 from listweave.operators.changes import LISTING_KEY, usable_changes
-from listweave.operators.copies import group_by_content
 from listweave.operators.records import of_list, union_all, usable_records
 from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import tiled_join
 from listweave.operators.timeline import as_of_join
 from listweave.schemas import OFAC
 from listweave.sources.tables import read_changes, read_lists, read_table
-from listweave.workspace import in_parallel, materialize, scratch_path, write_table
+from listweave.workspace import materialize, scratch_path, write_table
 
 
 def _read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,11 +23,14 @@ def _read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_hits(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Per request and list with a hit, the closest ``id`` and the number of ids hit."""
+    hits, alike = Screen(records, LISTING_KEY).lead_hits(requests)
     per_profile = (
-        Screen(records, LISTING_KEY)
-        .hits(requests)
+        alike.with_size(hits)
         .groupBy("profile", "list_name")
-        .agg(F.expr("min(struct(name_distance, id)) AS best"), F.expr("count(*) AS hit_count"))
+        .agg(
+            F.expr("min(struct(name_distance, id)) AS best"),
+            F.expr("sum(group_size) AS hit_count"),
+        )
     )
     columns = ["request_id", "list_name", "best.id", "best.name_distance", "hit_count"]
     return requests.join(per_profile, "profile").select(columns).distinct()
@@ -45,29 +47,29 @@ def hits_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which listings cause the screening hits, and how many of those hits are inexact.
 
     Requests are summed up per profile and requester before they meet the ids that they hit, and
-    ids that the same profiles hit in the same way are counted once.
+    ids that the requests cannot tell apart are counted once.
     """
     requests = _read_requests(spark, tables_dir).drop("received_at")
     screen = Screen(usable_records(read_lists(spark, tables_dir)), LISTING_KEY)
-    hits = materialize(screen.hits(requests).withColumn("inexact", F.expr("name_distance > 0")), "hits")
+    hits, alike = screen.lead_hits(requests)
+    hits = materialize(hits, "hits")
     sent = (
         requests.join(hits, "profile", "semi")
         .distinct()
         .groupBy("profile", "requester_id")
-        .agg(*map(F.expr, ("count(*) sent", "min(requested_at) first", "max(requested_at) last")))
-    )
-    asked, alike = in_parallel(
-        spark,
-        lambda: materialize(sent, "sent-requests"),
-        lambda: group_by_content(hits, (), F.expr("array(to_json(struct(profile, inexact)))")),
+        .agg(
+            F.expr("count(*) AS sent"),
+            F.expr("min(requested_at) AS first"),
+            F.expr("max(requested_at) AS last"),
+        )
     )
     per_lead = (
-        tiled_join(asked, alike.leads_only(hits), ["profile"])
+        tiled_join(materialize(sent, "sent-requests"), hits, ["profile"])
         .groupBy(LISTING_KEY)
         .agg(
             F.expr("sum(sent) AS request_count"),
             F.expr("count(DISTINCT requester_id) AS requester_count"),
-            F.expr("sum(if(inexact, sent, 0)) AS inexact_count"),
+            F.expr("sum(if(name_distance > 0, sent, 0)) AS inexact_count"),
             F.expr("min(first) AS first_requested_at"),
             F.expr("max(last) AS last_requested_at"),
         )

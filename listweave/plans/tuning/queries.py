@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
-from listweave.operators.records import union_all, with_every_key
+from listweave.operators.records import both_sides, union_all, with_every_key
 from listweave.rules import BirthTest, CircaPadding, MatchRules
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, UK
 from listweave.sources.tables import read_lists
@@ -21,9 +21,6 @@ PADDINGS = {
 }
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# Spark's quantile sketch is off by at most one part in this many, by rank.
-_QUANTILE_ACCURACY = 1000
-
 
 def strict_alias_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each match beside what is left of it if records with a null alias list lose their name."""
@@ -113,14 +110,27 @@ def match_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def address_distance_quantiles(
     spark: SparkSession, tables_dir: str, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Estimated percentiles of the address distance of entity candidates, per name distance."""
-    scores = Linkage(read_lists(spark, tables_dir), types=[ENTITY]).entities.scores()
-    shares = [percentile / 100 for percentile in percentiles]
-    quantiles = F.percentile_approx("address_value_distance", shares, _QUANTILE_ACCURACY)
+    """Percentiles of the address distance of entity candidates, per name distance.
+
+    Distances are small whole numbers, so the candidates reduce to a short histogram that gives
+    exact percentiles. Interchangeable ids are scored once and weighted by their number.
+    """
+    linkage, copies = Linkage(read_lists(spark, tables_dir), types=[ENTITY]).without_copies()
+    scores = linkage.entities.scores().dropna(subset=both_sides("address_value"))
+    histogram = (
+        copies.with_size(copies.with_size(scores, UK), OFAC)
+        .groupBy("name_distance", "address_value_distance")
+        .agg(F.expr("sum(uk_group_size * ofac_group_size) AS rows"))
+    )
+    group = Window.partitionBy("name_distance")
     return (
-        scores.dropna(subset=["uk_address_value", "ofac_address_value"])
-        .groupBy("name_distance")
-        .agg(quantiles.alias("address_value_distance"), F.count("*").alias("row_count"))
-        .withColumn("pct", F.lit(list(percentiles)))
-        .selectExpr("name_distance", "inline(arrays_zip(pct, address_value_distance))", "row_count")
+        histogram.withColumn("row_count", F.sum("rows").over(group))
+        .withColumn("rows_so_far", F.sum("rows").over(group.orderBy("address_value_distance")))
+        .withColumn("pct", F.explode(F.lit(list(percentiles))))
+        .where("100 * rows_so_far >= pct * row_count")
+        .groupBy("name_distance", "pct")
+        .agg(
+            F.min("address_value_distance").alias("address_value_distance"),
+            F.max("row_count").alias("row_count"),
+        )
     )
