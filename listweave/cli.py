@@ -83,6 +83,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     result.show(options.rows, truncate=False)
 
 
+def _print_reports() -> None:
+    for name, report in sorted(all_reports().items()):
+        print(f"{name}: {inspect.getdoc(report).splitlines()[0]}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="listweave", description=__doc__)
@@ -112,17 +117,21 @@ def build_parser() -> argparse.ArgumentParser:
     lookup.add_argument("--ofac-ids", type=int, nargs="+")
 
     report = add("report", _report, "run a job or report on a folder of Parquet tables")
-    report.add_argument("name", choices=sorted(all_reports()), metavar="name", help="%(choices)s")
+    report.add_argument("name", choices=sorted(all_reports()), metavar="name")
     report.add_argument("tables_dir")
     report.add_argument("--output", help="folder for the result and for the job's own tables")
     for command in (lookup, report):
         command.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show")
+    commands.add_parser("reports", help="list the jobs and reports with their purposes")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session if there is one."""
     options = build_parser().parse_args(arguments)
+    if options.command == "reports":
+        _print_reports()
+        return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("listweave").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"listweave {options.command}")

@@ -95,5 +95,8 @@ class SharedAttributes:
             counted = counted.join(
                 known.toDF(*party, *(f"{side}_{name}" for name in self.names)), party, "left"
             )
-        counts = (f"if(uk_{a} > 0 AND ofac_{a} > 0, coalesce({a}, 0), -1) AS {a}" for a in self.names)
+        counts = (
+            f"if(uk_{name} > 0 AND ofac_{name} > 0, coalesce({name}, 0), -1) AS {name}"
+            for name in self.names
+        )
         return counted.selectExpr(*pairs.columns, *counts)

@@ -66,7 +66,8 @@ class Comparison(ABC):
 
     def scored(self, offer_pairs: DataFrame) -> DataFrame:
         """Add the scores and ``closeness``."""
-        return offer_pairs.withColumns(self.scores()).withColumn("closeness", F.expr(self.closeness))
+        with_scores = offer_pairs.withColumns(self.scores())
+        return with_scores.withColumn("closeness", F.expr(self.closeness))
 
 
 class EntityComparison(Comparison):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listweave.functions.text import clean, clean_set
 from listweave.operators.ranking import top_per_key
-from listweave.operators.records import as_side, cleaned_addresses, names_of_record, of_list
+from listweave.operators.records import cleaned_addresses, names_of_record, of_list
 from listweave.schemas import ENTITY
 from listweave.workspace import materialize, spread
 
@@ -50,7 +50,7 @@ class CopyGroups:
     def expand(
         self, leads: DataFrame, side: str | None = None, lowest: int | None = None
     ) -> DataFrame:
-        """Repeat each row for every id that its ``id`` or ``<side>_id`` leads, or the lowest few."""
+        """Repeat each row for all ids that its ``id`` or ``<side>_id`` leads, or the lowest few."""
         members = self._by_lead(self.members, side, "id AS member")
         key = members.columns[:-1]
         if lowest is not None:
@@ -59,7 +59,7 @@ class CopyGroups:
         return expanded.withColumn(key[-1], F.coalesce("member", key[-1])).drop("member")
 
     def _by_lead(self, members: DataFrame, side: str | None, value: str) -> DataFrame:
-        """Each member's ``value``, after the columns that name its lead in the rows to be joined."""
+        """Each member's ``value``, after the columns that name its lead in the rows to join."""
         if side is None:
             return members.selectExpr("list_name", *self.scope, "keep_id AS id", value)
         return of_list(members, side).selectExpr(*self.scope, f"keep_id AS {side}_id", value)

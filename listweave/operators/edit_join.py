@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS
 from listweave.operators.records import union_all
-from listweave.workspace import in_parallel, materialize, materialize_if_any, spread, task_count
+from listweave.workspace import in_parallel, materialize, spread, task_count
 
 _BYTES_PER_FIELD = 16
 _SKETCH_BITS_PER_EDIT = 4

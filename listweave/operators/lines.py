@@ -38,8 +38,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     sealed = lines.withColumn("seal", F.expr("string(xxhash64(line_text))"))
     envelope = F.concat(F.lit('{"record":'), "line_text", F.lit(',"seal":"'), "seal", F.lit('"}'))
     seal_ddl = "seal string, corrupt_text string"
+    envelope_ddl = f"record struct<{FILE_RECORD_DDL}>, {seal_ddl}"
     parsed = sealed.withColumn(
-        "parsed", F.from_json(envelope, f"record struct<{FILE_RECORD_DDL}>, {seal_ddl}", STRICT_JSON)
+        "parsed", F.from_json(envelope, envelope_ddl, STRICT_JSON)
     ).withColumn("id", parse_id("parsed.record.id"))
 
     text = F.col("line_text")

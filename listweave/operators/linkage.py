@@ -15,7 +15,15 @@ from listweave.operators.matchers import Matcher
 from listweave.operators.name_links import NameLinks, link_names
 from listweave.operators.records import both_sides, name_rows, of_type, union_all, usable_records
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, MATCHED_TYPES, OFAC, PAIR_KEY, PARTY_KEY
+from listweave.schemas import (
+    ENTITY,
+    INDIVIDUAL,
+    LIST_NAMES,
+    MATCHED_TYPES,
+    OFAC,
+    PAIR_KEY,
+    PARTY_KEY,
+)
 from listweave.workspace import in_parallel
 
 

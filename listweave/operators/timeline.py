@@ -70,7 +70,8 @@ def as_of_join(
         ]
     )
     ranged = _in_stretches(turns, keys, [time, "_turn"])
-    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy("_stretch")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(stretch)
         .agg(F.max("_event").alias("_last"))
@@ -80,6 +81,7 @@ def as_of_join(
     running = F.max("_event").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     return (
         ranged.withColumn("_latest", running)
+        .where("_event IS NULL")
         .join(carried, stretch)
         .selectExpr(*rows.columns, f"coalesce(_latest, _carried).{value} AS {value}")
     )

@@ -17,7 +17,8 @@ _SEED = 20240301
 
 
 def _trigrams(name: str) -> str:
-    return f"array_distinct(transform(sequence(1, length({name}) - 2), at -> substr({name}, at, 3)))"
+    starts = f"sequence(1, length({name}) - 2)"
+    return f"array_distinct(transform({starts}, at -> substr({name}, at, 3)))"
 
 
 def band_layout(name_count: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
@@ -64,7 +65,8 @@ def trigram_pairs(names: DataFrame, min_similarity: float, miss_rate: float = 0.
     )
     bands, width = band_layout(distinct.count(), min_similarity, miss_rate)
     hashes = F.expr(f"transform({_trigrams('name')}, trigram -> xxhash64(trigram))")
-    signed = materialize(spread(distinct).withColumn("keys", _band_keys(hashes, bands, width)), "bands")
+    keys = _band_keys(hashes, bands, width)
+    signed = materialize(spread(distinct).withColumn("keys", keys), "bands")
     keyed = signed.selectExpr("list_name", "name", "explode(keys) AS key")
 
     uk, ofac = _trigrams("uk_name"), _trigrams("ofac_name")

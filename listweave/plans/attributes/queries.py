@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from listweave.operators.attributes import (
     BIRTH_PLACE,
+    COUNTRY,
     ID_NUMBER,
     NATIONALITY,
     STREET_ADDRESS,
@@ -13,11 +14,12 @@ from listweave.operators.attributes import (
     attribute_values,
     distinct_values,
 )
+from listweave.operators.edit_join import EditIndex
 from listweave.operators.linkage import Linkage
 from listweave.operators.ranking import best_per_key
 from listweave.operators.records import as_side, usable_records
 from listweave.operators.skew import tiled_join
-from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, PAIR_KEY
+from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, PAIR_KEY, PARTY_KEY
 from listweave.sources.tables import read_lists, read_table
 from listweave.workspace import in_parallel, materialize
 
@@ -94,3 +96,46 @@ def mined_nationality_spellings(spark: SparkSession, tables_dir: str) -> DataFra
     winners = best_per_key(votes, ["uk_spelling"], [F.desc("support"), "ofac_spelling"])
     totals = informative.groupBy("uk_spelling").agg(F.count("*").alias("match_count"))
     return winners.join(totals, "uk_spelling")
+
+
+def contradicted_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches that no id number, street address or birth place supports, and some contradict.
+
+    These are the likeliest false positives. ``conflicts`` names the attributes that both ids have,
+    but with no value in common.
+    """
+    linkage = Linkage(read_lists(spark, tables_dir))
+    compared = {"address": STREET_ADDRESS, "number": ID_NUMBER, "place": BIRTH_PLACE}
+    shared, matches = in_parallel(
+        spark,
+        lambda: SharedAttributes(attribute_values(linkage.records, **compared), list(compared)),
+        lambda: materialize(linkage.matches(), "matches"),
+    )
+    conflicts = F.array_compact(F.array(*(F.when(F.col(name) == 0, name) for name in compared)))
+    unsupported = shared.count(matches).where(F.greatest(*compared) == 0)
+    return unsupported.select(*matches.columns, conflicts.alias("conflicts"))
+
+
+def unknown_country_spellings(
+    spark: SparkSession, tables_dir: str, max_edits: int = 2
+) -> DataFrame:
+    """The address countries and nationalities that the lookup lacks, as a work list to extend it.
+
+    Each has the number of parties that use it and, if one is within ``max_edits``, the closest
+    known spelling with its code.
+    """
+    known = read_table(spark, tables_dir, "country_names").selectExpr(
+        "spelling AS closest_spelling", "country_code"
+    )
+    records = usable_records(read_lists(spark, tables_dir))
+    unknown = materialize(
+        attribute_values(records, country=COUNTRY, nationality=NATIONALITY)
+        .selectExpr(*PARTY_KEY, "value AS spelling")
+        .join(known, F.expr("spelling = closest_spelling"), "anti")
+        .groupBy("spelling")
+        .agg(F.count_distinct(*PARTY_KEY).alias("party_count")),
+        "unknown-spellings",
+    )
+    near = EditIndex(known, "closest_spelling", max_edits).lookup(unknown, "spelling", "edit_count")
+    closest = best_per_key(near, ["spelling"], ["edit_count", "closest_spelling"])
+    return unknown.join(closest, unknown.columns, "left")

@@ -49,7 +49,7 @@ def duplicate_source_lookup(
 
 
 def duplicate_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Explain each duplicate: OFAC copies, a chance hit of short names or a possible false match."""
+    """Explain each duplicate: OFAC copies, a chance hit of short names or a doubtful match."""
     linkage = Linkage(read_lists(spark, tables_dir))
     duplicates, copies = in_parallel(
         spark, lambda: _duplicate_matches(linkage), lambda: logical_duplicates(linkage.records)

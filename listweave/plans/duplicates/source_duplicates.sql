@@ -1,6 +1,7 @@
 -- Ids whose sets of names, addresses and birth dates are all equal.
 WITH pooled AS (
-    SELECT list_name, type, id, flatten(list(names)) AS names, flatten(list(addresses)) AS addresses,
+    SELECT list_name, type, id, flatten(list(names)) AS names,
+           flatten(list(addresses)) AS addresses,
            flatten(list(reported_dates_of_birth)) AS dates
     FROM usable_records GROUP BY ALL
 ), content AS (

@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listweave.operators.changes import (
+    LISTING_KEY,
     changed_lists,
     latest_per_listing,
     usable_changes,
     version_history,
 )
 from listweave.operators.linkage import Linkage
-from listweave.operators.records import union_all
+from listweave.operators.records import as_side, union_all
 from listweave.plans.editions.store import ListStore, MatchStore
+from listweave.schemas import LIST_NAMES, OFAC, PAIR_KEY, UK
 from listweave.sources.tables import read_changes, read_lists
 from listweave.workspace import in_parallel, materialize, scratch_path, write_table
 
 
-def apply_list_changes(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def apply_list_changes(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge additions, amendments and removals into the lists stored below ``output``."""
     store = ListStore(spark, output or scratch_path(spark, "list-store"))
     store.initialize(read_lists(spark, tables_dir))
@@ -29,7 +33,9 @@ def listing_history(spark: SparkSession, tables_dir: str, output: str | None = N
     return write_table(history, output or scratch_path(spark, "history"))
 
 
-def incremental_rematch(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def incremental_rematch(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Bring the stored matches up to date, matching again only what the changes can affect."""
     folder = output or scratch_path(spark, "list-store")
     lists = ListStore(spark, folder)
@@ -68,3 +74,21 @@ def match_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     editions = (Linkage(edition, links=links) for edition in (lists, records))
     return compare_matches(*in_parallel(spark, *(linkage.matches for linkage in editions)))
+
+
+def one_sided_delistings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched parties that the changes take off one list while the other still lists them.
+
+    Whoever follows only the list ``removed_from`` would release them too early.
+    """
+    deciding = latest_per_listing(usable_changes(read_changes(spark, tables_dir)))
+    removals = deciding.where("NOT listed").select(*LISTING_KEY, "change_id", "published_at")
+    matches = Linkage(read_lists(spark, tables_dir)).matches()
+    for side in LIST_NAMES:
+        matches = matches.join(as_side(removals, side), f"{side}_id", "left")
+    return matches.where("isnull(uk_change_id) <> isnull(ofac_change_id)").selectExpr(
+        *PAIR_KEY,
+        f"nvl2(uk_change_id, '{UK}', '{OFAC}') AS removed_from",
+        "coalesce(uk_change_id, ofac_change_id) AS change_id",
+        "coalesce(uk_published_at, ofac_published_at) AS removed_at",
+    )

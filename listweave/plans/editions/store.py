@@ -38,7 +38,9 @@ class ListStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.listings = KeyedTable(spark, f"{path}/listings", LISTING_DDL, LISTING_KEY)
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", QUARANTINED_CHANGE_DDL, CHANGE_KEY)
+        self.quarantine = KeyedTable(
+            spark, f"{path}/quarantine", QUARANTINED_CHANGE_DDL, CHANGE_KEY
+        )
 
     def initialize(self, lists: DataFrame) -> None:
         """Store the distinct records of the starting lists, unless the store already has them."""

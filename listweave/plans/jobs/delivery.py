@@ -116,13 +116,15 @@ def ingest_list_files(spark: SparkSession, tables_dir: str, output: str | None =
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the archived lines that cannot be loaded, with the reason to give the publisher."""
+    """Quarantine the archived lines that cannot be loaded, with a reason for the publisher."""
     lines = spread(read_table(spark, tables_dir, "list_lines"))
     checked = materialize(check_lines(lines).select(*lines.columns, "outcome"), "checked-lines")
     return _write_quarantine(checked, output or scratch_path(spark, "loaded"))
 
 
-def match_delivered_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def match_delivered_files(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Run both jobs on the archived delivery and return the matches in the two written files."""
     delivery_dir = restore_delivery(spark, tables_dir)
     reports = run_delivery(spark, delivery_dir, output or scratch_path(spark, "matched"))

@@ -148,7 +148,9 @@ def individual_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_on_stored_lists(spark, tables_dir, INDIVIDUAL)
 
 
-def match_file_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def match_file_round_trip(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Export all scored entity candidates for a spreadsheet, and load that file back unchanged."""
     path = output or scratch_path(spark, "entity-candidates")
     scores = Linkage(read_lists(spark, tables_dir), types=[ENTITY]).entities.scores()

@@ -12,7 +12,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listweave.operators.attributes import BIRTH_PLACE, ID_NUMBER, SharedAttributes, attribute_values
+from listweave.operators.attributes import (
+    BIRTH_PLACE,
+    ID_NUMBER,
+    SharedAttributes,
+    attribute_values,
+)
 from listweave.operators.linkage import Linkage
 from listweave.rules import BirthTest
 from listweave.schemas import INDIVIDUAL, PAIR_KEY
@@ -34,7 +39,7 @@ _PATTERNS = (np.arange(2 ** len(AGREEMENTS))[:, None] >> np.arange(len(AGREEMENT
 
 @dataclass(frozen=True)
 class AgreementModel:
-    """The share ``p`` of matches, and each agreement's chance in matches (``m``) and others (``u``)."""
+    """The share ``p`` of matches; each agreement's chance in matches, ``m``, and others, ``u``."""
 
     p: float = 0.5
     m: tuple[float, ...] = (0.9,) * len(AGREEMENTS)

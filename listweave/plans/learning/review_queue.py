@@ -47,7 +47,8 @@ class _Uncertainty:
     def add_verdict(self, direction: np.ndarray) -> None:
         """Narrow the covariance as one verdict on a pair with this direction will."""
         leverage = self.covariance @ direction
-        self.covariance = self.covariance - np.outer(leverage, leverage) / (1 + leverage @ direction)
+        narrowing = np.outer(leverage, leverage) / (1 + leverage @ direction)
+        self.covariance = self.covariance - narrowing
 
 
 def _information(pairs: DataFrame, size: int) -> np.ndarray:
@@ -87,7 +88,9 @@ def _pick(shortlist: list[Row], uncertainty: _Uncertainty, count: int) -> list[t
     return picked
 
 
-def plan_reviews(evidence: DataFrame, reviews: DataFrame, batches: int, batch_size: int) -> DataFrame:
+def plan_reviews(
+    evidence: DataFrame, reviews: DataFrame, batches: int, batch_size: int
+) -> DataFrame:
     """Plan ``batches`` of ``batch_size`` unreviewed pairs of a ``pair_evidence`` table."""
     spark, ids = evidence.sparkSession, ["uk_id", "ofac_id"]
     terms = ["1", *feature_names(evidence)]
@@ -120,7 +123,8 @@ def plan_reviews(evidence: DataFrame, reviews: DataFrame, batches: int, batch_si
         ranked = offered.withColumn("gain", _gain(uncertainty)).orderBy(F.desc("gain"), "lot")
         picked = _pick(ranked.take(_SHORTLIST_FACTOR * batch_size), uncertainty, batch_size)
         for place, (pair, gain) in enumerate(picked, start=1):
-            queue.append((batch_no, place, *(pair[k] for k in PAIR_KEY), pair.match_probability, gain))
+            key = (pair[column] for column in PAIR_KEY)
+            queue.append((batch_no, place, *key, pair.match_probability, gain))
             taken.append(pair.lot)
     return spark.createDataFrame(queue, _QUEUE_DDL)
 
@@ -130,4 +134,5 @@ def active_review_queue(
 ) -> DataFrame:
     """Batch after batch, the unreviewed candidates whose verdicts would most improve the model."""
     evidence = pair_evidence(Linkage(read_lists(spark, tables_dir)))
-    return plan_reviews(evidence, read_table(spark, tables_dir, "match_reviews"), batches, batch_size)
+    reviews = read_table(spark, tables_dir, "match_reviews")
+    return plan_reviews(evidence, reviews, batches, batch_size)

@@ -1,6 +1,8 @@
 -- The cosine of the word weights of all organisation names that share a word.
 WITH entities AS (SELECT DISTINCT list_name, name FROM record_names WHERE type = 'Entity'),
-uses AS (SELECT DISTINCT name, unnest(regexp_extract_all(name, '[\p{L}\p{Nd}]+')) word FROM entities),
+uses AS (
+    SELECT DISTINCT name, unnest(regexp_extract_all(name, '[\p{L}\p{Nd}]+')) AS word FROM entities
+),
 weighted AS (
     SELECT *, ln(1 + (SELECT count(DISTINCT name) FROM entities) / count(*) OVER same) ^ 2 AS mass
     FROM uses WINDOW same AS (PARTITION BY word)

@@ -12,9 +12,11 @@ WITH fields AS (
     })) AS field
     FROM list_rows r WHERE type IN ('Entity', 'Individual')
 ), counted AS (
-    SELECT *, len([text FOR text IN field.value IF trim(text, ' ,') <> '']) AS informative FROM fields
+    SELECT *, len([text FOR text IN field.value IF trim(text, ' ,') <> '']) AS informative
+    FROM fields
 )
-SELECT list_name, type, field.key AS field_name, count(*) FILTER (informative IS NULL) AS null_count,
+SELECT list_name, type, field.key AS field_name,
+       count(*) FILTER (informative IS NULL) AS null_count,
        count(*) FILTER (informative = 0) AS blank_count,
        count(*) FILTER (informative > 0) AS filled_count
 FROM counted GROUP BY ALL

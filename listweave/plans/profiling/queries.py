@@ -144,11 +144,12 @@ def list_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_name_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate each list's distinct names and those they share, in one pass that shuffles sketches."""
+    """Estimate each list's distinct names and those they share, shuffling only sketches."""
     names = name_rows(usable_records(read_lists(spark, tables_dir)), "list_name", "type")
     # Names are hashed first because a sketch would skip the empty name.
+    hashed = F.xxhash64("name")
     sketches = [
-        F.expr(f"hll_sketch_agg(if(list_name = '{name}', xxhash64(name), NULL), {_SKETCH_BITS}) {name}")
+        F.hll_sketch_agg(F.when(F.col("list_name") == name, hashed), _SKETCH_BITS).alias(name)
         for name in LIST_NAMES
     ]
     estimates = names.groupBy("type").agg(*sketches).selectExpr(
@@ -161,7 +162,9 @@ def approx_name_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_every_key(estimates, type=MATCHED_TYPES).selectExpr("*", shared)
 
 
-def frequent_name_words(spark: SparkSession, tables_dir: str, min_share: float = 0.005) -> DataFrame:
+def frequent_name_words(
+    spark: SparkSession, tables_dir: str, min_share: float = 0.005
+) -> DataFrame:
     """The words that so many names of a type have that they are little evidence of a match."""
     names = name_rows(usable_records(read_lists(spark, tables_dir)), *PARTY_KEY).distinct()
     # Every name also counts for the empty word, which gives the totals in the same pass.

@@ -7,7 +7,8 @@ WITH RECURSIVE ordered AS MATERIALIZED (
     FROM ordered WHERE turn = 1
     UNION ALL
     SELECT p.type, p.turn,
-           NOT (list_contains(w.uk_ids, p.uk_id) OR list_contains(w.ofac_ids, p.ofac_id)) AS is_free,
+           NOT (list_contains(w.uk_ids, p.uk_id) OR list_contains(w.ofac_ids, p.ofac_id))
+               AS is_free,
            if(is_free, w.uk_ids || [p.uk_id], w.uk_ids),
            if(is_free, w.ofac_ids || [p.ofac_id], w.ofac_ids)
     FROM walk w JOIN ordered p ON p.type = w.type AND p.turn = w.turn + 1

@@ -25,7 +25,7 @@ def mutual_best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_to_one_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """At most one counterpart per id, best pairs first; who loses a favourite takes the next best."""
+    """At most one counterpart per id, best pairs first; who loses a favourite takes the next."""
     linkage, copies = Linkage(read_lists(spark, tables_dir)).without_copies()
     accepted = assign_one_to_one(linkage.per_type(Matcher.scored_pairs), copies)
     return accepted.selectExpr("type", "ofac_id", "uk_id", "closeness[0] AS name_distance")
@@ -49,7 +49,8 @@ def linked_entity_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
     linkage = Linkage(read_lists(spark, tables_dir), types=[ENTITY])
     entities = of_list(linkage.records, OFAC)
     # An address has a comma and a number has none, so the two kinds of value never coincide.
-    values = attribute_values(entities, address=STREET_ADDRESS, number=ID_NUMBER).select("id", "value")
+    marks = attribute_values(entities, address=STREET_ADDRESS, number=ID_NUMBER)
+    values = marks.select("id", "value")
 
     def matched_ids() -> DataFrame:
         """Every OFAC id with a candidate gets a match, so no scores are needed to know them."""

@@ -92,6 +92,7 @@ def unmatched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "scored": both_ends(linkage.per_type(Matcher.spanning_pairs), "id", "type"),
         "matched": both_ends(linkage.matches(), "id", "type"),
     }
+    reached = (rows.selectExpr(*PARTY_KEY, f"'{name}' AS stage") for name, rows in stages.items())
     reason = f"""CASE
         WHEN NOT named THEN 'no_name'
         WHEN NOT linked THEN 'no_similar_name'
@@ -100,7 +101,7 @@ def unmatched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         WHEN NOT dated THEN 'no_birth_date'
         ELSE 'birth_date_differs' END AS reason"""
     return (
-        union_all(rows.selectExpr(*PARTY_KEY, f"'{name}' AS stage") for name, rows in stages.items())
+        union_all(reached)
         .groupBy(PARTY_KEY)
         .agg(*(F.expr(f"bool_or(stage = '{name}') AS {name}") for name in stages))
         .where("NOT matched")
@@ -114,7 +115,7 @@ def coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = both_ends(linkage.matches(), "id").distinct().withColumn("matched", F.lit(True))
     # An id's set of codes is no larger than the country lookup.
     return (
-        linkage.records.selectExpr("list_name", "id", "explode_outer(addresses.country) AS spelling")
+        linkage.records.withColumn("spelling", F.explode_outer("addresses.country"))
         .withColumn("spelling", clean("spelling"))
         .join(read_table(spark, tables_dir, "country_names"), "spelling", "left")
         .groupBy("list_name", "id")

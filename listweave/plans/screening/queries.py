@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listweave.functions.times import micros, micros_between, nearby_slots, slot_of
-from listweave.operators.changes import LISTING_KEY, usable_changes
+from listweave.operators.changes import LISTING_KEY, latest_per_listing, usable_changes
 from listweave.operators.records import of_list, union_all, usable_records
 from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import tiled_join
@@ -128,3 +128,28 @@ def lookback_on_new_listings(
             F.expr("min(name_distance) AS name_distance"),
         )
     )
+
+
+def screening_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hits of past requests that the changes bring about (``new``) or end (``cleared``).
+
+    Only the ids that have a change are screened, in their records before and after it.
+    """
+    requests = _read_requests(spark, tables_dir)
+    changes = usable_changes(read_changes(spark, tables_dir))
+    before = read_lists(spark, tables_dir).join(changes, LISTING_KEY, "semi")
+    after = latest_per_listing(changes).where("listed")
+    both = usable_records(union_all([before, after])).drop("id_numbers", "position")
+    in_one_edition = (
+        Screen(materialize(both, "records"), [*LISTING_KEY, "change_id"])
+        .hits(requests)
+        .groupBy("profile", *LISTING_KEY)
+        .agg(
+            F.expr("count(*) AS editions"),
+            F.expr("nvl2(max(change_id), 'new', 'cleared') AS difference"),
+            F.expr("min(name_distance) AS name_distance"),
+        )
+        .where("editions = 1")
+    )
+    columns = ["request_id", "requester_id", *LISTING_KEY, "difference", "name_distance"]
+    return requests.join(in_one_edition, "profile").select(columns).distinct()

@@ -1,6 +1,8 @@
 -- Hits on any version of an OFAC id, kept if that version was in force at the request.
 WITH versions AS (
-    SELECT * FROM list_rows UNION ALL BY NAME SELECT * FROM change_rows WHERE change_kind <> 'remove'
+    SELECT * FROM list_rows
+    UNION ALL BY NAME
+    SELECT * FROM change_rows WHERE change_kind <> 'remove'
 ), hits AS (
     WITH list_rows AS (SELECT * FROM versions WHERE list_name = 'ofac')
     SELECT * FROM {screening_hits given list_rows}

@@ -1,6 +1,7 @@
 -- One row per usable record, id number and distinct alias, the record's own name included.
 WITH with_own AS (
-    SELECT *, coalesce(aliases, []) || [{'type': 'name', 'value': name}] AS known FROM usable_records
+    SELECT *, coalesce(aliases, []) || [{'type': 'name', 'value': name}] AS known
+    FROM usable_records
 )
 SELECT list_name, r.type, id, lower(trim(name, ' ')) AS name,
        lower(trim(other.value, ' ')) AS alias_value, lower(trim(other.type, ' ')) AS alias_type,

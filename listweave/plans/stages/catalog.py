@@ -51,7 +51,8 @@ def stage_table_catalog(
         if database is None:
             write_table(rows, f"{folder}/{name}").createOrReplaceTempView(name)
         else:
-            rows.write.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=f"{folder}/{name}")
+            writer = rows.write.mode("overwrite").option("path", f"{folder}/{name}")
+            writer.saveAsTable(f"{database}.{name}", "parquet")
         table = spark.table(name if database is None else f"{database}.{name}")
         return table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
 

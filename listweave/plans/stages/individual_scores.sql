@@ -10,10 +10,10 @@ SELECT uk_id, ofac_id, uk_name, ofac_name, u.dob AS uk_dob, o.dob AS ofac_dob,
        cut.* EXCLUDE (uk_id, ofac_id, uk_name, ofac_name, pieces),
        edit_distance(uk_name, ofac_name) AS name_distance,
        abs(u.min_dob - o.min_dob)::INT AS dob_distance,
-       if(pieces[1] IS NULL OR pieces[2] IS NULL, -1, len(list_intersect(pieces[1], pieces[2])))::INT
-           AS place_of_birth_overlap,
-       if(pieces[3] IS NULL OR pieces[4] IS NULL, -1, len(list_intersect(pieces[3], pieces[4])))::INT
-           AS nationality_overlap,
+       if(pieces[1] IS NULL OR pieces[2] IS NULL, -1,
+          len(list_intersect(pieces[1], pieces[2])))::INT AS place_of_birth_overlap,
+       if(pieces[3] IS NULL OR pieces[4] IS NULL, -1,
+          len(list_intersect(pieces[3], pieces[4])))::INT AS nationality_overlap,
        u.min_dob AS uk_min_dob, o.min_dob AS ofac_min_dob
 FROM cut
 JOIN birth_ranges u ON u.list_name = 'uk' AND u.id = uk_id

@@ -4,7 +4,8 @@ WITH reported AS (
     FROM usable_records WHERE list_name = 'ofac' AND type = 'Individual'
 ), pieces AS (
     SELECT DISTINCT dob, place,
-           string_split(if(contains(dob, ' to '), dob, replace(dob, 'circa ', '')), ' to ')[place] piece
+           string_split(if(contains(dob, ' to '), dob, replace(dob, 'circa ', '')), ' to ')[place]
+               AS piece
     FROM reported, range(1, 3) places(place)
 ), readings AS (
     SELECT dob, place, unnest([

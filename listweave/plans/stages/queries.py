@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listweave.operators.comparisons import EntityComparison
 from listweave.operators.linkage import Linkage
 from listweave.operators.records import (
     birth_ranges,
@@ -50,6 +51,11 @@ def name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Linkage(read_lists(spark, tables_dir)).name_pairs()
 
 
+def entity_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of organisations with similar names and countries, before they are scored."""
+    return entity_scores(spark, tables_dir).drop(*EntityComparison.score_columns)
+
+
 def entity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All organisation candidates that pass the name and country tests, with their distances."""
     return Linkage(read_lists(spark, tables_dir), types=[ENTITY]).entities.scores()

@@ -1,6 +1,8 @@
 -- Both jobs ranked afresh under each name limit from 0 to 3.
 WITH widened AS (SELECT * REPLACE (3 AS max_name_edits) FROM match_rules),
-pairs AS (WITH match_rules AS (SELECT * FROM widened) SELECT * FROM {scored_pairs given match_rules}),
+pairs AS (
+    WITH match_rules AS (SELECT * FROM widened) SELECT * FROM {scored_pairs given match_rules}
+),
 ranked AS (
     SELECT t.type, max_distance::INT AS max_distance, uk_id, row_number() OVER (
         PARTITION BY t.type, max_distance, ofac_id ORDER BY measures, uk_id) AS place

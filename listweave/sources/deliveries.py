@@ -18,7 +18,7 @@ def _unescaped(text: Column) -> Column:
 
 
 def _line_columns() -> list[Column]:
-    """A line with its list and file. The path is a URI, in which folder values are escaped again."""
+    """A line with its list and file. The path is a URI, which escapes folder values again."""
 
     def folder_value(key: str) -> Column:
         value = F.regexp_extract("_metadata.file_path", f"/{key}=([^/]+)/", 1)

@@ -26,7 +26,8 @@ def _in_characters(call: re.Match[str]) -> str:
     """DuckDB counts bytes, so each wider character is first swapped for an unused ASCII one."""
     left, right = call.groups()
     both = f"{left} || {right}"
-    wide = rf"array_to_string(list_sort(list_distinct(regexp_extract_all({both}, '[^\x00-\x7f]'))), '')"
+    found = rf"regexp_extract_all({both}, '[^\x00-\x7f]')"
+    wide = f"array_to_string(list_sort(list_distinct({found})), '')"
     unused = "array_to_string([chr(code::INT) FOR code IN range(65, 91) || range(14, 32)], '')"
     swapped = (f"translate({text}, {wide}, {unused})" for text in (left, right))
     return (

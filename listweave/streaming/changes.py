@@ -157,13 +157,17 @@ class CrossListingLag(StreamJob):
         return self.pairs.read()
 
 
-def stream_apply_changes(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_apply_changes(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Follow both change feeds and return the latest state of every listing that they touch."""
     job = LatestListings(spark, output or scratch_path(spark, "latest-listings"))
     return job.catch_up(stream_changes(spark, tables_dir))
 
 
-def stream_match_changes(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_match_changes(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Match each published or amended OFAC record against the UK list as it arrives."""
     folder = output or scratch_path(spark, "change-matcher")
     job = ChangeMatcher(spark, folder, read_lists(spark, tables_dir))

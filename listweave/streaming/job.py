@@ -59,7 +59,7 @@ class StreamJob(ABC):
         """The job's result for everything processed so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Look for input at an interval such as ``1 minute``, or else only once."""
+        """Start or resume. Look for input at an interval such as ``1 minute``, or only once."""
         unique = stream.dropDuplicates(list(self.unique_by)) if self.unique_by else stream
         writer = (
             unique.writeStream.foreachBatch(self._on_batch)

@@ -7,14 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listweave.functions.times import (
-    micros,
-    micros_between,
-    nearby_slots,
-    slot_of,
-    utc_date,
-    utc_hour,
-)
+from listweave.functions.times import micros, micros_between, slot_of, utc_date, utc_hour
 from listweave.operators.edit_join import EditIndex
 from listweave.operators.records import prefixed, usable_records
 from listweave.operators.screening import Screen, with_profile
@@ -61,7 +54,10 @@ class ScreeningAlerts(ScreeningJob):
         requests = with_profile(batch)
         by_day = requests.groupBy(
             "profile", "requester_id", utc_date("requested_at").alias("alert_day")
-        ).agg(F.expr("count(*) request_count"), F.expr("min(struct(requested_at, request_id)) first"))
+        ).agg(
+            F.expr("count(*) AS request_count"),
+            F.expr("min(struct(requested_at, request_id)) AS first"),
+        )
         asked, hits = in_parallel(
             self.spark,
             lambda: materialize(by_day, "daily-requests"),
@@ -159,7 +155,8 @@ class RespelledRetries(ScreeningJob):
             return history
         near = new.selectExpr("requester_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
         # The bounds let Parquet skip the files of other times.
-        in_span = history.where(F.col("slot").between(*near.agg(F.min("slot"), F.max("slot")).first()))
+        first, last = near.agg(F.min("slot"), F.max("slot")).first()
+        in_span = history.where(F.col("slot").between(first, last))
         return materialize(in_span.join(near, near.columns, "semi"), "neighbours")
 
     def _pair_up(self, requests: DataFrame, version: int) -> DataFrame:
@@ -188,7 +185,8 @@ class RespelledRetries(ScreeningJob):
 def _catch_up(
     job_class: type[ScreeningJob], spark: SparkSession, tables_dir: str, output: str | None
 ) -> DataFrame:
-    job = job_class(spark, output or scratch_path(spark, "screening"), read_lists(spark, tables_dir))
+    folder = output or scratch_path(spark, "screening")
+    job = job_class(spark, folder, read_lists(spark, tables_dir))
     return job.catch_up(stream_table(spark, tables_dir, "screening_requests"))
 
 

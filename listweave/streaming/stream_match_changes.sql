@@ -5,6 +5,8 @@ WITH arrivals AS (
 ), compared AS (
     SELECT * FROM list_rows WHERE list_name = 'uk'
     UNION ALL BY NAME SELECT * REPLACE (change_id AS id) FROM arrivals
-), found AS (WITH list_rows AS (SELECT * FROM compared) SELECT * FROM {best_matches given list_rows})
+), found AS (
+    WITH list_rows AS (SELECT * FROM compared) SELECT * FROM {best_matches given list_rows}
+)
 SELECT a.change_id, a.id AS ofac_id, a.type, f.uk_id, f.name_distance
 FROM arrivals a LEFT JOIN found f ON f.ofac_id = a.change_id
