@@ -19,7 +19,8 @@ COMMON_NAME = "Orvan Teskil"
 _WORDS = ["orvan", "teskil", "ashcraft", "tymczak", "brel", "ltd", "co.", "Жук", "šárka", "𠮷田"]
 _ODD_NAMES = [None, "", " ", "a", "ab", "ba", "abc", "x\ty", 'q"\\', "a\nb", "�", "--", "12 3"]
 _COUNTRIES = [None, "", "Norland", " norlant", "NORLANDIA", "Sudia", "sudía", "ab"]
-_STREETS = [None, "", ", , , ,", "Eld", *(f"{n} Mill Road,{g} Eld" for n in range(25) for g in ("", " ,"))]
+_ROADS = [f"{number} Mill Road,{gap} Eld" for number in range(25) for gap in ("", " ,")]
+_STREETS = [None, "", ", , , ,", "Eld", *_ROADS]
 _PLACES = [None, "", "Eld", "Eld, Norland", "(1) Eld (2) Varn, Sudia", " varn,,", ","]
 _NATIONS = [None, "", "Norland", "norlander", "(1) Sudian (2) Norlander", "Sudia, Norland", "Marsh"]
 _NUMBERS = [None, "", "000000", "n/a", *(f"AB{s}{n:05}" for n in range(1, 90) for s in ("", "-"))]
@@ -35,7 +36,8 @@ _DATES = {
     ],
 }
 _BAD_IDS = {"uk": [None, "", "x7", "7/B", "9" * 25, "7.0", "7\t"], "ofac": [None]}
-_BAD_LINES = ["", "  ", "null", "[]", "oops", '{"id": 1, "aliases": "x"}', '{"id": 1.5}', '{"id": 2']
+_BAD_OBJECTS = ['{"id": 1, "aliases": "x"}', '{"id": 1.5}', '{"id": 2']
+_BAD_LINES = ["", "  ", "null", "[]", "oops", *_BAD_OBJECTS]
 _START = datetime(2024, 2, 10, tzinfo=UTC)
 
 
@@ -52,7 +54,9 @@ class _Maker:
 
     def _several(self, make: Callable[[], Any]) -> list[Any] | None:
         count = self._pick([None, 0, 1, 1, 1, 2, 3])
-        return count if count is None else [None if self._chance(0.05) else make() for _ in range(count)]
+        if count is None:
+            return None
+        return [None if self._chance(0.05) else make() for _ in range(count)]
 
     def _with_repeats(self, rows: list[Row]) -> list[Row]:
         repeated = rows + self._random.sample(rows, len(rows) // 10)
@@ -82,13 +86,17 @@ class _Maker:
     def record(self, list_name: str) -> Row:
         def address() -> Row:
             code = self._pick([None, "", "100", "101"])
-            return {"country": self._pick(_COUNTRIES), "postal_code": code, "value": self._pick(_STREETS)}
+            country, street = self._pick(_COUNTRIES), self._pick(_STREETS)
+            return {"country": country, "postal_code": code, "value": street}
+
+        def alias() -> Row:
+            return {"type": self._pick([None, "name"]), "value": self._name()}
 
         return {
             "id": self._id(list_name),
             "type": self._pick(["Entity", "Individual"] * 8 + [None, "Ship", "entity"]),
             "name": self._name(),
-            "aliases": self._several(lambda: {"type": self._pick([None, "name"]), "value": self._name()}),
+            "aliases": self._several(alias),
             "addresses": self._several(address),
             "id_numbers": self._several(lambda: {"comment": None, "value": self._pick(_NUMBERS)}),
             "nationality": self._several(lambda: self._pick(_NATIONS)),

@@ -1,7 +1,6 @@
 """Helpers for building test input. All names, places and numbers in the tests are made up."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from pathlib import Path
 from typing import Any
 
@@ -29,16 +28,12 @@ TINY_LIMITS = {
 }
 
 
-@contextmanager
-def with_limits(spark: SparkSession, values: Mapping[Limit, int]) -> Iterator[None]:
-    """Override limits for the duration of the block."""
+def session_with(spark: SparkSession, values: Mapping[Limit, int]) -> SparkSession:
+    """A separate session in which the given limits are overridden."""
+    session = spark.newSession()
     for limit, value in values.items():
-        spark.conf.set(limit.setting, value)
-    try:
-        yield
-    finally:
-        for limit in values:
-            spark.conf.unset(limit.setting)
+        session.conf.set(limit.setting, value)
+    return session
 
 
 def arrow_table(rows: list[Row], schema: str) -> pa.Table:
@@ -63,7 +58,9 @@ def write_tables(folder: Path, **tables: list[Row]) -> str:
 
 def lists_of(spark: SparkSession, uk: list[Row], ofac: list[Row]) -> DataFrame:
     """Both lists in the form that the operators take."""
-    return combine_lists(frame(spark, uk, LIST_SCHEMAS["uk"]), frame(spark, ofac, LIST_SCHEMAS["ofac"]))
+    return combine_lists(
+        frame(spark, uk, LIST_SCHEMAS["uk"]), frame(spark, ofac, LIST_SCHEMAS["ofac"])
+    )
 
 
 def entity(record_id: int | str | None, name: str | None, *addresses: Row, **fields: Any) -> Row:

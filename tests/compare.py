@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the plain SQL statement of its result."""
+"""Comparing a DataFrame with a brute-force version of its result."""
 
 import math
 from pathlib import Path
@@ -12,6 +12,17 @@ from listweave.schemas import TABLE_SCHEMAS
 from listweave.sql_statements import statement
 
 
+def edit_distance(left: str, right: str) -> int:
+    """The textbook edit distance in characters."""
+    above = list(range(len(right) + 1))
+    for done, letter in enumerate(left, start=1):
+        row = [done]
+        for column, other in enumerate(right):
+            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
+        above = row
+    return above[-1]
+
+
 def run_sql(tables_dir: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL on a folder of tables."""
     with duckdb.connect() as connection:

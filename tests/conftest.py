@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from listweave.session import build_session
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_root: Path) -> str:
+    """Sample tables that are large enough for estimates and models."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small made-up tables full of nulls, repeats, ties and damaged text."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=3)
