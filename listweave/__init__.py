@@ -2,9 +2,9 @@
 
 from listweave.operators.edit_join import EditIndex
 from listweave.operators.linkage import Linkage
-from listweave.operators.records import combine_lists
 from listweave.operators.screening import Screen
 from listweave.rules import BirthTest, CircaPadding, MatchRules
+from listweave.sources.lists import combine_lists
 
 __all__ = [
     "BirthTest",

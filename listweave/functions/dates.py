@@ -63,7 +63,7 @@ def _bound(parts: str, padding: CircaPadding, is_last: bool) -> str:
 
 
 def with_date_range(
-    rows: DataFrame, is_worded: str = "false", padding: CircaPadding = DEFAULT_RULES.circa
+    rows: DataFrame, is_worded: Column | bool = False, padding: CircaPadding = DEFAULT_RULES.circa
 ) -> DataFrame:
     """Add ``circa``, ``min_dob`` and ``max_dob`` for the cleaned text ``dob``.
 
@@ -77,20 +77,20 @@ def with_date_range(
     Text without a year gets null bounds.
 
     Args:
-        is_worded: SQL for whether a row's date is worded rather than numeric.
+        is_worded: Whether a row's date is worded rather than numeric.
     """
     opening = "if(contains(dob, ' to '), substring_index(dob, ' to ', 1), replace(dob, 'circa '))"
-    texts = rows.selectExpr(
+    texts = rows.withColumn("_worded", F.lit(is_worded)).selectExpr(
         "*",
-        f"{is_worded} AND startswith(dob, 'circa') AS circa",
+        "_worded AND startswith(dob, 'circa') AS circa",
         r"split(regexp_extract(dob, r'(?<!\d)\d+/\d+/\d+', 0), '/') AS _numbers",
         f"{opening} AS _from",
-        f"if({is_worded} AND contains(dob, ' to '), split_part(dob, ' to ', 2), NULL) AS _until",
+        "if(_worded AND contains(dob, ' to '), split_part(dob, ' to ', 2), NULL) AS _until",
     )
     kept = [*rows.columns, "circa"]
     numbers = texts.selectExpr(
         *kept,
-        f"if({is_worded}, {_worded_parts('_from')}, {_numeric_parts('dob', '_numbers')}) AS _from",
+        f"if(_worded, {_worded_parts('_from')}, {_numeric_parts('dob', '_numbers')}) AS _from",
         f"{_worded_parts('_until')} AS _until",
     )
     ends = ("_until", "_from")

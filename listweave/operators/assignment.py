@@ -14,6 +14,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listweave.execution import ships_with_tasks
 from listweave.limits import TASK_ROWS
 from listweave.operators.components import (
     Record,
@@ -22,11 +23,11 @@ from listweave.operators.components import (
     with_component,
 )
 from listweave.operators.copies import CopyGroups
+from listweave.operators.frames import as_side, both_ends, union_all
 from listweave.operators.ranking import top_per_key
-from listweave.operators.records import as_side, both_ends, union_all
 from listweave.operators.timeline import number_rows
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, PARTY_KEY, UK
-from listweave.workspace import materialize, ships_with_tasks
+from listweave.workspace import materialize
 
 _COMPONENT = ["type", "component"]
 _PAIR_ORDER = ["closeness", "uk_id", "ofac_id"]

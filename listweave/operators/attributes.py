@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listweave.functions.text import clean, list_pieces, real_number, street_address
-from listweave.operators.records import as_side
+from listweave.operators.frames import as_side
 from listweave.operators.skew import SharedFacts
 from listweave.schemas import LIST_NAMES, PAIR_KEY, PARTY_KEY
 from listweave.workspace import materialize

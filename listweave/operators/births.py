@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listweave.functions.dates import ends_within, share_a_day, years_covered
-from listweave.operators.records import as_side, birth_ranges
+from listweave.operators.frames import as_side
+from listweave.operators.records import birth_ranges
 from listweave.operators.skew import SharedFacts
 from listweave.rules import BirthTest, CircaPadding
 from listweave.schemas import LIST_NAMES

@@ -7,8 +7,9 @@ Lists and feeds come in the form of ``combine_lists``. Changes take effect in th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.operators.frames import union_all
 from listweave.operators.ranking import best_per_key
-from listweave.operators.records import names_of_record, union_all
+from listweave.operators.records import names_of_record
 from listweave.operators.timeline import number_rows
 from listweave.schemas import RECORD_DDL, RECORD_FIELDS, TABLE_SCHEMAS
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from listweave.functions.dates import years_covered
 from listweave.functions.text import clean, distance_or, piece_overlap, within_distance
 from listweave.operators.births import DOB_DISTANCE, Births, birth_test
-from listweave.operators.records import both_sides
+from listweave.operators.frames import both_sides
 from listweave.rules import MatchRules
 from listweave.schemas import ADDRESS_PARTS, ENTITY, INDIVIDUAL, LIST_NAMES
 
@@ -64,6 +64,10 @@ class Comparison(ABC):
         """An array of keys, exactly one of which is shared by any two heads that pass."""
         return F.array(F.lit(0))
 
+    def close_details(self) -> Column | None:
+        """A cheap test, if any, that the best of equally close heads pass if some of them do."""
+        return None
+
     def scored(self, offer_pairs: DataFrame) -> DataFrame:
         """Add the scores and ``closeness``."""
         with_scores = offer_pairs.withColumns(self.scores())
@@ -100,6 +104,10 @@ class EntityComparison(Comparison):
         limit, missing = self._rules.max_country_edits, self._rules.missing_distance
         return within_distance(*both_sides("address_country"), limit, missing)
 
+    def close_details(self) -> Column:
+        missing = self._rules.missing_distance
+        return within_distance(*both_sides("address_value"), limit=missing, missing=missing)
+
     def scores(self) -> dict[str, Column]:
         return {
             f"{field}_distance": distance_or(*both_sides(field), self._rules.missing_distance)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from listweave.execution import ships_with_tasks
 from listweave.limits import TASK_ROWS
-from listweave.workspace import materialize, materialize_if_any, ships_with_tasks
+from listweave.workspace import materialize, materialize_if_any
 
 Record = dict[str, Any]
 Solver = Callable[[list[Record]], Iterable[Record]]

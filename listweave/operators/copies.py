@@ -6,11 +6,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import spread
 from listweave.functions.text import clean, clean_set
+from listweave.operators.frames import of_list
 from listweave.operators.ranking import top_per_key
-from listweave.operators.records import cleaned_addresses, names_of_record, of_list
+from listweave.operators.records import cleaned_addresses, names_of_record
 from listweave.schemas import ENTITY
-from listweave.workspace import materialize, spread
+from listweave.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,16 @@ compared once.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.operators.comparisons import Comparison
+from listweave.operators.frames import both_sides, union_all
 from listweave.operators.ranking import best_per_key, best_with_ties
-from listweave.operators.records import both_sides, union_all
 from listweave.operators.skew import tiled_join
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, UK
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 
 def _unpacked(pairs: DataFrame) -> DataFrame:
@@ -65,18 +66,26 @@ class Crowd:
         other = OTHER_LIST[chooser]
         own_head, other_head, other_id = f"{chooser}_head", f"{other}_head", f"{other}_id"
         own_offer = [own_head, f"{chooser}_detail"]
-
-        closest = best_with_ties(self._head_pairs, [own_head], ["name_distance", "head_distance"])
-        asking = self._offers[chooser].select(own_offer).distinct().join(closest, own_head)
+        order = ["closeness", other_id, *self._comparison.text_columns]
         choices = (
             self._offers[other]
             .groupBy(other_head, f"{other}_detail")
             .agg(F.min(other_id).alias(other_id))
         )
-        compared = tiled_join(materialize(asking, "closest-heads"), choices, [other_head])
-        order = ["closeness", other_id, *self._comparison.text_columns]
-        best = best_per_key(self._comparison.scored(_unpacked(compared)), own_offer, order)
-        return best.join(self._offers[chooser], own_offer)
+
+        def best_for(asking: DataFrame, condition: Column) -> DataFrame:
+            compared = _unpacked(tiled_join(asking, choices, [other_head])).where(condition)
+            return best_per_key(self._comparison.scored(compared), own_offer, order)
+
+        closest = best_with_ties(self._head_pairs, [own_head], ["name_distance", "head_distance"])
+        own_offers = self._offers[chooser].select(own_offer).distinct()
+        undecided, best = materialize(own_offers.join(closest, own_head), "closest-heads"), []
+        # Among very many choices one is nearly always close, which spares scoring all the others.
+        if (is_close := self._comparison.close_details()) is not None:
+            best.append(materialize(best_for(undecided, is_close), "close-details"))
+            undecided = undecided.join(best[0], own_offer, "anti")
+        best.append(best_for(undecided, F.lit(True)))
+        return union_all(best).join(self._offers[chooser], own_offer)
 
     def _store_offers(self, records: DataFrame, links: DataFrame, side: str) -> DataFrame:
         parts = {"head": self._comparison.head_fields, "detail": self._comparison.detail_fields}

@@ -5,22 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listweave.operators.records import of_list
+from listweave.operators.frames import of_list
+from listweave.operators.ranking import top_per_key
 from listweave.schemas import OFAC, RECORD_FIELDS, UK
 
+_LISTING = ["list_name", "id"]
 
-def duplicate_report(matches: DataFrame) -> DataFrame:
-    """Each id of either list with several partners in ``matches``, and those partners."""
+
+def _partners(matches: DataFrame) -> DataFrame:
     directions = f"stack(2, '{UK}', uk_id, ofac_id, '{OFAC}', ofac_id, uk_id)"
+    return matches.selectExpr(f"{directions} AS (list_name, id, partner)")
+
+
+def _listed_partners(partners: DataFrame) -> DataFrame:
+    return partners.groupBy(_LISTING).agg(F.sort_array(F.collect_set("partner")).alias("dup_ids"))
+
+
+def duplicate_report(matches: DataFrame) -> DataFrame:
+    """Each id of either list with several partners in ``matches``, and all those partners."""
     return (
-        matches.selectExpr(f"{directions} AS (list_name, id, partner)")
-        .groupBy("list_name", "id")
-        .agg(F.sort_array(F.collect_set("partner")).alias("dup_ids"))
-        .selectExpr("list_name", "id", "bigint(size(dup_ids)) AS dup_count", "dup_ids")
+        _listed_partners(_partners(matches))
+        .selectExpr(*_LISTING, "bigint(size(dup_ids)) AS dup_count", "dup_ids")
         .where("dup_count > 1")
     )
 
 
+def partner_counts(matches: DataFrame) -> DataFrame:
+    """The ids and ``dup_count`` of ``duplicate_report``, for a table of distinct pairs."""
+    counts = _partners(matches).groupBy(_LISTING).agg(F.count("*").alias("dup_count"))
+    return counts.where("dup_count > 1")
+
+
+def duplicate_summary(matches: DataFrame, shown: int) -> DataFrame:
+    """``partner_counts`` with each id's lowest ``shown`` partners; never gathers the others."""
+    lowest = top_per_key(_partners(matches), _LISTING, ["partner"], shown)
+    return partner_counts(matches).join(_listed_partners(lowest), _LISTING)
+
+
 def with_uk_match_count(matches: DataFrame) -> DataFrame:
     """Add to a table of matches how many of them have the same type and UK id."""
     counts = matches.groupBy("type", "uk_id").agg(F.expr("count(*) AS uk_match_count"))

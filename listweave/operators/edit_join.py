@@ -17,9 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel, spread, task_count
 from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS
-from listweave.operators.records import union_all
-from listweave.workspace import in_parallel, materialize, spread, task_count
+from listweave.operators.frames import union_all
+from listweave.workspace import materialize
 
 _BYTES_PER_FIELD = 16
 _SKETCH_BITS_PER_EDIT = 4
@@ -93,8 +94,8 @@ class _Filing:
     def entries(self, sketch: str) -> DataFrame:
         """Every row with each of its final keys, and its text's sketch in the column ``sketch``."""
         sketched = f"{_sketch(self._column)} AS {sketch}"
-        levels = [spread(level) if self._slack else level for level in self._levels]
-        *upper, last = (self._under_segments(level.selectExpr("*", sketched)) for level in levels)
+        levels = (spread(level).selectExpr("*", sketched) for level in self._levels)
+        *upper, last = map(self._under_segments, levels)
         settled = (
             filed.join(keys, "_key", "anti")
             for filed, keys in zip(upper, self.crowded_keys, strict=True)
@@ -179,11 +180,13 @@ class EditIndex:
 
     def _meet(self, asking: _Filing) -> DataFrame:
         """Join by measured sizes; the planner would size both sides as if a text had one key."""
-        asked, entries = asking.entries("_probe_sketch"), self._filing.entries("_indexed_sketch")
-        on, room = [*self._block, "_key"], BROADCAST_BYTES.of(asked)
+        # The block is part of every key, and a single number is the fastest key to join on.
+        asked = asking.entries("_probe_sketch").drop(*self._block)
+        entries = self._filing.entries("_indexed_sketch")
+        room = BROADCAST_BYTES.of(asked)
         if self._max_bytes <= room:
-            return asked.join(F.broadcast(entries), on)
+            return asked.join(F.broadcast(entries), "_key")
         if asking.max_bytes() <= room:
-            return F.broadcast(asked).join(entries, on)
+            return F.broadcast(asked).join(entries, "_key")
         partitions_fit = self._max_bytes <= room * task_count(asked)
-        return asked.join(entries.hint("shuffle_hash" if partitions_fit else "merge"), on)
+        return asked.join(entries.hint("shuffle_hash" if partitions_fit else "merge"), "_key")

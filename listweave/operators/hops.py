@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import ships_with_tasks
 from listweave.operators.components import Record, solve_small_components, with_component
-from listweave.operators.records import union_all
-from listweave.workspace import materialize, ships_with_tasks
+from listweave.operators.frames import union_all
+from listweave.workspace import materialize
 
 _STEPS_BETWEEN_SPLITS = 3
 _REACHED = "origin_id IS NOT NULL"

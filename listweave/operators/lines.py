@@ -8,10 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import ships_with_tasks
 from listweave.functions.text import parse_id
 from listweave.schemas import RECORD_FIELDS
 from listweave.sources.list_files import FILE_RECORD_DDL, STRICT_JSON
-from listweave.workspace import ships_with_tasks
 
 BLANK = "blank"
 ACCEPTED = "accepted"

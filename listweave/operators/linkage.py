@@ -8,12 +8,14 @@ from typing import Any, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.operators.births import Births, parse_births
 from listweave.operators.comparisons import EntityComparison, PersonComparison, with_each_origin
 from listweave.operators.copies import CopyGroups, interchangeable_ids
+from listweave.operators.frames import both_sides, of_type, union_all
 from listweave.operators.matchers import Matcher
 from listweave.operators.name_links import NameLinks, link_names
-from listweave.operators.records import both_sides, name_rows, of_type, union_all, usable_records
+from listweave.operators.records import name_rows, usable_records
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import (
     ENTITY,
@@ -24,7 +26,6 @@ from listweave.schemas import (
     PAIR_KEY,
     PARTY_KEY,
 )
-from listweave.workspace import in_parallel
 
 
 class Linkage:

@@ -11,13 +11,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import task_count
 from listweave.operators.comparisons import Comparison
 from listweave.operators.crowds import Crowd
+from listweave.operators.frames import as_side, both_sides, of_type
 from listweave.operators.name_links import NameLinks
 from listweave.operators.ranking import best_per_key
-from listweave.operators.records import as_side, both_sides, name_rows, of_type
+from listweave.operators.records import name_rows
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, PARTY_KEY, UK
-from listweave.workspace import task_count
 
 _IDS = both_sides("id")
 

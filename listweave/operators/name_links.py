@@ -7,12 +7,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.limits import CROWDED_BEARERS
 from listweave.operators.edit_join import EditIndex
-from listweave.operators.records import as_side
+from listweave.operators.frames import as_side
 from listweave.operators.skew import tiled_join
 from listweave.schemas import LIST_NAMES, OFAC, UK
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.functions.dates import share_a_day, years_covered
 from listweave.functions.text import clean, within_distance
 from listweave.operators.edit_join import EditIndex
+from listweave.operators.frames import of_type, prefixed, union_all
 from listweave.operators.name_links import NameLinks
-from listweave.operators.records import birth_ranges, name_rows, of_type, prefixed, union_all
+from listweave.operators.records import birth_ranges, name_rows
 from listweave.operators.skew import SharedFacts
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import ENTITY, PARTY_KEY
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 _SCOPE = ("list_name", "type")
 _ENDS = ("low", "high")

@@ -1,94 +1,24 @@
 """From nested watchlist records to flat, cleaned rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from itertools import product
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from listweave.functions.dates import with_date_range
-from listweave.functions.text import clean, clean_set, parse_id
+from listweave.functions.text import clean, clean_set
+from listweave.operators.frames import of_type
 from listweave.rules import DEFAULT_RULES, CircaPadding
-from listweave.schemas import (
-    ADDRESS_PARTS,
-    ENTITY,
-    INDIVIDUAL,
-    LIST_NAMES,
-    MATCHED_TYPES,
-    OFAC,
-    PARTY_KEY,
-    UK,
-)
+from listweave.schemas import ADDRESS_PARTS, ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, PARTY_KEY
 
 _WRITTEN_NAMES = "array_append(coalesce(aliases.value, array()), name)"
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def with_every_key(counts: DataFrame, **keys: Iterable[str | int]) -> DataFrame:
-    """Give a report one row for every combination of the key values, with 0 for missing counts."""
-    rows = ", ".join(f"({', '.join(map(repr, values))})" for values in product(*keys.values()))
-    expected = counts.sparkSession.sql(f"VALUES {rows} AS expected({', '.join(keys)})")
-    return expected.join(counts, list(keys), "left").fillna(0)
-
-
-def as_list(rows: DataFrame, list_name: str) -> DataFrame:
-    """Bring the rows of a list, or of its change feed, into the form that all operators take.
-
-    Adds ``list_name``, keeps the id as it was written in ``written_id``, and turns ``id`` into a
-    number, null where it is unusable. No row is dropped.
-    """
-    written = rows.selectExpr(f"'{list_name}' AS list_name", "*", "string(id) AS written_id")
-    is_number = isinstance(rows.schema["id"].dataType, LongType)
-    return written if is_number else written.withColumn("id", parse_id("written_id"))
-
-
-def combine_lists(uk: DataFrame, ofac: DataFrame) -> DataFrame:
-    """Stack both lists, or both change feeds, in the form of ``as_list``."""
-    return as_list(uk, UK).unionByName(as_list(ofac, OFAC))
-
-
-def of_list(rows: DataFrame, list_name: str) -> DataFrame:
-    """The rows of one list."""
-    return rows.where(f"list_name = '{list_name}'")
-
-
-def of_type(rows: DataFrame, *types: str) -> DataFrame:
-    """The rows whose type is exactly one of ``types``."""
-    return rows.where(F.col("type").isin(*types))
-
-
 def usable_records(lists: DataFrame, types: Sequence[str] = MATCHED_TYPES) -> DataFrame:
     """The records that can take part in matching: of one of ``types``, with a usable id."""
     return of_type(lists, *types).where("id IS NOT NULL")
 
 
-def prefixed(rows: DataFrame, prefix: str, *shared: str) -> DataFrame:
-    """Rename every column but the ``shared`` ones to ``<prefix>_<column>``."""
-    return rows.toDF(*(name if name in shared else f"{prefix}_{name}" for name in rows.columns))
-
-
-def as_side(rows: DataFrame, list_name: str, *shared: str) -> DataFrame:
-    """One list's rows as one side of a join: ``id`` becomes ``uk_id`` or ``ofac_id``, and so on."""
-    return prefixed(of_list(rows, list_name).drop("list_name"), list_name, *shared)
-
-
-def both_sides(*fields: str) -> list[str]:
-    """The columns that hold ``fields`` in a pair: ``uk_id`` and ``ofac_id`` for ``id``."""
-    return [f"{side}_{field}" for field in fields for side in LIST_NAMES]
-
-
-def both_ends(pairs: DataFrame, column: str, *keep: str) -> DataFrame:
-    """Two rows per pair, with ``list_name`` and that list's ``column``, such as its id."""
-    ends = f"stack(2, '{UK}', {UK}_{column}, '{OFAC}', {OFAC}_{column}) AS (list_name, {column})"
-    return pairs.selectExpr(ends, *keep)
-
-
 def names_of_record() -> Column:
     """A record's distinct cleaned names: its primary name and its alias values."""
     return clean_set(F.expr(_WRITTEN_NAMES))
@@ -121,7 +51,7 @@ def name_index(records: DataFrame) -> DataFrame:
 
 def with_listed_range(rows: DataFrame, padding: CircaPadding) -> DataFrame:
     """Add ``circa``, ``min_dob`` and ``max_dob`` for a cleaned ``dob`` in its list's style."""
-    return with_date_range(rows, f"list_name = '{OFAC}'", padding)
+    return with_date_range(rows, F.col("list_name") == OFAC, padding)
 
 
 def birth_ranges(

@@ -13,15 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.functions.dates import share_a_day, with_date_range, years_covered
 from listweave.functions.text import clean, within_distance
 from listweave.operators.copies import CopyGroups, group_by_content
 from listweave.operators.edit_join import EditIndex
+from listweave.operators.frames import of_type, prefixed
 from listweave.operators.name_links import NameLinks, count_bearers
-from listweave.operators.records import name_rows, of_type, prefixed, with_listed_range
+from listweave.operators.records import name_rows, with_listed_range
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 # The year under which requests and records meet when no birth date is to be compared.
 _ANY_YEAR = -1

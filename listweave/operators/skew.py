@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import task_count
 from listweave.limits import BUSY_FACTS, TILE_ROWS
 from listweave.operators.ranking import Order, best_per_key
-from listweave.workspace import materialize_if_any, task_count
+from listweave.workspace import materialize_if_any
 
 _BANDS_PER_TASK = 4
 

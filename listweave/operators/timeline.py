@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listweave.operators.records import union_all
+from listweave.operators.frames import union_all
 from listweave.workspace import materialize
 
 

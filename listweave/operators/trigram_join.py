@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listweave.operators.records import as_side
+from listweave.execution import spread
+from listweave.operators.frames import as_side
 from listweave.operators.skew import tiled_join
 from listweave.schemas import OFAC, UK
-from listweave.workspace import materialize, spread
+from listweave.workspace import materialize
 
 _UNRELATED_SIMILARITY = 0.15
 _SEED = 20240301

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listweave.functions.text import words
-from listweave.operators.records import as_side
+from listweave.operators.frames import as_side
 from listweave.operators.skew import tiled_join
 from listweave.schemas import OFAC, UK
 from listweave.workspace import materialize

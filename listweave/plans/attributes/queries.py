@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.operators.attributes import (
     BIRTH_PLACE,
     COUNTRY,
@@ -15,13 +16,14 @@ from listweave.operators.attributes import (
     distinct_values,
 )
 from listweave.operators.edit_join import EditIndex
+from listweave.operators.frames import as_side
 from listweave.operators.linkage import Linkage
 from listweave.operators.ranking import best_per_key
-from listweave.operators.records import as_side, usable_records
+from listweave.operators.records import usable_records
 from listweave.operators.skew import tiled_join
 from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, PAIR_KEY, PARTY_KEY
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 
 def id_number_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.operators.copies import logical_duplicates
 from listweave.operators.duplicates import duplicate_report, source_records, with_uk_match_count
+from listweave.operators.frames import as_side
 from listweave.operators.linkage import Linkage
 from listweave.operators.near_duplicates import near_duplicates
-from listweave.operators.records import as_side, usable_records
+from listweave.operators.records import usable_records
 from listweave.schemas import ENTITY, INDIVIDUAL, OFAC, PAIR_KEY, UK
 from listweave.sources.tables import read_lists
-from listweave.workspace import in_parallel, materialize, scratch_path, write_table
+from listweave.workspace import materialize, scratch_path, write_table
 
 SHORT_NAME_LENGTH = 7
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listweave.execution import in_parallel
 from listweave.operators.changes import (
     LISTING_KEY,
     changed_lists,
@@ -9,12 +10,12 @@ from listweave.operators.changes import (
     usable_changes,
     version_history,
 )
+from listweave.operators.frames import as_side, union_all
 from listweave.operators.linkage import Linkage
-from listweave.operators.records import as_side, union_all
 from listweave.plans.editions.store import ListStore, MatchStore
 from listweave.schemas import LIST_NAMES, OFAC, PAIR_KEY, UK
 from listweave.sources.tables import read_changes, read_lists
-from listweave.workspace import in_parallel, materialize, scratch_path, write_table
+from listweave.workspace import materialize, scratch_path, write_table
 
 
 def apply_list_changes(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listweave.execution import in_parallel
 from listweave.operators.changes import (
     CHANGE_KEY,
     LISTING_DDL,
@@ -11,13 +12,13 @@ from listweave.operators.changes import (
     unusable_changes,
     usable_changes,
 )
+from listweave.operators.frames import as_side, of_list, union_all
 from listweave.operators.linkage import Linkage
 from listweave.operators.ranking import best_per_key
-from listweave.operators.records import as_side, of_list, union_all
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import OFAC, RECORD_FIELDS, UK
 from listweave.sources.versioned import KeyedTable
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 _MATCH_DDL = "type string, ofac_id bigint, uk_id bigint, closeness array<int>"
 _MATCH_KEY = ["type", "ofac_id"]

@@ -8,10 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listweave.execution import in_parallel, spread
 from listweave.operators.comparisons import COMPARISONS
+from listweave.operators.frames import union_all
 from listweave.operators.lines import accepted_records, check_lines, rejects
 from listweave.operators.linkage import Linkage
-from listweave.operators.records import union_all
 from listweave.operators.timeline import number_rows
 from listweave.plans.jobs.match_job import MatchFileReport, write_matches
 from listweave.rules import DEFAULT_RULES, MatchRules
@@ -20,7 +21,7 @@ from listweave.sources.deliveries import FILE_KEY, delivery_stamp, read_delivery
 from listweave.sources.filesystem import matching_paths, touch
 from listweave.sources.match_files import read_match_file
 from listweave.sources.tables import read_table
-from listweave.workspace import in_parallel, materialize, scratch_path, spread, write_table
+from listweave.workspace import materialize, scratch_path, write_table
 
 logger = logging.getLogger(__name__)
 

@@ -3,20 +3,22 @@
 import logging
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel, spread
 from listweave.operators.comparisons import COMPARISONS
-from listweave.operators.duplicates import duplicate_report
+from listweave.operators.duplicates import duplicate_report, duplicate_summary, partner_counts
 from listweave.operators.linkage import Linkage
-from listweave.operators.records import combine_lists
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, OFAC, PARTY_KEY, UK
 from listweave.sources.list_files import read_list_file, write_json_lines
+from listweave.sources.lists import combine_lists
 from listweave.sources.match_files import read_match_file, write_match_file
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import in_parallel, materialize, scratch_path, spread
+from listweave.workspace import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -42,19 +44,18 @@ class MatchFileReport:
     duplicate_preview: list[Row]
 
     @classmethod
-    def of(cls, written: DataFrame) -> "MatchFileReport":
+    def of(cls, written: DataFrame) -> Self:
         """Report on the rows read back from a match file."""
-        duplicates = duplicate_report(written)
-        shortened = duplicates.withColumn("dup_ids", F.slice("dup_ids", 1, PREVIEW_ROWS))
+        summary = duplicate_summary(written, shown=PREVIEW_ROWS)
         per_list = (f"count_if(list_name = '{name}') AS {name}" for name in LIST_NAMES)
         figures = in_parallel(
             written.sparkSession,
             written.count,
             lambda: written.orderBy(MATCH_FILE_ORDER).take(PREVIEW_ROWS),
-            lambda: duplicates.selectExpr(*per_list).first().asDict(),
-            lambda: shortened.orderBy("list_name", "id").take(PREVIEW_ROWS),
+            lambda: partner_counts(written).selectExpr(*per_list).first().asDict(),
+            lambda: summary.orderBy("list_name", "id").take(PREVIEW_ROWS),
         )
-        return cls(written, duplicates, *figures)
+        return cls(written, duplicate_report(written), *figures)
 
     def __str__(self) -> str:
         return (

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.operators.attributes import (
     BIRTH_PLACE,
     ID_NUMBER,
@@ -22,7 +23,7 @@ from listweave.operators.linkage import Linkage
 from listweave.rules import BirthTest
 from listweave.schemas import INDIVIDUAL, PAIR_KEY
 from listweave.sources.tables import read_lists
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

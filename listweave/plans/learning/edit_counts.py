@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
+from listweave.operators.frames import as_side
 from listweave.operators.linkage import Linkage
-from listweave.operators.records import as_side
 from listweave.operators.reviews import verdicts
 from listweave.operators.skew import SharedFacts
 from listweave.rules import MatchRules
 from listweave.schemas import LIST_NAMES
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 
 def with_single_edit(pairs: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.functions.dates import years_covered
 from listweave.operators import attributes
 from listweave.operators.attributes import SharedAttributes, as_attributes, attribute_values
 from listweave.operators.linkage import Linkage
 from listweave.schemas import ENTITY, INDIVIDUAL, PAIR_KEY
-from listweave.workspace import in_parallel, materialize
+from listweave.workspace import materialize
 
 _NAME_FEATURES = {
     "is_entity": f"type = '{ENTITY}'",

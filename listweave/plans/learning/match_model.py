@@ -11,13 +11,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
+from listweave.operators.frames import union_all
 from listweave.operators.linkage import Linkage
-from listweave.operators.records import union_all
 from listweave.operators.reviews import verdicts
 from listweave.plans.learning.evidence import feature_names, pair_evidence
 from listweave.schemas import PAIR_KEY
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import in_parallel, materialize, scratch_path
+from listweave.workspace import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 

@@ -9,11 +9,12 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import spread
 from listweave.functions.text import clean, words
 from listweave.plans.learning.match_model import TRAINING_CUTOFF
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES
 from listweave.sources.tables import read_table
-from listweave.workspace import materialize, spread
+from listweave.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

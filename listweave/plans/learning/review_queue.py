@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel, ships_with_tasks
 from listweave.functions.text import parse_id
 from listweave.operators.linkage import Linkage
 from listweave.operators.ranking import best_per_key, top_per_key
@@ -22,7 +23,7 @@ from listweave.plans.learning.evidence import feature_names, pair_evidence
 from listweave.plans.learning.match_model import PRIOR_PRECISION, fit_match_model, score_pairs
 from listweave.schemas import PAIR_KEY
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import in_parallel, materialize, ships_with_tasks
+from listweave.workspace import materialize
 
 _SHORTLIST_FACTOR = 10
 _QUEUE_DDL = (

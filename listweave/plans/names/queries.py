@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel, spread
 from listweave.functions.dates import years_covered
 from listweave.functions.scripts import latin_forms, script_of
 from listweave.functions.text import sorted_words, sound_codes
 from listweave.operators.births import Births, parse_births
 from listweave.operators.edit_join import EditIndex
+from listweave.operators.frames import as_side, prefixed
 from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import NameLinks, count_bearers, link_names
-from listweave.operators.records import as_side, name_rows, prefixed, usable_records
+from listweave.operators.records import name_rows, usable_records
 from listweave.operators.skew import tiled_join
 from listweave.operators.trigram_join import trigram_pairs
 from listweave.operators.word_join import word_cosine_pairs
 from listweave.rules import DEFAULT_RULES
 from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, PAIR_KEY, PARTY_KEY, UK
 from listweave.sources.tables import read_lists
-from listweave.workspace import in_parallel, materialize, spread
+from listweave.workspace import materialize
 
 
 def reordered_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.functions.text import clean_set
 from listweave.operators.assignment import assign_one_to_one
 from listweave.operators.attributes import ID_NUMBER, STREET_ADDRESS, attribute_values
 from listweave.operators.components import with_component
+from listweave.operators.frames import both_ends, of_list
 from listweave.operators.hops import hops_from_origins
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
-from listweave.operators.records import both_ends, names_of_record, of_list
+from listweave.operators.records import names_of_record
 from listweave.schemas import ENTITY, LIST_NAMES, OFAC, PAIR_KEY, PARTY_KEY, UK
 from listweave.sources.list_files import write_json_lines
 from listweave.sources.tables import read_lists
-from listweave.workspace import in_parallel, materialize, scratch_path
+from listweave.workspace import materialize, scratch_path
 
 
 def mutual_best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,20 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listweave.functions.text import clean
+from listweave.operators.frames import as_side, both_ends, union_all, with_every_key
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
 from listweave.operators.ranking import top_per_key
-from listweave.operators.records import as_side, both_ends, union_all, with_every_key
 from listweave.operators.reviews import verdicts
-from listweave.schemas import (
-    ENTITY,
-    INDIVIDUAL,
-    MATCHED_TYPES,
-    OFAC,
-    PAIR_KEY,
-    PARTY_KEY,
-    UK,
-)
+from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, PAIR_KEY, PARTY_KEY, UK
 from listweave.sources.tables import read_lists, read_table
 from listweave.workspace import materialize
 

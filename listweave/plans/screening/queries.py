@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.functions.times import micros, micros_between, nearby_slots, slot_of
 from listweave.operators.changes import LISTING_KEY, latest_per_listing, usable_changes
-from listweave.operators.records import of_list, union_all, usable_records
+from listweave.operators.frames import of_list, union_all
+from listweave.operators.records import usable_records
 from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import tiled_join
 from listweave.operators.timeline import as_of_join
@@ -18,7 +20,12 @@ from listweave.workspace import materialize, scratch_path, write_table
 
 def _read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The requests with their profiles, redeliveries included."""
-    return with_profile(read_table(spark, tables_dir, "screening_requests"))
+    return with_profile(read_table(spark, tables_dir, "screening_requests").drop("received_at"))
+
+
+def _store_hitting(requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """Store once each request whose profile is among ``hits``, before it is repeated per hit."""
+    return materialize(requests.join(hits, "profile", "semi").distinct(), "requests")
 
 
 def best_hits(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -49,7 +56,7 @@ def hits_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     Requests are summed up per profile and requester before they meet the ids that they hit, and
     ids that the requests cannot tell apart are counted once.
     """
-    requests = _read_requests(spark, tables_dir).drop("received_at")
+    requests = _read_requests(spark, tables_dir)
     screen = Screen(usable_records(read_lists(spark, tables_dir)), LISTING_KEY)
     hits, alike = screen.lead_hits(requests)
     hits = materialize(hits, "hits")
@@ -80,42 +87,44 @@ def hits_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screen_as_of_request_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hit of a request on the OFAC list as it stood when the request was made.
 
-    All versions of all ids are screened at once. A request is then paired with each id that it
-    ever hits, not with each version, and only the version in force is looked up.
+    All versions of all ids are screened at once. A hit on an id without changes always holds. For
+    the others, a request is paired with the id, not with each version, and only the version in
+    force is looked up.
     """
     requests = _read_requests(spark, tables_dir)
     changes = usable_changes(of_list(read_changes(spark, tables_dir), OFAC))
     versions = union_all([of_list(read_lists(spark, tables_dir), OFAC), changes.where("listed")])
     hits = materialize(Screen(usable_records(versions), ["id", "change_id"]).hits(requests), "hits")
 
-    possible = (
-        requests.selectExpr("request_id", "profile", "requested_at AS time")
-        .join(hits.select("profile", "id").distinct(), "profile")
-    )
-    events = changes.selectExpr("id", "published_at AS time", "change_id")
-    in_force = as_of_join(possible, events, ["id"], "time", "change_id")
-    # A struct key makes the starting list's null change id equal to itself.
-    version = F.struct("id", "change_id")
-    return (
-        in_force.select("request_id", "profile", version.alias("version"))
-        .join(hits.withColumn("version", version), ["profile", "version"])
-        .selectExpr("request_id", "id AS ofac_id", "change_id", "name_distance")
-        .distinct()
-    )
+    lasting, changing = (hits.join(changes, "id", how) for how in ("anti", "semi"))
+    asked = _store_hitting(requests, hits).withColumnRenamed("requested_at", "time")
+
+    def hits_in_force() -> DataFrame:
+        possible = tiled_join(asked, changing.select("profile", "id").distinct(), ["profile"])
+        events = changes.selectExpr("id", "published_at AS time", "change_id")
+        # A struct key makes the starting list's null change id equal to itself.
+        version = F.struct("id", "change_id").alias("version")
+        return (
+            as_of_join(possible, events, ["id"], "time", "change_id")
+            .select("request_id", "profile", version)
+            .join(changing.select("*", version), ["profile", "version"])
+        )
+
+    found = in_parallel(spark, lambda: tiled_join(asked, lasting, ["profile"]), hits_in_force)
+    return union_all(found).selectExpr("request_id", "id AS ofac_id", "change_id", "name_distance")
 
 
 def lookback_on_new_listings(
     spark: SparkSession, tables_dir: str, period: timedelta = timedelta(days=30)
 ) -> DataFrame:
     """For each addition to a list, the requesters who asked about it in the period before."""
-    requests = _read_requests(spark, tables_dir).drop("received_at")
+    requests = _read_requests(spark, tables_dir)
     additions = usable_records(read_changes(spark, tables_dir)).where("change_kind = 'add'")
     screen = Screen(additions, ["list_name", "change_id", "id", "published_at"])
     hits = materialize(screen.hits(requests), "hits")
 
-    asked = materialize(requests.join(hits, "profile", "semi").distinct(), "requests")
     pairs = tiled_join(
-        asked.withColumn("slot", slot_of("requested_at", period)),
+        _store_hitting(requests, hits).withColumn("slot", slot_of("requested_at", period)),
         hits.withColumn("slot", nearby_slots("published_at", period, -1, 0)),
         ["profile", "slot"],
     )
@@ -151,5 +160,8 @@ def screening_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where("editions = 1")
     )
-    columns = ["request_id", "requester_id", *LISTING_KEY, "difference", "name_distance"]
-    return requests.join(in_one_edition, "profile").select(columns).distinct()
+    hits = materialize(in_one_edition, "hits")
+    per_request = tiled_join(_store_hitting(requests, hits), hits, ["profile"])
+    return per_request.select(
+        "request_id", "requester_id", *LISTING_KEY, "difference", "name_distance"
+    )

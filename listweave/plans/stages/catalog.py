@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listweave.execution import in_parallel
+from listweave.operators.frames import of_type, union_all
 from listweave.operators.linkage import Linkage
-from listweave.operators.records import of_type, union_all
 from listweave.plans.stages import queries
 from listweave.schemas import LIST_NAMES, MATCHED_TYPES
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import in_parallel, scratch_path, write_table
+from listweave.workspace import scratch_path, write_table
 
 
 def _record_stages(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listweave.operators.comparisons import EntityComparison
+from listweave.operators.frames import of_list
 from listweave.operators.linkage import Linkage
 from listweave.operators.records import (
     birth_ranges,
     flatten_entities,
     flatten_individuals,
     name_index,
-    of_list,
     usable_records,
 )
 from listweave.rules import DEFAULT_RULES, CircaPadding

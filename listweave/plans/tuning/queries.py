@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
+from listweave.operators.frames import both_sides, union_all, with_every_key
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
-from listweave.operators.records import both_sides, union_all, with_every_key
 from listweave.rules import BirthTest, CircaPadding, MatchRules
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, UK
 from listweave.sources.tables import read_lists
-from listweave.workspace import in_parallel
 
 PADDINGS = {
     "none": CircaPadding(0, 0, 0),

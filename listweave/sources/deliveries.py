@@ -7,7 +7,8 @@ in parts, as ``list_name=<uk or ofac>/file_name=<file>/<part>``.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listweave.workspace import materialize, spread
+from listweave.execution import spread
+from listweave.workspace import materialize
 
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 FILE_KEY = ["list_name", "file_name"]

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listweave.operators.records import combine_lists
 from listweave.schemas import TABLE_SCHEMAS
+from listweave.sources.lists import combine_lists
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.functions.times import micros, micros_between, nearby_slots, slot_of
 from listweave.operators.births import Births, parse_births
 from listweave.operators.changes import (
@@ -16,22 +17,17 @@ from listweave.operators.changes import (
     unusable_changes,
     usable_changes,
 )
+from listweave.operators.frames import as_side, of_list, union_all
 from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import count_bearers, index_uk_names, link_to_index
-from listweave.operators.records import (
-    as_list,
-    as_side,
-    name_rows,
-    of_list,
-    union_all,
-    usable_records,
-)
+from listweave.operators.records import name_rows, usable_records
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import LIST_NAMES, OFAC, RECORD_FIELDS, UK
+from listweave.sources.lists import as_list
 from listweave.sources.tables import read_lists, stream_changes, stream_table
 from listweave.sources.versioned import AppendTable, KeyedTable
 from listweave.streaming.job import StreamJob, accumulate, join_new_rows
-from listweave.workspace import in_parallel, scratch_path
+from listweave.workspace import scratch_path
 
 
 class LatestListings(StreamJob):

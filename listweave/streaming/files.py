@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel, spread
 from listweave.operators.lines import (
     OUTCOMES,
     accepted_records,
@@ -15,7 +16,7 @@ from listweave.schemas import RECORD_DDL
 from listweave.sources.deliveries import FILE_KEY, stream_delivery
 from listweave.sources.versioned import AppendTable
 from listweave.streaming.job import StreamJob
-from listweave.workspace import in_parallel, materialize, scratch_path, spread
+from listweave.workspace import materialize, scratch_path
 
 _FILE_DDL = "list_name string, file_name string"
 _COUNTS = [f"{name}_count" for name in ("line", *OUTCOMES)]

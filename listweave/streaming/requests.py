@@ -7,16 +7,18 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.functions.times import micros, micros_between, slot_of, utc_date, utc_hour
 from listweave.operators.edit_join import EditIndex
-from listweave.operators.records import prefixed, usable_records
+from listweave.operators.frames import prefixed
+from listweave.operators.records import usable_records
 from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import tiled_join
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.sources.tables import read_lists, stream_table
 from listweave.sources.versioned import AppendTable, KeyedTable
 from listweave.streaming.job import StreamJob, accumulate, join_new_rows
-from listweave.workspace import in_parallel, materialize, scratch_path
+from listweave.workspace import materialize, scratch_path
 
 
 class ScreeningJob(StreamJob):

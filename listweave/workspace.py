@@ -1,27 +1,27 @@
-"""Intermediate tables in the cluster's shared folder, and running Spark jobs side by side.
+"""Intermediate tables in the cluster's shared folder.
 
 A result that is used more than once is written as Parquet below ``spark.checkpoint.dir``. It then
 survives the loss of any executor, and the planner chooses joins from its measured size.
 """
 
-import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
-from typing import Any, TypeVar
+from contextvars import ContextVar
 
-from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from listweave.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-Function = TypeVar("Function", bound=Callable[..., Any])
+_INTERMEDIATE_OPTIONS = {
+    # With a dictionary, a large table of one frequent value would look small enough to broadcast.
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folder_lock = threading.Lock()
@@ -80,38 +80,11 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as an intermediate table without lineage."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.options(**_INTERMEDIATE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_if_any(rows: DataFrame, label: str) -> DataFrame | None:
     """Like ``materialize`` for rows that are often absent; None then, with nothing written."""
     return None if rows.isEmpty() else materialize(rows, label)
-
-
-def task_count(rows: DataFrame) -> int:
-    """Partitions for a step with much work per byte, which adaptive execution would merge."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for the work after a scan of few files, which may not be splittable."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * len(scan.inputFiles()) <= cores else scan
-
-
-def ships_with_tasks(function: Function) -> Function:
-    """Send a function's code along with its tasks, so that executors need not have the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
-
-
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps that each start Spark jobs, and return their results in order."""
-    if len(steps) < 2:
-        return [step() for step in steps]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        inherit = inheritable_thread_target
-        running = [pool.submit(copy_context().run, inherit(spark)(step)) for step in steps]
-        return [future.result() for future in running]

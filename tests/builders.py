@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from listweave import limits
 from listweave.limits import Limit
-from listweave.operators.records import combine_lists
 from listweave.schemas import LIST_SCHEMAS, TABLE_SCHEMAS
+from listweave.sources.lists import combine_lists
 
 Row = dict[str, Any]
 

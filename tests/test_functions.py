@@ -55,8 +55,8 @@ WORDED_DATES = {
 } | dict.fromkeys(["unknown", "", "0000", None], "")
 
 
-def _ranges(spark, dates, *style):
-    ranges = with_date_range(frame(spark, [(dob,) for dob in dates], "dob string"), *style)
+def _ranges(spark, dates, **style):
+    ranges = with_date_range(frame(spark, [(dob,) for dob in dates], "dob string"), **style)
     return dict(ranges.select("dob", F.concat_ws(" ", "min_dob", "max_dob")).collect())
 
 
@@ -90,7 +90,7 @@ def test_numeric_dates_widen_to_what_is_known(spark):
 
 
 def test_worded_dates_spans_and_circa(spark):
-    assert _ranges(spark, WORDED_DATES, "true") == WORDED_DATES
+    assert _ranges(spark, WORDED_DATES, is_worded=True) == WORDED_DATES
 
 
 def test_each_precision_has_its_own_padding(spark):
@@ -99,7 +99,7 @@ def test_each_precision_has_its_own_padding(spark):
         "circa may 1970": "1970-05-01 1970-05-31",
         "circa 1970": "1969-01-01 1971-12-31",
     }
-    assert _ranges(spark, expected, "true", CircaPadding(1, 0, 12)) == expected
+    assert _ranges(spark, expected, is_worded=True, padding=CircaPadding(1, 0, 12)) == expected
 
 
 def test_only_the_two_sided_test_accepts_an_enclosing_range(spark):

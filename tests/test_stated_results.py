@@ -28,6 +28,7 @@ SKEW_SENSITIVE = [
     "name_threshold_sweep",
     "near_duplicates_within_list",
     "review_shortlist",
+    "screen_as_of_request_time",
     "screen_requests",
     "unsupervised_match_probability",
 ]
