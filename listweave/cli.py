@@ -1,6 +1,7 @@
 """The command line: match two lists, run a whole delivery, look up ids, or run any report."""
 
 import argparse
+import ast
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -16,6 +17,8 @@ from listweave.rules import DEFAULT_RULES, BirthTest, CircaPadding, MatchRules
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES
 from listweave.session import build_session
 from listweave.sources.deliveries import read_delivery
+from listweave.streaming.files import follow_delivery
+from listweave.streaming.job import CATCH_UP, Pace
 from listweave.workspace import write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -55,6 +58,24 @@ def _rules(options: argparse.Namespace) -> MatchRules:
     )
 
 
+def _add_pace_options(parser: argparse.ArgumentParser) -> None:
+    pace = parser.add_argument_group("streams")
+    pace.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    pace.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
+
+
+def _pace(options: argparse.Namespace) -> Pace:
+    return Pace(options.every, options.files_per_batch)
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        raise argparse.ArgumentTypeError(f"expected NAME=NUMBER, not {text!r}") from None
+
+
 def _match(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = (options.uk_path, options.ofac_path, options.output)
     run_match_job(spark, options.record_type, *paths, _rules(options))
@@ -68,6 +89,11 @@ def _match_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
     run_delivery(spark, options.delivery_dir, options.output, options.types, _rules(options))
 
 
+def _follow_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
+    counts = follow_delivery(spark, options.delivery_dir, options.output, _pace(options))
+    counts.show(options.rows, truncate=False)
+
+
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
     found = duplicate_source_lookup(spark, options.tables_dir, options.uk_id, options.ofac_ids)
     found.orderBy("uk_id", "ofac_id").show(options.rows, truncate=False)
@@ -75,9 +101,14 @@ def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     report = all_reports()[options.name]
-    keeps_tables = options.output and "output" in inspect.signature(report).parameters
-    own_tables = {"output": f"{options.output}/tables"} if keeps_tables else {}
-    result = report(spark, options.tables_dir, **own_tables)
+    accepted, arguments = inspect.signature(report).parameters, dict(options.set)
+    if unknown := arguments.keys() - accepted.keys():
+        raise SystemExit(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
+    if options.output and "output" in accepted:
+        arguments["output"] = f"{options.output}/tables"
+    if "pace" in accepted:
+        arguments["pace"] = _pace(options)
+    result = report(spark, options.tables_dir, **arguments)
     if options.output:
         result = write_table(result, f"{options.output}/result")
     result.show(options.rows, truncate=False)
@@ -111,6 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
     delivery = add("match-delivery", _match_delivery, "load a delivery and match it", *folders)
     delivery.add_argument("--types", nargs="+", choices=MATCHED_TYPES, default=MATCHED_TYPES)
     _add_rule_options(delivery)
+    follow = add("follow-delivery", _follow_delivery, "load files as they land", *folders)
+    _add_pace_options(follow)
 
     lookup = add("lookup", _lookup, "show matches beside their raw OFAC records", "tables_dir")
     lookup.add_argument("--uk-id", type=int)
@@ -120,7 +153,16 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=sorted(all_reports()), metavar="name")
     report.add_argument("tables_dir")
     report.add_argument("--output", help="folder for the result and for the job's own tables")
-    for command in (lookup, report):
+    report.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=NUMBER",
+        help="a parameter of the report's function",
+    )
+    _add_pace_options(report)
+    for command in (follow, lookup, report):
         command.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show")
     commands.add_parser("reports", help="list the jobs and reports with their purposes")
     return parser

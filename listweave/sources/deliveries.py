@@ -11,6 +11,7 @@ from listweave.execution import spread
 from listweave.workspace import materialize
 
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 FILE_KEY = ["list_name", "file_name"]
 
 
@@ -23,7 +24,8 @@ def _line_columns() -> list[Column]:
 
     def folder_value(key: str) -> Column:
         value = F.regexp_extract("_metadata.file_path", f"/{key}=([^/]+)/", 1)
-        return F.nullif(_unescaped(_unescaped(value)), F.lit(""))
+        found = F.nullif(_unescaped(_unescaped(value)), F.lit(""))
+        return F.replace(found, F.lit(_EMPTY_FOLDER_VALUE))
 
     own_name = _unescaped(F.col("_metadata.file_name"))
     return [
@@ -63,7 +65,9 @@ def stream_delivery(
 
 def write_delivery(lines: DataFrame, folder: str) -> None:
     """Restore an archive of delivered lines as a delivery folder of gzip files, in line order."""
-    ordered = lines.orderBy(*FILE_KEY, "line_id").select(*FILE_KEY, "line_text")
+    # JSON treats both characters alike, and only a line feed would end the line.
+    one_line = F.translate("line_text", "\n", "\r").alias("line_text")
+    ordered = lines.orderBy(*FILE_KEY, "line_id").select(*FILE_KEY, one_line)
     ordered.write.partitionBy(FILE_KEY).text(folder, compression="gzip", lineSep="\n")
 
 

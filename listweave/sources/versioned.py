@@ -6,6 +6,7 @@ a write depends on the new rows alone.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,20 @@ from listweave.sources.filesystem import matching_paths
 VERSIONS_PER_SNAPSHOT = 20
 
 
+def within_span(
+    rows: DataFrame, wanted: DataFrame, column: str, margin: timedelta | None = None
+) -> DataFrame:
+    """The rows whose ``column`` lies between its lowest and highest value in ``wanted``.
+
+    The bounds reach the Parquet scan, so a batch skips the stored rows of other times.
+    """
+    first, last = F.min(column), F.max(column)
+    if margin:
+        first, last = first - F.lit(margin), last + F.lit(margin)
+    bounds = (wanted.select(bound).scalar() for bound in (first, last))
+    return rows.where(F.col(column).between(*bounds))
+
+
 class AppendTable:
     """A table partitioned by ``version``, to which rows are only added."""
 
@@ -63,6 +78,10 @@ class KeyedTable:
 
     Reading lays the recent versions over the latest full snapshot. Old folders stay, so every
     earlier state can be read until a retention job removes what precedes a snapshot.
+
+    Args:
+        time_key: One of the ``keys`` in which the rows of a lookup lie close together, such as a
+            day. Lookups then read only that span.
     """
 
     def __init__(
@@ -71,11 +90,13 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        time_key: str | None = None,
         versions_per_snapshot: int = VERSIONS_PER_SNAPSHOT,
     ) -> None:
         self.keys = list(keys)
         self.upserts = AppendTable(spark, f"{path}/upserts", schema)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._time_key = time_key
         self._versions_per_snapshot = versions_per_snapshot
 
     def next_version(self) -> int:
@@ -86,7 +107,10 @@ class KeyedTable:
         """Replace or insert the keys of ``rows``, unless ``version`` is already complete."""
         self.upserts.append(rows, version)
         if len(self._layers(version + 1)[1]) >= self._versions_per_snapshot:
-            self._snapshots.append(self.read(before=version + 1), version)
+            whole = self.read(before=version + 1)
+            if self._time_key:
+                whole = whole.orderBy(self._time_key, *self.keys)
+            self._snapshots.append(whole, version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the version ``before``."""
@@ -104,7 +128,11 @@ class KeyedTable:
 
     def _overlay(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
         def restricted(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else rows.join(wanted, self.keys, "semi")
+            if wanted is None:
+                return rows
+            if self._time_key:
+                rows = within_span(rows, wanted, self._time_key)
+            return rows.join(wanted, self.keys, "semi")
 
         snapshot, recent = self._layers(before)
         if snapshot:

@@ -25,9 +25,9 @@ from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import LIST_NAMES, OFAC, RECORD_FIELDS, UK
 from listweave.sources.lists import as_list
 from listweave.sources.tables import read_lists, stream_changes, stream_table
-from listweave.sources.versioned import AppendTable, KeyedTable
-from listweave.streaming.job import StreamJob, accumulate, join_new_rows
-from listweave.workspace import scratch_path
+from listweave.sources.versioned import AppendTable, KeyedTable, within_span
+from listweave.streaming.job import CATCH_UP, Pace, StreamJob, accumulate, join_new_rows
+from listweave.workspace import materialize, scratch_path
 
 
 class LatestListings(StreamJob):
@@ -134,7 +134,10 @@ class CrossListingLag(StreamJob):
         names = name_rows(additions, *CHANGE_KEY, "id", "type", "published_at").where("name <> ''")
         self._added_names.append(names, version)
 
-        history = self._added_names.history(version).join(names, ["type", "name"], "semi")
+        history = self._added_names.history(version)
+        if self._added_names.versions(before=version):
+            recent = within_span(history, names, "published_at", margin=self._period)
+            history = materialize(recent.join(names, ["type", "name"], "semi"), "namesakes")
         uk, ofac = (as_side(history, side, "type", "name", "version") for side in LIST_NAMES)
         pairs = join_new_rows(
             uk.withColumn("slot", nearby_slots("uk_published_at", self._period, -1, 1)),
@@ -154,25 +157,26 @@ class CrossListingLag(StreamJob):
 
 
 def stream_apply_changes(
-    spark: SparkSession, tables_dir: str, output: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Follow both change feeds and return the latest state of every listing that they touch."""
     job = LatestListings(spark, output or scratch_path(spark, "latest-listings"))
-    return job.catch_up(stream_changes(spark, tables_dir))
+    return job.run(stream_changes(spark, tables_dir, pace.files_per_batch), pace.every)
 
 
 def stream_match_changes(
-    spark: SparkSession, tables_dir: str, output: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match each published or amended OFAC record against the UK list as it arrives."""
     folder = output or scratch_path(spark, "change-matcher")
     job = ChangeMatcher(spark, folder, read_lists(spark, tables_dir))
-    return job.catch_up(as_list(stream_table(spark, tables_dir, "ofac_changes"), OFAC))
+    changes = stream_table(spark, tables_dir, "ofac_changes", pace.files_per_batch)
+    return job.run(as_list(changes, OFAC), pace.every)
 
 
 def stream_cross_listing_lag(
-    spark: SparkSession, tables_dir: str, output: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Find names added to both lists, and measure which list was first and by how long."""
     job = CrossListingLag(spark, output or scratch_path(spark, "cross-listing-lag"))
-    return job.catch_up(stream_changes(spark, tables_dir))
+    return job.run(stream_changes(spark, tables_dir, pace.files_per_batch), pace.every)

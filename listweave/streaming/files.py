@@ -15,7 +15,7 @@ from listweave.plans.jobs.delivery import restore_delivery
 from listweave.schemas import RECORD_DDL
 from listweave.sources.deliveries import FILE_KEY, stream_delivery
 from listweave.sources.versioned import AppendTable
-from listweave.streaming.job import StreamJob
+from listweave.streaming.job import CATCH_UP, Pace, StreamJob
 from listweave.workspace import materialize, scratch_path
 
 _FILE_DDL = "list_name string, file_name string"
@@ -48,7 +48,15 @@ class FileIngest(StreamJob):
         return self._counts.read().groupBy(FILE_KEY).agg(*(F.sum(c).alias(c) for c in _COUNTS))
 
 
+def follow_delivery(
+    spark: SparkSession, delivery_dir: str, output: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load the files that land in a delivery folder, and return the load report per file."""
+    files = stream_delivery(spark, delivery_dir, pace.files_per_batch)
+    return FileIngest(spark, output).run(files, pace.every)
+
+
 def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the archived delivery as a stream of files, and return the load report per file."""
-    files = stream_delivery(spark, restore_delivery(spark, tables_dir))
-    return FileIngest(spark, scratch_path(spark, "file-ingest")).catch_up(files)
+    delivery_dir = restore_delivery(spark, tables_dir)
+    return follow_delivery(spark, delivery_dir, scratch_path(spark, "file-ingest"))

@@ -12,6 +12,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,23 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _starting = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in its input.
+
+    Attributes:
+        every: The interval at which to look for input, such as ``1 minute``. Without one, the
+            stream processes what has arrived and ends.
+        files_per_batch: The most files in one batch, which bounds the work lost by a failure.
+    """
+
+    every: str | None = None
+    files_per_batch: int = 1000
+
+
+CATCH_UP = Pace()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start a query with RocksDB state unless the session names a store. The query keeps a copy."""
@@ -69,9 +87,9 @@ class StreamJob(ABC):
         with _state_on_disk(self.spark):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all input that is there now, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Like ``start``, but wait until the stream ends and return the result."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -100,9 +118,9 @@ def join_new_rows(left: DataFrame, right: DataFrame, on: Sequence[str], version:
     Each pair thus appears in the batch of whichever row came later, and in no other.
     """
     is_new = F.col("version") == version
+    meets = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
     return tiled_join(
         left.withColumn("left_is_new", is_new).drop("version"),
-        right.withColumn("left_is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~is_new))))
-        .drop("version"),
+        right.withColumn("left_is_new", F.explode(meets)).drop("version"),
         [*on, "left_is_new"],
     )

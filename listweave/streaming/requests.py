@@ -16,8 +16,8 @@ from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import tiled_join
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.sources.tables import read_lists, stream_table
-from listweave.sources.versioned import AppendTable, KeyedTable
-from listweave.streaming.job import StreamJob, accumulate, join_new_rows
+from listweave.sources.versioned import AppendTable, KeyedTable, within_span
+from listweave.streaming.job import CATCH_UP, Pace, StreamJob, accumulate, join_new_rows
 from listweave.workspace import materialize, scratch_path
 
 
@@ -50,6 +50,7 @@ class ScreeningAlerts(ScreeningJob):
             " request_count bigint, first struct<requested_at:timestamp,request_id:bigint>,"
             " name_distance int",
             ["requester_id", *self.hit_keys, "alert_day"],
+            time_key="alert_day",
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -156,9 +157,7 @@ class RespelledRetries(ScreeningJob):
         if not self._screened.versions(before=version):
             return history
         near = new.selectExpr("requester_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
-        # The bounds let Parquet skip the files of other times.
-        first, last = near.agg(F.min("slot"), F.max("slot")).first()
-        in_span = history.where(F.col("slot").between(first, last))
+        in_span = within_span(history, near, "slot")
         return materialize(in_span.join(near, near.columns, "semi"), "neighbours")
 
     def _pair_up(self, requests: DataFrame, version: int) -> DataFrame:
@@ -184,30 +183,35 @@ class RespelledRetries(ScreeningJob):
         return pairs.where(pause.between(1, micros(self.retry_within)))
 
 
-def _catch_up(
-    job_class: type[ScreeningJob], spark: SparkSession, tables_dir: str, output: str | None
+def _follow_requests(
+    job_class: type[ScreeningJob],
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None,
+    pace: Pace,
 ) -> DataFrame:
     folder = output or scratch_path(spark, "screening")
     job = job_class(spark, folder, read_lists(spark, tables_dir))
-    return job.catch_up(stream_table(spark, tables_dir, "screening_requests"))
+    requests = stream_table(spark, tables_dir, "screening_requests", pace.files_per_batch)
+    return job.run(requests, pace.every)
 
 
 def stream_screening_alerts(
-    spark: SparkSession, tables_dir: str, output: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Screen requests as they arrive, keeping one alert per requester, listing and day."""
-    return _catch_up(ScreeningAlerts, spark, tables_dir, output)
+    return _follow_requests(ScreeningAlerts, spark, tables_dir, output, pace)
 
 
 def stream_hourly_hit_counts(
-    spark: SparkSession, tables_dir: str, output: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Monitor screening by the hour: requests, hits, and requests that arrived too late."""
-    return _catch_up(HourlyHitCounts, spark, tables_dir, output)
+    return _follow_requests(HourlyHitCounts, spark, tables_dir, output, pace)
 
 
 def stream_respelled_retries(
-    spark: SparkSession, tables_dir: str, output: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Spot requesters who resubmit a name in another spelling minutes after it hit a list."""
-    return _catch_up(RespelledRetries, spark, tables_dir, output)
+    return _follow_requests(RespelledRetries, spark, tables_dir, output, pace)

@@ -37,7 +37,7 @@ _DATES = {
 }
 _BAD_IDS = {"uk": [None, "", "x7", "7/B", "9" * 25, "7.0", "7\t"], "ofac": [None]}
 _BAD_OBJECTS = ['{"id": 1, "aliases": "x"}', '{"id": 1.5}', '{"id": 2']
-_BAD_LINES = ["", "  ", "null", "[]", "oops", *_BAD_OBJECTS]
+_BAD_LINES = ["", "  ", "null", "[]", "oops", "two\nlines", *_BAD_OBJECTS]
 _START = datetime(2024, 2, 10, tzinfo=UTC)
 
 
@@ -164,7 +164,7 @@ class _Maker:
                 {
                     "line_id": 3 * number,
                     "list_name": list_name,
-                    "file_name": self._pick(["a.jsonl.gz", "b c+d%20=é.jsonl.gz"]),
+                    "file_name": self._pick(["a.jsonl.gz", "b c+d%20=é.jsonl.gz", ""]),
                     "line_text": self._pick(_BAD_LINES) if self._chance(0.1) else text,
                 }
             )

@@ -1,14 +1,18 @@
 """Results that SQL cannot state exactly, against their exact versions or known answers."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
+from listweave.functions.scripts import latin_forms, script_of
+from listweave.operators.frames import of_list
 from listweave.plans.names.queries import cross_script_name_pairs, similar_person_names
 from listweave.plans.profiling.queries import approx_name_overlap
 from listweave.plans.review.queries import review_sample
+from listweave.plans.stages.queries import record_names
 from tests.builders import aliases, entity, person, tuples, write_tables
-from tests.compare import stated_rows
+from tests.compare import edit_distance, stated_rows
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
@@ -53,6 +57,25 @@ def test_review_sample_is_stratified_weighted_and_repeatable(spark, tables):
         assert weight == pytest.approx(size / drawn[record_type, distance])
 
 
+def test_cross_script_pairs_equal_comparing_all_names(spark, awkward_tables):
+    names = record_names(spark, awkward_tables).withColumns(
+        {"forms": latin_forms("name"), "is_plain": script_of("name") == "plain"}
+    )
+    expected = []
+    for uk, ofac in product(*(of_list(names, side).collect() for side in ("uk", "ofac"))):
+        if uk.type == ofac.type and uk.is_plain != ofac.is_plain:
+            allowed = [
+                edits
+                for forms in set(zip(uk.forms, ofac.forms, strict=True))
+                if (edits := edit_distance(*forms)) <= min(2, max(map(len, forms)) // 5)
+            ]
+            if allowed:
+                expected.append((uk.type, uk.id, ofac.id, uk.name, ofac.name, min(allowed)))
+
+    found = cross_script_name_pairs(spark, awkward_tables).drop("script", "is_new")
+    assert tuples(found) == sorted(expected) != []
+
+
 def test_cyrillic_and_accented_names_meet_their_plain_spellings(spark, tmp_path):
     # The names are made up for the test.
     uk = [

@@ -129,6 +129,15 @@ def test_ingest_quarantines_bad_lines_and_a_rerun_adds_nothing(spark, delivery_d
     ]
 
 
+def test_following_a_delivery_loads_each_file_once(spark, delivery_dir, tmp_path):
+    command = ["follow-delivery", delivery_dir, str(tmp_path / "loaded"), "--files-per-batch", "1"]
+    main(command)
+    _write_lines(Path(delivery_dir, "list_name=ofac", "later.jsonl.gz"), [entity(5, "Eld Optics")])
+    main(command)
+    records = spark.read.parquet(f"{tmp_path}/loaded/records").where("list_name = 'ofac'")
+    assert tuples(records, "id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_a_restarted_delivery_redoes_only_unfinished_steps(
     spark, delivery_dir, tmp_path, monkeypatch
 ):
@@ -165,6 +174,15 @@ def test_a_report_keeps_its_result_and_its_own_tables(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/tables/dropped_ids"), "id", "keep_id") == [(7, 2)]
 
 
+def test_a_report_takes_its_own_parameters_and_no_others(spark, tmp_path):
+    tables = write_tables(tmp_path / "input", ofac_list=OFAC_RECORDS[:3])
+    command = ["report", "frequent_name_words", tables, "--output", str(tmp_path)]
+    main([*command, "--set", "min_share=0.5"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [("Entity", "ashcraft", 2)]
+    with pytest.raises(SystemExit, match="no parameter share"):
+        main([*command, "--set", "share=0.5"])
+
+
 def test_stage_tables_can_be_queried_by_name_and_are_replaced(spark, tmp_path):
     spark.sql("CREATE DATABASE stages")
     for edition, records in enumerate([OFAC_RECORDS, OFAC_RECORDS[:1]]):

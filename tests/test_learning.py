@@ -78,6 +78,25 @@ def test_reviews_go_first_to_evidence_without_verdicts(evidence, reviews):
     assert gains == sorted(gains, reverse=True)
 
 
+def test_expected_gains_equal_inverting_the_information_anew(evidence, reviews):
+    scored = score_pairs(fit_match_model(evidence, reviews), evidence).orderBy("uk_id").toPandas()
+    terms = np.column_stack([np.ones(len(scored)), scored.one, scored.other])
+    doubt = (scored.match_probability * (1 - scored.match_probability)).to_numpy()
+    information = np.einsum("n,ni,nj->nij", doubt, terms, terms)
+
+    def expected_loss(reviewed):
+        covariance = np.linalg.inv(np.eye(3) + information[reviewed].sum(axis=0))
+        return np.trace(covariance @ information.mean(axis=0)) / 2
+
+    reviewed = list(range(50))
+    for pair in plan_reviews(evidence, reviews, batches=3, batch_size=1).collect():
+        now = expected_loss(reviewed)
+        gains = {n: now - expected_loss([*reviewed, n]) for n in range(100) if n not in reviewed}
+        assert pair.expected_gain == pytest.approx(gains[pair.uk_id])
+        assert pair.expected_gain == pytest.approx(max(gains.values()))
+        reviewed.append(pair.uk_id)
+
+
 def test_review_queue_holds_undecided_candidates_once(spark, awkward_tables):
     queue = tuples(active_review_queue(spark, awkward_tables, batches=2, batch_size=5), *PAIR_KEY)
     decided = {(row["uk_id"], row["ofac_id"]) for row in stated_rows(awkward_tables, "verdicts")}

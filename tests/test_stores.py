@@ -26,8 +26,9 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
     assert tuples(table.read()) == [(1, 2)]
 
 
-def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], versions_per_snapshot=2)
+@pytest.mark.parametrize("time_key", [None, "key"])
+def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path, time_key):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], time_key, versions_per_snapshot=2)
     for rows in ([(1, 0), (1, 1), (2, 0), (2, 1)], [(1, 2), (3, 2)], [(3, 3), (4, 3)]):
         table.upsert(frame(spark, rows, SCHEMA), table.next_version())
     assert tuples(table.read()) == [(1, 2), (2, 0), (2, 1), (3, 3), (4, 3)]

@@ -45,8 +45,8 @@ def _run_with_a_stop(make_job, stream):
 
     stopping.process = process_and_stop
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stopping.catch_up(stream)
-    return make_job().catch_up(stream)
+        stopping.run(stream)
+    return make_job().run(stream)
 
 
 @pytest.mark.parametrize(
