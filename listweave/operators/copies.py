@@ -11,7 +11,8 @@ from listweave.functions.text import clean, clean_set
 from listweave.operators.frames import of_list
 from listweave.operators.ranking import top_per_key
 from listweave.operators.records import cleaned_addresses, names_of_record
-from listweave.schemas import ENTITY
+from listweave.operators.skew import tiled_join
+from listweave.schemas import ENTITY, LIST_NAMES, OFAC, RECORD_FIELDS, UK
 from listweave.workspace import materialize
 
 
@@ -49,6 +50,11 @@ class CopyGroups:
         sizes = self._by_lead(self.members.where("id = keep_id"), side, f"group_size AS {size}")
         return leads.join(sizes, sizes.columns[:-1], "left").fillna({size: 1})
 
+    def with_pair_count(self, leads: DataFrame) -> DataFrame:
+        """Add to rows of pairs the ``pair_count`` of the pairs of ids that each stands for."""
+        sized = self.with_size(self.with_size(leads, UK), OFAC)
+        return sized.selectExpr(*leads.columns, "uk_group_size * ofac_group_size AS pair_count")
+
     def expand(
         self, leads: DataFrame, side: str | None = None, lowest: int | None = None
     ) -> DataFrame:
@@ -60,6 +66,22 @@ class CopyGroups:
         expanded = leads.join(members, key, "left")
         return expanded.withColumn(key[-1], F.coalesce("member", key[-1])).drop("member")
 
+    def expand_pairs(self, leads: DataFrame) -> DataFrame:
+        """``expand`` both ends of each pair; two large groups are spread over many tasks."""
+        half = materialize(self.expand(leads, UK).select(leads.columns), "half-expanded")
+        followers = self._by_lead(self.dropped, OFAC, "id AS member")
+        rest = tiled_join(half, followers, followers.columns[:-1])
+        return half.unionByName(rest.drop("ofac_id").withColumnRenamed("member", "ofac_id"))
+
+    def lead_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Replace both ids of each pair by the ids that lead their groups."""
+        for side in LIST_NAMES:
+            own = f"{side}_id"
+            leads = of_list(self.dropped, side).selectExpr(*self.scope, f"id AS {own}", "keep_id")
+            led = pairs.join(leads, [*self.scope, own], "left")
+            pairs = led.withColumn(own, F.coalesce("keep_id", own)).select(pairs.columns)
+        return pairs
+
     def _by_lead(self, members: DataFrame, side: str | None, value: str) -> DataFrame:
         """Each member's ``value``, after the columns that name its lead in the rows to join."""
         if side is None:
@@ -113,6 +135,12 @@ def logical_duplicates(records: DataFrame) -> CopyGroups:
     return group_by_content(records, ("type",), content, "startswith(item, 'name:')")
 
 
+def identical_ids(records: DataFrame) -> CopyGroups:
+    """Ids whose records are written alike in every field that any comparison uses."""
+    compared = [field for field in RECORD_FIELDS if field != "position"]
+    return group_by_content(records, (), F.array(F.to_json(F.struct(*compared))))
+
+
 def interchangeable_ids(records: DataFrame) -> CopyGroups:
     """Ids that matching cannot tell apart, as their records make the same offers.
 

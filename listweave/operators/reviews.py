@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listweave.functions.text import parse_id
+from listweave.operators.copies import CopyGroups
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
@@ -17,3 +18,9 @@ def verdicts(reviews: DataFrame) -> DataFrame:
             F.expr("min(reviewed_at) AS first_decided_at"),
         )
     )
+
+
+def reviews_of_leads(reviews: DataFrame, copies: CopyGroups) -> DataFrame:
+    """The reviews, each under the ids that lead the groups of copies of its own ids."""
+    led = copies.lead_pairs(reviews.withColumn("uk_id", parse_id("uk_id")))
+    return led.withColumn("uk_id", F.col("uk_id").cast("string"))

@@ -24,12 +24,14 @@ logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 MATCH_FILE_ORDER = ["uk_id", "ofac_id", "uk_name"]
+_ESCAPES = str.maketrans({"\t": r"\t", "\n": r"\n", "\r": r"\r"})
 
 
 def _as_text(rows: list[Row]) -> str:
     if not rows:
         return "(none)"
-    return "\n".join("\t".join(map(str, line)) for line in [rows[0].asDict(), *rows])
+    lines = [rows[0].asDict().keys(), *rows]
+    return "\n".join("\t".join(str(value).translate(_ESCAPES) for value in line) for line in lines)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,9 @@ from listweave.operators.attributes import (
     SharedAttributes,
     attribute_values,
 )
+from listweave.operators.copies import CopyGroups
 from listweave.operators.linkage import Linkage
+from listweave.plans.learning.evidence import linked_leads
 from listweave.rules import BirthTest
 from listweave.schemas import INDIVIDUAL, PAIR_KEY
 from listweave.sources.tables import read_lists
@@ -74,31 +76,31 @@ class AgreementModel:
         return F.lit(self.posteriors().tolist())[pattern]
 
 
-def agreement_patterns(linkage: Linkage) -> DataFrame:
-    """The ``pattern`` of agreements of every pair of ids with linked names."""
-
-    def store_pairs() -> DataFrame:
-        named = linkage.prepare().links.fan_out(linkage.names).groupBy(PAIR_KEY)
-        return materialize(named.agg(F.min("name_distance").alias("name_distance")), "pairs")
-
+def agreement_patterns(linkage: Linkage) -> tuple[DataFrame, CopyGroups]:
+    """Like ``linked_leads``, with the ``pattern`` of agreements of every pair."""
     values = attribute_values(linkage.records, places=BIRTH_PLACE, numbers=ID_NUMBER)
-    pairs, shared = in_parallel(
-        values.sparkSession, store_pairs, lambda: SharedAttributes(values, ["places", "numbers"])
+    (pairs, copies), births, shared = in_parallel(
+        values.sparkSession,
+        lambda: linked_leads(linkage),
+        lambda: linkage.births,
+        lambda: SharedAttributes(values, ["places", "numbers"]),
     )
-    born_alike = linkage.births.agreeing(pairs, BirthTest.OVERLAP)
+    born_alike = births.agreeing(pairs, BirthTest.OVERLAP)
     bits = " + ".join(f"if({test}, {2**bit}, 0)" for bit, test in enumerate(AGREEMENTS.values()))
-    return (
+    patterns = (
         shared.count(pairs)
         .join(born_alike.selectExpr(*PAIR_KEY, "true AS birth_agrees").distinct(), PAIR_KEY, "left")
         .selectExpr("uk_id", "ofac_id", f"{bits} AS pattern")
     )
+    return materialize(patterns, "patterns"), copies
 
 
 def unsupervised_match_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every pair of people with similar names by what their agreements are found to mean."""
     linkage = Linkage(read_lists(spark, tables_dir), types=[INDIVIDUAL])
-    patterns = materialize(agreement_patterns(linkage), "patterns")
-    model = AgreementModel.fit(dict(patterns.groupBy("pattern").count().collect()))
+    patterns, copies = agreement_patterns(linkage)
+    counts = copies.with_pair_count(patterns).groupBy("pattern").sum("pair_count")
+    model = AgreementModel.fit(dict(counts.collect()))
     logger.info("agreements %s: %s", list(AGREEMENTS), model)
     probability = model.probability(F.col("pattern")).alias("match_probability")
-    return patterns.select("uk_id", "ofac_id", probability)
+    return copies.expand_pairs(patterns).select("uk_id", "ofac_id", probability)

@@ -7,6 +7,7 @@ from listweave.execution import in_parallel
 from listweave.functions.dates import years_covered
 from listweave.operators import attributes
 from listweave.operators.attributes import SharedAttributes, as_attributes, attribute_values
+from listweave.operators.copies import CopyGroups, identical_ids
 from listweave.operators.linkage import Linkage
 from listweave.schemas import ENTITY, INDIVIDUAL, PAIR_KEY
 from listweave.workspace import materialize
@@ -36,31 +37,38 @@ def _store_attributes(linkage: Linkage) -> SharedAttributes:
     return SharedAttributes(values, [*_RECORD_ATTRIBUTES, *_BIRTH_ATTRIBUTES])
 
 
-def _store_pairs(linkage: Linkage) -> DataFrame:
-    pairs = linkage.name_pairs().groupBy(PAIR_KEY)
-    figures = pairs.agg(
+def linked_leads(linkage: Linkage) -> tuple[DataFrame, CopyGroups]:
+    """Store the pairs of ids with linked names, taking one id from each group of identical ones.
+
+    Returns the pairs, with figures on their names, and the groups.
+    """
+    copies, links = in_parallel(
+        linkage.lists.sparkSession, lambda: identical_ids(linkage.records), lambda: linkage.links
+    )
+    name_pairs = links.fan_out(copies.leads_only(linkage.names)).distinct()
+    figures = name_pairs.groupBy(PAIR_KEY).agg(
         F.expr("min(name_distance) AS name_distance"),
         F.expr("max(length(uk_name)) AS longest_name"),
         F.expr("count(*) AS linked_names"),
     )
-    return materialize(figures, "pairs")
+    return materialize(figures, "pairs"), copies
 
 
-def pair_evidence(linkage: Linkage) -> DataFrame:
-    """One row per pair of ids with linked names; every column after the ids is a 0/1 feature.
+def pair_evidence(linkage: Linkage) -> tuple[DataFrame, CopyGroups]:
+    """Like ``linked_leads``, with a 0/1 feature in every column after the ids.
 
     Each attribute has an ``_agrees`` and a ``_differs`` feature, and both are 0 if it is missing.
     """
-    shared, pairs = in_parallel(
+    shared, (pairs, copies) = in_parallel(
         linkage.lists.sparkSession,
         lambda: _store_attributes(linkage),
-        lambda: _store_pairs(linkage),
+        lambda: linked_leads(linkage),
     )
     features = dict(_NAME_FEATURES)
     for name in shared.names:
         features |= {f"{name}_agrees": f"{name} > 0", f"{name}_differs": f"{name} = 0"}
     columns = [f"double({test}) AS {name}" for name, test in features.items()]
-    return materialize(shared.count(pairs).selectExpr(*PAIR_KEY, *columns), "evidence")
+    return materialize(shared.count(pairs).selectExpr(*PAIR_KEY, *columns), "evidence"), copies
 
 
 def feature_names(evidence: DataFrame) -> list[str]:

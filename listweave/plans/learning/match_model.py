@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel
+from listweave.operators.copies import CopyGroups
 from listweave.operators.frames import union_all
 from listweave.operators.linkage import Linkage
-from listweave.operators.reviews import verdicts
+from listweave.operators.reviews import reviews_of_leads, verdicts
 from listweave.plans.learning.evidence import feature_names, pair_evidence
 from listweave.schemas import PAIR_KEY
 from listweave.sources.tables import read_lists, read_table
@@ -73,11 +74,14 @@ def score_pairs(model: PipelineModel, evidence: DataFrame) -> DataFrame:
     return evidence.withColumn("match_probability", 1 / (1 + F.exp(-log_odds)))
 
 
+def _score_all(model: PipelineModel, evidence: DataFrame, copies: CopyGroups) -> DataFrame:
+    return copies.expand_pairs(score_pairs(model, evidence).select(*PAIR_KEY, "match_probability"))
+
+
 def score_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
     """Score every name candidate with a model that an earlier run saved, without training."""
-    evidence = pair_evidence(Linkage(read_lists(spark, tables_dir)))
-    scored = score_pairs(PipelineModel.load(model_path), evidence)
-    return scored.select(*PAIR_KEY, "match_probability")
+    evidence, copies = pair_evidence(Linkage(read_lists(spark, tables_dir)))
+    return _score_all(PipelineModel.load(model_path), evidence, copies)
 
 
 def measure_quality(scored: DataFrame) -> HeldOutQuality:
@@ -102,13 +106,14 @@ def learned_match_probability(
     are ``held_out``, and the model's quality on them is logged.
     """
     reviews = read_table(spark, tables_dir, "match_reviews")
-    evidence = pair_evidence(Linkage(read_lists(spark, tables_dir)))
-    model = fit_match_model(evidence, reviews.where(F.col("reviewed_at") < cutoff))
+    evidence, copies = pair_evidence(Linkage(read_lists(spark, tables_dir)))
+    early_reviews = reviews.where(F.col("reviewed_at") < cutoff)
+    model = fit_match_model(evidence, reviews_of_leads(early_reviews, copies))
 
     def score_and_report() -> DataFrame:
         held_out = F.coalesce(F.col("first_decided_at") >= cutoff, F.lit(False))
         scored = materialize(
-            score_pairs(model, evidence)
+            _score_all(model, evidence, copies)
             .join(verdicts(reviews), ["uk_id", "ofac_id"], "left")
             .select(*PAIR_KEY, "match_probability", held_out.alias("held_out"), "verdict"),
             "scored",

@@ -18,7 +18,7 @@ from listweave.execution import in_parallel, ships_with_tasks
 from listweave.functions.text import parse_id
 from listweave.operators.linkage import Linkage
 from listweave.operators.ranking import best_per_key, top_per_key
-from listweave.operators.reviews import verdicts
+from listweave.operators.reviews import reviews_of_leads, verdicts
 from listweave.plans.learning.evidence import feature_names, pair_evidence
 from listweave.plans.learning.match_model import PRIOR_PRECISION, fit_match_model, score_pairs
 from listweave.schemas import PAIR_KEY
@@ -133,7 +133,10 @@ def plan_reviews(
 def active_review_queue(
     spark: SparkSession, tables_dir: str, batches: int = 5, batch_size: int = 20
 ) -> DataFrame:
-    """Batch after batch, the unreviewed candidates whose verdicts would most improve the model."""
-    evidence = pair_evidence(Linkage(read_lists(spark, tables_dir)))
-    reviews = read_table(spark, tables_dir, "match_reviews")
+    """Batch after batch, the unreviewed candidates whose verdicts would most improve the model.
+
+    Ids with identical records count as one, since a verdict on one of them holds for all.
+    """
+    evidence, copies = pair_evidence(Linkage(read_lists(spark, tables_dir)))
+    reviews = reviews_of_leads(read_table(spark, tables_dir, "match_reviews"), copies)
     return plan_reviews(evidence, reviews, batches, batch_size)

@@ -11,7 +11,7 @@ from listweave.operators.frames import both_sides, union_all, with_every_key
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
 from listweave.rules import BirthTest, CircaPadding, MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, UK
+from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC
 from listweave.sources.tables import read_lists
 
 PADDINGS = {
@@ -64,10 +64,10 @@ def name_threshold_sweep(spark: SparkSession, tables_dir: str, widest: int = 3)
 
     pairs = linkage.per_type(Matcher.passing_pairs)
     pair_counts = (
-        copies.with_size(copies.with_size(pairs, UK), OFAC)
+        copies.with_pair_count(pairs)
         .withColumn("max_distance", limits)
         .groupBy("type", "max_distance")
-        .agg(F.expr("sum(uk_group_size * ofac_group_size) AS id_pairs"))
+        .agg(F.expr("sum(pair_count) AS id_pairs"))
     )
     match_counts = (
         copies.with_size(linkage.matches(), OFAC)
@@ -118,9 +118,9 @@ def address_distance_quantiles(
     linkage, copies = Linkage(read_lists(spark, tables_dir), types=[ENTITY]).without_copies()
     scores = linkage.entities.scores().dropna(subset=both_sides("address_value"))
     histogram = (
-        copies.with_size(copies.with_size(scores, UK), OFAC)
+        copies.with_pair_count(scores)
         .groupBy("name_distance", "address_value_distance")
-        .agg(F.expr("sum(uk_group_size * ofac_group_size) AS rows"))
+        .agg(F.expr("sum(pair_count) AS rows"))
     )
     group = Window.partitionBy("name_distance")
     return (

@@ -6,7 +6,6 @@ a write depends on the new rows alone.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +16,13 @@ from listweave.sources.filesystem import matching_paths
 VERSIONS_PER_SNAPSHOT = 20
 
 
-def within_span(
-    rows: DataFrame, wanted: DataFrame, column: str, margin: timedelta | None = None
-) -> DataFrame:
+def within_span(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` lies between its lowest and highest value in ``wanted``.
 
-    The bounds reach the Parquet scan, so a batch skips the stored rows of other times.
+    For a number or a date, though not a timestamp, the Parquet scan then skips most other rows.
     """
-    first, last = F.min(column), F.max(column)
-    if margin:
-        first, last = first - F.lit(margin), last + F.lit(margin)
-    bounds = (wanted.select(bound).scalar() for bound in (first, last))
-    return rows.where(F.col(column).between(*bounds))
+    first, last = wanted.select(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(first), F.lit(last)))
 
 
 class AppendTable:

@@ -120,7 +120,7 @@ class CrossListingLag(StreamJob):
             spark,
             f"{output}/added_names",
             "list_name string, change_id bigint, id bigint, type string, published_at timestamp,"
-            " name string",
+            " slot bigint, name string",
         )
         self.pairs = AppendTable(
             spark,
@@ -132,19 +132,17 @@ class CrossListingLag(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         additions = usable_records(batch).where("change_kind = 'add'")
         names = name_rows(additions, *CHANGE_KEY, "id", "type", "published_at").where("name <> ''")
-        self._added_names.append(names, version)
+        slot = slot_of("published_at", self._period)
+        self._added_names.append(names.withColumn("slot", slot), version)
 
-        history = self._added_names.history(version)
+        history, block = self._added_names.history(version), ["type", "name", "slot"]
         if self._added_names.versions(before=version):
-            recent = within_span(history, names, "published_at", margin=self._period)
-            history = materialize(recent.join(names, ["type", "name"], "semi"), "namesakes")
-        uk, ofac = (as_side(history, side, "type", "name", "version") for side in LIST_NAMES)
-        pairs = join_new_rows(
-            uk.withColumn("slot", nearby_slots("uk_published_at", self._period, -1, 1)),
-            ofac.withColumn("slot", slot_of("ofac_published_at", self._period)),
-            ["type", "name", "slot"],
-            version,
-        )
+            near = names.withColumn("slot", nearby_slots("published_at", self._period, -1, 1))
+            namesakes = within_span(history, near, "slot").join(near, block, "semi")
+            history = materialize(namesakes, "namesakes")
+        uk, ofac = (as_side(history, side, *block, "version") for side in LIST_NAMES)
+        reaching = uk.withColumn("slot", nearby_slots("uk_published_at", self._period, -1, 1))
+        pairs = join_new_rows(reaching, ofac, block, version)
         close = (
             pairs.withColumn("lag", micros_between("ofac_published_at", "uk_published_at"))
             .where(F.abs("lag") <= micros(self._period))

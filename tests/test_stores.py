@@ -7,7 +7,7 @@ import pytest
 
 from listweave.plans.editions.store import ListStore, MatchStore
 from listweave.sources.tables import read_changes, read_lists
-from listweave.sources.versioned import AppendTable, KeyedTable
+from listweave.sources.versioned import AppendTable, KeyedTable, within_span
 from listweave.workspace import materialize, scratch_path, scratch_scope
 from tests.builders import frame, tuples
 from tests.compare import assert_as_stated
@@ -35,6 +35,14 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path, time_key):
     assert tuples(table.lookup(frame(spark, [(3,)], "key int"), before=2)) == [(3, 2)]
 
 
+def test_the_bounds_of_a_span_reach_the_scan(spark, capsys):
+    in_span = within_span(materialize(spark.range(100), "numbers"), spark.range(5, 9, 3), "id")
+    in_span.explain("formatted")
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in capsys.readouterr().out
+    assert tuples(in_span) == [(5,), (6,), (7,), (8,)]
+    assert within_span(in_span, spark.range(0), "id").isEmpty()
+
+
 def test_changes_in_several_runs_and_out_of_order_give_a_fresh_match(
     spark, awkward_tables, tmp_path
 ):
