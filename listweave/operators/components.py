@@ -1,10 +1,13 @@
 """Connected components, and work that can be done for each small component on its own."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from listweave.execution import ships_with_tasks
 from listweave.limits import TASK_ROWS
+from listweave.operators.skew import join_summary
 from listweave.workspace import materialize, materialize_if_any
 
 Record = dict[str, Any]
@@ -35,53 +39,88 @@ def solve_groups(rows: DataFrame, keys: Sequence[str], solve: Solver, schema: st
 
 
 @ships_with_tasks
-def _merge_connected(edges: list[Record]) -> Iterator[Record]:
-    """Label every node by the root of its union-find tree."""
-    parent: dict[int, int] = {}
+def component_roots(ends: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges in ``ends``, of shape (2, edges), and the root of each one.
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for edge in edges:
-        parent[root(edge["node"])] = root(edge["other"])
-    for node in parent:
-        yield {"scope": edges[0]["scope"], "node": node, "label": root(node)}
-
-
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Rename each node to the lowest-hashing of itself and its neighbours.
-
-    Returns the renaming and the renamed edges. Whatever the shape of the graph, a constant
-    share of the nodes is expected to vanish (Bögeholz, Brand and Todor, ICDE 2020).
+    The root is the connected node that comes first in a pseudo-random order given by ``seed``.
     """
-    around = "stack(4, node, other, other, node, node, node, other, other) AS (node, other)"
-    renaming = materialize(
-        edges.selectExpr("scope", around)
+    mixed = (ends.ravel().astype(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    _, first, places = np.unique(mixed, return_index=True, return_inverse=True)
+    nodes, parent, links = ends.ravel()[first], np.arange(len(first)), places.reshape(2, -1)
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
+        while ((above := parent[parent]) != parent).any():
+            parent = above
+        links = parent[links]
+    return nodes, nodes[parent]
+
+
+def _portions(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    held, count = [], 0
+    for frame in frames:
+        for start in range(0, len(frame), size):
+            held.append(frame[start : start + size])
+            if (count := count + len(held[-1])) >= size:
+                yield pd.concat(held)
+                held, count = [], 0
+    if held:
+        yield pd.concat(held)
+
+
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Merge each portion of the edges on its own; a node gets the ``roots`` of all its portions."""
+    size = TASK_ROWS.of(edges)
+
+    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for portion in _portions(frames, size):
+            for scope, graph in portion.groupby("scope"):
+                nodes, roots = component_roots(graph[["node", "other"]].to_numpy().T, seed)
+                yield pd.DataFrame({"scope": scope, "node": nodes, "root": roots})
+
+    return materialize(
+        edges.mapInPandas(merge, "scope string, node bigint, root bigint")
         .groupBy("scope", "node")
-        .agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS label")),
+        .agg(
+            F.collect_set("root").alias("roots"),
+            F.expr(f"min_by(root, xxhash64({seed}, root)) AS label"),
+        ),
         "contraction",
     )
-    for end in ("node", "other"):
-        renamed = edges.join(renaming.toDF("scope", end, "label"), ["scope", end])
-        edges = renamed.drop(end).withColumnRenamed("label", end)
-    return renaming, edges
 
 
-def _store_edges(edges: DataFrame) -> DataFrame:
-    """Store each edge between two different nodes once."""
-    ends = ("greatest(node, other) AS node", "least(node, other) AS other")
-    return materialize(edges.where("node <> other").selectExpr("scope", *ends).distinct(), "edges")
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The ``scope``, ``node`` and ``label`` of both ends of every edge; linked nodes share a label.
+
+    Each step runs a union-find on every portion of about ``TASK_ROWS`` edges. A node that lies in
+    several portions links their roots, and those links are the next, smaller graph, until no edge
+    is left. Edges are never grouped by node, so a hub or a giant component slows no single task.
+
+    Args:
+        edges: A text ``scope`` that names the graph, and the bigints ``node`` and ``other``.
+    """
+    # Steps start from stored rows, so a task that is run again merges the same portions.
+    edges = materialize(edges.select("scope", "node", "other"), "edges")
+    steps = []
+    while True:
+        steps.append(_contract(edges, seed=len(steps)))
+        links = steps[-1].selectExpr("scope", "label AS node", "explode(roots) AS other")
+        links = links.where("node <> other")
+        if not (remaining := links.count()):
+            break
+        edges = links.coalesce(math.ceil(remaining / TASK_ROWS.of(links)))
+
+    labels = steps.pop().drop("roots")
+    for step in reversed(steps):
+        followed = step.join(labels.toDF("scope", "label", "final"), ["scope", "label"], "left")
+        labels = followed.selectExpr("scope", "node", "coalesce(final, label) AS label")
+    return labels
 
 
 def with_component(memberships: DataFrame, node: str, via: str, scope: str = "''") -> DataFrame:
     """Add ``component``, a label shared by all nodes that chains of equal ``via`` values connect.
 
-    Each value is reduced to a star around its lowest node, never to all pairs. The graph is then
-    contracted, in a number of steps that grows with the logarithm of its size, until no more than
-    ``TASK_ROWS`` edges are left to merge in a task.
+    Each value is reduced to a star around its lowest node, never to all pairs.
 
     Args:
         memberships: A table with a bigint column ``node`` and a column ``via``.
@@ -89,19 +128,8 @@ def with_component(memberships: DataFrame, node: str, via: str, scope: str = "''
     """
     rows = memberships.withColumn("scope", F.expr(scope))
     hubs = rows.groupBy("scope", via).agg(F.min(node).alias("other"))
-    stars = rows.join(hubs, ["scope", via]).selectExpr("scope", f"{node} AS node", "other")
-    edges = _store_edges(stars)
-    renamings = []
-    while edges.count() > TASK_ROWS.of(edges):
-        renaming, renamed = _contract(edges, seed=len(renamings))
-        edges = _store_edges(renamed)
-        renamings.append(renaming)
-
-    label_ddl = "scope string, node bigint, label bigint"
-    labels = solve_groups(edges, ["scope"], _merge_connected, label_ddl)
-    for renaming in reversed(renamings):
-        followed = renaming.join(labels.toDF("scope", "label", "final"), ["scope", "label"], "left")
-        labels = followed.selectExpr("scope", "node", "coalesce(final, label) AS label")
+    stars = join_summary(rows, hubs, ["scope", via]).selectExpr("scope", f"{node} AS node", "other")
+    labels = component_labels(stars.where("node <> other"))
     labelled = rows.join(labels.toDF("scope", node, "label"), ["scope", node], "left")
     return labelled.selectExpr(*memberships.columns, f"coalesce(label, {node}) AS component")
 

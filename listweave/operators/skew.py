@@ -12,11 +12,23 @@ from pyspark.sql import functions as F
 from listweave.execution import task_count
 from listweave.limits import BUSY_FACTS, TILE_ROWS
 from listweave.operators.ranking import Order, best_per_key
-from listweave.workspace import materialize_if_any
+from listweave.workspace import materialize, materialize_if_any
 
 _BANDS_PER_TASK = 4
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same key, such that a frequent key can be split.
+
+    Adaptive execution splits a skewed join only if both sides have a shuffle of their own. An
+    aggregate is already partitioned by its key and gets none, unless it is stored first.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(materialize(summary, "summary"), keys, how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join of two frames of distinct rows, with frequent keys spread over many tasks.
 
