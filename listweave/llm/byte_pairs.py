@@ -16,7 +16,7 @@ import tiktoken
 # The byte-level split pattern, without its look-ahead at the end of white space.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 # The characters with Unicode's White_Space property.
-_SPACE = r"[\t-\r \x85\xa0  -     　]"
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _SPACE_RUN = re.compile(f"{_SPACE}{_SPACE}+")
 
 

@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 from functools import reduce
-from html.parser import HTMLParser
+from html import unescape
 from operator import or_
 from typing import NamedTuple
 
@@ -38,8 +38,7 @@ HEADER = _ROLE_BIT["header"]
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = set(
-    "audio button canvas iframe noembed noframes noscript object script select style svg template "
-    "textarea title video".split()
+    "audio button canvas iframe noembed noframes noscript object select svg template video".split()
 )
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements that a start tag ends. Besides, every block tag ends a paragraph.
@@ -51,11 +50,24 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 } | dict.fromkeys(_HEADINGS, _HEADINGS)
-_NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop"}
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
-Attributes = list[tuple[str, str | None]]
+# Markup that is never closed runs to the end of the page, as in a browser, so nothing is rescanned.
+_MARKUP = re.compile(
+    r"""<(?: (?P<slash>/?) (?P<tag>[A-Za-z][^\s/>]*+)
+             (?P<attributes>(?: [^>=]++ | =\s*+"[^"]*+"? | =\s*+'[^']*+'? | = )*+) >?
+           | !(?=--) .*? (?:--!?>|\Z)
+           | [!?/] [^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*|'[^']*|\S*))?["']?""")
+_RAW_TEXT_END = {
+    tag: re.compile(rf"(?i)</{tag}[\s/>]") for tag in ("script", "style", "textarea", "title")
+}
+# Python refuses to read a number of thousands of digits, which is no character anyway.
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 class Element:
@@ -93,21 +105,23 @@ class _Open(NamedTuple):
     silent: bool
 
 
-def _role_bits(attributes: Attributes) -> int:
-    names = " ".join(value for name, value in attributes if value and name in _NAMING_ATTRIBUTES)
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): value for name, value in _ATTRIBUTE.findall(written)}
+
+
+def _role_bits(attributes: dict[str, str]) -> int:
+    names = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
     return reduce(or_, (_ROLE_OF_WORD.get(w.lower(), 0) for w in _NAME_WORD.findall(names)), 0)
 
 
-def _is_hidden(attributes: Attributes) -> bool:
-    values = dict(attributes)
-    return "hidden" in values or _INVISIBLE.search(values.get("style") or "") is not None
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")) is not None
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Follows the open elements as a browser would, also where end tags are missing or stray."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Open("", Element("", 0, None, 0), False, False)]
         self._places: dict[str, list[int]] = defaultdict(list, {"": [0]})
@@ -129,12 +143,12 @@ class _BlockReader(HTMLParser):
                 closed.element.stop = len(self.blocks)
                 self._shared_depth = min(self._shared_depth, closed.element.depth - 1)
 
-    def handle_starttag(self, tag: str, attrs: Attributes) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
             if tag == "hr":
                 self._end_block()
             elif tag == "br":
-                self.handle_data(" ")
+                self.add_text(" ")
             return
         is_block = tag in _TAG_BIT
         if is_block:
@@ -142,21 +156,21 @@ class _BlockReader(HTMLParser):
                 self._end_block()
             ended = _ENDED_BY.get(tag, ())
             while (inner := self._open[-1].element.tag) == "p" or inner in ended:
-                self.handle_endtag(inner)
+                self.end_tag(inner)
         elif tag == "a":
-            self.handle_endtag("a")
+            self.end_tag("a")
         _, element, linked, silent = self._open[-1]
         if is_block:
             # The classes of the body describe the whole layout, not a part of the page.
-            named = _role_bits(attrs) if attrs and tag != "body" else 0
+            named = _role_bits(attributes) if attributes and tag != "body" else 0
             marks = _TAG_BIT[tag] | _ROLE_OF_TAG.get(tag, 0) | named
             element = Element(tag, marks, element, len(self.blocks))
-        linked = linked or (tag == "a" and any(name == "href" for name, _ in attrs))
-        silent = silent or tag in _SILENT or _is_hidden(attrs)
+        linked = linked or (tag == "a" and "href" in attributes)
+        silent = silent or tag in _SILENT or _is_hidden(attributes)
         self._places[tag].append(len(self._open))
         self._open.append(_Open(tag, element, linked, silent))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _HEADINGS and self._open[-1].element.tag in _HEADINGS:
             tag = self._open[-1].element.tag
         if tag == "body" or not self._places.get(tag):
@@ -167,21 +181,33 @@ class _BlockReader(HTMLParser):
         if tag in _TAG_BIT or tag in _SILENT or self._open[place].element is self._open[-1].element:
             self._close_from(place)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].silent:
-            self._parts.append(data)
-            self._linked += len(data.strip()) if self._open[-1].linked else 0
+    def add_text(self, written: str) -> None:
+        if written and not self._open[-1].silent:
+            text = unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", written))
+            self._parts.append(text)
+            self._linked += len(text.strip()) if self._open[-1].linked else 0
 
     def close(self) -> None:
-        super().close()
         self._end_block()
         self._close_from(0)
 
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, with references decoded and white space made single spaces."""
-    reader = _BlockReader()
-    # Python refuses to read a number of thousands of digits, which is no character anyway.
-    reader.feed(re.sub("&#[0-9]{100,};?", "�", html))
+    reader, at = _BlockReader(), 0
+    while markup := _MARKUP.search(html, at):
+        reader.add_text(html[at : markup.start()])
+        at, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+        if markup["slash"]:
+            reader.end_tag(tag)
+        elif tag and (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
+            reader.start_tag(tag, {})
+            reader.end_tag(tag)
+        elif tag in _RAW_TEXT_END:
+            end = _RAW_TEXT_END[tag].search(html, at)
+            at = end.start() if end else len(html)
+        elif tag:
+            reader.start_tag(tag, _attributes(attributes))
+    reader.add_text(html[at:])
     reader.close()
     return reader.blocks

@@ -7,11 +7,13 @@ corpus's words set in random layouts.
 """
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from io import BytesIO
 from itertools import chain, compress
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from listweave.llm.learning import Weights
 from listweave.llm.page_layouts import compose_page
 from listweave.llm.recurrent import Pass, train_labeller
 
+Example = tuple[str, set[str]]
+
 _MAX_TRAINING_BYTES, _MAX_TRAINING_BLOCKS, _WORDS_PER_PAGE = 200_000, 200, 500
 
 
@@ -45,12 +49,25 @@ def declared_article(blocks: Sequence[Block]) -> list[bool] | None:
     return [at in inside and is_main(block.element) for at, block in enumerate(blocks)]
 
 
+def _training_sequences(
+    sample: Sequence[str], examples: Sequence[Example], composed_pages: int, seed: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    words, chance = [], random.Random(seed)
+    for blocks in map(read_blocks, sample):
+        words += " ".join(block.text for block in blocks).split()[:_WORDS_PER_PAGE]
+        if len(blocks) <= _MAX_TRAINING_BLOCKS and (labels := declared_article(blocks)):
+            yield block_features(blocks), np.array(labels)
+    for page, main in chain(examples, (compose_page(words, chance) for _ in range(composed_pages))):
+        if blocks := read_blocks(page):
+            yield block_features(blocks), np.array([block.text in main for block in blocks])
+
+
 def learn_block_labeller(
     pages: DataFrame,
     html: str = "html",
     sample_pages: int = 200,
     composed_pages: int = 2000,
-    examples: Iterable[tuple[str, set[str]]] = (),
+    examples: Sequence[Example] = (),
     seed: int = 0,
 ) -> Weights:
     """Train the labeller. It also works without pages, on composed ones alone.
@@ -61,18 +78,18 @@ def learn_block_labeller(
         composed_pages: How many pages to compose from the words of the sample.
         examples: Hand-labelled pages, if there are any: their HTML and their main blocks' texts.
     """
+
+    # In a task NumPy keeps to one thread. More would only get in each other's way at this size.
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sequences = _training_sequences(batch[0][0].as_py(), examples, composed_pages, seed)
+            np.savez(saved := BytesIO(), **train_labeller(list(sequences), seed=seed))
+            yield pa.record_batch({"weights": [saved.getvalue()]})
+
     small = pages.select(F.when(F.octet_length(html) <= _MAX_TRAINING_BYTES, F.col(html)))
-    sample = bounded_sample(small.toDF("html"), sample_pages).collect()
-    sequences, words = [], []
-    for blocks in (read_blocks(row.html or "") for row in sample):
-        words += " ".join(block.text for block in blocks).split()[:_WORDS_PER_PAGE]
-        if len(blocks) <= _MAX_TRAINING_BLOCKS and (labels := declared_article(blocks)):
-            sequences.append((block_features(blocks), np.array(labels)))
-    chance = random.Random(seed)
-    for page, main in chain(examples, (compose_page(words, chance) for _ in range(composed_pages))):
-        if blocks := read_blocks(page):
-            sequences.append((block_features(blocks), np.array([b.text in main for b in blocks])))
-    return train_labeller(sequences, seed=seed)
+    sample = bounded_sample(small.toDF("html"), sample_pages)
+    trained = sample.agg(F.sort_array(F.collect_list("html"))).mapInArrow(train, "weights binary")
+    return dict(np.load(BytesIO(trained.first().weights)))
 
 
 def main_texts(pages: Sequence[str], weights: Weights) -> list[str]:

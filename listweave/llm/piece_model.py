@@ -10,14 +10,8 @@ from typing import Any
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _TYPE = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _BEGIN_ID, _END_ID, _UNKNOWN_TEXT = (
-    3,
-    24,
-    35,
-    41,
-    42,
-    44,
-)
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 41, 42, 44
 _CHARACTER_MAP, _LEADING_SPACE, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _MERGE_TYPE = 2
 

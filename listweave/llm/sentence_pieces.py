@@ -29,7 +29,7 @@ _CACHE_ENTRIES = 1 << 18
 # While decoding, lone surrogates stand for control pieces and for bytes above 127.
 _CONTROL_MARK = "\ud800"
 _LOOSE_BYTES = re.compile("[\udc80-\udcff][\udc80-\udcff]*")
-_REPLACE_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_REPLACE_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 def _packed(index: int) -> bytes:
