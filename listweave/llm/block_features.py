@@ -10,7 +10,7 @@ from listweave.llm.html_blocks import MARKS, Block, Element
 
 _MARK_BYTES = (MARKS + 7) // 8
 _WORD_BUCKETS = 64
-_MEASURES = 14
+_MEASURES = 21
 _SENTENCE_ENDS = (".", "!", "?", "。", '."', ".”")
 
 FEATURES = 2 * 8 * _MARK_BYTES + _WORD_BUCKETS + _MEASURES
@@ -52,6 +52,13 @@ def _measures(blocks: Sequence[Block], words: np.ndarray) -> np.ndarray:
     def holds(element: Element | None, at: int) -> bool:
         return element is not None and element.first <= at < element.stop
 
+    containers = {*held, *(container.parent for container in held)}
+    alike = Counter((container.parent, container.style) for container in containers)
+
+    def repeats(element: Element) -> float:
+        return min(alike[element.parent, element.style] - 1, 4) / 2
+
+    headline_box = blocks[headline].element.parent if headings else None
     sizes = (np.log1p(words) / 4).clip(max=1.5).tolist()
     return np.array(
         [
@@ -66,7 +73,14 @@ def _measures(blocks: Sequence[Block], words: np.ndarray) -> np.ndarray:
                 share(element.parent),
                 share(element.parent.parent),
                 share(element.furniture),
+                min(element.parent.stop - element.parent.first, 12) / 6,
+                repeats(element.parent),
+                repeats(element.parent.parent),
                 holds(densest, at),
+                not headings,
+                at >= headline,
+                holds(headline_box, at),
+                holds(element.parent.parent, headline),
                 holds(element.parent, headline),
                 holds(element.furniture, headline),
                 holds(element.furniture, densest.first) and holds(element.furniture, headline),

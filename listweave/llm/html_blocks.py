@@ -5,7 +5,7 @@ from collections import defaultdict
 from functools import reduce
 from html import unescape
 from operator import or_
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 BLOCK_TAGS = (
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -17,10 +17,10 @@ BLOCK_TAGS = (
 # ARIA roles that hint at it. All roles but the first are page furniture.
 ROLES = {
     "content": ("article", "article articlebody content entry main post prose story text"),
-    "menu": ("nav", "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags"),
+    "menu": ("nav", "breadcrumb breadcrumbs crumbs menu nav navbar navigation pagination tags"),
     "header": ("header", "banner branding header logo masthead topbar"),
-    "footer": ("footer", "colophon contentinfo copyright foot footer legal"),
-    "sidebar": ("aside", "aside complementary popular recommended related side sidebar widget"),
+    "footer": ("footer", "colophon contentinfo copyright foot footer imprint legal"),
+    "sidebar": ("aside", "aside complementary popular rail related side sidebar teaser widget"),
     "notice": ("dialog", "alert consent cookie cookies disclaimer gdpr modal notice popup"),
     "advert": (None, "ad ads adsbygoogle advert advertisement promo sponsor sponsored"),
     "form": ("form", "login newsletter search signup subscribe"),
@@ -74,13 +74,14 @@ class Element:
     """A block element, which holds the page's blocks from ``first`` up to ``stop``.
 
     ``marks`` has a bit for its tag and for each of its roles, and ``path`` adds its ancestors'
-    bits. ``furniture`` is the nearest of them all that has a furniture role.
+    bits. ``furniture`` is the nearest of them all that has a furniture role. ``style`` is its
+    tag with its class names, whatever they mean.
     """
 
-    __slots__ = ("tag", "parent", "depth", "marks", "path", "furniture", "first", "stop")
+    __slots__ = ("tag", "style", "parent", "depth", "marks", "path", "furniture", "first", "stop")
 
-    def __init__(self, tag: str, marks: int, parent: "Element | None", first: int) -> None:
-        self.tag, self.marks, self.first, self.stop = tag, marks, first, first
+    def __init__(self, tag: str, style: str, marks: int, parent: Self | None, first: int) -> None:
+        self.tag, self.style, self.marks, self.first, self.stop = tag, style, marks, first, first
         self.parent = parent or self
         self.depth = parent.depth + 1 if parent else 0
         self.path = marks | (parent.path if parent else 0)
@@ -123,7 +124,7 @@ class _BlockReader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Open("", Element("", 0, None, 0), False, False)]
+        self._open = [_Open("", Element("", "", 0, None, 0), False, False)]
         self._places: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._parts: list[str] = []
         self._linked = self._shared_depth = 0
@@ -164,7 +165,8 @@ class _BlockReader:
             # The classes of the body describe the whole layout, not a part of the page.
             named = _role_bits(attributes) if attributes and tag != "body" else 0
             marks = _TAG_BIT[tag] | _ROLE_OF_TAG.get(tag, 0) | named
-            element = Element(tag, marks, element, len(self.blocks))
+            style = tag + attributes.get("class", "")
+            element = Element(tag, style, marks, element, len(self.blocks))
         linked = linked or (tag == "a" and "href" in attributes)
         silent = silent or tag in _SILENT or _is_hidden(attributes)
         self._places[tag].append(len(self._open))

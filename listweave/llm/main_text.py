@@ -66,7 +66,7 @@ def learn_block_labeller(
     pages: DataFrame,
     html: str = "html",
     sample_pages: int = 200,
-    composed_pages: int = 2000,
+    composed_pages: int = 4000,
     examples: Sequence[Example] = (),
     seed: int = 0,
 ) -> Weights:

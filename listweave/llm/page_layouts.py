@@ -36,6 +36,7 @@ class _Composer:
             [(1, 1), (1, 1), (1, 0.3), (0.5, 0.7), (0, 1), (0, 0.6), (0, 0), (0, 0)]
         )
         self._paragraph_tag = "div" if chance.random() < 0.12 else "p"
+        self._minified = chance.random() < 0.6
         self.main: set[str] = set()
 
     def _maybe(self, probability: float, make: Callable[[], str]) -> str:
@@ -67,6 +68,9 @@ class _Composer:
         items = self._some(2, 6, lambda: f"<{item}>{self._link(most_words)}</{item}>")
         return f"<ul>{items}</ul>" if item == "li" else items
 
+    def _meaningless_class(self) -> str:
+        return f' class="c{self._chance.randrange(1000)}"' if self._minified else ""
+
     def _box(self, role: str, inner: str, declared: bool = False) -> str:
         """Wrap a part; ``declared`` ones would pass for the article if nothing named them."""
         tag, names = ROLES[role]
@@ -79,7 +83,7 @@ class _Composer:
             if inner.startswith("<span>") and self._chance.random() < 0.2:
                 tag = "p"
             return f'<{tag} class="{self._chance.choice(names.split())}">{inner}</{tag}>'
-        return f"<{tag}>{inner}</{tag}>"
+        return f"<{tag}{self._meaningless_class()}>{inner}</{tag}>"
 
     def _menu(self) -> str:
         return self._box("menu", self._links(2))
@@ -127,7 +131,8 @@ class _Composer:
     def _comments(self, declared: bool = False) -> str:
         tag = self._chance.choice(["div", "div", "li", "article" if self._tagged else "div"])
         byline = self._chance.choice(["", "div", "p", "h4", "b", "b"])
-        name = ' class="comment"' if self._chance.random() < 0.8 * self._named else ""
+        named = self._chance.random() < 0.8 * self._named
+        name = ' class="comment"' if named else self._meaningless_class()
         body = self._chance.choice(["<p>{}</p>"] * 3 + ["{}", '<div class="text"><p>{}</p></div>'])
 
         def comment() -> str:
@@ -205,7 +210,7 @@ class _Composer:
         busy = self._chance.choice([0.0, 0.25, 0.25, 0.5, 0.5, 0.5, 0.8, 0.8])
         column = (
             self._any_of(busy / 3, self._menu, self._advert)
-            + self._maybe(0.97, self._article)
+            + self._maybe(0.96 if self._named == 1 else 1, self._article)
             + self._any_of(busy / 2, self._share, self._sidebar, self._advert, self._form)
             + self._maybe(busy, self._comments)
         )

@@ -113,15 +113,16 @@ class Pass:
 
 def train_labeller(
     sequences: Sequence[tuple[np.ndarray, np.ndarray]],
-    width: int = 32,
-    steps: int = 600,
+    width: int = 48,
+    steps: int = 1000,
     batch_size: int = 16,
+    rate: float = 0.01,
     seed: int = 0,
 ) -> Weights:
     """Fit weights to pairs of a sequence's item vectors and their labels, 0 or 1."""
     chance = np.random.default_rng(seed)
     weights = initial_weights(sequences[0][0].shape[1], width, chance)
-    optimizer = Adam(weights, 0.02, steps)
+    optimizer = Adam(weights, rate, steps)
     for chosen in chance.integers(len(sequences), size=(steps, batch_size)):
         items, labels = zip(*(sequences[number] for number in chosen), strict=True)
         run = Pass(weights, np.concatenate(items), list(map(len, items)))
