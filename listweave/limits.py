@@ -22,7 +22,7 @@ class Limit:
 
 
 BUCKET_TEXTS = Limit("spark.listweave.bucketTexts", 2000)
-"""About the most texts that an edit index keeps under one key."""
+"""About the most texts under one key of an edit index before the key gets a detour."""
 
 BROADCAST_BYTES = Limit("spark.listweave.broadcastBytes", 64 * 1024 * 1024)
 """The largest measured part of an edit join that is broadcast or held in one hash table."""

@@ -6,29 +6,39 @@ probe asks for the few substrings that could be such a segment, and only texts t
 key are compared: first by a 64-bit sketch, and the few that pass by their edit distance.
 
 Names share segments such as " trading ltd", and the pairs under such a key would grow with the
-square of the data. But two texts within k edits are still within k edits once their common
-segment is cut out of both. The texts of a crowded key are therefore filed again under the
-segments of what remains of them, until no key is crowded. Each probe key then meets a bounded
-number of texts, and no pair is lost.
+square of the data. A crowded key therefore has a *detour* to the window of a dozen characters in
+which its texts differ most. If two texts are within k edits, their windows at any one position
+become equal by deleting k characters from each. So the key's texts are filed under those
+deletions instead (Bocek, Hunt and Stiller, 2007). No pair is lost, and the number of keys doesn't
+depend on the length of the texts.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import combinations
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel, spread, task_count
 from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS
 from listweave.operators.frames import union_all
-from listweave.workspace import materialize
+from listweave.workspace import materialize, materialize_if_any
 
+ENTRY_DDL = "_sketch bigint, _key bigint, _by_window boolean"
+DETOUR_DDL = "_key bigint, _start int"
+
+_DETOUR_LEVELS = 2
 _BYTES_PER_FIELD = 16
 _SKETCH_BITS_PER_EDIT = 4
-
+# Windows begin at, and their variety is measured in, cells of this many characters.
+_CELL = 3
+_MOST_DELETIONS = 100
 # Key sizes are estimated from a share of the texts in which a key at the limit is seen this often.
 _SIGHTINGS_AT_LIMIT = 100
-# A further level costs a pass over all texts, so it also relieves keys of this part of the limit.
-_WORTH_REFILING = 0.1
 
 
 def _sketch(text: str) -> str:
@@ -42,100 +52,189 @@ def _sketch(text: str) -> str:
     return f"coalesce(aggregate(sequence(1, length({text})), 0L, {flip}), 0L)"
 
 
-class _Filing:
-    """One side of the join: its texts under their segment keys, in one or more levels.
+def _row_bytes(texts: DataFrame, column: str, keys_per_text: int = 1) -> DataFrame:
+    fields = _BYTES_PER_FIELD * len(texts.columns)
+    return texts.selectExpr(f"(octet_length({column}) + {fields}) * {keys_per_text}L AS bytes")
 
-    Args:
-        texts: The rows of this side.
-        column: Their text column.
-        block: The columns that go into every key.
+
+@dataclass(frozen=True)
+class Entries:
+    """One side of the join.
+
+    Attributes:
+        rows: The texts, once for each of their keys, with the columns of ``ENTRY_DDL``.
+        column: The text column.
+        sizes: Rows whose ``bytes`` add up to at least the size of ``rows``.
+    """
+
+    rows: DataFrame
+    column: str
+    sizes: DataFrame
+
+    @classmethod
+    def from_table(cls, rows: DataFrame, column: str) -> Self:
+        """Entries that were stored earlier."""
+        return cls(rows, column, _row_bytes(rows, column))
+
+    @cached_property
+    def max_bytes(self) -> int:
+        """A measured bound on the size; the planner would count each text only once."""
+        return self.sizes.agg(F.sum("bytes")).first()[0] or 0
+
+
+@dataclass(frozen=True)
+class EditKeys:
+    """How both sides of a join turn their texts into keys.
+
+    Attributes:
         max_edits: The edit limit of the join.
-        slack: How far a segment may have moved; 0 for indexed texts, the edit limit for probes.
+        block: The columns that go into every key.
+        detours: A ``DETOUR_DDL`` table of crowded segment keys, and one of window keys that are
+            still crowded. Whatever they hold, they affect only the speed of the join.
     """
 
-    def __init__(
-        self, texts: DataFrame, column: str, block: Sequence[str], max_edits: int, slack: int
-    ) -> None:
-        self._column, self._carried = column, texts.columns
-        self._parts, self._slack = max_edits + 1, slack
-        # Some segment i is intact with at most i edits before it and k - i after it. Counted from
-        # the nearer end of the text, it has moved by no more than the smaller of the two.
-        reaches = [min(segment, max_edits - segment, slack) for segment in range(self._parts)]
-        self._placements = [
-            (segment, shift)
-            for segment, reach in enumerate(reaches)
-            for shift in range(-reach, reach + 1)
-        ]
-        block_key = f"xxhash64({', '.join(['0', *block])})"
-        self._levels = [texts.selectExpr("*", f"{block_key} AS _key", f"{column} AS _rest")]
-        self.crowded_keys: list[DataFrame] = []
-
-    def find_crowded_keys(self) -> DataFrame | None:
-        """The fullest keys of the last level, or None if none of them holds too many texts.
-
-        Which keys are filed again affects only the speed of the join, so sizes are estimated.
-        """
-        texts = self._levels[-1]
+    max_edits: int
+    block: tuple[str, ...] = ()
+    detours: tuple[DataFrame, ...] = ()
+
+    def fitted_to(self, texts: DataFrame, column: str) -> Self:
+        """These keys with detours around those that a sample of ``texts`` shows to be crowded."""
         share = min(1.0, _SIGHTINGS_AT_LIMIT / BUCKET_TEXTS.of(texts))
-        limit = share * BUCKET_TEXTS.of(texts)
-        seen = self._under_segments(texts.sample(share, seed=0)).where("_width > 0")
-        sizes = seen.groupBy("_key").count()
-        if sizes.where(f"count > {limit}").isEmpty():
-            return None
-        fullest = sizes.where(f"count > {limit * _WORTH_REFILING}")
-        return materialize(fullest.select("_key"), "crowded-segments")
-
-    def refile(self, keys: DataFrame) -> None:
-        """Move the texts under these keys of the last level to a new level."""
-        moved = self._under_segments(self._levels[-1]).join(keys, "_key", "semi")
-        self._levels.append(materialize(moved.drop("_width"), "refiled-texts"))
-        self.crowded_keys.append(keys)
-
-    def entries(self, sketch: str) -> DataFrame:
-        """Every row with each of its final keys, and its text's sketch in the column ``sketch``."""
-        sketched = f"{_sketch(self._column)} AS {sketch}"
-        levels = (spread(level).selectExpr("*", sketched) for level in self._levels)
-        *upper, last = map(self._under_segments, levels)
-        settled = (
-            filed.join(keys, "_key", "anti")
-            for filed, keys in zip(upper, self.crowded_keys, strict=True)
-        )
-        return union_all([*settled, last]).drop("_rest", "_width")
+        is_crowded = f"count > {share * BUCKET_TEXTS.of(texts)}"
+        seen, detours = self._under_segments(texts.sample(share, seed=0), column, slack=0), []
+        for level in range(_DETOUR_LEVELS):
+            crowded = materialize_if_any(seen.groupBy("_key").count().where(is_crowded), "crowded")
+            if crowded is None:
+                break
+            windows = self._most_varied_windows(seen.join(crowded, "_key", "semi"), column)
+            detours.append(materialize(windows, "detours"))
+            moved = seen.join(detours[-1], "_key").drop("_key").distinct()
+            seen = self._under_deletions(moved, column, level)
+        return replace(self, detours=tuple(detours))
 
-    def max_bytes(self) -> int:
-        """An upper bound on the size of the ``entries``, from an exact count of the texts."""
-        widths = 3 if self._slack else 1
-        row_bytes = f"octet_length({self._column}) + {_BYTES_PER_FIELD * len(self._carried)}"
-        total = union_all(self._levels).selectExpr(f"sum({row_bytes})").first()[0] or 0
-        return total * widths * len(self._placements)
+    def index_entries(self, texts: DataFrame, column: str) -> Entries:
+        """File texts so that probes can find them."""
+        return self._entries(texts, column, slack=0)
+
+    def probe_entries(self, texts: DataFrame, column: str) -> Entries:
+        """The keys under which each text's partners can be filed."""
+        return self._entries(texts, column, slack=self.max_edits)
+
+    def _entries(self, texts: DataFrame, column: str, slack: int) -> Entries:
+        sketched = spread(texts).selectExpr("*", f"{_sketch(column)} AS _sketch")
+        keyed, settled = self._under_segments(sketched, column, slack), []
+        sizes = [_row_bytes(texts, column, len(self._placements(slack)) * (3 if slack else 1))]
+        for level, detours in enumerate(self.detours):
+            settled.append(keyed.join(detours, "_key", "anti"))
+            moved = materialize(keyed.join(detours, "_key").drop("_key").distinct(), "moved-texts")
+            keyed = self._under_deletions(spread(moved), column, level)
+            sizes.append(_row_bytes(moved, column, math.comb(self._window, self.max_edits)))
+        return Entries(union_all([*settled, keyed]).drop("_segment_key"), column, union_all(sizes))
 
-    def _under_segments(self, texts: DataFrame) -> DataFrame:
-        """One row per placement, with the segment hashed into ``_key`` and cut out of ``_rest``.
+    @property
+    def _window(self) -> int:
+        edits = self.max_edits
+        widths = range(_CELL * (edits // _CELL + 1), _CELL * (edits // _CELL + 6), _CELL)
+        return max((w for w in widths if math.comb(w, edits) <= _MOST_DELETIONS), default=widths[0])
+
+    def _placements(self, slack: int) -> list[tuple[int, int]]:
+        """Each segment with each distance by which it may have moved, which is at most ``slack``.
+
+        Some segment i is intact with at most i edits before it and k - i after it. Counted from
+        the nearer end of the text, it has moved by no more than the smaller of the two.
+        """
+        reaches = (min(i, self.max_edits - i, slack) for i in range(self.max_edits + 1))
+        return [(i, shift) for i, reach in enumerate(reaches) for shift in range(-reach, reach + 1)]
+
+    def _under_segments(self, texts: DataFrame, column: str, slack: int) -> DataFrame:
+        """One row per placement, with its segment hashed into ``_key``.
 
         A text's segments are equally wide, and a probe tries every width that a partner can have.
         A text too short to be cut has one empty segment.
         """
-        parts, slack = self._parts, self._slack
+        parts = self.max_edits + 1
         narrowest, widest = (f"int((_length {sign} {slack}) / {parts})" for sign in "-+")
-        placements = ", ".join(f"struct{placement}" for placement in self._placements)
+        placements = ", ".join(f"struct{placement}" for placement in self._placements(slack))
         leftover = f"if(2 * _segment < {parts}, 0, _length - {parts} * _width)"
         start = f"_segment * _width + _shift + {leftover}"
+        hashed = [*self.block, "_width", "_segment", f"substr({column}, {start} + 1, _width)"]
         return (
-            texts.selectExpr("*", "length(_rest) AS _length")
+            texts.selectExpr("*", f"length({column}) AS _length")
             .selectExpr("*", f"explode(sequence({narrowest}, {widest})) AS _width")
             .selectExpr("*", f"inline(array({placements})) AS (_segment, _shift)")
             .where(f"{start} BETWEEN 0 AND _length - _width AND (_width > 0 OR _segment = 0)")
-            .selectExpr(
-                *(name for name in texts.columns if name not in ("_key", "_rest")),
-                f"xxhash64(_key, _width, _segment, substr(_rest, {start} + 1, _width)) AS _key",
-                f"overlay(_rest, '', {start} + 1, _width) AS _rest",
-                "_width",
-            )
+            .selectExpr(*texts.columns, f"xxhash64({', '.join(hashed)}) AS _key")
+            .selectExpr("*", "_key AS _segment_key", "false AS _by_window")
+        )
+
+    def _under_deletions(self, moved: DataFrame, column: str, level: int) -> DataFrame:
+        """One row for each text that k deletions leave of the window from ``_start`` on."""
+        width = self._window
+        choices = combinations(range(width, 0, -1), self.max_edits)
+        places = ", ".join(f"array({', '.join(map(str, choice))})" for choice in choices)
+        left = "aggregate(places, _window, (kept, at) -> overlay(kept, '', int(at), 1))"
+        key = f"xxhash64(_segment_key, {level}, _start, {left})"
+        window = f"rpad(substr({column}, _start + 1, {width}), {width})"
+        keys = f"explode(array_distinct(transform(array({places}), places -> {key})))"
+        return (
+            moved.withColumns({"_window": F.expr(window), "_by_window": F.lit(True)})
+            .withColumn("_key", F.expr(keys))
+            .drop("_start", "_window")
+        )
+
+    def _most_varied_windows(self, keyed: DataFrame, column: str) -> DataFrame:
+        """For each key, where two of its texts are least likely to agree, if that is worthwhile."""
+        cells = f"explode(sequence(0, length({column}), {_CELL})) AS _start"
+        window = Window.partitionBy("_key").orderBy("_start").rangeBetween(0, self._window - 1)
+        return (
+            keyed.selectExpr("_key", column, cells)
+            .groupBy("_key", "_start", F.expr(f"substr({column}, _start + 1, {_CELL})"))
+            .count()
+            .groupBy("_key", "_start")
+            .agg(F.expr("2 * ln(sum(count)) - ln(sum(pow(count, 2))) AS entropy"))
+            .withColumn("entropy", F.sum("entropy").over(window))
+            .where(f"entropy > ln({math.comb(self._window, self.max_edits)})")
+            .groupBy("_key")
+            .agg(F.expr("max_by(_start, struct(entropy, _start)) AS _start"))
         )
 
 
+def _meet(asked: Entries, indexed: Entries, index_first: bool) -> DataFrame:
+    """Join by measured sizes: broadcast the smaller side if it fits, and otherwise shuffle."""
+    probes = asked.rows.withColumnRenamed("_sketch", "_probe_sketch")
+    # The block is part of every key, and a single number is the fastest key to join on.
+    probes = probes.drop(*(name for name in indexed.rows.columns if name != "_key"))
+    room = BROADCAST_BYTES.of(probes)
+    if indexed.max_bytes <= room and (index_first or indexed.max_bytes <= asked.max_bytes):
+        return probes.join(F.broadcast(indexed.rows), "_key")
+    if asked.max_bytes <= room:
+        return F.broadcast(probes).join(indexed.rows, "_key")
+    partitions_fit = indexed.max_bytes <= room * task_count(probes)
+    return probes.join(indexed.rows.hint("shuffle_hash" if partitions_fit else "merge"), "_key")
+
+
+def close_pairs(
+    asked: Entries, indexed: Entries, max_edits: int, distance: str, index_first: bool = False
+) -> DataFrame:
+    """Each pair of rows within ``max_edits`` once, with its ``distance``.
+
+    Args:
+        index_first: Broadcast an index that fits without measuring the probes.
+    """
+    edits = f"levenshtein({asked.column}, {indexed.column}, {max_edits})"
+    # Similar windows share many deletions, so their pairs are verified after repeats are dropped.
+    return (
+        _meet(asked, indexed, index_first)
+        .where(f"bit_count(_probe_sketch ^ _sketch) <= {_SKETCH_BITS_PER_EDIT * max_edits}")
+        .where(f"_by_window OR {edits} >= 0")
+        .drop("_key", "_probe_sketch", "_sketch", "_by_window")
+        .distinct()
+        .selectExpr("*", f"explode(array_remove(array({edits}), -1)) AS {distance}")
+    )
+
+
 class EditIndex:
-    """Texts prepared once for any number of lookups by edit distance.
+    """Texts prepared for lookups by edit distance.
 
     Args:
         texts: A table with one row per distinct ``block`` and text. Other columns, which should
@@ -143,50 +242,31 @@ class EditIndex:
         column: The text column. Null texts pair with nothing.
         max_edits: The largest distance that a lookup returns.
         block: Columns that must be equal in both rows of a pair.
+        stored: Whether to store the entries, which pays from the second lookup on.
     """
 
     def __init__(
-        self, texts: DataFrame, column: str, max_edits: int, block: Sequence[str] = ()
+        self,
+        texts: DataFrame,
+        column: str,
+        max_edits: int,
+        block: Sequence[str] = (),
+        stored: bool = False,
     ) -> None:
-        self._column, self._max_edits, self._block = column, max_edits, list(block)
-        self._filing = _Filing(texts, column, block, max_edits, slack=0)
-        while True:
-            keys, self._max_bytes = in_parallel(
-                texts.sparkSession, self._filing.find_crowded_keys, self._filing.max_bytes
-            )
-            if keys is None:
-                break
-            self._filing.refile(keys)
+        plain = EditKeys(max_edits, tuple(block))
+        entries = plain.index_entries(texts, column)
+        self.keys, _ = in_parallel(
+            texts.sparkSession, lambda: plain.fitted_to(texts, column), lambda: entries.max_bytes
+        )
+        self.entries = self.keys.index_entries(texts, column) if self.keys.detours else entries
+        if stored:
+            self.entries = Entries.from_table(materialize(self.entries.rows, "entries"), column)
+        self._is_plain = self.entries is entries
 
     def lookup(self, probes: DataFrame, column: str, distance: str = "name_distance") -> DataFrame:
         """Pair each row of the table ``probes`` with every indexed row within the edit limit.
 
         The result has the columns of both sides, which share only the block, and ``distance``.
         """
-        limit = self._max_edits
-        asking = _Filing(probes, column, self._block, limit, slack=limit)
-        for keys in self._filing.crowded_keys:
-            asking.refile(keys)
-
-        differing_bits = "bit_count(_probe_sketch ^ _indexed_sketch)"
-        edits = f"levenshtein({column}, {self._column}, {limit})"
-        return (
-            self._meet(asking)
-            .where(f"{differing_bits} <= {_SKETCH_BITS_PER_EDIT * limit} AND {edits} >= 0")
-            .drop("_key", "_probe_sketch", "_indexed_sketch")
-            .distinct()
-            .selectExpr("*", f"{edits} AS {distance}")
-        )
-
-    def _meet(self, asking: _Filing) -> DataFrame:
-        """Join by measured sizes; the planner would size both sides as if a text had one key."""
-        # The block is part of every key, and a single number is the fastest key to join on.
-        asked = asking.entries("_probe_sketch").drop(*self._block)
-        entries = self._filing.entries("_indexed_sketch")
-        room = BROADCAST_BYTES.of(asked)
-        if self._max_bytes <= room:
-            return asked.join(F.broadcast(entries), "_key")
-        if asking.max_bytes() <= room:
-            return F.broadcast(asked).join(entries, "_key")
-        partitions_fit = self._max_bytes <= room * task_count(asked)
-        return asked.join(entries.hint("shuffle_hash" if partitions_fit else "merge"), "_key")
+        asked = self.keys.probe_entries(probes, column)
+        return close_pairs(asked, self.entries, self.keys.max_edits, distance, self._is_plain)

@@ -109,9 +109,9 @@ def count_bearers(names: DataFrame, scope: Sequence[str] = ("list_name", "type")
     return materialize(counted, "names")
 
 
-def index_uk_names(bearers: DataFrame, max_edits: int) -> EditIndex:
+def index_uk_names(bearers: DataFrame, max_edits: int, stored: bool = False) -> EditIndex:
     """Index the UK names of a ``count_bearers`` table."""
-    return EditIndex(as_side(bearers, UK, "type"), "uk_name", max_edits, block=["type"])
+    return EditIndex(as_side(bearers, UK, "type"), "uk_name", max_edits, ["type"], stored)
 
 
 def link_to_index(uk_index: EditIndex, bearers: DataFrame) -> NameLinks:
