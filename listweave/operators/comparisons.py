@@ -16,8 +16,10 @@ from listweave.functions.dates import years_covered
 from listweave.functions.text import clean, distance_or, piece_overlap, within_distance
 from listweave.operators.births import DOB_DISTANCE, Births, birth_test
 from listweave.operators.frames import both_sides
+from listweave.operators.nearest import nearest_choices
+from listweave.operators.skew import tiled_join
 from listweave.rules import MatchRules
-from listweave.schemas import ADDRESS_PARTS, ENTITY, INDIVIDUAL, LIST_NAMES
+from listweave.schemas import ADDRESS_PARTS, ENTITY, INDIVIDUAL, LIST_NAMES, OTHER_LIST
 
 
 class Comparison(ABC):
@@ -64,9 +66,14 @@ class Comparison(ABC):
         """An array of keys, exactly one of which is shared by any two heads that pass."""
         return F.array(F.lit(0))
 
-    def close_details(self) -> Column | None:
-        """A cheap test, if any, that the best of equally close heads pass if some of them do."""
-        return None
+    def contenders(self, asking: DataFrame, choices: DataFrame, chooser: str) -> DataFrame:
+        """Join two tables on the head of the list that is chosen from, keeping at least the best.
+
+        Args:
+            asking: A detail of the list ``chooser``, with a head of the other list.
+            choices: The other list's heads, each with its distinct details and their lowest ids.
+        """
+        return tiled_join(asking, choices, [f"{OTHER_LIST[chooser]}_head"])
 
     def scored(self, offer_pairs: DataFrame) -> DataFrame:
         """Add the scores and ``closeness``."""
@@ -84,6 +91,7 @@ class EntityComparison(Comparison):
     text_columns = both_sides(*head_fields, *detail_fields)
     score_columns = ["name_distance", *(f"address_{part}_distance" for part in ADDRESS_PARTS)]
     closeness = f"array({', '.join(score_columns)})"
+    _NEAR_EDITS = (2, 1)
 
     def __init__(self, rules: MatchRules) -> None:
         self._rules = rules
@@ -104,9 +112,25 @@ class EntityComparison(Comparison):
         limit, missing = self._rules.max_country_edits, self._rules.missing_distance
         return within_distance(*both_sides("address_country"), limit, missing)
 
-    def close_details(self) -> Column:
-        missing = self._rules.missing_distance
-        return within_distance(*both_sides("address_value"), limit=missing, missing=missing)
+    def contenders(self, asking: DataFrame, choices: DataFrame, chooser: str) -> DataFrame:
+        def texts(side: str) -> str:
+            fields = ", ".join(f"{side}_detail.{side}_{field}" for field in self.detail_fields)
+            return f"array({fields}) AS texts"
+
+        other = OTHER_LIST[chooser]
+        asking = asking.selectExpr("*", f"{other}_head AS group", texts(chooser))
+        nearest = nearest_choices(
+            asking.select("group", "texts").distinct(),
+            choices.selectExpr(f"{other}_head AS group", f"{other}_id AS id", texts(other)),
+            self._rules.missing_distance,
+            self._NEAR_EDITS,
+        )
+        chosen = (f"choice.texts[{n}] AS {other}_{f}" for n, f in enumerate(self.detail_fields))
+        return asking.join(nearest, ["group", "texts"]).selectExpr(
+            "* EXCEPT (group, texts, choice)",
+            f"struct({', '.join(chosen)}) AS {other}_detail",
+            f"choice.id AS {other}_id",
+        )
 
     def scores(self) -> dict[str, Column]:
         return {

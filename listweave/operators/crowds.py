@@ -8,14 +8,14 @@ compared once.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel
 from listweave.operators.comparisons import Comparison
 from listweave.operators.frames import both_sides, union_all
 from listweave.operators.ranking import best_per_key, best_with_ties
-from listweave.operators.skew import tiled_join
+from listweave.operators.skew import join_summary, tiled_join
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, UK
 from listweave.workspace import materialize
 
@@ -58,7 +58,7 @@ class Crowd:
         pairs = [linked]
         for side, other in OTHER_LIST.items():
             partner = linked.groupBy(f"{side}_head").agg(F.min(f"{other}_id").alias(f"{other}_id"))
-            pairs.append(self._offers[side].join(partner, f"{side}_head"))
+            pairs.append(join_summary(self._offers[side], partner, f"{side}_head"))
         return union_all(part.select(both_sides("id")) for part in pairs)
 
     def best_candidates(self, chooser: str) -> DataFrame:
@@ -72,20 +72,16 @@ class Crowd:
             .groupBy(other_head, f"{other}_detail")
             .agg(F.min(other_id).alias(other_id))
         )
-
-        def best_for(asking: DataFrame, condition: Column) -> DataFrame:
-            compared = _unpacked(tiled_join(asking, choices, [other_head])).where(condition)
-            return best_per_key(self._comparison.scored(compared), own_offer, order)
-
         closest = best_with_ties(self._head_pairs, [own_head], ["name_distance", "head_distance"])
         own_offers = self._offers[chooser].select(own_offer).distinct()
-        undecided, best = materialize(own_offers.join(closest, own_head), "closest-heads"), []
-        # Among very many choices one is nearly always close, which spares scoring all the others.
-        if (is_close := self._comparison.close_details()) is not None:
-            best.append(materialize(best_for(undecided, is_close), "close-details"))
-            undecided = undecided.join(best[0], own_offer, "anti")
-        best.append(best_for(undecided, F.lit(True)))
-        return union_all(best).join(self._offers[chooser], own_offer)
+        sides = in_parallel(
+            choices.sparkSession,
+            lambda: materialize(join_summary(own_offers, closest, own_head), "closest-heads"),
+            lambda: materialize(choices, "choices"),
+        )
+        scored = self._comparison.scored(_unpacked(self._comparison.contenders(*sides, chooser)))
+        best = best_per_key(scored, own_offer, order)
+        return join_summary(self._offers[chooser], best, own_offer)
 
     def _store_offers(self, records: DataFrame, links: DataFrame, side: str) -> DataFrame:
         parts = {"head": self._comparison.head_fields, "detail": self._comparison.detail_fields}

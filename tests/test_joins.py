@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from listweave import limits
-from listweave.operators.edit_join import EditIndex
+from listweave.operators import nearest
+from listweave.operators.edit_join import EditIndex, EditKeys, close_pairs
+from listweave.operators.nearest import EditDistances, nearest_choices
 from listweave.operators.skew import SharedFacts, tiled_join
 from listweave.operators.timeline import as_of_join, number_rows
+from listweave.workspace import materialize
 from tests.builders import frame, session_with, tuples
 from tests.compare import edit_distance
 
@@ -54,13 +57,89 @@ def test_edit_join_finds_exactly_the_close_pairs(spark, max_edits):
     assert tuples(_lookup(spark, max_edits), "probe", "text", "edits") == expected
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_edit_join_loses_nothing_when_it_refiles_and_shuffles(spark, max_edits):
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_edit_join_loses_nothing_when_it_takes_detours_and_shuffles(spark, max_edits):
     session = session_with(spark, {limits.BUCKET_TEXTS: 8, limits.BROADCAST_BYTES: 0})
     expected = [pair for pair in _all_distances() if pair[2] <= max_edits]
     assert tuples(_lookup(session, max_edits), "probe", "text", "edits") == expected
 
 
+@pytest.mark.parametrize("max_edits", [0, 2, 3])
+def test_edit_join_loses_nothing_wherever_its_detours_lead(spark, max_edits):
+    probes, texts = (
+        frame(spark, [(text,) for text in _texts(seed)], f"{column} string")
+        for seed, column in ((1, "probe"), (2, "text"))
+    )
+    keys = EditKeys(max_edits)
+    for _ in range(2):
+        used = keys.index_entries(texts, "text").rows.select("_key").distinct()
+        anywhere = used.where("_key % 4 <> 0").selectExpr("_key", "int(pmod(_key, 17)) AS _start")
+        keys = EditKeys(max_edits, detours=(*keys.detours, materialize(anywhere, "detours")))
+    sides = keys.probe_entries(probes, "probe"), keys.index_entries(texts, "text")
+    expected = [pair for pair in _all_distances() if pair[2] <= max_edits]
+    assert tuples(close_pairs(*sides, max_edits, "edits"), "probe", "text", "edits") == expected
+
+
+@pytest.mark.parametrize("padding", [0, 40], ids=["short", "long"])
+def test_names_of_one_template_meet_far_fewer_than_all_others(spark, padding):
+    def names(column, first, count):
+        code = "substr(md5(string(id)), 1, 6)"
+        name = f"concat('{'general ' * padding}trading company ', {code}, '{' ltd' * padding}')"
+        return materialize(spark.range(first, first + count).selectExpr(f"{name} {column}"), column)
+
+    index, probes = EditIndex(names("text", 0, 4000), "text", 2), names("probe", 3500, 1000)
+    met = index.keys.probe_entries(probes, "probe").rows.join(index.entries.rows, "_key")
+    assert met.count() < 4000 * 1000 / 20
+    assert index.lookup(probes, "probe").where("name_distance = 0").count() == 500
+
+
+def test_edit_distances_in_bulk_equal_the_textbook_ones():
+    ruler = EditDistances([*_texts(2), None], missing=7)
+    found = [distance for probe in _texts(1) for distance in ruler.to(probe)[:-1]]
+    assert found == [distance for *_, distance in _all_distances()]
+    assert ruler.to("a")[-1] == 7 and set(ruler.to(None)) == {7}
+
+
+def _nearest(spark, askers, choices, missing):
+    return nearest_choices(
+        frame(spark, askers, "group int, texts array<string>").distinct(),
+        frame(spark, choices, "group int, id bigint, texts array<string>"),
+        missing,
+        near_edits=(2, 1),
+    )
+
+
+@pytest.mark.parametrize("missing", [0, 1, 4])
+def test_the_nearest_choice_is_among_those_found(spark, missing):
+    chance = random.Random(missing)
+
+    def texts(seed, with_nulls):
+        drawn = chance.choice(_texts(seed)), "".join(chance.choices("123", k=chance.randint(0, 4)))
+        return [None if with_nulls and chance.random() < 0.15 else text for text in drawn]
+
+    def best(own, offers):
+        def distances(other):
+            pairs = zip(own, other, strict=True)
+            return [missing if None in pair else edit_distance(*pair) for pair in pairs]
+
+        return min((distances(other), number) for number, other in offers)
+
+    askers = [(n % 3, texts(1, True)) for n in range(90)]
+    choices = [(n % 3, n, texts(2, n % 3 == 0)) for n in range(150)]
+    found = _nearest(session_with(spark, {limits.TILE_ROWS: 3}), askers, choices, missing).collect()
+    for group, own in askers:
+        offered = [row.choice for row in found if (row.group, row.texts) == (group, own)]
+        assert best(own, offered) == best(own, [row[1:] for row in choices if row[0] == group])
+
+
+def test_equal_near_and_missing_texts_are_never_compared_with_a_whole_pool(spark, monkeypatch):
+    monkeypatch.delattr(nearest, "_compare_with_pool")
+    choices = [(0, n, [f"{n:03d}" * 4, f"{n:03d}" * 3]) for n in range(100)]
+    askers = [["007" * 4, "007" * 3], ["008" * 4 + "xy", None], [None, "009" * 3 + "x"], [None] * 2]
+    found = _nearest(spark, [(0, texts) for texts in askers], choices, missing=1)
+    assert tuples(found, "choice.id") == [(0,), (7,), (8,), (9,)]
+
+
 @pytest.mark.parametrize(
     ("room", "method"),
     [(10**6, "BroadcastHashJoin"), (5000, "ShuffledHashJoin"), (0, "SortMergeJoin")],
