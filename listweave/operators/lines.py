@@ -1,12 +1,16 @@
 """Checking and parsing the raw lines of a delivery."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from listweave.execution import ships_with_tasks
 from listweave.functions.text import parse_id
@@ -18,16 +22,82 @@ ACCEPTED = "accepted"
 REJECT_REASONS = ("malformed", "wrong_shape", "bad_id")
 OUTCOMES = (BLANK, ACCEPTED, *REJECT_REASONS)
 
+_REWRITTEN_NUMBER = r"[:,\[]\s*(?:-?[0-9]+[.eE]|-0)"
+_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+
+
+class _Members(tuple):
+    """The keys and values of a JSON object in their order, repeated keys included."""
+
+
+class _Integer(str):
+    """A JSON number without fraction or exponent, as it was written."""
+
+
+class _Decimal(str):
+    """Any other JSON number, as it was written."""
+
+
 _JSON_TYPES = {
-    dict: "object",
+    _Members: "object",
     list: "array",
     str: "string",
     bool: "boolean",
-    int: "integer",
-    float: "decimal",
+    _Integer: "integer",
+    _Decimal: "decimal",
 }
 
 
+def _refuse_constant(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _parse(text: str) -> Any:
+    return json.loads(
+        text,
+        object_pairs_hook=_Members,
+        parse_int=_Integer,
+        parse_float=_Decimal,
+        parse_constant=_refuse_constant,
+    )
+
+
+def _as_json(value: Any, expected: DataType | None = None) -> str:
+    """Compact JSON with numbers as they were written, and quoted wherever text is expected."""
+    if isinstance(expected, StringType) and value is not None and type(value) is not str:
+        return json.dumps(_as_json(value))
+    if isinstance(value, _Members):
+        fields = {f.name: f.dataType for f in getattr(expected, "fields", ())}
+        members = (f"{_as_json(key)}:{_as_json(child, fields.get(key))}" for key, child in value)
+        return f"{{{','.join(members)}}}"
+    if isinstance(value, list):
+        element = getattr(expected, "elementType", None)
+        return f"[{','.join(_as_json(child, element) for child in value)}]"
+    if isinstance(value, _Integer | _Decimal):
+        return str(value)
+    plain = json.dumps(value, ensure_ascii=False)
+    return plain.encode("utf-8", "backslashreplace").decode()
+
+
+@ships_with_tasks
+def _quote_numbers(text: str | None, record_type: StructType) -> str | None:
+    try:
+        return text and _as_json(_parse(text), record_type)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _with_numbers_as_written(text: Column) -> Column:
+    """Spark would read 1.50 as the text 1.5, so the few lines with such numbers get them quoted."""
+    record_type = StructType.fromDDL(FILE_RECORD_DDL)
+
+    @F.arrow_udf("string")
+    def quoted(lines: pa.Array) -> pa.Array:
+        return pa.array([_quote_numbers(line, record_type) for line in lines.to_pylist()], "string")
+
+    return F.coalesce(quoted(F.when(text.rlike(_REWRITTEN_NUMBER), text)), text)
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line_text`` its ``outcome`` and, if it is accepted, its id and record fields.
 
@@ -35,20 +105,23 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     # Spark's parser stops after the first JSON value. To notice text after it, the line is
     # parsed inside an envelope that ends in the line's own hash, which the line cannot forge.
-    sealed = lines.withColumn("seal", F.expr("string(xxhash64(line_text))"))
-    envelope = F.concat(F.lit('{"record":'), "line_text", F.lit(',"seal":"'), "seal", F.lit('"}'))
+    text = F.col("line_text")
+    seal = F.xxhash64(text).cast("string")
+    sealed = lines.withColumns({"content": _with_numbers_as_written(text), "seal": seal})
+    envelope = F.concat(F.lit('{"record":'), "content", F.lit(',"seal":"'), "seal", F.lit('"}'))
     seal_ddl = "seal string, corrupt_text string"
     envelope_ddl = f"record struct<{FILE_RECORD_DDL}>, {seal_ddl}"
     parsed = sealed.withColumn(
         "parsed", F.from_json(envelope, envelope_ddl, STRICT_JSON)
     ).withColumn("id", parse_id("parsed.record.id"))
 
-    text = F.col("line_text")
+    # Text after the object could also read as further keys of the envelope.
+    adds_keys = text.rlike(r'\}\s*,\s*"') & (F.array_size(F.json_object_keys(envelope)) != 2)
     fits_schema = F.expr("parsed.seal = seal AND parsed.corrupt_text IS NULL")
     is_json = F.from_json(envelope, seal_ddl, STRICT_JSON)["seal"] == F.col("seal")
     outcome = (
         F.when(text.rlike(r"(?U)\A\s*\z"), BLANK)
-        .when(~text.rlike(r"\A\s*\{"), "malformed")
+        .when(~text.rlike(r"\A\s*\{") | adds_keys, "malformed")
         .when(fits_schema, F.expr(f"if(id IS NULL, 'bad_id', '{ACCEPTED}')"))
         .when(is_json, "wrong_shape")
         .otherwise("malformed")
@@ -75,26 +148,23 @@ def outcome_counts(checked: DataFrame) -> DataFrame:
     return checked.groupBy("list_name", "file_name").agg(F.expr("count(*) AS line_count"), *counts)
 
 
-def _refuse_constant(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _typed_paths(text: str) -> set[tuple[str, str]]:
+def _typed_paths(text: str | None) -> set[tuple[str, str]]:
     """The path and JSON type of every non-null value in a line that is one JSON object."""
     try:
-        root = json.loads(text, parse_constant=_refuse_constant)
+        root = _parse(text or "")
     except (ValueError, RecursionError):
         return set()
     found = set()
-    pending = list(root.items()) if isinstance(root, dict) else []
+    pending = list(root) if isinstance(root, _Members) else []
     while pending:
         path, value = pending.pop()
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", child) for key, child in value.items()]
+        if isinstance(value, _Members):
+            pending += [(f"{path}.{key}", child) for key, child in value]
         elif isinstance(value, list):
             pending += [(f"{path}[]", child) for child in value]
         if value is not None:
-            found.add((path, _JSON_TYPES[type(value)]))
+            storable = _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", path)
+            found.add((storable, _JSON_TYPES[type(value)]))
     return found
 
 
