@@ -9,9 +9,10 @@ from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
-from listweave.plans.duplicates.queries import duplicate_source_lookup
 from listweave.plans.jobs.delivery import load_lines, run_delivery
+from listweave.plans.jobs.inspection import list_file_schemas, look_up_matches
 from listweave.plans.jobs.match_job import PREVIEW_ROWS, run_match_job
+from listweave.plans.learning.match_model import score_with_saved_model
 from listweave.reports import all_reports
 from listweave.rules import DEFAULT_RULES, BirthTest, CircaPadding, MatchRules
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES
@@ -78,7 +79,7 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _match(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = (options.uk_path, options.ofac_path, options.output)
-    run_match_job(spark, options.record_type, *paths, _rules(options))
+    run_match_job(spark, options.record_type, *paths, _rules(options), options.stages)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,10 +96,21 @@ def _follow_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
-    found = duplicate_source_lookup(spark, options.tables_dir, options.uk_id, options.ofac_ids)
+    paths = (options.match_file, options.ofac_path)
+    found = look_up_matches(spark, *paths, options.uk_id, options.ofac_ids)
     found.orderBy("uk_id", "ofac_id").show(options.rows, truncate=False)
 
 
+def _schemas(spark: SparkSession, options: argparse.Namespace) -> None:
+    paths = list_file_schemas(spark, options.uk_path, options.ofac_path)
+    for row in paths.orderBy(paths.columns).toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_table(score_with_saved_model(spark, options.tables_dir, options.model), options.output)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     report = all_reports()[options.name]
     accepted, arguments = inspect.signature(report).parameters, dict(options.set)
@@ -135,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = f"match the {record_type} records of two JSON Lines lists"
         job = add(name, _match, purpose, "uk_path", "ofac_path", "output")
         job.set_defaults(record_type=record_type)
+        job.add_argument("--stages", help="folder in which to keep every stage as a table")
         _add_rule_options(job)
 
     folders = ("delivery_dir", "output")
@@ -145,7 +158,10 @@ def build_parser() -> argparse.ArgumentParser:
     follow = add("follow-delivery", _follow_delivery, "load files as they land", *folders)
     _add_pace_options(follow)
 
-    lookup = add("lookup", _lookup, "show matches beside their raw OFAC records", "tables_dir")
+    add("schemas", _schemas, "print the fields that two lists really have", "uk_path", "ofac_path")
+    add("score", _score, "score candidates with a saved model", "tables_dir", "model", "output")
+    purpose = "show written matches, by default the duplicates, beside their raw OFAC records"
+    lookup = add("lookup", _lookup, purpose, "match_file", "ofac_path")
     lookup.add_argument("--uk-id", type=int)
     lookup.add_argument("--ofac-ids", type=int, nargs="+")
 

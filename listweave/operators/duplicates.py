@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listweave.operators.frames import of_list
-from listweave.operators.ranking import top_per_key
+from listweave.operators.skew import join_summary
 from listweave.schemas import OFAC, RECORD_FIELDS, UK
 
 _LISTING = ["list_name", "id"]
@@ -17,14 +17,12 @@ def _partners(matches: DataFrame) -> DataFrame:
     return matches.selectExpr(f"{directions} AS (list_name, id, partner)")
 
 
-def _listed_partners(partners: DataFrame) -> DataFrame:
-    return partners.groupBy(_LISTING).agg(F.sort_array(F.collect_set("partner")).alias("dup_ids"))
-
-
 def duplicate_report(matches: DataFrame) -> DataFrame:
     """Each id of either list with several partners in ``matches``, and all those partners."""
     return (
-        _listed_partners(_partners(matches))
+        _partners(matches)
+        .groupBy(_LISTING)
+        .agg(F.sort_array(F.collect_set("partner")).alias("dup_ids"))
         .selectExpr(*_LISTING, "bigint(size(dup_ids)) AS dup_count", "dup_ids")
         .where("dup_count > 1")
     )
@@ -36,16 +34,17 @@ def partner_counts(matches: DataFrame) -> DataFrame:
     return counts.where("dup_count > 1")
 
 
-def duplicate_summary(matches: DataFrame, shown: int) -> DataFrame:
-    """``partner_counts`` with each id's lowest ``shown`` partners; never gathers the others."""
-    lowest = top_per_key(_partners(matches), _LISTING, ["partner"], shown)
-    return partner_counts(matches).join(_listed_partners(lowest), _LISTING)
+def duplicate_partners(matches: DataFrame) -> DataFrame:
+    """``duplicate_report`` with a row for each id and ``partner``; it never gathers a group."""
+    counted = join_summary(_partners(matches), partner_counts(matches), _LISTING)
+    return counted.select(*_LISTING, "dup_count", "partner")
 
 
 def with_uk_match_count(matches: DataFrame) -> DataFrame:
     """Add to a table of matches how many of them have the same type and UK id."""
     counts = matches.groupBy("type", "uk_id").agg(F.expr("count(*) AS uk_match_count"))
-    return matches.join(counts, ["type", "uk_id"]).select(*matches.columns, "uk_match_count")
+    counted = join_summary(matches, counts, ["type", "uk_id"])
+    return counted.select(*matches.columns, "uk_match_count")
 
 
 def source_records(

@@ -9,17 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from listweave.execution import in_parallel, spread
-from listweave.operators.comparisons import COMPARISONS
 from listweave.operators.frames import union_all
 from listweave.operators.lines import accepted_records, check_lines, rejects
 from listweave.operators.linkage import Linkage
 from listweave.operators.timeline import number_rows
-from listweave.plans.jobs.match_job import MatchFileReport, write_matches
+from listweave.plans.jobs.match_job import (
+    MatchFileReport,
+    duplicates_path,
+    read_matches,
+    write_duplicates,
+    write_matches,
+)
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import MATCHED_TYPES, RECORD_DDL
 from listweave.sources.deliveries import FILE_KEY, delivery_stamp, read_delivery, write_delivery
 from listweave.sources.filesystem import matching_paths, touch
-from listweave.sources.match_files import read_match_file
 from listweave.sources.tables import read_table
 from listweave.workspace import materialize, scratch_path, write_table
 
@@ -37,8 +41,8 @@ class LoadedLines:
 def _write_quarantine(checked: DataFrame, output: str) -> DataFrame:
     quarantine = write_table(rejects(checked), f"{output}/quarantine")
     counts = quarantine.groupBy(*FILE_KEY, "reason").count()
-    for row in write_table(counts, f"{output}/reject_counts").toLocalIterator():
-        logger.info("%s file %s: %s x %d", *row)
+    totals = write_table(counts, f"{output}/reject_counts").groupBy("reason").sum("count")
+    logger.info("rejected lines: %s; per file in %s/reject_counts", dict(totals.collect()), output)
     return quarantine
 
 
@@ -78,8 +82,9 @@ def run_delivery(
         path = f"{output}/{record_type.lower()}_matches"
         linkage = Linkage(records, rules, [record_type])
         once(path, lambda: write_matches(linkage.matcher(record_type).matches(), path))
-        written = read_match_file(spark, path, COMPARISONS[record_type].match_ddl())
-        report = MatchFileReport.of(written)
+        written = read_matches(spark, path, record_type)
+        once(duplicates_path(path), lambda: write_duplicates(written, path))
+        report = MatchFileReport.of(written, spark.read.parquet(duplicates_path(path)))
         logger.info("%s %s", record_type, report)
         return report
 
@@ -90,10 +95,15 @@ def run_delivery(
     return dict(zip(types, reports, strict=True))
 
 
-def restore_delivery(spark: SparkSession, tables_dir: str) -> str:
-    """Turn the archived lines in ``list_lines`` back into files, and return their folder."""
-    folder = scratch_path(spark, "delivery")
-    write_delivery(read_table(spark, tables_dir, "list_lines"), folder)
+def restore_delivery(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
+    """Turn the archived lines in ``list_lines`` back into files, and return their folder.
+
+    A ``folder`` to which they have been restored before is left as it is.
+    """
+    folder = folder or scratch_path(spark, "delivery")
+    if not matching_paths(spark, f"{folder}/_RESTORED"):
+        write_delivery(read_table(spark, tables_dir, "list_lines"), folder)
+        touch(spark, f"{folder}/_RESTORED")
     return folder
 
 

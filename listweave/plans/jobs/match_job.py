@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel, spread
 from listweave.operators.comparisons import COMPARISONS
-from listweave.operators.duplicates import duplicate_report, duplicate_summary, partner_counts
+from listweave.operators.duplicates import duplicate_partners
 from listweave.operators.linkage import Linkage
+from listweave.operators.records import flatten_entities, flatten_individuals
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, OFAC, PARTY_KEY, UK
+from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, OFAC, RECORD_FIELDS, UK
 from listweave.sources.list_files import read_list_file, write_json_lines
 from listweave.sources.lists import combine_lists
 from listweave.sources.match_files import read_match_file, write_match_file
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import materialize, scratch_path
+from listweave.workspace import materialize, scratch_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -46,18 +47,17 @@ class MatchFileReport:
     duplicate_preview: list[Row]
 
     @classmethod
-    def of(cls, written: DataFrame) -> Self:
-        """Report on the rows read back from a match file."""
-        summary = duplicate_summary(written, shown=PREVIEW_ROWS)
-        per_list = (f"count_if(list_name = '{name}') AS {name}" for name in LIST_NAMES)
+    def of(cls, written: DataFrame, duplicates: DataFrame) -> Self:
+        """Report on the rows read back from a match file and from its duplicate table."""
+        per_list = (f"count(DISTINCT id) FILTER (WHERE list_name = '{n}') {n}" for n in LIST_NAMES)
         figures = in_parallel(
             written.sparkSession,
             written.count,
             lambda: written.orderBy(MATCH_FILE_ORDER).take(PREVIEW_ROWS),
-            lambda: partner_counts(written).selectExpr(*per_list).first().asDict(),
-            lambda: summary.orderBy("list_name", "id").take(PREVIEW_ROWS),
+            lambda: duplicates.selectExpr(*per_list).first().asDict(),
+            lambda: duplicates.orderBy(duplicates.columns).take(PREVIEW_ROWS),
         )
-        return cls(written, duplicate_report(written), *figures)
+        return cls(written, duplicates, *figures)
 
     def __str__(self) -> str:
         return (
@@ -85,10 +85,41 @@ class MatchJobReport:
         )
 
 
-def write_matches(matches: DataFrame, path: str) -> DataFrame:
-    """Replace the match file at ``path`` and return its rows as they were written."""
+def write_matches(matches: DataFrame, path: str) -> None:
+    """Replace the match file at ``path``."""
     write_match_file(matches.orderBy(MATCH_FILE_ORDER), path)
-    return read_match_file(matches.sparkSession, path, matches.schema)
+
+
+def read_matches(spark: SparkSession, path: str, record_type: str) -> DataFrame:
+    """The rows of a match file as a table, since the file is slow to parse and cannot be split."""
+    written = read_match_file(spark, path, COMPARISONS[record_type].match_ddl())
+    return materialize(written, "written-matches")
+
+
+def duplicates_path(match_file: str) -> str:
+    """Where the table of all ids that are matched more than once lies, beside the match file."""
+    return f"{match_file.rstrip('/')}_duplicates"
+
+
+def write_duplicates(written: DataFrame, match_file: str) -> DataFrame:
+    """Replace a match file's duplicate table, which has a row for each id and partner."""
+    return write_table(duplicate_partners(written), duplicates_path(match_file))
+
+
+def write_stages(linkage: Linkage, record_type: str, folder: str) -> None:
+    """Replace the tables below ``folder`` that show how one type's matches came about."""
+    matcher = linkage.matcher(record_type)
+    flatten = flatten_entities if record_type == ENTITY else flatten_individuals
+    stages = {
+        "records": linkage.lists,
+        "exploded": flatten(linkage.lists),
+        "name_pairs": linkage.name_pairs(),
+        "scores": matcher.scores(),
+    }
+    if record_type == INDIVIDUAL:
+        stages["birth_ranges"] = linkage.births.ranges
+    steps = (partial(write_table, rows, f"{folder}/{name}") for name, rows in stages.items())
+    in_parallel(linkage.lists.sparkSession, *steps)
 
 
 def _count_faults(rows: DataFrame) -> list[dict[str, int]]:
@@ -107,21 +138,30 @@ def run_match_job(
     ofac_path: str,
     output_path: str,
     rules: MatchRules = DEFAULT_RULES,
+    stages_path: str | None = None,
 ) -> MatchJobReport:
-    """Match the records of one type in two JSON Lines lists and write the match file."""
+    """Match the records of one type in two JSON Lines lists.
+
+    Writes the match file, its duplicate table and, below ``stages_path`` if given, every stage.
+    """
+    matched = ("type", "name", "aliases", *COMPARISONS[record_type].source_fields)
     files = {UK: read_list_file(spark, uk_path), OFAC: read_list_file(spark, ofac_path)}
     # Matching reads the records several times, and gzip JSON can neither be split nor pruned.
     rows = materialize(
         combine_lists(files[UK], files[OFAC])
         .withColumn("readable", F.isnull("corrupt_text"))
         .where((F.col("type") == record_type) | ~F.col("readable"))
-        .select(*PARTY_KEY, "name", "aliases", *COMPARISONS[record_type].source_fields, "readable"),
+        .select("list_name", "id", *(RECORD_FIELDS if stages_path else matched), "readable"),
         "records",
     )
 
     def match() -> MatchFileReport:
-        matcher = Linkage(rows.where("readable"), rules, [record_type]).matcher(record_type)
-        return MatchFileReport.of(write_matches(matcher.matches(), output_path))
+        linkage = Linkage(rows.where("readable").drop("readable"), rules, [record_type])
+        write_matches(linkage.matcher(record_type).matches(), output_path)
+        if stages_path:
+            write_stages(linkage, record_type, stages_path)
+        written = read_matches(spark, output_path, record_type)
+        return MatchFileReport.of(written, write_duplicates(written, output_path))
 
     (unreadable, unusable), output = in_parallel(spark, lambda: _count_faults(rows), match)
     schemas = {name: file.drop("corrupt_text").schema.treeString() for name, file in files.items()}

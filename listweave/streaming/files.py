@@ -56,7 +56,13 @@ def follow_delivery(
     return FileIngest(spark, output).run(files, pace.every)
 
 
-def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the archived delivery as a stream of files, and return the load report per file."""
-    delivery_dir = restore_delivery(spark, tables_dir)
-    return follow_delivery(spark, delivery_dir, scratch_path(spark, "file-ingest"))
+def stream_ingest_files(
+    spark: SparkSession, tables_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load the archived delivery as a stream of files, and return the load report per file.
+
+    The files are restored to ``delivery`` below ``output``, where further ones may land.
+    """
+    folder = output or scratch_path(spark, "file-ingest")
+    delivery_dir = restore_delivery(spark, tables_dir, f"{folder}/delivery")
+    return follow_delivery(spark, delivery_dir, folder, pace)

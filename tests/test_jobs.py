@@ -10,11 +10,13 @@ from pathlib import Path
 import pytest
 
 from listweave.cli import main
+from listweave.operators import edit_join
 from listweave.operators.lines import check_lines
 from listweave.plans.jobs import delivery
 from listweave.plans.stages.catalog import stage_table_catalog
 from listweave.reports import all_reports
 from listweave.sources.match_files import read_match_file, write_match_file
+from listweave.streaming.job import Pace
 from tests.builders import address, entity, frame, person, tuples, write_tables
 
 UK_RECORDS = [
@@ -86,7 +88,7 @@ def test_entity_job_writes_a_sorted_file_reports_on_it_and_replaces_it(tmp_path,
         "rejected for their id: {'uk': 1, 'ofac': 0}",
         "matches: 3",
         "more than once: {'uk': 1, 'ofac': 0}",
-        "uk\t9\t2\t[2, 3]",
+        "uk\t9\t2\t2\nuk\t9\t2\t3",
     ):
         assert reported in caplog.text
 
@@ -103,6 +105,79 @@ def test_individual_job_takes_the_circa_paddings(tmp_path):
     assert line[:2] + line[10:] == ["20", "4", "0", "94", "-1", "-1", "1"]
 
 
+def test_the_duplicate_table_holds_every_id_with_every_partner(spark, tmp_path):
+    names = [f"{n:02d}" * 4 for n in range(30)]
+    partners = [(n, 100 * n + copy) for n in range(30) for copy in range(2 if n else 30)]
+    uk = _write_lines(tmp_path / "uk.gz", [entity(n, name) for n, name in enumerate(names)])
+    ofac = _write_lines(tmp_path / "ofac.gz", [entity(other, names[n]) for n, other in partners])
+    main(["match-entities", uk, ofac, str(tmp_path / "matches")])
+    written = tuples(spark.read.parquet(str(tmp_path / "matches_duplicates")))
+    assert written == [("uk", n, 2 if n else 30, other) for n, other in partners]
+
+
+@pytest.mark.parametrize(
+    ("job", "pairs", "asked", "shown"),
+    [
+        ("match-entities", [(9, 2), (9, 3), (10, 1)], [], ["Ashcraft Metals", "Ashcraft Metal"]),
+        ("match-individuals", [(20, 4)], ["--uk-id", "20"], ["Orvan Teskil"]),
+    ],
+)
+def test_a_finished_job_is_inspected_without_a_name_join(
+    spark, tmp_path, capsys, monkeypatch, job, pairs, asked, shown
+):
+    uk = _write_lines(tmp_path / "uk.jsonl.gz", UK_RECORDS, '{"id": "30", "full_name": "x"}')
+    ofac = _write_lines(tmp_path / "ofac.jsonl.gz", OFAC_RECORDS)
+    main([job, uk, ofac, f"{tmp_path}/matches", "--stages", f"{tmp_path}/stages"])
+    for stage in ("name_pairs", "scores"):
+        assert tuples(spark.read.parquet(f"{tmp_path}/stages/{stage}"), "uk_id", "ofac_id") == pairs
+    assert not spark.read.parquet(f"{tmp_path}/stages/exploded").isEmpty()
+
+    monkeypatch.delattr(edit_join, "close_pairs")
+    main(["lookup", f"{tmp_path}/matches", ofac, *asked])
+    rows = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [row[5].strip() for row in rows] == ["name", *shown]
+    main(["schemas", uk, ofac])
+    assert "uk\tfull_name\tstring\t1" in capsys.readouterr().out
+
+
+def test_every_reader_of_raw_lines_agrees_on_deceptive_ones(spark, tmp_path):
+    lines = [
+        '{"id":"1","type":"Entity","name":"acme trading"},"x":1',
+        '{"id":1},"record":{"id":2}',
+        '{"id":3,"name":1.50,"nationality":[1e3,-0,"é\\n"],"aliases":[{"value":12345678.5}]}',
+        '{"id":4,"name":{"a": [2.0E1, true, "é"]},"position":"x"}',
+        '{"id":5,"\\ud83d":2}',
+        '{"id":6,"id":"x"}',
+        '{"id":7.0}',
+    ]
+    rows = [("uk", line) for line in lines]
+    rows.append(("ofac", '{"id":9,"type":"Entity","name":"acme trading"}'))
+    archive = [
+        {"line_id": n, "list_name": name, "file_name": name, "line_text": line}
+        for n, (name, line) in enumerate(rows)
+    ]
+    tables = write_tables(tmp_path / "input", list_lines=archive)
+
+    def run(name, **options):
+        return all_reports()[name](spark, tables, **options)
+
+    rejected = tuples(run("rejected_lines"), "line_id", "reason")
+    assert rejected == [(0, "malformed"), (1, "malformed"), (5, "bad_id"), (6, "bad_id")]
+    assert tuples(run("ingest_list_files"), "id", "name", "nationality", "aliases.value") == [
+        (3, "1.50", ["1e3", "-0", "é\n"], ["12345678.5"]),
+        (4, '{"a":[2.0E1,true,"é"]}', None, None),
+        (5, None, None, None),
+        (9, "acme trading", None, None),
+    ]
+    assert run("match_delivered_files").isEmpty()
+    paths = tuples(run("infer_file_schemas").where("list_name = 'uk'").drop("list_name"))
+    replaced = ("\N{REPLACEMENT CHARACTER}", "integer", 1)
+    assert {("id", "integer", 4), ("id", "string", 1), replaced} <= set(paths)
+    for _ in range(2):
+        counts = run("stream_ingest_files", output=f"{tmp_path}/out", pace=Pace(files_per_batch=1))
+        assert tuples(counts.where("list_name = 'uk'")) == [("uk", "uk", 7, 0, 3, 2, 0, 2)]
+
+
 def test_a_match_file_keeps_any_text(spark, tmp_path):
     texts = [None, "", " ", "\t", "a\tb\n", "\r\na\r", '"', '""', '"a"', "\\", 'a\\"', "#é𠮷", "a"]
     rows = frame(spark, [(a, b) for a in texts for b in texts], "a string, b string")
