@@ -7,17 +7,17 @@ that most reduce the model's uncertainty over all candidates, given that the pai
 will have been reviewed. A rerun after new verdicts refits the model and plans afresh.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listweave.execution import in_parallel, ships_with_tasks
+from listweave.execution import in_parallel
 from listweave.functions.text import parse_id
 from listweave.operators.linkage import Linkage
-from listweave.operators.ranking import best_per_key, top_per_key
+from listweave.operators.ranking import top_per_key
 from listweave.operators.reviews import reviews_of_leads, verdicts
 from listweave.plans.learning.evidence import feature_names, pair_evidence
 from listweave.plans.learning.match_model import PRIOR_PRECISION, fit_match_model, score_pairs
@@ -25,11 +25,7 @@ from listweave.schemas import PAIR_KEY
 from listweave.sources.tables import read_lists, read_table
 from listweave.workspace import materialize
 
-_SHORTLIST_FACTOR = 10
-_QUEUE_DDL = (
-    "batch_no int, place int, type string, uk_id bigint, ofac_id bigint,"
-    " match_probability double, expected_gain double"
-)
+_QUEUE_DDL = "batch_no int, place int, kind bigint, turn int, expected_gain double"
 
 
 @dataclass
@@ -68,31 +64,31 @@ def _information(pairs: DataFrame, size: int) -> np.ndarray:
     return matrix
 
 
-@ships_with_tasks
-def _gain(uncertainty: _Uncertainty) -> Column:
-    @F.pandas_udf("double")
-    def gain(directions: pd.Series) -> pd.Series:
-        return pd.Series(uncertainty.gains(np.stack(directions)))
+def _pick(
+    directions: np.ndarray, stock: np.ndarray, uncertainty: _Uncertainty, count: int
+) -> Iterator[tuple[int, int, float]]:
+    """Take the most useful kind of evidence ``count`` times, or until no pair is left.
 
-    return gain("direction")
-
-
-def _pick(shortlist: list[Row], uncertainty: _Uncertainty, count: int) -> list[tuple[Row, float]]:
-    """Take the most useful pairs one by one, so that they don't all teach the same thing."""
-    picked = []
-    while shortlist and len(picked) < count:
-        directions = np.array([pair.direction for pair in shortlist])
-        gains = uncertainty.gains(directions)
+    Yields its row, how often it has been taken, and its gain. Each pick lowers the gain of all
+    that resembles it, so the picks don't all teach the same thing.
+    """
+    taken = np.zeros_like(stock)
+    for _ in range(min(count, stock.sum())):
+        gains = np.where(taken < stock, uncertainty.gains(directions), -np.inf)
         best = int(gains.argmax())
         uncertainty.add_verdict(directions[best])
-        picked.append((shortlist.pop(best), float(gains[best])))
-    return picked
+        taken[best] += 1
+        yield best, int(taken[best]), float(gains[best])
 
 
 def plan_reviews(
     evidence: DataFrame, reviews: DataFrame, batches: int, batch_size: int
 ) -> DataFrame:
-    """Plan ``batches`` of ``batch_size`` unreviewed pairs of a ``pair_evidence`` table."""
+    """Plan ``batches`` of ``batch_size`` unreviewed pairs of a ``pair_evidence`` table.
+
+    Pairs with equal features are one kind of evidence. The picks are made among all kinds, whose
+    number is bounded by the features (below 160,000), however many pairs there are.
+    """
     spark, ids = evidence.sparkSession, ["uk_id", "ofac_id"]
     terms = ["1", *feature_names(evidence)]
     scored = (
@@ -107,10 +103,10 @@ def plan_reviews(
     )
     scored = materialize(scored, "scored")
     unreviewed = scored.join(reviews.withColumn("uk_id", parse_id("uk_id")), ids, "anti")
-    # A batch takes one pair of each kind of evidence, so no more than this can ever be needed.
-    pool, known, overall, candidates = in_parallel(
+    unreviewed = unreviewed.withColumn("kind", F.xxhash64("direction"))
+    kinds, known, overall, candidates = in_parallel(
         spark,
-        lambda: materialize(top_per_key(unreviewed, ["direction"], ["lot"], batches), "pool"),
+        lambda: unreviewed.groupBy("kind", "direction").count().toArrow().sort_by("kind"),
         lambda: _information(scored.join(verdicts(reviews), ids, "semi"), len(terms)),
         lambda: _information(scored, len(terms)),
         scored.count,
@@ -118,16 +114,17 @@ def plan_reviews(
     covariance = np.linalg.inv(known + PRIOR_PRECISION * np.eye(len(terms)))
     uncertainty = _Uncertainty(covariance, overall / max(candidates, 1))
 
-    queue, taken = [], []
-    for batch_no in range(1, batches + 1):
-        offered = best_per_key(pool.where(~F.col("lot").isin(taken)), ["direction"], ["lot"])
-        ranked = offered.withColumn("gain", _gain(uncertainty)).orderBy(F.desc("gain"), "lot")
-        picked = _pick(ranked.take(_SHORTLIST_FACTOR * batch_size), uncertainty, batch_size)
-        for place, (pair, gain) in enumerate(picked, start=1):
-            key = (pair[column] for column in PAIR_KEY)
-            queue.append((batch_no, place, *key, pair.match_probability, gain))
-            taken.append(pair.lot)
-    return spark.createDataFrame(queue, _QUEUE_DDL)
+    directions = kinds["direction"].combine_chunks().flatten().to_numpy().reshape(-1, len(terms))
+    picks = _pick(directions, kinds["count"].to_numpy(), uncertainty, batches * batch_size)
+    queue = [
+        (number // batch_size + 1, number % batch_size + 1, kinds["kind"][row].as_py(), turn, gain)
+        for number, (row, turn, gain) in enumerate(picks)
+    ]
+    deepest = max((turn for *_, turn, _ in queue), default=1)
+    pool = top_per_key(unreviewed, ["kind"], ["lot"], deepest).withColumnRenamed("place", "turn")
+    planned = spark.createDataFrame(queue, _QUEUE_DDL).join(pool, ["kind", "turn"])
+    shown = ["batch_no", "place", *PAIR_KEY, "match_probability", "expected_gain"]
+    return planned.select(shown).orderBy("batch_no", "place")
 
 
 def active_review_queue(

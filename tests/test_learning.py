@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from listweave.cli import main
 from listweave.plans.learning.match_model import (
     TRAINING_CUTOFF,
     fit_match_model,
     learned_match_probability,
     score_pairs,
-    score_with_saved_model,
 )
 from listweave.plans.learning.request_type import learned_request_type
 from listweave.plans.learning.review_queue import active_review_queue, plan_reviews
@@ -54,8 +54,8 @@ def test_match_model_predicts_later_verdicts_and_can_be_reloaded(spark, sample_t
     assert area_under_roc >= 0.9
     assert np.mean((predicted - confirmed) ** 2) <= 0.12
 
-    reloaded = score_with_saved_model(spark, sample_tables, f"{tmp_path}/match_model")
-    assert tuples(reloaded) == tuples(scored.drop("held_out"))
+    main(["score", sample_tables, f"{tmp_path}/match_model", f"{tmp_path}/scores"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/scores")) == tuples(scored.drop("held_out"))
 
 
 def test_match_model_scores_every_pair_whatever_is_missing(spark, awkward_tables):
@@ -73,11 +73,52 @@ def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(evidence, r
 def test_reviews_go_first_to_evidence_without_verdicts(evidence, reviews):
     queue = plan_reviews(evidence, reviews, batches=3, batch_size=2).collect()
     assert len({row.uk_id for row in queue}) == 6
-    assert all(row.uk_id >= 60 if row.place == 1 else 50 <= row.uk_id < 60 for row in queue)
-    gains = [row.expected_gain for row in queue if row.place == 1]
+    assert all(row.uk_id >= 60 for row in queue)
+    gains = [row.expected_gain for row in queue]
     assert gains == sorted(gains, reverse=True)
 
 
+def test_batches_are_full_as_long_as_pairs_remain(evidence, reviews):
+    queue = plan_reviews(evidence, reviews.limit(0), batches=6, batch_size=20).collect()
+    assert [row[:2] for row in queue] == [(b, p) for b in range(1, 6) for p in range(1, 21)]
+    assert sorted(row.uk_id for row in queue) == list(range(100))
+
+
+def test_planned_reviews_teach_more_than_random_ones(spark):
+    chance = np.random.default_rng(0)
+    shares, truth = [1, 0.5, 0.5, 0.05, 0.05, 0.05, 0.05], np.array([-1, 2, 1, -4, -4, 3, 3])
+    terms, held_out = (chance.random((2, 3000, 7)) < shares).astype(float)
+
+    def probability(rows, weights):
+        return 1 / (1 + np.exp(-rows @ weights))
+
+    def verdicts():
+        return chance.random(len(terms)) < probability(terms, truth)
+
+    def held_out_error(picked):
+        reviewed = terms[[*range(40), *picked]]
+        given, weights = np.concatenate([first, verdicts()[picked]]), np.zeros(7)
+        for _ in range(20):
+            fitted = probability(reviewed, weights)
+            curvature = (reviewed.T * fitted * (1 - fitted)) @ reviewed + np.eye(7)
+            weights += np.linalg.solve(curvature, reviewed.T @ (given - fitted) - weights)
+        return np.mean((probability(held_out, weights) - probability(held_out, truth)) ** 2)
+
+    first, features = verdicts()[:40], ", ".join(f"f{n} double" for n in range(6))
+    pairs = [("Entity", n, n, *row[1:]) for n, row in enumerate(terms)]
+    decided = [(n, str(n), n, TRAINING_CUTOFF, verdict) for n, verdict in enumerate(first)]
+    queue = plan_reviews(
+        frame(spark, pairs, f"type string, uk_id bigint, ofac_id bigint, {features}"),
+        frame(spark, decided, TABLE_SCHEMAS["match_reviews"]),
+        batches=3,
+        batch_size=20,
+    )
+    planned = [row.uk_id for row in queue.collect()]
+    drawn = (40 + chance.choice(2960, 60, replace=False) for _ in range(200))
+    errors = np.mean([(held_out_error(planned), held_out_error(other)) for other in drawn], axis=0)
+    assert errors[0] < 0.8 * errors[1]
+
+
 def test_expected_gains_equal_inverting_the_information_anew(evidence, reviews):
     scored = score_pairs(fit_match_model(evidence, reviews), evidence).orderBy("uk_id").toPandas()
     terms = np.column_stack([np.ones(len(scored)), scored.one, scored.other])
