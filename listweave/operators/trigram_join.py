@@ -13,7 +13,8 @@ from listweave.operators.skew import tiled_join
 from listweave.schemas import OFAC, UK
 from listweave.workspace import materialize
 
-_UNRELATED_SIMILARITY = 0.15
+BAND_WIDTH = 5
+
 _SEED = 20240301
 
 
@@ -22,15 +23,10 @@ def _trigrams(name: str) -> str:
     return f"array_distinct(transform({starts}, at -> substr({name}, at, 3)))"
 
 
-def band_layout(name_count: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each.
-
-    Bands widen with the number of names, so that a name meets about one unrelated name per band
-    at any scale. There are enough of them to miss a pair right at the limit with ``miss_rate``.
-    """
-    width = max(3, round(math.log(max(name_count, 1)) / -math.log(_UNRELATED_SIMILARITY)))
+def band_count(width: int, min_similarity: float, miss_rate: float) -> int:
+    """Enough bands of ``width`` hashes to miss a pair right at the limit with ``miss_rate``."""
     band_fails = 1 - min_similarity**width
-    return (math.ceil(math.log(miss_rate, band_fails)) if band_fails else 1), width
+    return math.ceil(math.log(miss_rate, band_fails)) if band_fails else 1
 
 
 def _band_keys(trigram_hashes: Column, bands: int, width: int) -> Column:
@@ -52,21 +48,25 @@ def _band_keys(trigram_hashes: Column, bands: int, width: int) -> Column:
     return keys(trigram_hashes)
 
 
-def trigram_pairs(names: DataFrame, min_similarity: float, miss_rate: float = 0.01) -> DataFrame:
+def trigram_pairs(
+    names: DataFrame, min_similarity: float, miss_rate: float = 0.01, band_width: int = BAND_WIDTH
+) -> DataFrame:
     """Pair the UK and OFAC names whose trigram sets have at least the given Jaccard similarity.
 
     The similarity is exact and equal names are always found. Another pair is missed with a chance
-    of at most ``miss_rate``, which falls steeply above the limit.
+    of at most ``miss_rate``, which falls steeply above the limit. Whether it is missed depends
+    only on its two names and these parameters, not on the other names.
 
     Args:
         names: Rows of ``list_name`` and ``name``.
+        band_width: The hashes in a band. One more brings up about a fifth as many unrelated pairs
+            and needs about 1.4 times as many bands; add one for each tenfold beyond 10,000 names.
     """
     distinct = materialize(
         names.select("list_name", "name").where("length(name) >= 3").distinct(), "names"
     )
-    bands, width = band_layout(distinct.count(), min_similarity, miss_rate)
     hashes = F.expr(f"transform({_trigrams('name')}, trigram -> xxhash64(trigram))")
-    keys = _band_keys(hashes, bands, width)
+    keys = _band_keys(hashes, band_count(band_width, min_similarity, miss_rate), band_width)
     signed = materialize(spread(distinct).withColumn("keys", keys), "bands")
     keyed = signed.selectExpr("list_name", "name", "explode(keys) AS key")
 

@@ -14,7 +14,7 @@ from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import NameLinks, count_bearers, link_names
 from listweave.operators.records import name_rows, usable_records
 from listweave.operators.skew import tiled_join
-from listweave.operators.trigram_join import trigram_pairs
+from listweave.operators.trigram_join import BAND_WIDTH, trigram_pairs
 from listweave.operators.word_join import word_cosine_pairs
 from listweave.rules import DEFAULT_RULES
 from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, PAIR_KEY, PARTY_KEY, UK
@@ -75,11 +75,11 @@ def weighted_word_name_pairs(
 
 
 def similar_person_names(
-    spark: SparkSession, tables_dir: str, min_similarity: float = 0.7
+    spark: SparkSession, tables_dir: str, min_similarity: float = 0.7, band_width: int = BAND_WIDTH
 ) -> DataFrame:
     """Person names that share most of their three-character sequences; a few may be missed."""
     people = usable_records(read_lists(spark, tables_dir), [INDIVIDUAL])
-    return trigram_pairs(name_rows(people, "list_name"), min_similarity)
+    return trigram_pairs(name_rows(people, "list_name"), min_similarity, band_width=band_width)
 
 
 def cross_script_links(names: DataFrame, max_edits: int, characters_per_edit: int) -> NameLinks:

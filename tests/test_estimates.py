@@ -7,6 +7,7 @@ import pytest
 
 from listweave.functions.scripts import latin_forms, script_of
 from listweave.operators.frames import of_list
+from listweave.operators.trigram_join import trigram_pairs
 from listweave.plans.names.queries import cross_script_name_pairs, similar_person_names
 from listweave.plans.profiling.queries import approx_name_overlap
 from listweave.plans.review.queries import review_sample
@@ -43,6 +44,13 @@ def test_trigram_pairs_are_exact_and_few_are_missed(spark, tables):
     assert missed <= unequal and len(missed) <= 0.05 * len(unequal)
 
 
+def test_unrelated_names_do_not_change_which_trigram_pairs_are_found(spark, sample_tables):
+    names = record_names(spark, sample_tables).select("list_name", "name")
+    unrelated = spark.range(50_000).selectExpr("'uk'", "md5(string(id))")
+    before = tuples(trigram_pairs(names, 0.7, miss_rate=0.5))
+    assert tuples(trigram_pairs(names.union(unrelated), 0.7, miss_rate=0.5)) == before
+
+
 def test_review_sample_is_stratified_weighted_and_repeatable(spark, tables):
     matches = {tuple(row.values()) for row in stated_rows(tables, "best_matches")}
     sizes = Counter((record_type, distance) for record_type, _, _, distance in matches)
