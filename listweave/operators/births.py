@@ -1,5 +1,8 @@
 """The birth date ranges of every person, pooled over the records that share an id."""
 
+from copy import copy
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from listweave.operators.frames import as_side
 from listweave.operators.records import birth_ranges
 from listweave.operators.skew import SharedFacts
 from listweave.rules import BirthTest, CircaPadding
-from listweave.schemas import LIST_NAMES
+from listweave.schemas import LIST_NAMES, OFAC
 from listweave.workspace import materialize
 
 DOB_DISTANCE = "abs(datediff(uk_min_dob, ofac_min_dob))"
@@ -30,12 +33,19 @@ class Births:
 
     def __init__(self, ranges: DataFrame) -> None:
         self.ranges = ranges
-        uk, ofac = (
-            self.of_side(side).withColumn("birth_year", F.explode(years_covered(f"{side}_")))
-            for side in LIST_NAMES
-        )
+        uk, ofac = map(self._yearly, LIST_NAMES)
         self._by_year = SharedFacts(uk, ofac, ["uk_id"], ["ofac_id"], on=["birth_year"])
 
+    def with_ofac(self, ranges: DataFrame) -> Self:
+        """These births and further OFAC ``ranges``, without going through the UK's again."""
+        extended = copy(self)
+        extended.ranges = self.ranges.unionByName(ranges)
+        extended._by_year = self._by_year.with_right(extended._yearly(OFAC))
+        return extended
+
+    def _yearly(self, side: str) -> DataFrame:
+        return self.of_side(side).withColumn("birth_year", F.explode(years_covered(f"{side}_")))
+
     def of_side(self, list_name: str) -> DataFrame:
         """One list's ranges, with the list's name before each column name."""
         return as_side(self.ranges, list_name)

@@ -9,6 +9,7 @@ country and date of birth that matter for it, however often it was sent.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def _with_asked_range(probes: DataFrame) -> DataFrame:
 
 
 class Screen:
-    """Listed records, indexed once for screening any number of batches of requests.
+    """Listed records to screen requests against; ``store`` them before screening many batches.
 
     Args:
         records: Usable records with ``list_name``.
@@ -76,14 +77,16 @@ class Screen:
     ) -> None:
         self._records, self._keys, self._rules = records, list(keys), rules
         self._index: EditIndex | None = None
-
-    def build_index(self) -> EditIndex:
-        """Index the listed names, unless that is done; the first batch would otherwise do it."""
-        if self._index is None:
-            bearers = count_bearers(name_rows(self._records, "type"), scope=["type"])
-            names = prefixed(bearers, "listed", "type")
-            self._index = EditIndex(names, "listed_name", self._rules.max_name_edits, ["type"])
-        return self._index
+        self._stored_targets: DataFrame | None = None
+
+    def store(self) -> Self:
+        """Store the index and what requests are compared with, so no batch reads the records."""
+        self._index, self._stored_targets = in_parallel(
+            self._records.sparkSession,
+            lambda: self._index_names(stored=True),
+            lambda: materialize(self._unfold(self._named()), "screening-targets"),
+        )
+        return self
 
     def hits(self, requests: DataFrame) -> DataFrame:
         """One row per ``profile`` of ``requests`` and key hit, with the least ``name_distance``."""
@@ -102,11 +105,16 @@ class Screen:
             alike = group_by_content(targets, (), F.array(F.to_json(F.struct(*_TARGET))))
         return self._test(links, asked, alike.leads_only(targets)), alike
 
+    def _index_names(self, stored: bool) -> EditIndex:
+        bearers = count_bearers(name_rows(self._records, "type"), scope=["type"])
+        names = prefixed(bearers, "listed", "type")
+        return EditIndex(names, "listed_name", self._rules.max_name_edits, ["type"], stored)
+
     def _link(self, requests: DataFrame) -> tuple[NameLinks, DataFrame]:
         """The links from requested to listed names, and the probes that have one."""
         index, probes = in_parallel(
             requests.sparkSession,
-            self.build_index,
+            lambda: self._index or self._index_names(stored=False),
             lambda: materialize(_probes(requests), "screening-probes"),
         )
         names = probes.groupBy("type", "asked_name").agg(F.expr("count(*) AS asked_bearers"))
@@ -126,18 +134,24 @@ class Screen:
         )
 
     def _targets(self, links: NameLinks) -> DataFrame:
-        """Each linked name of a record with each country, or each birth year and once without."""
+        if self._stored_targets is None:
+            return self._unfold(links.linked(self._named(), "listed"))
+        return links.linked(self._stored_targets, "listed")
+
+    def _named(self) -> DataFrame:
+        """Each name of a record, with its countries or birth dates as ``data``."""
         dates = "array_append(coalesce(reported_dates_of_birth, array()), NULL)"
         records = self._records.selectExpr(
             "*", f"array_distinct(if(type = '{ENTITY}', addresses.country, {dates})) AS data"
         )
         kept = dict.fromkeys([*self._keys, "list_name", "type", "data"])
-        named = name_rows(records, *kept).withColumnRenamed("name", "listed_name")
+        return name_rows(records, *kept).withColumnRenamed("name", "listed_name")
+
+    def _unfold(self, named: DataFrame) -> DataFrame:
+        """Each name with each country, or with each birth year and once without."""
         is_entity, datum = F.col("type") == ENTITY, clean("datum")
-        tested = (
-            links.linked(named, "listed")
-            .selectExpr("*", "explode_outer(data) AS datum")
-            .withColumns({"country": F.when(is_entity, datum), "dob": F.when(~is_entity, datum)})
+        tested = named.selectExpr("*", "explode_outer(data) AS datum").withColumns(
+            {"country": F.when(is_entity, datum), "dob": F.when(~is_entity, datum)}
         )
         years = F.explode(F.coalesce(years_covered(), F.lit([_ANY_YEAR]))).alias("year")
         return with_listed_range(tested, self._rules.circa).select(*self._keys, *_TARGET, years)

@@ -5,6 +5,8 @@ with one key on both sides will produce billions of rows, so such keys are count
 """
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +100,12 @@ class SharedFacts:
         counts = left.groupBy(*left_key).count()
         self._busy = materialize_if_any(counts.where(f"count > {BUSY_FACTS.of(left)}"), "busy-ids")
 
+    def with_right(self, right: DataFrame) -> Self:
+        """The same left facts, which are not counted again, with other right ones."""
+        changed = copy(self)
+        changed._right = right
+        return changed
+
     def attach(
         self, pairs: DataFrame, condition: Column | str = "true", preferred: Order = ()
     ) -> DataFrame:

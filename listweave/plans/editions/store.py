@@ -12,11 +12,12 @@ from listweave.operators.changes import (
     unusable_changes,
     usable_changes,
 )
-from listweave.operators.frames import as_side, of_list, union_all
+from listweave.operators.frames import as_side
 from listweave.operators.linkage import Linkage
 from listweave.operators.ranking import best_per_key
+from listweave.plans.editions.name_store import NameStore
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import OFAC, RECORD_FIELDS, UK
+from listweave.schemas import OFAC, RECORD_FIELDS, UK, UNMATCHED_FIELDS
 from listweave.sources.versioned import KeyedTable
 from listweave.workspace import materialize
 
@@ -81,6 +82,7 @@ class MatchStore:
     ) -> None:
         self.table = KeyedTable(spark, path, _MATCH_DDL, _MATCH_KEY)
         self._lists, self._rules = lists, rules
+        self._names = NameStore(spark, f"{path}/names", rules.max_name_edits)
 
     def current(self) -> DataFrame:
         """The stored matches."""
@@ -96,12 +98,18 @@ class MatchStore:
         missing = [version for version in listings.versions(before) if version >= first_missing]
         if not missing:
             return
-        records = self._lists.current(missing[-1] + 1)
+        version = missing[-1]
+        records = self._lists.current(version + 1).drop(*UNMATCHED_FIELDS)
         if first_missing == 0:
-            outcomes = self._best_pairs(records)
+            outcomes, _ = in_parallel(
+                records.sparkSession,
+                lambda: self._best_pairs(records),
+                lambda: self._names.add(records, version),
+            )
         else:
-            outcomes = self._rematch(records, listings.read_versions(missing).select(LISTING_KEY))
-        self.table.upsert(outcomes, missing[-1])
+            changed = listings.read_versions(missing).drop("version")
+            outcomes = self._rematch(records, changed, version)
+        self.table.upsert(outcomes, version)
 
     def _matches(self) -> DataFrame:
         return self.table.read().where("uk_id IS NOT NULL")
@@ -110,27 +118,27 @@ class MatchStore:
         columns = ["ofac_id", "uk_id", "closeness"]
         return Linkage(records, self._rules).per_type(lambda m: m.best_pairs().select(columns))
 
-    def _rematch(self, records: DataFrame, changed: DataFrame) -> DataFrame:
+    def _rematch(self, records: DataFrame, changed: DataFrame, version: int) -> DataFrame:
         """The new outcome of every affected OFAC id; a lost match has a null ``uk_id``.
 
-        An OFAC id that changed, or whose match did, is compared with all UK records again. Any
-        other keeps its match unless one of the changed UK records is better.
+        An OFAC id that changed, or whose match did, is matched anew. Any other keeps its match
+        unless one of the changed UK records is better. So only those ids take part, and the ids
+        that the stored index shows to have a similar name.
         """
-        stored, uk, ofac = self._matches(), of_list(records, UK), of_list(records, OFAC)
-        orphaned = stored.join(as_side(changed, UK), "uk_id", "semi").select("ofac_id")
-        unsettled = materialize(as_side(changed, OFAC).union(orphaned).distinct(), "unsettled-ids")
-
-        def match(few: DataFrame, all_others: DataFrame) -> DataFrame:
-            involved = materialize(few, "changed-records").unionByName(all_others)
-            return materialize(self._best_pairs(involved), "fresh-matches")
-
-        fresh = union_all(
-            in_parallel(
-                records.sparkSession,
-                lambda: match(ofac.join(unsettled.toDF("id"), "id", "semi"), uk),
-                lambda: match(uk.join(changed, LISTING_KEY, "semi"), ofac),
-            )
+        stored, changed_ids = self._matches(), changed.select(LISTING_KEY)
+        orphaned = stored.join(as_side(changed_ids, UK), "uk_id", "semi")
+        affected = changed_ids.union(orphaned.selectExpr(f"'{OFAC}'", "ofac_id"))
+        asking, _ = in_parallel(
+            records.sparkSession,
+            lambda: materialize(records.join(affected, LISTING_KEY, "semi"), "changed-records"),
+            lambda: self._names.add(records if self._names.is_empty() else changed, version),
         )
+        involved = self._names.neighbours(asking).union(asking.select(LISTING_KEY))
+        involved = materialize(involved.distinct(), "involved-ids")
+        nearby = materialize(records.join(involved, LISTING_KEY, "semi"), "involved-records")
+        fresh = materialize(self._best_pairs(nearby), "fresh-matches")
+
+        unsettled = as_side(affected, OFAC)
         challenged = stored.join(unsettled, "ofac_id", "anti").join(fresh, _MATCH_KEY, "semi")
         best = best_per_key(fresh.unionByName(challenged), _MATCH_KEY, ["closeness", "uk_id"])
         withdrawn = stored.join(unsettled, "ofac_id", "semi").select(_MATCH_KEY)

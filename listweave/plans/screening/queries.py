@@ -13,7 +13,7 @@ from listweave.operators.records import usable_records
 from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import tiled_join
 from listweave.operators.timeline import as_of_join
-from listweave.schemas import OFAC
+from listweave.schemas import OFAC, UNMATCHED_FIELDS
 from listweave.sources.tables import read_changes, read_lists, read_table
 from listweave.workspace import materialize, scratch_path, write_table
 
@@ -148,7 +148,7 @@ def screening_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = usable_changes(read_changes(spark, tables_dir))
     before = read_lists(spark, tables_dir).join(changes, LISTING_KEY, "semi")
     after = latest_per_listing(changes).where("listed")
-    both = usable_records(union_all([before, after])).drop("id_numbers", "position")
+    both = usable_records(union_all([before, after])).drop(*UNMATCHED_FIELDS)
     in_one_edition = (
         Screen(materialize(both, "records"), [*LISTING_KEY, "change_id"])
         .hits(requests)

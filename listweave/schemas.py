@@ -22,6 +22,7 @@ RECORD_FIELDS = {
     "reported_dates_of_birth": "array<string>",
 }
 RECORD_DDL = ", ".join(f"{name} {data_type}" for name, data_type in RECORD_FIELDS.items())
+UNMATCHED_FIELDS = ("id_numbers", "position")
 ADDRESS_PARTS = ("country", "value", "postal_code")
 
 # The UK list publishes its ids as text, OFAC as numbers.

@@ -22,7 +22,7 @@ from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import count_bearers, index_uk_names, link_to_index
 from listweave.operators.records import name_rows, usable_records
 from listweave.rules import DEFAULT_RULES, MatchRules
-from listweave.schemas import LIST_NAMES, OFAC, RECORD_FIELDS, UK
+from listweave.schemas import LIST_NAMES, OFAC, PARTY_KEY, RECORD_FIELDS, UK, UNMATCHED_FIELDS
 from listweave.sources.lists import as_list
 from listweave.sources.tables import read_lists, stream_changes, stream_table
 from listweave.sources.versioned import AppendTable, KeyedTable, within_span
@@ -79,11 +79,12 @@ class ChangeMatcher(StreamJob):
         self.outcomes = AppendTable(spark, f"{output}/outcomes", schema)
         self._rules = rules
         self._uk = usable_records(of_list(lists, UK))
-        uk_names = name_rows(self._uk, "list_name", "type")
-        self._uk_index, self._uk_births = in_parallel(
+        uk_names = name_rows(self._uk, *PARTY_KEY)
+        self._uk_names, self._uk_index, self._uk_births = in_parallel(
             spark,
-            lambda: index_uk_names(count_bearers(uk_names), rules.max_name_edits),
-            lambda: parse_births(self._uk, rules.circa),
+            lambda: materialize(as_side(uk_names, UK, "type"), "bearers"),
+            lambda: index_uk_names(count_bearers(uk_names), rules.max_name_edits, stored=True),
+            lambda: Births(parse_births(self._uk, rules.circa)),
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -95,9 +96,11 @@ class ChangeMatcher(StreamJob):
             lambda: link_to_index(
                 self._uk_index, count_bearers(name_rows(arrivals, "list_name", "type"))
             ),
-            lambda: Births(self._uk_births.unionByName(parse_births(arrivals, self._rules.circa))),
+            lambda: self._uk_births.with_ofac(parse_births(arrivals, self._rules.circa)),
         )
-        linkage = Linkage(union_all([self._uk, arrivals]), self._rules, links=links, births=births)
+        linked = links.linked(self._uk_names, UK).selectExpr("uk_id AS id")
+        nearby = materialize(self._uk.join(linked, "id", "semi").drop(*UNMATCHED_FIELDS), "nearby")
+        linkage = Linkage(union_all([nearby, arrivals]), self._rules, links=links, births=births)
         matches = linkage.matches().withColumnRenamed("ofac_id", "change_id")
         asked = changes.selectExpr("change_id", "id AS ofac_id", "type")
         self.outcomes.append(asked.join(matches, ["type", "change_id"], "left"), version)

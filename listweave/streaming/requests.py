@@ -13,7 +13,7 @@ from listweave.operators.edit_join import EditIndex
 from listweave.operators.frames import prefixed
 from listweave.operators.records import usable_records
 from listweave.operators.screening import Screen, with_profile
-from listweave.operators.skew import tiled_join
+from listweave.operators.skew import join_summary, tiled_join
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.sources.tables import read_lists, stream_table
 from listweave.sources.versioned import AppendTable, KeyedTable, within_span
@@ -31,8 +31,7 @@ class ScreeningJob(StreamJob):
         self, spark: SparkSession, output: str, lists: DataFrame, rules: MatchRules = DEFAULT_RULES
     ) -> None:
         super().__init__(spark, output)
-        self.screen = Screen(usable_records(lists), self.hit_keys, rules)
-        self.screen.build_index()
+        self.screen = Screen(usable_records(lists), self.hit_keys, rules).store()
 
 
 class ScreeningAlerts(ScreeningJob):
@@ -100,8 +99,8 @@ class HourlyHitCounts(ScreeningJob):
     def process(self, batch: DataFrame, version: int) -> None:
         delay = micros_between("requested_at", "received_at")
         requests = with_profile(batch).withColumn("is_late", delay > micros(self.late_after))
-        screened = requests.join(self.screen.hits(requests.where("NOT is_late")), "profile", "left")
-        counts = screened.select(
+        hits = self.screen.hits(requests.where("NOT is_late"))
+        counts = join_summary(requests, hits, "profile", "left").select(
             utc_hour("requested_at").alias("hour_start"),
             *(F.expr(f"bigint({test}) AS {name}") for name, test in self._COUNTED.items()),
         )
@@ -142,7 +141,7 @@ class RespelledRetries(ScreeningJob):
     def process(self, batch: DataFrame, version: int) -> None:
         requests = with_profile(batch).where("profile.name <> ''")
         slotted = requests.withColumn("slot", slot_of("requested_at", self.retry_within))
-        screened = slotted.join(self.screen.hits(requests), "profile", "left")
+        screened = join_summary(slotted, self.screen.hits(requests), "profile", "left")
         self._screened.append(
             screened.selectExpr("*", "profile.name", "name_distance IS NOT NULL AS hits"), version
         )

@@ -7,9 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from listweave.operators.births import Births
+from listweave.operators.edit_join import EditKeys
+from listweave.operators.screening import Screen
 from listweave.plans.jobs.delivery import restore_delivery
 from listweave.sources.deliveries import stream_delivery
-from listweave.sources.tables import read_lists, stream_changes, stream_table
+from listweave.sources.tables import (
+    read_changes,
+    read_lists,
+    read_table,
+    stream_changes,
+    stream_table,
+)
 from listweave.streaming.changes import ChangeMatcher, CrossListingLag, LatestListings
 from listweave.streaming.files import FileIngest
 from listweave.streaming.requests import HourlyHitCounts, RespelledRetries, ScreeningAlerts
@@ -78,6 +87,16 @@ def test_screening_requests_as_they_arrive(spark, tables, tmp_path, job, name):
     assert_as_stated(_run_with_a_stop(make_job, stream), tables, name)
 
 
+@pytest.mark.parametrize("job", [ChangeMatcher, ScreeningAlerts])
+def test_a_batch_does_not_prepare_the_lists_again(spark, tables, tmp_path, monkeypatch, job):
+    running = job(spark, str(tmp_path), read_lists(spark, tables))
+    for owner, step in ((EditKeys, "index_entries"), (Screen, "_unfold"), (Births, "__init__")):
+        monkeypatch.setattr(owner, step, None)
+    requests = read_table(spark, tables, "screening_requests")
+    running.process(read_changes(spark, tables) if job is ChangeMatcher else requests, version=0)
+    assert not running.result().isEmpty()
+
+
 def test_loading_files_as_they_land(spark, tables, tmp_path):
     make_job = partial(FileIngest, spark, str(tmp_path))
     stream = stream_delivery(spark, restore_delivery(spark, tables), files_per_batch=2)
