@@ -25,6 +25,7 @@ from listweave.operators.components import (
 from listweave.operators.copies import CopyGroups
 from listweave.operators.frames import as_side, both_ends, union_all
 from listweave.operators.ranking import top_per_key
+from listweave.operators.skew import join_summary
 from listweave.operators.timeline import number_rows
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, PARTY_KEY, UK
 from listweave.workspace import materialize
@@ -75,7 +76,7 @@ def _with_fronts(edges: DataFrame, waiting: DataFrame) -> DataFrame:
     """The edges between queues that are not empty, with the first id of both."""
     fronts = waiting.groupBy(_QUEUE).agg(F.min("id").alias("id"))
     for side in LIST_NAMES:
-        edges = edges.join(as_side(fronts, side, "type"), ["type", f"{side}_queue"])
+        edges = join_summary(edges, as_side(fronts, side, "type"), ["type", f"{side}_queue"])
     return edges
 
 

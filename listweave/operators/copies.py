@@ -11,7 +11,7 @@ from listweave.functions.text import clean, clean_set
 from listweave.operators.frames import of_list
 from listweave.operators.ranking import top_per_key
 from listweave.operators.records import cleaned_addresses, names_of_record
-from listweave.operators.skew import tiled_join
+from listweave.operators.skew import join_summary, tiled_join
 from listweave.schemas import ENTITY, LIST_NAMES, OFAC, RECORD_FIELDS, UK
 from listweave.workspace import materialize
 
@@ -115,7 +115,7 @@ def group_by_content(
         .agg(F.expr("min(id) AS keep_id"), F.expr("count(*) AS group_size"))
         .where("group_size > 1")
     )
-    members = fingerprints.join(groups, same_content).select(*key, "keep_id", "group_size")
+    members = join_summary(fingerprints, groups, same_content).select(*key, "keep_id", "group_size")
     return CopyGroups(materialize(members, "copies"), scope)
 
 
@@ -156,3 +156,12 @@ def interchangeable_ids(records: DataFrame) -> CopyGroups:
     details = F.when(F.col("type") == ENTITY, F.to_json(entity)).otherwise(F.to_json(person))
     offers = F.concat(F.to_json(F.sort_array(names_of_record())), details)
     return group_by_content(records, (), F.array(offers))
+
+
+def ids_with_equal_heads(records: DataFrame) -> CopyGroups:
+    """Ids with the same candidates, as their names and their countries or birth dates agree."""
+    countries = F.array_distinct(F.transform("addresses.country", clean))
+    born = clean_set("reported_dates_of_birth")
+    tested = F.sort_array(F.when(F.col("type") == ENTITY, countries).otherwise(born))
+    heads = F.struct("type", F.sort_array(names_of_record()).alias("names"), tested.alias("tested"))
+    return group_by_content(records, (), F.array(F.to_json(heads)))

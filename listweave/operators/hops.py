@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from listweave.execution import ships_with_tasks
 from listweave.operators.components import Record, solve_small_components, with_component
 from listweave.operators.frames import union_all
+from listweave.operators.skew import join_summary
 from listweave.workspace import materialize
 
 _STEPS_BETWEEN_SPLITS = 3
@@ -41,8 +42,8 @@ def _advance(rows: DataFrame) -> DataFrame:
     lowest = F.min("origin_id").alias("origin_id")
     offered = rows.where(_REACHED).groupBy("value").agg(lowest)
     waiting = rows.where(f"NOT {_REACHED}").select("id", "value")
-    reached = waiting.join(offered, "value").groupBy("id").agg(lowest)
-    return materialize(waiting.join(reached, "id", "left"), "frontier")
+    reached = join_summary(waiting, offered, "value").groupBy("id").agg(lowest)
+    return materialize(join_summary(waiting, reached, "id", "left"), "frontier")
 
 
 def hops_from_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def hops_from_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """
     starts = origins.selectExpr("id", "0 AS hops", "id AS origin_id")
     shared = memberships.groupBy("value").count().where("count > 1")
-    rows = memberships.join(shared, "value", "semi").join(starts.drop("hops"), "id", "left")
+    rows = join_summary(memberships, shared, "value", "semi").join(starts.drop("hops"), "id", "left")
     rows, found, depth = materialize(rows, "frontier"), [starts], 0
     while not rows.where(_REACHED).isEmpty():
         labelled = materialize(with_component(rows, "id", "value"), "labelled")

@@ -151,14 +151,16 @@ class Linkage:
             self._births if rules.circa == own.circa else None,
         )
 
-    def without_copies(self) -> tuple["Linkage", CopyGroups]:
-        """The linkage of one id from each group of interchangeable ids, and those groups.
+    def without_copies(
+        self, grouping: Callable[[DataFrame], CopyGroups] = interchangeable_ids
+    ) -> tuple["Linkage", CopyGroups]:
+        """The linkage of one id from each group that ``grouping`` finds, and those groups.
 
         A large group makes its names crowded, so without crowded names none is looked for.
         """
         if not self.prepare().links.crowded_types:
             return self, CopyGroups.none(self.records.sparkSession)
-        copies = interchangeable_ids(self.records)
+        copies = grouping(self.records)
         return self.restricted_to(copies.leads_only(self.lists)), copies
 
     def restricted_to(self, lists: DataFrame) -> "Linkage":

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listweave.functions.text import words
 from listweave.operators.frames import as_side
-from listweave.operators.skew import tiled_join
+from listweave.operators.skew import join_summary, tiled_join
 from listweave.schemas import OFAC, UK
 from listweave.workspace import materialize
 
@@ -35,7 +35,7 @@ def word_cosine_pairs(names: DataFrame, min_similarity: float) -> DataFrame:
     term = f"struct(count, word, pow(ln(1 + {distinct.count()} / count), 2) AS mass)"
     least_share = min_similarity**2 - _ROUNDING_SLACK
     leading = materialize(
-        uses.join(uses.groupBy("word").count(), "word")
+        join_summary(uses, uses.groupBy("word").count(), "word")
         .groupBy("name", "lists")
         .agg(F.expr(f"sort_array(collect_list({term})) AS terms"))
         .selectExpr("*", f"{_mass('terms')} AS mass", "posexplode(terms.word) AS (skipped, word)")

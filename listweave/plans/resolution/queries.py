@@ -13,6 +13,7 @@ from listweave.operators.hops import hops_from_origins
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
 from listweave.operators.records import names_of_record
+from listweave.operators.skew import join_summary
 from listweave.schemas import ENTITY, LIST_NAMES, OFAC, PAIR_KEY, PARTY_KEY, UK
 from listweave.sources.list_files import write_json_lines
 from listweave.sources.tables import read_lists
@@ -33,17 +34,21 @@ def one_to_one_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted.selectExpr("type", "ofac_id", "uk_id", "closeness[0] AS name_distance")
 
 
-def match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ids that any chain of candidates connects, labelled by their lowest UK id."""
-    linkage = Linkage(read_lists(spark, tables_dir))
-    pairs = materialize(linkage.per_type(Matcher.spanning_pairs).distinct(), "pairs")
+def label_clusters(pairs: DataFrame) -> DataFrame:
+    """Each id in a table of pairs, with its cluster's lowest UK id and number of ids per list."""
     labelled = with_component(pairs, "uk_id", "ofac_id", scope="type")
     nodes = materialize(both_ends(labelled, "id", "type", "component").distinct(), "nodes")
     clusters = nodes.groupBy("type", "component").agg(
         F.expr(f"min(if(list_name = '{UK}', id, NULL)) AS cluster_id"),
         *(F.expr(f"count_if(list_name = '{name}') AS {name}_count") for name in LIST_NAMES),
     )
-    return nodes.join(clusters, ["type", "component"]).drop("component")
+    return join_summary(nodes, clusters, ["type", "component"]).drop("component")
+
+
+def match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids that any chain of candidates connects, labelled by their lowest UK id."""
+    linkage = Linkage(read_lists(spark, tables_dir))
+    return label_clusters(materialize(linkage.per_type(Matcher.spanning_pairs).distinct(), "pairs"))
 
 
 def linked_entity_hops(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel
+from listweave.operators.copies import ids_with_equal_heads
 from listweave.operators.frames import both_sides, union_all, with_every_key
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
 from listweave.rules import BirthTest, CircaPadding, MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC
+from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES
 from listweave.sources.tables import read_lists
 
 PADDINGS = {
@@ -56,13 +57,15 @@ def name_threshold_sweep(spark: SparkSession, tables_dir: str, widest: int = 3)
     """How candidates, matches and duplicates grow as the name limit goes from 0 to ``widest``.
 
     The name distance leads the ranking, so the matches under a lower limit are those of the
-    widest limit that stay within it, and one matching serves all limits.
+    widest limit that stay within it, and one matching serves all limits. Candidates are counted
+    once for all ids that differ only in what ranks them.
     """
     rules = MatchRules(max_name_edits=widest)
-    linkage, copies = Linkage(read_lists(spark, tables_dir), rules).without_copies()
+    linkage = Linkage(read_lists(spark, tables_dir), rules)
+    leads, copies = linkage.without_copies(ids_with_equal_heads)
     limits = F.expr(f"explode(sequence(name_distance, {widest}))")
 
-    pairs = linkage.per_type(Matcher.passing_pairs)
+    pairs = leads.per_type(Matcher.passing_pairs)
     pair_counts = (
         copies.with_pair_count(pairs)
         .withColumn("max_distance", limits)
@@ -70,10 +73,10 @@ def name_threshold_sweep(spark: SparkSession, tables_dir: str, widest: int = 3)
         .agg(F.expr("sum(pair_count) AS id_pairs"))
     )
     match_counts = (
-        copies.with_size(linkage.matches(), OFAC)
+        linkage.matches()
         .withColumn("max_distance", limits)
         .groupBy("type", "max_distance", "uk_id")
-        .agg(F.expr("sum(ofac_group_size) AS wins"))
+        .agg(F.expr("count(*) AS wins"))
         .groupBy("type", "max_distance")
         .agg(F.expr("sum(wins) AS match_count"), F.expr("count_if(wins > 1) AS duplicate_uk_ids"))
     )

@@ -6,10 +6,11 @@ Each runs once with components that fit in a task and once with components that
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from listweave import limits
 from listweave.operators.assignment import assign_one_to_one
-from listweave.operators.components import with_component
+from listweave.operators.components import component_labels, with_component
 from listweave.operators.copies import CopyGroups
 from listweave.operators.hops import hops_from_origins
 from tests.builders import frame, session_with, tuples
@@ -43,6 +44,14 @@ def test_components_follow_chains_of_any_length(session):
         assert together == _distances(node).keys()
 
 
+def test_a_long_shuffled_chain_and_a_hub_are_contracted_in_small_portions(spark):
+    session = session_with(spark, {limits.TASK_ROWS: 2000})
+    ends = ("if(id < 20000, 'chain', 'hub') scope", "id node", "if(id < 20000, id + 1, 0) other")
+    edges = session.range(40_000).selectExpr(*ends).orderBy(F.xxhash64("node"))
+    sizes = component_labels(edges).groupBy("scope", "label").count()
+    assert tuples(sizes, "scope", "count") == [("chain", 20_001), ("hub", 20_001)]
+
+
 def test_hops_come_from_the_nearest_and_then_the_lowest_origin(session):
     origins = [4, 20, 120, 300, 999]
     found = hops_from_origins(
