@@ -44,14 +44,20 @@ class Matcher:
         named = name_rows(own_type, *PARTY_KEY, *comparison.record_fields)
         self._records = {side: as_side(named, side, "type") for side in LIST_NAMES}
 
-    def scores(self) -> DataFrame:
-        """Every distinct pair of offers that passes, with its scores."""
+    def candidates(self) -> DataFrame:
+        """Every distinct pair of offers that passes."""
         comparison, pairs = self.comparison, self._record_pairs
         # The same partitioning serves both distincts, and spreads a pair with many aliases.
         balanced = pairs.repartition(task_count(pairs), *both_sides("id", "name")).distinct()
         passing = self._with_crowd(comparison.passing_offers(balanced, every=True))
+        shown = [*comparison.text_columns, "name_distance", *comparison.derived_columns]
+        return passing.select(*_IDS, *shown).distinct()
+
+    def scores(self) -> DataFrame:
+        """The ``candidates`` with all their scores."""
+        comparison = self.comparison
         shown = [*comparison.text_columns, *comparison.score_columns, *comparison.derived_columns]
-        return comparison.scored(passing).select(*_IDS, *shown).distinct()
+        return comparison.scored(self.candidates()).select(*_IDS, *shown)
 
     def matches(self) -> DataFrame:
         """The best candidate of every OFAC id, in the columns of a match file.

@@ -1,6 +1,7 @@
 """The lists and their matches after the published changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel
 from listweave.operators.changes import (
@@ -12,8 +13,9 @@ from listweave.operators.changes import (
 )
 from listweave.operators.frames import as_side, union_all
 from listweave.operators.linkage import Linkage
+from listweave.operators.skew import join_summary
 from listweave.plans.editions.store import ListStore, MatchStore
-from listweave.schemas import LIST_NAMES, OFAC, PAIR_KEY, UK
+from listweave.schemas import LIST_NAMES, OFAC, PAIR_KEY, UK, UNMATCHED_FIELDS
 from listweave.sources.tables import read_changes, read_lists
 from listweave.workspace import materialize, scratch_path, write_table
 
@@ -67,7 +69,7 @@ def match_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which matches appear, vanish or move to another UK record when the changes are applied."""
     lists = read_lists(spark, tables_dir)
     changes = read_changes(spark, tables_dir)
-    changed = changed_lists(lists, changes).drop("id_numbers", "position")
+    changed = changed_lists(lists, changes).drop(*UNMATCHED_FIELDS)
     either = union_all([lists, latest_per_listing(usable_changes(changes))])
     # Most names are in both editions, so all that either can have are linked in one go.
     links, records = in_parallel(
@@ -80,14 +82,20 @@ def match_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_sided_delistings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched parties that the changes take off one list while the other still lists them.
 
-    Whoever follows only the list ``removed_from`` would release them too early.
+    Whoever follows only the list ``removed_from`` would release them too early. A party is a UK id
+    with all its OFAC ids, so OFAC has removed it only once all of those are gone. It has a row for
+    each of its matches in which one id is removed and the other is not.
     """
     deciding = latest_per_listing(usable_changes(read_changes(spark, tables_dir)))
     removals = deciding.where("NOT listed").select(*LISTING_KEY, "change_id", "published_at")
     matches = Linkage(read_lists(spark, tables_dir)).matches()
     for side in LIST_NAMES:
         matches = matches.join(as_side(removals, side), f"{side}_id", "left")
-    return matches.where("isnull(uk_change_id) <> isnull(ofac_change_id)").selectExpr(
+    matches, party = materialize(matches, "matches"), ["type", "uk_id"]
+    parties = matches.groupBy(party).agg(F.expr("bool_or(ofac_change_id IS NULL) AS on_ofac"))
+    one_sided = matches.where("isnull(uk_change_id) <> isnull(ofac_change_id)")
+    delisted = join_summary(one_sided, parties, party).where("on_ofac = isnotnull(uk_change_id)")
+    return delisted.selectExpr(
         *PAIR_KEY,
         f"nvl2(uk_change_id, '{UK}', '{OFAC}') AS removed_from",
         "coalesce(uk_change_id, ofac_change_id) AS change_id",

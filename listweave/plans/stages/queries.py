@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listweave.operators.comparisons import EntityComparison
 from listweave.operators.frames import of_list
 from listweave.operators.linkage import Linkage
 from listweave.operators.records import (
@@ -53,7 +52,8 @@ def name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pairs of organisations with similar names and countries, before they are scored."""
-    return entity_scores(spark, tables_dir).drop(*EntityComparison.score_columns)
+    linkage = Linkage(read_lists(spark, tables_dir), types=[ENTITY])
+    return linkage.entities.candidates().drop("name_distance")
 
 
 def entity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
