@@ -66,12 +66,15 @@ class Comparison(ABC):
         """An array of keys, exactly one of which is shared by any two heads that pass."""
         return F.array(F.lit(0))
 
-    def contenders(self, asking: DataFrame, choices: DataFrame, chooser: str) -> DataFrame:
+    def contenders(
+        self, asking: DataFrame, choices: DataFrame, chooser: str, count: int
+    ) -> DataFrame:
         """Join two tables on the head of the list that is chosen from, keeping at least the best.
 
         Args:
             asking: A detail of the list ``chooser``, with a head of the other list.
             choices: The other list's heads, each with its distinct details and their lowest ids.
+            count: How many different ids must be kept for each detail that asks.
         """
         return tiled_join(asking, choices, [f"{OTHER_LIST[chooser]}_head"])
 
@@ -112,7 +115,9 @@ class EntityComparison(Comparison):
         limit, missing = self._rules.max_country_edits, self._rules.missing_distance
         return within_distance(*both_sides("address_country"), limit, missing)
 
-    def contenders(self, asking: DataFrame, choices: DataFrame, chooser: str) -> DataFrame:
+    def contenders(
+        self, asking: DataFrame, choices: DataFrame, chooser: str, count: int
+    ) -> DataFrame:
         def texts(side: str) -> str:
             fields = ", ".join(f"{side}_detail.{side}_{field}" for field in self.detail_fields)
             return f"array({fields}) AS texts"
@@ -124,6 +129,7 @@ class EntityComparison(Comparison):
             choices.selectExpr(f"{other}_head AS group", f"{other}_id AS id", texts(other)),
             self._rules.missing_distance,
             self._NEAR_EDITS,
+            count,
         )
         chosen = (f"choice.texts[{n}] AS {other}_{f}" for n, f in enumerate(self.detail_fields))
         return asking.join(nearest, ["group", "texts"]).selectExpr(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from listweave.execution import spread
 from listweave.functions.text import clean, clean_set
 from listweave.operators.frames import of_list
-from listweave.operators.ranking import top_per_key
 from listweave.operators.records import cleaned_addresses, names_of_record
 from listweave.operators.skew import join_summary, tiled_join
 from listweave.schemas import ENTITY, LIST_NAMES, OFAC, RECORD_FIELDS, UK
@@ -55,14 +54,10 @@ class CopyGroups:
         sized = self.with_size(self.with_size(leads, UK), OFAC)
         return sized.selectExpr(*leads.columns, "uk_group_size * ofac_group_size AS pair_count")
 
-    def expand(
-        self, leads: DataFrame, side: str | None = None, lowest: int | None = None
-    ) -> DataFrame:
-        """Repeat each row for all ids that its ``id`` or ``<side>_id`` leads, or the lowest few."""
+    def expand(self, leads: DataFrame, side: str | None = None) -> DataFrame:
+        """Repeat each row for all ids that its ``id`` or ``<side>_id`` leads."""
         members = self._by_lead(self.members, side, "id AS member")
         key = members.columns[:-1]
-        if lowest is not None:
-            members = top_per_key(members, key, ["member"], lowest).drop("place")
         expanded = leads.join(members, key, "left")
         return expanded.withColumn(key[-1], F.coalesce("member", key[-1])).drop("member")
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from listweave.execution import in_parallel
 from listweave.operators.comparisons import Comparison
 from listweave.operators.frames import both_sides, union_all
-from listweave.operators.ranking import best_per_key, best_with_ties
+from listweave.operators.nearest import distance_histogram
+from listweave.operators.ranking import best_per_key, best_with_ties, top_per_key
 from listweave.operators.skew import join_summary, tiled_join
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, UK
 from listweave.workspace import materialize
@@ -61,28 +62,55 @@ class Crowd:
             pairs.append(join_summary(self._offers[side], partner, f"{side}_head"))
         return union_all(part.select(both_sides("id")) for part in pairs)
 
-    def best_candidates(self, chooser: str) -> DataFrame:
-        """The best scored candidate of every offer of the list ``chooser``."""
+    def best_candidates(self, chooser: str, count: int = 1) -> DataFrame:
+        """For every offer of the list ``chooser``, the scored candidates of its best few ids."""
         other = OTHER_LIST[chooser]
-        own_head, other_head, other_id = f"{chooser}_head", f"{other}_head", f"{other}_id"
-        own_offer = [own_head, f"{chooser}_detail"]
+        own_head, other_id = f"{chooser}_head", f"{other}_id"
+        own_offer, other_offer = ([f"{side}_head", f"{side}_detail"] for side in (chooser, other))
         order = ["closeness", other_id, *self._comparison.text_columns]
-        choices = (
-            self._offers[other]
-            .groupBy(other_head, f"{other}_detail")
-            .agg(F.min(other_id).alias(other_id))
-        )
-        closest = best_with_ties(self._head_pairs, [own_head], ["name_distance", "head_distance"])
-        own_offers = self._offers[chooser].select(own_offer).distinct()
-        sides = in_parallel(
-            choices.sparkSession,
-            lambda: materialize(join_summary(own_offers, closest, own_head), "closest-heads"),
-            lambda: materialize(choices, "choices"),
-        )
-        scored = self._comparison.scored(_unpacked(self._comparison.contenders(*sides, chooser)))
-        best = best_per_key(scored, own_offer, order)
+
+        def asking() -> DataFrame:
+            offers = self._offers[chooser].select(own_offer).distinct()
+            heads = self._closest_heads(chooser, count)
+            return materialize(join_summary(offers, heads, own_head), "closest-heads")
+
+        def choices() -> DataFrame:
+            lowest = top_per_key(self._offers[other], other_offer, [other_id], count)
+            return materialize(lowest.drop("place"), "choices")
+
+        sides = in_parallel(self._head_pairs.sparkSession, asking, choices)
+        contenders = self._comparison.contenders(*sides, chooser, count)
+        scored = self._comparison.scored(_unpacked(contenders))
+        per_id = scored if count == 1 else best_per_key(scored, [*own_offer, other_id], order)
+        best = top_per_key(per_id, own_offer, order, count).drop("place")
         return join_summary(self._offers[chooser], best, own_offer)
 
+    def detail_distances(self, field: str) -> DataFrame:
+        """Per ``name_distance``, counts of ``pairs`` by the ``distance`` in a field both have."""
+        reaching = self._head_pairs.selectExpr("*", "struct(uk_head, ofac_head) AS group")
+
+        def texts(side: str) -> DataFrame:
+            text = F.col(f"{side}_detail.{side}_{field}").alias("text")
+            counts = self._offers[side].groupBy(f"{side}_head", text).count().dropna(subset="text")
+            columns = ("group", "text", "count AS weight", "name_distance AS label")
+            return materialize(counts.join(reaching, f"{side}_head").selectExpr(*columns), "texts")
+
+        sides = in_parallel(reaching.sparkSession, *(partial(texts, side) for side in LIST_NAMES))
+        return distance_histogram(*sides).toDF("name_distance", "distance", "pairs")
+
+    def _closest_heads(self, chooser: str, count: int) -> DataFrame:
+        """Each head's partners, up to those as close as the first one that has ``count`` ids."""
+        other, measures = OTHER_LIST[chooser], ["name_distance", "head_distance"]
+        own_head, other_head = f"{chooser}_head", f"{other}_head"
+        if count == 1:
+            return best_with_ties(self._head_pairs, [own_head], measures)
+        ids = self._offers[other].select(other_head, f"{other}_id").distinct()
+        ample = ids.groupBy(other_head).count().where(f"count >= {count}")
+        reached = join_summary(self._head_pairs, ample, other_head, "semi")
+        bounds = reached.groupBy(own_head).agg(F.min(F.struct(*measures)).alias("bound"))
+        within = F.isnull("bound") | (F.struct(*measures) <= F.col("bound"))
+        return join_summary(self._head_pairs, bounds, own_head, "left").where(within).drop("bound")
+
     def _store_offers(self, records: DataFrame, links: DataFrame, side: str) -> DataFrame:
         parts = {"head": self._comparison.head_fields, "detail": self._comparison.detail_fields}
         packed = [

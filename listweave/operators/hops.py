@@ -59,7 +59,8 @@ def hops_from_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """
     starts = origins.selectExpr("id", "0 AS hops", "id AS origin_id")
     shared = memberships.groupBy("value").count().where("count > 1")
-    rows = join_summary(memberships, shared, "value", "semi").join(starts.drop("hops"), "id", "left")
+    linking = join_summary(memberships, shared, "value", "semi")
+    rows = linking.join(starts.drop("hops"), "id", "left")
     rows, found, depth = materialize(rows, "frontier"), [starts], 0
     while not rows.where(_REACHED).isEmpty():
         labelled = materialize(with_component(rows, "id", "value"), "labelled")

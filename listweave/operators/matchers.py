@@ -16,7 +16,7 @@ from listweave.operators.comparisons import Comparison
 from listweave.operators.crowds import Crowd
 from listweave.operators.frames import as_side, both_sides, of_type
 from listweave.operators.name_links import NameLinks
-from listweave.operators.ranking import best_per_key
+from listweave.operators.ranking import best_per_key, top_per_key
 from listweave.operators.records import name_rows
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, PARTY_KEY, UK
 
@@ -46,12 +46,7 @@ class Matcher:
 
     def candidates(self) -> DataFrame:
         """Every distinct pair of offers that passes."""
-        comparison, pairs = self.comparison, self._record_pairs
-        # The same partitioning serves both distincts, and spreads a pair with many aliases.
-        balanced = pairs.repartition(task_count(pairs), *both_sides("id", "name")).distinct()
-        passing = self._with_crowd(comparison.passing_offers(balanced, every=True))
-        shown = [*comparison.text_columns, "name_distance", *comparison.derived_columns]
-        return passing.select(*_IDS, *shown).distinct()
+        return self._distinct(self._with_crowd(self._every_offer()))
 
     def scores(self) -> DataFrame:
         """The ``candidates`` with all their scores."""
@@ -84,6 +79,25 @@ class Matcher:
         pairs = self.comparison.scored(self._with_crowd(self._closest_offers)).groupBy(_IDS)
         return pairs.agg(F.min("closeness").alias("closeness"))
 
+    def leading_pairs(self, count: int) -> DataFrame:
+        """Each OFAC id's best ``count`` rows of ``scored_pairs``, with their ``place`` from 1."""
+        pairs = self._contenders(OFAC, count).groupBy(_IDS)
+        best = pairs.agg(F.min("closeness").alias("closeness"))
+        return top_per_key(best, ["ofac_id"], ["closeness", "uk_id"], count)
+
+    def detail_distances(self, field: str) -> DataFrame:
+        """How many ``candidates`` have each ``name_distance`` and ``distance`` in a detail field.
+
+        The number is in ``pairs``. Candidates that lack the field on either side don't count.
+        """
+        texts = both_sides(field)
+        ordinary = self._distinct(self._every_offer()).dropna(subset=texts)
+        distance = F.levenshtein(*texts).alias("distance")
+        counts = ordinary.select("name_distance", distance, F.lit(1).alias("pairs"))
+        if self._crowd is not None:
+            counts = counts.union(self._crowd.detail_distances(field))
+        return counts.groupBy("name_distance", "distance").agg(F.sum("pairs").alias("pairs"))
+
     def spanning_pairs(self) -> DataFrame:
         """Enough candidate id pairs to reach and connect the same ids as all of them do."""
         pairs = self._closest_offers.select(_IDS)
@@ -108,12 +122,23 @@ class Matcher:
             return None
         return Crowd(self._records, self._links.crowded.drop("type"), self.comparison)
 
+    def _every_offer(self) -> DataFrame:
+        """All passing offers under ordinary links."""
+        pairs = self._record_pairs
+        # The same partitioning serves a later distinct, and spreads a pair with many aliases.
+        balanced = pairs.repartition(task_count(pairs), *both_sides("id", "name")).distinct()
+        return self.comparison.passing_offers(balanced, every=True)
+
+    def _distinct(self, offers: DataFrame) -> DataFrame:
+        shown = [*self.comparison.text_columns, "name_distance", *self.comparison.derived_columns]
+        return offers.select(*_IDS, *shown).distinct()
+
     def _with_crowd(self, ordinary: DataFrame) -> DataFrame:
         return ordinary if self._crowd is None else _stacked(ordinary, self._crowd.all_pairs())
 
-    def _contenders(self, chooser: str) -> DataFrame:
-        """Scored candidates that include the best one of every id of the list ``chooser``."""
+    def _contenders(self, chooser: str, count: int = 1) -> DataFrame:
+        """Scored candidates that include the best few ids of every id of the list ``chooser``."""
         ordinary = self.comparison.scored(self._closest_offers)
         if self._crowd is None:
             return ordinary
-        return _stacked(ordinary, self._crowd.best_candidates(chooser))
+        return _stacked(ordinary, self._crowd.best_candidates(chooser, count))

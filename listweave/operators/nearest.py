@@ -6,8 +6,9 @@ an asker to which nothing is close is compared with its whole pool: once, in til
 and with all texts of a tile at a time.
 """
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from listweave.operators.ranking import best_with_ties
 from listweave.operators.skew import join_summary, tiled_join
 from listweave.workspace import materialize, materialize_if_any
 
-Texts = Sequence[str | None]
+Record = dict[str, Any]
 
+_POOL = "unhex(md5(to_json(struct(group)))) AS pool"
 _QUESTION = ["pool", "asked"]
 # Comparing in bulk is so much faster than row by row that its tiles are this many times as wide.
 _TILE_FACTOR = 5
@@ -40,7 +42,7 @@ class EditDistances:
     after each text, so that every step of Myers' algorithm (JACM 1999) serves them all.
     """
 
-    def __init__(self, texts: Texts, missing: int) -> None:
+    def __init__(self, texts: Sequence[str | None], missing: int) -> None:
         self._missing, self._is_null = missing, np.array([text is None for text in texts])
         self._codes = np.array([code for text in texts for code in (*map(ord, text or ""), -1)])
         begins = np.roll(self._codes < 0, 1)
@@ -68,19 +70,29 @@ class EditDistances:
 
 
 @ships_with_tasks
-def _nearest_places(askers: Sequence[Texts], choices: Sequence[Texts], missing: int) -> list[int]:
-    """For each asker, the place of the first of its nearest choices."""
-    fields = [EditDistances(texts, missing) for texts in zip(*choices, strict=True)]
-
-    def nearest(texts: Texts) -> int:
-        tied = np.arange(len(choices))
-        for field, text in zip(fields, texts, strict=True):
-            if len(tied) > 1:
-                distances = field.to(text)[tied]
-                tied = tied[distances == distances.min()]
-        return int(tied[0])
-
-    return list(map(nearest, askers))
+def _nearest_places(askers: list[Record], choices: list[Record], missing: int, count: int) -> list:
+    """Rows of an asker's place and that of a choice: the nearest of each of ``count`` ids."""
+    columns = zip(*(choice["texts"] for choice in choices), strict=True)
+    fields, found = [EditDistances(texts, missing) for texts in columns], []
+    for number, asker in enumerate(askers):
+        distances = [field.to(text) for field, text in zip(fields, asker["texts"], strict=True)]
+        by_id: dict[int, int] = {}
+        for place in np.lexsort(distances[::-1]):
+            by_id.setdefault(choices[place]["id"], place)
+            if len(by_id) == count:
+                break
+        found += [[number, place] for place in by_id.values()]
+    return found
+
+
+def _weight_per_distance(left: list[Record], right: list[Record]) -> list:
+    """Rows of a distance and the sum, over the pairs that far apart, of their weights' product."""
+    others = EditDistances([row["text"] for row in right], missing=0)
+    weights = np.array([row["weight"] for row in right])
+    totals = np.zeros(1 + max(len(row["text"]) for row in left + right), np.int64)
+    for row in left:
+        np.add.at(totals, others.to(row["text"]), row["weight"] * weights)
+    return [[distance, totals[distance]] for distance in np.flatnonzero(totals)]
 
 
 def _in_bands(rows: DataFrame, column: str) -> DataFrame:
@@ -92,27 +104,31 @@ def _in_bands(rows: DataFrame, column: str) -> DataFrame:
     return materialize(bands.drop("band"), "bands")
 
 
-def _compare_with_pool(askers: DataFrame, choices: DataFrame, missing: int) -> DataFrame:
-    """Each asker with the nearest choice of every band of its pool."""
+def _in_tiles(askers: DataFrame, choices: DataFrame, compare: Callable[..., list]) -> DataFrame:
+    """Each band of ``asker`` with each of ``choice`` in its pool, and the numbers ``found``."""
 
-    @F.arrow_udf("array<int>")
-    def places(asked: pa.Array, offered: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<array<bigint>>")
+    def found(asked: pa.Array, offered: pa.Array) -> pa.Array:
         tiles = zip(asked, offered, strict=True)
-        found = [_nearest_places(left.as_py(), right.as_py(), missing) for left, right in tiles]
-        return pa.array(found, pa.list_(pa.int32()))
+        results = [compare(left.as_py(), right.as_py()) for left, right in tiles]
+        return pa.array(results, pa.list_(pa.list_(pa.int64())))
 
     sides = in_parallel(
         askers.sparkSession,
         lambda: _in_bands(askers, "asker"),
         lambda: _in_bands(choices.join(askers, "pool", "semi"), "choice"),
     )
-    return (
-        tiled_join(*sides, ["pool"])
-        .repartition(task_count(askers))
-        .withColumn("places", places("asker.texts", "choice.texts"))
-        .selectExpr("inline_outer(zip_with(asker, places, (a, at) -> struct(a, choice[at])))")
-        .toDF("asker", "choice")
-    )
+    tiles = tiled_join(*sides, ["pool"]).repartition(task_count(askers))
+    return tiles.withColumn("found", found("asker", "choice"))
+
+
+def _compare_with_pool(
+    askers: DataFrame, choices: DataFrame, missing: int, count: int
+) -> DataFrame:
+    """Each asker with the ``count`` nearest ids of every band of its pool."""
+    tiles = _in_tiles(askers, choices, partial(_nearest_places, missing=missing, count=count))
+    pair = "struct(asker[int(at[0])] AS asker, choice[int(at[1])] AS choice)"
+    return tiles.selectExpr(f"inline_outer(transform(found, at -> {pair}))")
 
 
 def _close_texts(asked: DataFrame, offered: DataFrame, missing: int, near_edits: int) -> DataFrame:
@@ -156,9 +172,9 @@ def _narrow(
 
 
 def nearest_choices(
-    askers: DataFrame, choices: DataFrame, missing: int, near_edits: Sequence[int]
+    askers: DataFrame, choices: DataFrame, missing: int, near_edits: Sequence[int], count: int = 1
 ) -> DataFrame:
-    """A few choices for each asker, among them the nearest with the lowest id and texts.
+    """A few choices for each asker, among them the nearest; ties go to the lowest id and texts.
 
     The result has the asker's ``group`` and ``texts``, and a ``choice`` of ``id`` and ``texts``.
 
@@ -167,16 +183,35 @@ def nearest_choices(
         choices: A table of ``group``, ``id`` and as many ``texts``.
         missing: The distance of two texts if either is null.
         near_edits: For each text, the distance up to which an index finds its partners.
+        count: How many different ids to find. For more than one, a close choice doesn't settle
+            an asker, so each is compared with its whole group.
     """
-    pool = "unhex(md5(to_json(struct(group)))) AS pool"
-    askers = askers.selectExpr(pool, "struct(group, texts) AS asker")
-    choices, found = choices.selectExpr(pool, "struct(id, texts) AS choice"), []
+    askers = askers.selectExpr(_POOL, "struct(group, texts) AS asker")
+    choices, found = choices.selectExpr(_POOL, "struct(id, texts) AS choice"), []
+    if count > 1:
+        return _compare_with_pool(askers, choices, missing, count).select("asker.*", "choice")
     for field, edits in enumerate(near_edits):
         askers, parted, far = _narrow(askers, choices, field, missing, edits)
         if far is not None:
-            found.append(_compare_with_pool(far, choices, missing))
+            found.append(_compare_with_pool(far, choices, missing, count))
         choices = parted
         if askers.isEmpty():
             break
     lowest = choices.groupBy("pool").agg(F.min("choice").alias("choice"))
     return union_all([*found, join_summary(askers, lowest, "pool")]).select("asker.*", "choice")
+
+
+def distance_histogram(left: DataFrame, right: DataFrame) -> DataFrame:
+    """How many pairs of a left and a right text of one group lie at each edit distance.
+
+    Both tables have a ``group``, a ``text`` that is not null and its ``weight``; ``left`` also has
+    a ``label``, which its group must determine. The result has ``label``, ``distance`` and
+    ``weight``, to be summed up. No row is made for a pair.
+    """
+    tiles = _in_tiles(
+        left.selectExpr(_POOL, "struct(text, weight, label) AS asker"),
+        right.selectExpr(_POOL, "struct(text, weight) AS choice"),
+        _weight_per_distance,
+    )
+    counts = tiles.selectExpr("asker[0].label AS label", "explode_outer(found) AS found")
+    return counts.selectExpr("label", "int(found[0]) AS distance", "found[1] AS weight")

@@ -1,9 +1,11 @@
 """What analysts need to check the matches, and what their verdicts say about them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.functions.text import clean
+from listweave.operators.copies import ids_with_equal_heads
 from listweave.operators.frames import as_side, both_ends, union_all, with_every_key
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
@@ -17,17 +19,23 @@ from listweave.workspace import materialize
 def review_shortlist(spark: SparkSession, tables_dir: str, length: int = 3) -> DataFrame:
     """The best few UK candidates of every OFAC id, flagging those the scores cannot tell apart.
 
-    Interchangeable ids are scored once and counted by the size of their group.
+    Only the leading candidates are scored, one more than is shown in order to see ties. The rest
+    are counted, once for all ids that differ only in what ranks them.
     """
-    linkage, copies = Linkage(read_lists(spark, tables_dir)).without_copies()
-    pairs = materialize(copies.with_size(linkage.per_type(Matcher.scored_pairs), UK), "pairs")
-    asker, order = ["type", "ofac_id"], ["closeness", "uk_id"]
-    levels = pairs.groupBy(*asker, "closeness").agg(F.expr("sum(uk_group_size) > 1 AS tied"))
-    totals = pairs.groupBy(asker).agg(F.expr("sum(uk_group_size) AS candidate_count"))
-
-    best_groups = top_per_key(pairs, asker, order, length).join(levels, [*asker, "closeness"])
-    best_ids = top_per_key(copies.expand(best_groups, UK, lowest=length), asker, order, length)
-    return copies.expand(best_ids.join(totals, asker), OFAC).selectExpr(
+    linkage, asker = Linkage(read_lists(spark, tables_dir)).prepare(), ["type", "ofac_id"]
+
+    def count_candidates() -> DataFrame:
+        leads, alike = linkage.without_copies(ids_with_equal_heads)
+        pairs = alike.with_size(leads.per_type(Matcher.passing_pairs), UK)
+        totals = pairs.groupBy(asker).agg(F.expr("sum(uk_group_size) AS candidate_count"))
+        return alike.expand(totals, OFAC)
+
+    totals, leading = in_parallel(
+        spark, count_candidates, lambda: linkage.per_type(lambda m: m.leading_pairs(length + 1))
+    )
+    tied = F.count("*").over(Window.partitionBy(*asker, "closeness")) > 1
+    shown = leading.withColumn("tied", tied).where(f"place <= {length}")
+    return shown.join(totals, asker).selectExpr(
         *asker, "place", "uk_id", "closeness[0] AS name_distance", "candidate_count", "tied"
     )
 

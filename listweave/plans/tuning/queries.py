@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel
 from listweave.operators.copies import ids_with_equal_heads
-from listweave.operators.frames import both_sides, union_all, with_every_key
+from listweave.operators.frames import union_all, with_every_key
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
 from listweave.rules import BirthTest, CircaPadding, MatchRules
@@ -116,15 +116,11 @@ def address_distance_quantiles(
     """Percentiles of the address distance of entity candidates, per name distance.
 
     Distances are small whole numbers, so the candidates reduce to a short histogram that gives
-    exact percentiles. Interchangeable ids are scored once and weighted by their number.
+    exact percentiles.
     """
-    linkage, copies = Linkage(read_lists(spark, tables_dir), types=[ENTITY]).without_copies()
-    scores = linkage.entities.scores().dropna(subset=both_sides("address_value"))
-    histogram = (
-        copies.with_pair_count(scores)
-        .groupBy("name_distance", "address_value_distance")
-        .agg(F.expr("sum(pair_count) AS rows"))
-    )
+    entities = Linkage(read_lists(spark, tables_dir), types=[ENTITY]).entities
+    columns = ("name_distance", "address_value_distance", "rows")
+    histogram = entities.detail_distances("address_value").toDF(*columns)
     group = Window.partitionBy("name_distance")
     return (
         histogram.withColumn("row_count", F.sum("rows").over(group))

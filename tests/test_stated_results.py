@@ -19,8 +19,10 @@ STATED = sorted(filter(has_statement, REPORTS))
 # Between them, these reach every method that is kept for frequent keys and large inputs.
 SKEW_SENSITIVE = [
     "address_distance_quantiles",
+    "entity_candidates",
     "entity_match_job",
     "hits_per_listing",
+    "incremental_rematch",
     "individual_match_job",
     "individual_scores",
     "match_clusters",
@@ -30,6 +32,8 @@ SKEW_SENSITIVE = [
     "review_shortlist",
     "screen_as_of_request_time",
     "screen_requests",
+    "stream_match_changes",
+    "stream_screening_alerts",
     "unsupervised_match_probability",
 ]
 
