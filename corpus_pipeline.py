@@ -4,6 +4,9 @@ A stage takes the session, the documents that the stage before it kept, and the
 but the last return the columns that they were given. An empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from listweave.llm.personal_data import learn_span_model, redact_personal_data
 from listweave.llm.quality_ranking import score_quality
 from listweave.llm.quality_rules import apply_quality_rules, measure_texts
 from listweave.llm.tables import read_corpus_table
-from listweave.workspace import materialize
+from listweave.session import build_session
+from listweave.workspace import scratch_path, scratch_scope, write_table
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -64,9 +68,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the packed pieces.
+
+    Each stage's result is a Parquet table of its name below ``output``, which the next stage
+    reads. Its own intermediate tables are freed as soon as it is done.
+    """
+    folder = output or scratch_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir), name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, spread(docs), sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, in the active Spark session if there is one."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    run(spark, options.tables_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
