@@ -97,10 +97,10 @@ def learn_span_model(documents: DataFrame, text: str = "text") -> SpanModel:
 
 
 def spans_in(text: str, model: SpanModel) -> list[Span]:
-    """The base spans, and the accepted candidates that overlap no span before them."""
+    """The base spans, and the accepted candidates that the spans before them don't cover."""
     spans, taken = [], bytearray(len(text))
     for kind, start, end, base, votes, traits in candidates(text):
-        if base or (taken.find(1, start, end) < 0 and model.accepts(kind, votes, traits)):
+        if base or (taken.find(0, start, end) >= 0 and model.accepts(kind, votes, traits)):
             taken[start:end] = b"\1" * (end - start)
             spans.append((kind, start, end, base))
     return sorted(spans, key=lambda span: (_KIND_ORDER[span[0]], span[1]))

@@ -97,7 +97,8 @@ class Pass:
         by_logit = ((sigmoid(self.logits) - labels) / len(labels)).astype(self.logits.dtype)
         by_embedded, *by_states = np.hsplit(np.outer(by_logit, weights["output"]), 3)
         by_sums = self._back_through_time(np.stack(by_states)[[[0], [1]], self._rows])
-        for rows, part in zip(self._rows, by_sums @ weights["input"].transpose(0, 2, 1), strict=True):
+        by_inputs = by_sums @ weights["input"].transpose(0, 2, 1)
+        for rows, part in zip(self._rows, by_inputs, strict=True):
             by_embedded[rows] += part
         by_embedded = by_embedded * (self._embedded > 0)
         return {

@@ -75,7 +75,8 @@ def _looks_random(span: str) -> bool:
 def _name_vote(span: str) -> int:
     words = _words(span)
     named = words[0] in known.GIVEN_NAMES or words[-1] in known.FAMILY_NAMES
-    return _vote(named, known.IMPERSONAL_WORDS.intersection(words) or words[-1] in known.STREET_WORDS)
+    impersonal = known.IMPERSONAL_WORDS.intersection(words) or words[-1] in known.STREET_WORDS
+    return _vote(named, impersonal)
 
 
 KINDS = {

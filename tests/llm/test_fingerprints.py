@@ -79,7 +79,8 @@ def test_weighted_terms_vote_on_each_bit(spark):
 def test_block_tables_list_each_neighbour_once(spark, radius, key_blocks, band):
     values = _walks()
     rows = table(session_with(spark, {BAND_FINGERPRINTS: band}), enumerate([*values, None]), DDL)
-    pairs = near_fingerprints(rows, radius, key_blocks).select("fingerprint", F.explode("neighbours"))
+    near = near_fingerprints(rows, radius, key_blocks)
+    pairs = near.select("fingerprint", F.explode("neighbours"))
     expected = {(a, b) for a in values for b in values if 0 < _distance(a, b) <= radius}
     assert sorted(map(tuple, pairs.collect())) == sorted(expected)
 

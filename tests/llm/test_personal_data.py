@@ -104,9 +104,10 @@ def test_base_spans_stay_whatever_the_model_says():
 
 def test_redaction_covers_overlapping_and_adjoining_spans(spark):
     texts = ["a 1.2.3.4@example.com b", "10.0.0.12 4111111111111111 +1 (017) 555-7713."]
+    texts.append("token = 068c4111111111111111d35406d6b34bf01abe")
     documents = corpus(spark, texts)
     redacted = redact_personal_data(documents, learn_span_model(documents))
-    assert in_order(redacted, "text") == ["a [EMAIL] b", "[IP] [CARD] [PHONE]."]
+    assert in_order(redacted, "text") == ["a [EMAIL] b", "[IP] [CARD] [PHONE].", "token = [SECRET]"]
 
 
 def test_the_report_has_the_counts_and_digest_of_the_plain_patterns(spark, sample_tables):

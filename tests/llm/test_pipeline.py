@@ -14,9 +14,10 @@ from tests.llm.helpers import prose, stored_rows, table
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables):
     clean, long, private = prose(200, 1), prose(20_000, 2), prose(100, 3)
     shouted = prose(200, 4).upper().replace(" ", "!! ")
-    texts = [clean, None, "", "spam " * 90, shouted, long, long + " end", f"{private} a@example.com"]
+    texts = [clean, None, "", "spam " * 90, shouted, long, long + " end"]
+    texts.append(f"{private} a@example.com")
     rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
-    extras = dict.fromkeys(["row", "kept", "score", "fingerprint", "spans", "length"], F.lit("mine"))
+    extras = dict.fromkeys(["row", "kept", "score", "fingerprint", "length"], F.lit("mine"))
     docs = table(spark, rows + rows[:1], SCHEMAS["documents"]).withColumns(extras)
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -39,8 +40,9 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_the_sample_loses_its_bad_documents_and_keeps_its_good_ones(spark, sample_tables):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, sample_tables).collect()}
+def test_the_sample_loses_its_bad_documents_and_keeps_its_good_ones(spark, sample_tables, tmp_path):
+    corpus_pipeline.main([sample_tables, str(tmp_path)])
+    packed = {row.doc_id for row in spark.read.parquet(f"{tmp_path}/best_fit_packing").collect()}
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_tables, "documents")}
     packed_texts, labels = {texts[n] for n in packed}, stored_rows(sample_tables, "labels")
     assert len(packed_texts) == len(packed)
