@@ -147,7 +147,7 @@ KINDS = {
     "name": _Kind(
         _CAPITAL,
         re.compile(rf"{_CAPITALISED}(?:(?: [A-Z]\.)? {_CAPITALISED}){{1,2}}\b"),
-        lambda span: _vote(False, min(map(len, span.split()[:: span.count(" ")])) < 3),
+        lambda span: _vote(False, re.search(r"^\w\w\b|\b\w\w$", span)),
         _name_vote,
     ),
 }

@@ -6,6 +6,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from listweave.llm.html_blocks import read_blocks
 from listweave.llm.main_text import declared_article, extract_main_text, main_texts
@@ -19,6 +21,8 @@ PARAGRAPHS = [" ".join(prose(words, words).split()) + "." for words in (60, 35,
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "World", "Sport"))
 REMARK, BLURB = prose(40, 1) + ".", prose(25, 2) + "."
+TAGS = "p div li td tr h1 h2 a b body svg script nav hr".split()
+SOUP = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{}/>", "<{} hidden>x")]
 LAYOUTS = {
     "tags": f"""<header><h1>The Daily</h1><nav><ul>{LINKS}</ul></nav></header>
         <main><article><header><h1>{TITLE}</h1></header>{BODY}</article>
@@ -65,6 +69,13 @@ def test_blocks_are_read_from_broken_markup(page, texts):
     assert [block.text for block in read_blocks(page)] == texts
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(SOUP) | st.text(max_size=3), max_size=60))
+def test_any_tag_soup_gives_some_of_its_blocks(block_labeller, parts):
+    [text] = main_texts(["".join(parts)], block_labeller)
+    assert set(text.split("\n")) <= {"", *(block.text for block in read_blocks("".join(parts)))}
+
+
 def test_only_pages_that_declare_their_article_label_themselves():
     labels = declared_article(read_blocks(LAYOUTS["furniture within"]))
     assert labels == [True] * 5 + [False] * 6

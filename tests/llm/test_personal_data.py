@@ -32,6 +32,7 @@ ADDED = {
     "He was born on 03/04/1971 here": ("birth_date", "03/04/1971"),
     "She lives at 12 Willow Street now": ("address", "12 Willow Street"),
     "Dear Jane Doe, thank you": ("name", "Jane Doe"),
+    "Dear Jane, thank you": ("name", "Jane"),
     "from client 2001:db8::8a2e:7334 at noon": ("ip", "2001:db8::8a2e:7334"),
 }
 HARMLESS = [
@@ -72,6 +73,13 @@ def test_base_spans_are_the_matches_of_the_plain_patterns(parts):
     assert base_spans("".join(parts)) == _plain_spans("".join(parts))
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(" ".join(ADDED).split()) | st.text(max_size=3)))
+def test_spans_of_any_text_lie_within_it(model, words):
+    text = " ".join(words)
+    assert all(0 <= start < end <= len(text) for _, start, end, _ in spans_in(text, model))
+
+
 def test_long_runs_take_linear_time(model):
     for unit in ("a", "1", "1.", "a@", "+1", "Aa", "Aa ", "a-", "1:", "[at]"):
         assert ("email", 0, 6, True) in spans_in("a@b.co " + unit * 100_000 + " 1", model)
