@@ -39,7 +39,7 @@ class ListStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.listings = KeyedTable(spark, f"{path}/listings", LISTING_DDL, LISTING_KEY)
+        self.listings = KeyedTable(spark, f"{path}/listings", LISTING_DDL, LISTING_KEY, "id")
         self.quarantine = KeyedTable(
             spark, f"{path}/quarantine", QUARANTINED_CHANGE_DDL, CHANGE_KEY
         )

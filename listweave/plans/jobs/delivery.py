@@ -101,9 +101,8 @@ def restore_delivery(spark: SparkSession, tables_dir: str, folder: str | None =
     A ``folder`` to which they have been restored before is left as it is.
     """
     folder = folder or scratch_path(spark, "delivery")
-    if not matching_paths(spark, f"{folder}/_RESTORED"):
+    if not matching_paths(spark, f"{folder}/_SUCCESS"):
         write_delivery(read_table(spark, tables_dir, "list_lines"), folder)
-        touch(spark, f"{folder}/_RESTORED")
     return folder
 
 

@@ -68,8 +68,8 @@ def write_delivery(lines: DataFrame, folder: str) -> None:
     # JSON treats both characters alike, and only a line feed would end the line.
     one_line = F.translate("line_text", "\n", "\r").alias("line_text")
     ordered = lines.orderBy(*FILE_KEY, "line_id").select(*FILE_KEY, one_line)
-    writer = ordered.write.mode("overwrite").partitionBy(FILE_KEY)
-    writer.text(folder, compression="gzip", lineSep="\n")
+    writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("append").partitionBy(FILE_KEY).text(folder, compression="gzip", lineSep="\n")
 
 
 def delivery_stamp(spark: SparkSession, folder: str) -> int:

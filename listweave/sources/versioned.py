@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from listweave.sources.filesystem import matching_paths
 
 VERSIONS_PER_SNAPSHOT = 20
+_MOST_LISTED_VALUES = 500
 
 
 def within_span(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -25,6 +26,14 @@ def within_span(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).between(F.lit(first), F.lit(last)))
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Like ``within_span``; but if ``wanted`` has few values, the scan also skips the gaps."""
+    values = [row[0] for row in wanted.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
+    if len(values) > _MOST_LISTED_VALUES:
+        return within_span(rows, wanted, column)
+    return rows.where(F.col(column).isin(values))
+
+
 class AppendTable:
     """A table partitioned by ``version``, to which rows are only added."""
 
@@ -74,8 +83,8 @@ class KeyedTable:
     earlier state can be read until a retention job removes what precedes a snapshot.
 
     Args:
-        time_key: One of the ``keys`` in which the rows of a lookup lie close together, such as a
-            day. Lookups then read only that span.
+        order_key: One of the ``keys``, a number or a date, by which the rows are stored. A lookup
+            then reads only the parts of the files that can hold its values.
     """
 
     def __init__(
@@ -84,13 +93,13 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        time_key: str | None = None,
+        order_key: str | None = None,
         versions_per_snapshot: int = VERSIONS_PER_SNAPSHOT,
     ) -> None:
         self.keys = list(keys)
         self.upserts = AppendTable(spark, f"{path}/upserts", schema)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._time_key = time_key
+        self._order_key = order_key
         self._versions_per_snapshot = versions_per_snapshot
 
     def next_version(self) -> int:
@@ -99,11 +108,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace or insert the keys of ``rows``, unless ``version`` is already complete."""
-        self.upserts.append(rows, version)
+        ordered = rows.sortWithinPartitions(self._order_key) if self._order_key else rows
+        self.upserts.append(ordered, version)
         if len(self._layers(version + 1)[1]) >= self._versions_per_snapshot:
             whole = self.read(before=version + 1)
-            if self._time_key:
-                whole = whole.orderBy(self._time_key, *self.keys)
+            if self._order_key:
+                whole = whole.orderBy(self._order_key, *self.keys)
             self._snapshots.append(whole, version)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -124,8 +134,8 @@ class KeyedTable:
         def restricted(rows: DataFrame) -> DataFrame:
             if wanted is None:
                 return rows
-            if self._time_key:
-                rows = within_span(rows, wanted, self._time_key)
+            if self._order_key:
+                rows = narrowed_to(rows, wanted, self._order_key)
             return rows.join(wanted, self.keys, "semi")
 
         snapshot, recent = self._layers(before)

@@ -25,7 +25,7 @@ from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import LIST_NAMES, OFAC, PARTY_KEY, RECORD_FIELDS, UK, UNMATCHED_FIELDS
 from listweave.sources.lists import as_list
 from listweave.sources.tables import read_lists, stream_changes, stream_table
-from listweave.sources.versioned import AppendTable, KeyedTable, within_span
+from listweave.sources.versioned import AppendTable, KeyedTable, narrowed_to
 from listweave.streaming.job import CATCH_UP, Pace, StreamJob, accumulate, join_new_rows
 from listweave.workspace import materialize, scratch_path
 
@@ -38,7 +38,7 @@ class LatestListings(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = f"{LISTING_DDL}, change_count bigint"
-        self.listings = KeyedTable(spark, f"{output}/listings", schema, LISTING_KEY)
+        self.listings = KeyedTable(spark, f"{output}/listings", schema, LISTING_KEY, order_key="id")
         self.quarantine = AppendTable(spark, f"{output}/quarantine", QUARANTINED_CHANGE_DDL)
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -141,7 +141,7 @@ class CrossListingLag(StreamJob):
         history, block = self._added_names.history(version), ["type", "name", "slot"]
         if self._added_names.versions(before=version):
             near = names.withColumn("slot", nearby_slots("published_at", self._period, -1, 1))
-            namesakes = within_span(history, near, "slot").join(near, block, "semi")
+            namesakes = narrowed_to(history, near, "slot").join(near, block, "semi")
             history = materialize(namesakes, "namesakes")
         uk, ofac = (as_side(history, side, *block, "version") for side in LIST_NAMES)
         reaching = uk.withColumn("slot", nearby_slots("uk_published_at", self._period, -1, 1))

@@ -16,7 +16,7 @@ from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import join_summary, tiled_join
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.sources.tables import read_lists, stream_table
-from listweave.sources.versioned import AppendTable, KeyedTable, within_span
+from listweave.sources.versioned import AppendTable, KeyedTable, narrowed_to
 from listweave.streaming.job import CATCH_UP, Pace, StreamJob, accumulate, join_new_rows
 from listweave.workspace import materialize, scratch_path
 
@@ -49,7 +49,7 @@ class ScreeningAlerts(ScreeningJob):
             " request_count bigint, first struct<requested_at:timestamp,request_id:bigint>,"
             " name_distance int",
             ["requester_id", *self.hit_keys, "alert_day"],
-            time_key="alert_day",
+            order_key="alert_day",
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -156,7 +156,7 @@ class RespelledRetries(ScreeningJob):
         if not self._screened.versions(before=version):
             return history
         near = new.selectExpr("requester_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
-        in_span = within_span(history, near, "slot")
+        in_span = narrowed_to(history, near, "slot")
         return materialize(in_span.join(near, near.columns, "semi"), "neighbours")
 
     def _pair_up(self, requests: DataFrame, version: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from listweave.plans.editions.store import ListStore, MatchStore
 from listweave.sources.tables import read_changes, read_lists
-from listweave.sources.versioned import AppendTable, KeyedTable, within_span
+from listweave.sources.versioned import AppendTable, KeyedTable, narrowed_to, within_span
 from listweave.workspace import materialize, scratch_path, scratch_scope
 from tests.builders import frame, tuples
 from tests.compare import assert_as_stated
@@ -26,9 +26,9 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
     assert tuples(table.read()) == [(1, 2)]
 
 
-@pytest.mark.parametrize("time_key", [None, "key"])
-def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path, time_key):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], time_key, versions_per_snapshot=2)
+@pytest.mark.parametrize("order_key", [None, "key"])
+def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path, order_key):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], order_key, versions_per_snapshot=2)
     for rows in ([(1, 0), (1, 1), (2, 0), (2, 1)], [(1, 2), (3, 2)], [(3, 3), (4, 3)]):
         table.upsert(frame(spark, rows, SCHEMA), table.next_version())
     assert tuples(table.read()) == [(1, 2), (2, 0), (2, 1), (3, 3), (4, 3)]
@@ -43,6 +43,14 @@ def test_the_bounds_of_a_span_reach_the_scan(spark, capsys):
     assert within_span(in_span, spark.range(0), "id").isEmpty()
 
 
+def test_few_wanted_values_reach_the_scan_as_a_list_and_many_as_a_span(spark, capsys):
+    numbers = materialize(spark.range(5000), "numbers")
+    narrowed_to(numbers, spark.range(5, 5000, 4000, 1), "id").explain("formatted")
+    assert "In(id, [4005,5])" in capsys.readouterr().out
+    assert narrowed_to(numbers, spark.range(0, 2000, 2), "id").count() == 1999
+    assert narrowed_to(numbers, spark.range(0), "id").isEmpty()
+
+
 def test_changes_in_several_runs_and_out_of_order_give_a_fresh_match(
     spark, awkward_tables, tmp_path
 ):
