@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from listweave.limits import Limit
+
+BROADCAST_ROWS = Limit("spark.listweave.broadcastRows", 1_000_000)
+"""The most counted rows of a narrow table that are broadcast, to spare shuffling whole texts."""
+
 
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` doesn't use."""
@@ -32,6 +37,11 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return _unpack(rows.select("*", F.explode_outer(F.array(fields)).alias(name)), name)
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, unless its count is too high for that."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS.of(table) else table
+
+
 def look_up(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """Add the other columns of the ``table`` row whose first column equals ``key``, or nulls.
 

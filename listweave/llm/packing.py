@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from listweave.llm.batches import Converter, map_texts
 from listweave.llm.byte_pairs import BytePairEncoder, BytePairVocabulary
-from listweave.llm.frames import literal_table, look_up, spare_name
+from listweave.llm.frames import broadcast_if_few, literal_table, look_up, spare_name
 from listweave.workspace import materialize
 
 _PIECES_DDL = "array<struct<piece int, start bigint, length bigint, ids binary>>"
@@ -115,7 +115,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, length: str = "length") -> Dat
     name = spare_name(pieces, "slots")
     ddl = ", ".join(f"{field} bigint" for field in Slots._fields)
     planned = literal_table(pieces.sparkSession, plan, ddl).select(F.struct("*").alias(name))
-    ranked = look_up(numbered, run, runs.select("run", F.col("shift").alias(rank)))
+    shifts = broadcast_if_few(runs.select("run", F.col("shift").alias(rank)))
+    ranked = look_up(numbered, run, shifts)
     ranked, slots = ranked.withColumn(rank, F.col(rank) + F.col(serial)), F.col(name)
     turn = F.col(rank) - slots.first_rank
     fits = (F.col(length) == slots.length) & turn.between(0, slots.pieces - 1)

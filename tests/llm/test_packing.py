@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from listweave.llm.byte_pairs import BytePairEncoder, read_byte_pairs
+from listweave.llm.frames import BROADCAST_ROWS
 from listweave.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_best_fit
 from listweave.llm.queries import BYTE_PAIR_FILE, packing_layout
 from listweave.llm.tables import tokenizer_file
+from tests.builders import session_with
 from tests.llm.helpers import ODD_TEXTS, corpus, prose, stored_rows, table
 
 VOCABULARY = read_byte_pairs(tokenizer_file(BYTE_PAIR_FILE))
@@ -76,9 +78,12 @@ def test_the_plan_does_not_grow_with_the_counts():
     assert len(plan_best_fit(histogram, 1024)) < 10_000
 
 
-def test_documents_can_be_read_back_from_their_sequences(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_documents_can_be_read_back_from_their_sequences(spark, broadcast_rows):
+    session = session_with(spark, {BROADCAST_ROWS: broadcast_rows})
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, " a" * 31, prose(500), *["same length"] * 40]
-    packed = pack_pieces(cut_pieces(corpus(spark, texts), VOCABULARY, 16, end_id=2), 16)
+    packed = pack_pieces(cut_pieces(corpus(session, texts), VOCABULARY, 16, end_id=2), 16)
     sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     documents = defaultdict(list)
     for piece in sorted(packed.collect()):
