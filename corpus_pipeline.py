@@ -16,21 +16,15 @@ from listweave.llm.near_duplicates import drop_near_duplicates
 from listweave.llm.packing import pack_pieces
 from listweave.llm.personal_data import learn_span_model, redact_personal_data
 from listweave.llm.quality_ranking import score_quality
-from listweave.llm.quality_rules import apply_quality_rules, measure_texts
+from listweave.llm.quality_rules import drop_by_quality_rules
 from listweave.llm.tables import read_corpus_table
 from listweave.session import build_session
 from listweave.workspace import scratch_path, scratch_scope, write_table
 
 
-def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, with the whole ``row`` out of its way."""
-    return docs.select(*needed, F.struct("*").alias("row"))
-
-
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a rule, as null and empty ones do, or whose source does."""
-    judged = apply_quality_rules(measure_texts(_wrapped(docs, "text", "source")))
-    return judged.where("kept").select("row.*")
+    return drop_by_quality_rules(docs)
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +33,8 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The model and its quantile come from the raw corpus in ``sf_dir``. The rules leave too few bad
     documents to learn from, and a quantile of what they kept would cut off good ones.
     """
-    scored = score_quality(_wrapped(docs, "text"), queries.corpus_quality_model(spark, sf_dir))
+    model = queries.corpus_quality_model(spark, sf_dir)
+    scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where("predicted = 1").select("row.*")
 
 

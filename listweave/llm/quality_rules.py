@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listweave.llm.expressions import WORD, let, or_empty, word_windows, words_of
-from listweave.llm.frames import look_up, with_fields
+from listweave.llm.expressions import WORD, let, or_empty, text_key, word_windows, words_of
+from listweave.llm.frames import broadcast_if_few, look_up, spare_name, with_fields
 from listweave.workspace import materialize
 
 _SYMBOL = "[#*$%&|<>]"
@@ -148,3 +148,22 @@ def apply_quality_rules(
     verdicts = host_verdicts(measured, host, rules).select("host", "host_rate", "host_rejected")
     judged = look_up(_with_failures(measured, rules), F.col(host), verdicts)
     return judged.withColumn("kept", F.expr("NOT failed AND host_rejected IS NOT TRUE"))
+
+
+def drop_by_quality_rules(
+    documents: DataFrame,
+    text: str = "text",
+    host: str = "source",
+    rules: QualityRules = QualityRules(),
+) -> DataFrame:
+    """The documents that ``apply_quality_rules`` keeps, with just their own columns.
+
+    The texts are measured once and never stored; their verdicts come back by a digest.
+    """
+    digest = text_key(F.to_json(F.struct(text_key(text), host)))
+    keyed = documents.select(digest, text, host).toDF("key", "text", "host")
+    measured = materialize(measure_texts(keyed).drop("text"), "measures")
+    rejected = apply_quality_rules(measured, "host", rules).where("NOT kept").select("key")
+    key = spare_name(documents, "key")
+    rejected = broadcast_if_few(materialize(rejected.distinct().toDF(key), "rejected"))
+    return documents.withColumn(key, digest).join(rejected, key, "anti").drop(key)

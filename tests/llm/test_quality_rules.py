@@ -7,7 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from listweave.llm.quality_rules import apply_quality_rules, fit_beta_prior, measure_texts
+from listweave.llm.quality_rules import (
+    apply_quality_rules,
+    drop_by_quality_rules,
+    fit_beta_prior,
+    measure_texts,
+)
 from listweave.llm.queries import quality_rule_verdicts
 from tests.llm.helpers import ODD_TEXTS, corpus, in_order, prose, stored_rows, table
 
@@ -62,6 +67,8 @@ def test_a_large_bad_host_is_rejected_but_a_small_one_is_not(spark):
     ]
     passing = apply_quality_rules(measure_texts(table(spark, rows, DDL))).where("NOT failed")
     assert dict(passing.select("source", "kept").collect()) == {h: h != "large" for h in hosts}
+    kept = drop_by_quality_rules(table(spark, rows, DDL)).groupBy("source").count()
+    assert dict(kept.collect()) == {h: good for h, (good, _) in hosts.items() if h != "large"}
 
 
 def test_the_prior_behind_the_hosts_is_recovered(spark):
