@@ -11,7 +11,8 @@ Token ids are a binary column of little-endian unsigned 32-bit integers.
 import math
 import re
 import struct
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Callable
 from itertools import pairwise
 
 import ahocorasick
@@ -24,7 +25,7 @@ from listweave.llm.frames import with_fields
 from listweave.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 _WORD_GAP = re.compile(" (?<=[^ ] )")
-_CACHE_ENTRIES = 1 << 18
+_CACHE_ENTRIES, _LONGEST_CACHED_WORD = 1 << 19, 32
 
 # While decoding, lone surrogates stand for control pieces and for bytes above 127.
 _CONTROL_MARK = "\ud800"
@@ -36,6 +37,21 @@ def _packed(index: int) -> bytes:
     return struct.pack("<I", index)
 
 
+class _WordCache(dict):
+    """The ids of recent short words. It starts afresh when it is full, so its size is bounded."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) >= _CACHE_ENTRIES:
+            self.clear()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts exactly as the SentencePiece library does without sampling."""
 
@@ -51,8 +67,9 @@ class PieceEncoder:
         for piece in self._ids:
             self._matcher.add_word(piece, (len(piece) - 1, piece))
         self._matcher.make_automaton()
-        self._compatible = lru_cache(_CACHE_ENTRIES)(self._merges_back)
-        self._word_ids = lru_cache(_CACHE_ENTRIES)(self._encode_word)
+        self._compatible: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_known = 0
+        self._word_ids = _WordCache(self._encode_word).__getitem__
 
     def _longest_prefix(self, piece: str) -> str:
         prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
@@ -73,26 +90,35 @@ class PieceEncoder:
                 gains[at] = score(symbols[at] + symbols[at + 1], never)
         return symbols == ([left, right] if left else [right])
 
+    def _check_pair(self, left: str, right: str) -> bool:
+        self._pairs_known += 1
+        if self._pairs_known % _CACHE_ENTRIES == 0:
+            self._compatible.clear()
+        verdict = self._compatible[left][right] = self._merges_back(left, right)
+        return verdict
+
     def _backtrack(self, word: str) -> list[str]:
         """The pieces of a word. A character outside the vocabulary is a piece of its own."""
         compatible, length, longest = self._compatible, len(word), list(word)
         for end, (reach, piece) in self._matcher.iter(word):
             longest[end - reach] = piece
         failed = bytearray(length // 8 + 1)
-        chosen, at, piece = [""], 0, longest[0]
+        chosen, at, last, piece = [], 0, "", longest[0]
         while True:
-            end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and compatible(chosen[-1], piece):
+            end, fits = at + len(piece), compatible[last].get(piece)
+            if fits is None:
+                fits = self._check_pair(last, piece)
+            if fits and not failed[end >> 3] >> (end & 7) & 1:
                 chosen.append(piece)
                 if end == length:
-                    return chosen[1:]
-                at, piece = end, longest[end]
+                    return chosen
+                at, last, piece = end, piece, longest[end]
             elif len(piece) > 1:
                 piece = self._shorter[piece]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = chosen.pop()
-                at -= len(piece)
+                at, last = at - len(piece), chosen[-1] if chosen else ""
 
     def _as_bytes(self, character: str) -> bytes:
         return b"".join(self._byte_ids[byte] for byte in character.encode())
