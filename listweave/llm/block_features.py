@@ -44,6 +44,8 @@ def _measures(blocks: Sequence[Block], words: np.ndarray) -> np.ndarray:
         held[block.element.parent] += amount
     densest = max(held, key=held.get)
     headings = [at for at, block in enumerate(blocks[: densest.stop]) if block.element.tag == "h1"]
+    if not headings and blocks[densest.first].element.tag in ("h2", "h3"):
+        headings = [densest.first]
     headline = headings[-1] if headings else -1
 
     def share(element: Element | None) -> float:

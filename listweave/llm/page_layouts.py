@@ -25,6 +25,8 @@ _WORDING = {
     "share": ("Share this", "Follow us"),
 }
 _NEUTRAL_TAGS = ("div", "div", "div", "section")
+_TITLE_TAGS = ("h1",) * 7 + ("h2", "h2", "div")
+_FRAMES = ("<div>{}</div>", "<section>{}</section>", "<div><div>{}</div></div>")
 
 
 class _Composer:
@@ -35,7 +37,7 @@ class _Composer:
         self._tagged, self._named = chance.choice(
             [(1, 1), (1, 1), (1, 0.3), (0.5, 0.7), (0, 1), (0, 0.6), (0, 0), (0, 0)]
         )
-        self._paragraph_tag = "div" if chance.random() < 0.12 else "p"
+        self._paragraph_tag = "div" if chance.random() < 0.2 else "p"
         self._minified = chance.random() < 0.6
         self.main: set[str] = set()
 
@@ -124,9 +126,12 @@ class _Composer:
 
         return self._box("sidebar", self._some(1, 2, widget), declared)
 
-    def _footer(self, declared: bool = False) -> str:
+    def _small_print(self) -> str:
         lines = self._some(1, 2, lambda: self._line("footer", ["p", "span", "div"], 30, 0.7))
-        return self._box("footer", self._maybe(0.4, lambda: self._links(3)) + lines, declared)
+        return self._maybe(0.4, lambda: self._links(3)) + lines
+
+    def _footer(self, declared: bool = False) -> str:
+        return self._box("footer", self._small_print(), declared)
 
     def _comments(self, declared: bool = False) -> str:
         tag = self._chance.choice(["div", "div", "li", "article" if self._tagged else "div"])
@@ -185,10 +190,11 @@ class _Composer:
 
     def _article(self) -> str:
         inserts, intruders = self._chance.choice([0, 0.2, 0.5]), self._chance.choice([0, 0, 0.2])
+        frame = self._maybe(0.2, lambda: self._chance.choice(_FRAMES)) or "{}"
 
         def passage() -> str:
             before = self._maybe(inserts, self._insert) + self._maybe(intruders, self._intruder)
-            return before + self._paragraph() + self._maybe(inserts / 3, self._insert)
+            return frame.format(before + self._paragraph() + self._maybe(inserts / 3, self._insert))
 
         body = self._some(1, self._chance.choice([2, 6, 6, 14]), passage)
         if self._chance.random() < 0.15:
@@ -196,9 +202,11 @@ class _Composer:
             body += self._some(1, 3, lambda: f"<{tag}>{self._kept('h2', 1, 8)}{passage()}</{tag}>")
         if self._chance.random() < 0.3:
             body = f'<div class="{"content" if self._named else ""}">{body}</div>'
-        title = self._maybe(0.9, lambda: self._kept(f"h{self._chance.choice('11112')}", 1, 12, 0.2))
+        title = self._maybe(0.93, lambda: self._kept(self._chance.choice(_TITLE_TAGS), 1, 12, 0.2))
         if title and self._chance.random() < 0.2:
             title = self._box("header", title)
+        elif self._chance.random() < (0.1 if frame == "{}" else 0.5):
+            title = self._chance.choice(_FRAMES).format(title)
         endings = (self._share, lambda: self._footer(True), lambda: self._comments(True))
         tail = self._any_of(0.1, *endings)
         if self._chance.random() < 0.08:
@@ -222,7 +230,7 @@ class _Composer:
             self._chance.choice(wrappers).format(column),
             self._maybe(busy, self._sidebar),
         ]
-        if not self._tagged and self._chance.random() < 0.15:
+        if not self._tagged and self._chance.random() < 0.2:
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
             misleading = ['<div class="has-sidebar">{}</div>', "<form>{}</form>"]
@@ -231,6 +239,9 @@ class _Composer:
         top += self._any_of(busy * 0.8, self._notice, self._advert)
         bottom = self._maybe(busy * 2, self._footer)
         bottom += self._any_of(busy / 4, self._notice, self._form)
+        if middle.startswith("<table>") and self._chance.random() < 0.6:
+            rows = middle.removeprefix("<table>").removesuffix("</table>")
+            return f"<body><table><tr><td>{top}</tr>{rows}<tr><td>{self._small_print()}</table>"
         outer = self._chance.choice(["<body>{}</body>"] * 3 + ["<body><div>{}</div></body>", "{}"])
         return outer.format(top + middle + bottom)
 

@@ -37,6 +37,8 @@ LAYOUTS = {
         <div><h3>Most read</h3><ul>{LINKS}</ul></div></div><div>© The Daily</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><div><h1>{TITLE}</h1>{BODY}</div></table>
         <div>Copyright</div>""",
+    "a section for each paragraph": f"""<nav><ul>{LINKS}</ul></nav><main><h1>{TITLE}</h1>
+        {BODY.replace("<p>", "<section><p>").replace("</p>", "</section>")}</main>""",
     "furniture within": f"""<article><h1>{TITLE}</h1>{BODY}<aside><p>{BLURB}</p></aside>
         <form><p>{BLURB}</p><input></form><div class=share><ul>{LINKS}</ul></div>
         <section class=comments><p>{REMARK}</p></section></article>""",
