@@ -22,6 +22,7 @@ from listweave.operators.edit_join import EditIndex
 from listweave.operators.frames import of_type, prefixed
 from listweave.operators.name_links import NameLinks, count_bearers
 from listweave.operators.records import name_rows, with_listed_range
+from listweave.operators.skew import tiled_join
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES
 from listweave.workspace import materialize
@@ -122,16 +123,30 @@ class Screen:
         return links, _with_asked_range(links.linked(probes, "asked"))
 
     def _test(self, links: NameLinks, asked: DataFrame, targets: DataFrame) -> DataFrame:
-        """Apply the country or birth date test to the probes and targets with linked names."""
+        """Apply the country or birth date test to the probes and targets with linked names.
+
+        Under a common name each distinct target is tested once, and only hits meet its bearers.
+        """
         limits = (self._rules.max_country_edits, self._rules.missing_distance)
         same_country = within_distance("profile.country", "country", *limits)
         same_birth = (F.col("year") == _ANY_YEAR) | share_a_day("asked_", "")
-        return (
-            links.join(asked, targets, on=["year"])
-            .where(F.when(F.col("type") == ENTITY, same_country).otherwise(same_birth))
-            .groupBy("profile", *self._keys)
-            .agg(F.min("name_distance").alias("name_distance"))
-        )
+        passes = F.when(F.col("type") == ENTITY, same_country).otherwise(same_birth)
+        hit = ["profile", *self._keys, "name_distance"]
+        hits = links.join_ordinary(asked, targets, ["year"]).where(passes).select(hit)
+        if links.crowded_types:
+            common = links.where("is_crowded").linked(targets, "listed")
+            common = common.withColumn("target", F.struct(*_TARGET))
+
+            def tested() -> DataFrame:
+                pairs = links.join_crowded(asked, common.drop(*self._keys), ["year"]).where(passes)
+                return materialize(pairs.select("profile", "target", "name_distance"), "tested")
+
+            def bearers() -> DataFrame:
+                return materialize(common.select("target", *self._keys).distinct(), "bearers")
+
+            sides = in_parallel(asked.sparkSession, tested, bearers)
+            hits = hits.union(tiled_join(*sides, ["target"]).select(hit))
+        return hits.groupBy(hit[:-1]).agg(F.min("name_distance").alias("name_distance"))
 
     def _targets(self, links: NameLinks) -> DataFrame:
         if self._stored_targets is None:
