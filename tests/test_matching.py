@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listweave import BirthTest, CircaPadding, Linkage, MatchRules, Screen
-from listweave.operators.duplicates import duplicate_report, duplicate_summary, source_records
+from listweave.operators.duplicates import duplicate_partners, duplicate_report, source_records
 from listweave.operators.records import usable_records
 from listweave.operators.screening import with_profile
 from tests.builders import address, aliases, entity, frame, lists_of, person, tuples
@@ -86,9 +86,9 @@ def test_duplicates_are_reported_in_both_directions(spark):
     assert tuples(report) == [("ofac", 12, 2, [2, 3]), ("uk", 1, 2, [10, 11])]
 
 
-def test_a_summary_counts_all_partners_and_lists_the_lowest(spark):
+def test_the_duplicate_table_counts_and_lists_all_partners(spark):
     matches = spark.range(1000).selectExpr("greatest(id, 900) AS uk_id", "id AS ofac_id")
-    assert tuples(duplicate_summary(matches, shown=3)) == [("uk", 900, 901, [0, 1, 2])]
+    assert tuples(duplicate_partners(matches)) == [("uk", 900, 901, n) for n in range(901)]
 
 
 def test_source_records_can_be_looked_up_by_either_id(linkage):
