@@ -12,7 +12,6 @@ import math
 import re
 import struct
 from collections import defaultdict
-from collections.abc import Callable
 from itertools import pairwise
 
 import ahocorasick
@@ -37,31 +36,14 @@ def _packed(index: int) -> bytes:
     return struct.pack("<I", index)
 
 
-class _WordCache(dict):
-    """The ids of recent short words. It starts afresh when it is full, so its size is bounded."""
+class _WordIds(dict):
+    """The ids of any word. Recent short ones are kept, until there are too many."""
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
-
-
-class PieceEncoder:
-    """Encodes texts exactly as the SentencePiece library does without sampling."""
-
-    def __init__(self, model: PieceModel, begin_and_end: bool = True) -> None:
+    def __init__(self, model: PieceModel) -> None:
         normal = model.ids_of(NORMAL)
         self._scores = {model.pieces[index]: model.scores[index] for index in normal}
         self._ids = {model.pieces[index]: _packed(index) for index in normal}
         self._byte_ids = {model.byte_of(index): _packed(index) for index in model.ids_of(BYTE)}
-        self._begin = _packed(model.begin_id) if begin_and_end else b""
-        self._end = _packed(model.end_id) if begin_and_end else b""
         self._shorter = {piece: self._longest_prefix(piece) for piece in self._ids}
         self._matcher = ahocorasick.Automaton()
         for piece in self._ids:
@@ -69,7 +51,6 @@ class PieceEncoder:
         self._matcher.make_automaton()
         self._compatible: dict[str, dict[str, bool]] = defaultdict(dict)
         self._pairs_known = 0
-        self._word_ids = _WordCache(self._encode_word).__getitem__
 
     def _longest_prefix(self, piece: str) -> str:
         prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
@@ -123,9 +104,23 @@ class PieceEncoder:
     def _as_bytes(self, character: str) -> bytes:
         return b"".join(self._byte_ids[byte] for byte in character.encode())
 
-    def _encode_word(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         known = self._ids.get
-        return b"".join([known(p) or self._as_bytes(p) for p in self._backtrack(" " + word)])
+        ids = b"".join([known(p) or self._as_bytes(p) for p in self._backtrack(" " + word)])
+        if len(self) >= _CACHE_ENTRIES:
+            self.clear()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
+        return ids
+
+
+class PieceEncoder:
+    """Encodes texts exactly as the SentencePiece library does without sampling."""
+
+    def __init__(self, model: PieceModel, begin_and_end: bool = True) -> None:
+        self._word_ids = _WordIds(model).__getitem__
+        self._begin = _packed(model.begin_id) if begin_and_end else b""
+        self._end = _packed(model.end_id) if begin_and_end else b""
 
     def encode(self, text: str) -> bytes:
         """The ids of a text. No piece spans words, so each word is encoded alone and cached."""
