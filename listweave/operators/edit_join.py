@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from listweave.execution import in_parallel, spread, task_count
 from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS
 from listweave.operators.frames import union_all
-from listweave.workspace import materialize, materialize_if_any
+from listweave.workspace import materialize
 
-ENTRY_DDL = "_sketch bigint, _key bigint, _by_window boolean"
+ENTRY_DDL = "_sketch bigint, _key bigint, _by_window boolean, _also_under bigint"
 DETOUR_DDL = "_key bigint, _start int"
 
 _DETOUR_LEVELS = 2
@@ -103,8 +103,8 @@ class EditKeys:
         is_crowded = f"count > {share * BUCKET_TEXTS.of(texts)}"
         seen, detours = self._under_segments(texts.sample(share, seed=0), column, slack=0), []
         for level in range(_DETOUR_LEVELS):
-            crowded = materialize_if_any(seen.groupBy("_key").count().where(is_crowded), "crowded")
-            if crowded is None:
+            crowded = seen.groupBy("_key").count().where(is_crowded)
+            if crowded.isEmpty():
                 break
             windows = self._most_varied_windows(seen.join(crowded, "_key", "semi"), column)
             detours.append(materialize(windows, "detours"))
@@ -124,9 +124,16 @@ class EditKeys:
         sketched = spread(texts).selectExpr("*", f"{_sketch(column)} AS _sketch")
         keyed, settled = self._under_segments(sketched, column, slack), []
         sizes = [_row_bytes(texts, column, len(self._placements(slack)) * (3 if slack else 1))]
+        text = [*self.block, column]
         for level, detours in enumerate(self.detours):
             settled.append(keyed.join(detours, "_key", "anti"))
-            moved = materialize(keyed.join(detours, "_key").drop("_key").distinct(), "moved-texts")
+            moved = keyed.join(detours, "_key").drop("_key").repartition(*text).distinct()
+            if level == 0:
+                # Two texts with several crowded segments in common need only meet under one.
+                lowest = F.min("_segment_key").over(Window.partitionBy(*text))
+                moved = moved.withColumn("_also_under", lowest)
+                moved = moved.withColumn("_also_under", F.nullif("_also_under", "_segment_key"))
+            moved = materialize(moved, "moved-texts")
             keyed = self._under_deletions(spread(moved), column, level)
             sizes.append(_row_bytes(moved, column, math.comb(self._window, self.max_edits)))
         return Entries(union_all([*settled, keyed]).drop("_segment_key"), column, union_all(sizes))
@@ -165,6 +172,7 @@ class EditKeys:
             .where(f"{start} BETWEEN 0 AND _length - _width AND (_width > 0 OR _segment = 0)")
             .selectExpr(*texts.columns, f"xxhash64({', '.join(hashed)}) AS _key")
             .selectExpr("*", "_key AS _segment_key", "false AS _by_window")
+            .selectExpr("*", "bigint(NULL) AS _also_under")
         )
 
     def _under_deletions(self, moved: DataFrame, column: str, level: int) -> DataFrame:
@@ -201,7 +209,7 @@ class EditKeys:
 
 def _meet(asked: Entries, indexed: Entries, index_first: bool) -> DataFrame:
     """Join by measured sizes: broadcast the smaller side if it fits, and otherwise shuffle."""
-    probes = asked.rows.withColumnRenamed("_sketch", "_probe_sketch")
+    probes = asked.rows.withColumnsRenamed({c: f"_probe{c}" for c in ("_sketch", "_also_under")})
     # The block is part of every key, and a single number is the fastest key to join on.
     probes = probes.drop(*(name for name in indexed.rows.columns if name != "_key"))
     room = BROADCAST_BYTES.of(probes)
@@ -226,8 +234,9 @@ def close_pairs(
     return (
         _meet(asked, indexed, index_first)
         .where(f"bit_count(_probe_sketch ^ _sketch) <= {_SKETCH_BITS_PER_EDIT * max_edits}")
+        .where("(_probe_also_under = _also_under) IS NOT TRUE")
         .where(f"_by_window OR {edits} >= 0")
-        .drop("_key", "_probe_sketch", "_sketch", "_by_window")
+        .drop("_key", "_probe_sketch", "_sketch", "_by_window", "_probe_also_under", "_also_under")
         .distinct()
         .selectExpr("*", f"explode(array_remove(array({edits}), -1)) AS {distance}")
     )
