@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel
+from listweave.functions.text import clean
 from listweave.operators.attributes import (
     BIRTH_PLACE,
     COUNTRY,
@@ -18,8 +19,9 @@ from listweave.operators.attributes import (
 from listweave.operators.edit_join import EditIndex
 from listweave.operators.frames import as_side
 from listweave.operators.linkage import Linkage
+from listweave.operators.mentions import find_mentions
 from listweave.operators.ranking import best_per_key
-from listweave.operators.records import usable_records
+from listweave.operators.records import name_rows, usable_records
 from listweave.operators.skew import tiled_join
 from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, PAIR_KEY, PARTY_KEY
 from listweave.sources.tables import read_lists, read_table
@@ -141,3 +143,18 @@ def unknown_country_spellings(
     near = EditIndex(known, "closest_spelling", max_edits).lookup(unknown, "spelling", "edit_count")
     closest = best_per_key(near, ["spelling"], ["edit_count", "closest_spelling"])
     return unknown.join(closest, unknown.columns, "left")
+
+
+def position_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who holds office where: people with the organisations of either list their position names.
+
+    A name counts if its words stand in the position consecutively, whatever separates them. Of an
+    organisation's mentioned names, the one with the most words is shown, and then the lowest.
+    """
+    lists = read_lists(spark, tables_dir)
+    person, entity = ["person_list", "person_id"], ["entity_list", "entity_id"]
+    positions = usable_records(lists, [INDIVIDUAL]).select("list_name", "id", clean("position"))
+    names = name_rows(usable_records(lists, [ENTITY]), "list_name", "id").toDF(*entity, "name")
+    mentions = find_mentions(positions.toDF(*person, "text"), person, names, entity)
+    fullest = best_per_key(mentions, [*person, *entity], [F.desc("word_count"), "name"])
+    return fullest.selectExpr(*person, *entity, "name AS entity_name")
