@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from listweave.functions.text import parse_id
 from listweave.operators.copies import CopyGroups
+from listweave.operators.frames import as_side
+from listweave.schemas import OFAC, PAIR_KEY, PARTY_KEY, UK
+from listweave.workspace import materialize
 
 
-def verdicts(reviews: DataFrame) -> DataFrame:
-    """Each decided pair's ``uk_id``, ``ofac_id``, latest ``verdict`` and ``first_decided_at``."""
+def _decided_pairs(reviews: DataFrame) -> DataFrame:
     return (
         reviews.withColumn("uk_id", parse_id("uk_id"))
         .where("uk_id IS NOT NULL AND confirmed IS NOT NULL")
@@ -16,10 +18,30 @@ def verdicts(reviews: DataFrame) -> DataFrame:
         .agg(
             F.expr("max_by(confirmed, struct(reviewed_at, review_id)) AS verdict"),
             F.expr("min(reviewed_at) AS first_decided_at"),
+            F.expr("max(struct(reviewed_at, review_id)) AS deciding_review"),
         )
     )
 
 
+def verdicts(reviews: DataFrame) -> DataFrame:
+    """Each decided pair's ``uk_id``, ``ofac_id``, latest ``verdict`` and ``first_decided_at``."""
+    return _decided_pairs(reviews).drop("deciding_review")
+
+
+def typed_verdicts(reviews: DataFrame, records: DataFrame) -> DataFrame:
+    """Each decided pair under every ``type`` of which both its ids have one of the ``records``.
+
+    Has the latest ``verdict``, and the time and id of that review as ``deciding_review``.
+    """
+    parties = materialize(records.select(PARTY_KEY).distinct(), "parties")
+    return (
+        _decided_pairs(reviews)
+        .join(as_side(parties, UK, "type"), "uk_id")
+        .join(as_side(parties, OFAC, "type"), ["type", "ofac_id"], "semi")
+        .select(*PAIR_KEY, "verdict", "deciding_review")
+    )
+
+
 def reviews_of_leads(reviews: DataFrame, copies: CopyGroups) -> DataFrame:
     """The reviews, each under the ids that lead the groups of copies of its own ids."""
     led = copies.lead_pairs(reviews.withColumn("uk_id", parse_id("uk_id")))

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from listweave.execution import in_parallel
 from listweave.functions.text import clean
 from listweave.operators.copies import ids_with_equal_heads
-from listweave.operators.frames import as_side, both_ends, union_all, with_every_key
+from listweave.operators.crosswalk import reviewed_crosswalk
+from listweave.operators.frames import both_ends, union_all, with_every_key
 from listweave.operators.linkage import Linkage
 from listweave.operators.matchers import Matcher
 from listweave.operators.ranking import top_per_key
-from listweave.operators.reviews import verdicts
+from listweave.operators.reviews import typed_verdicts
 from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, PAIR_KEY, PARTY_KEY, UK
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import materialize
+from listweave.workspace import materialize, scratch_path, scratch_scope, write_table
 
 
 def review_shortlist(spark: SparkSession, tables_dir: str, length: int = 3) -> DataFrame:
@@ -58,11 +59,8 @@ def review_sample(
 def match_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both jobs measured against the analysts' verdicts; unreviewed matches count nowhere."""
     linkage = Linkage(read_lists(spark, tables_dir))
-    parties = linkage.records.select(PARTY_KEY)
     counts = (
-        verdicts(read_table(spark, tables_dir, "match_reviews"))
-        .join(as_side(parties, UK, "type").distinct(), "uk_id")
-        .join(as_side(parties, OFAC, "type"), ["type", "ofac_id"], "semi")
+        typed_verdicts(read_table(spark, tables_dir, "match_reviews"), linkage.records)
         .join(linkage.matches(), PAIR_KEY, "left")
         .withColumn("predicted", F.isnotnull("name_distance"))
         .groupBy("type")
@@ -80,6 +78,20 @@ def match_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def apply_review_verdicts(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the final crosswalk of ids, in which the analysts' verdicts overrule the jobs.
+
+    The table at ``output`` is replaced. ``reviewed_crosswalk`` describes its rows.
+    """
+    path = output or scratch_path(spark, "crosswalk")
+    reviews = read_table(spark, tables_dir, "match_reviews")
+    with scratch_scope(spark):
+        linkage = Linkage(read_lists(spark, tables_dir))
+        return write_table(reviewed_crosswalk(linkage, reviews), path)
+
+
 def unmatched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parties without a counterpart, with the stage at which each dropped out."""
     linkage = Linkage(read_lists(spark, tables_dir)).prepare()
