@@ -7,23 +7,33 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from listweave.plans.jobs.delivery import load_lines, run_delivery
-from listweave.plans.jobs.inspection import list_file_schemas, look_up_matches
+from listweave.plans.jobs.drift import check_schemas
+from listweave.plans.jobs.inspection import (
+    compare_written_matches,
+    list_file_schemas,
+    look_up_matches,
+)
 from listweave.plans.jobs.match_job import PREVIEW_ROWS, run_match_job
 from listweave.plans.learning.match_model import score_with_saved_model
+from listweave.plans.stages.trace import run_traced_delivery
 from listweave.reports import all_reports
 from listweave.rules import DEFAULT_RULES, BirthTest, CircaPadding, MatchRules
-from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES
+from listweave.schemas import ENTITY, INDIVIDUAL, LIST_NAMES, MATCHED_TYPES, PARTY_KEY
 from listweave.session import build_session
-from listweave.sources.deliveries import read_delivery
+from listweave.sources.deliveries import Delivery, read_delivery
+from listweave.sources.list_files import read_list_file
+from listweave.sources.lists import combine_lists
 from listweave.streaming.files import follow_delivery
 from listweave.streaming.job import CATCH_UP, Pace
 from listweave.workspace import write_table
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_FILES_HELP = "a delivery folder, or the path of the UK files and that of the OFAC files"
+
 
 def _add_rule_options(parser: argparse.ArgumentParser) -> None:
     rules = parser.add_argument_group("matching rules")
@@ -77,6 +87,17 @@ def _parameter(text: str) -> tuple[str, object]:
         raise argparse.ArgumentTypeError(f"expected NAME=NUMBER, not {text!r}") from None
 
 
+def _delivery(options: argparse.Namespace) -> Delivery:
+    if len(options.files) > len(LIST_NAMES):
+        raise SystemExit(f"expected {_FILES_HELP}")
+    return dict(zip(LIST_NAMES, options.files)) if options.files[1:] else options.files[0]
+
+
+def _print_rows(rows: DataFrame) -> None:
+    for row in rows.orderBy(rows.columns).toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _match(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = (options.uk_path, options.ofac_path, options.output)
     run_match_job(spark, options.record_type, *paths, _rules(options), options.stages)
@@ -102,9 +123,25 @@ def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _schemas(spark: SparkSession, options: argparse.Namespace) -> None:
-    paths = list_file_schemas(spark, options.uk_path, options.ofac_path)
-    for row in paths.orderBy(paths.columns).toLocalIterator():
-        print(*row, sep="\t")
+    _print_rows(list_file_schemas(spark, options.uk_path, options.ofac_path))
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    _print_rows(check_schemas(spark, _delivery(options), options.output).drift)
+
+
+def _trace(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = (options.output, _rules(options), options.database)
+    trace = run_traced_delivery(spark, _delivery(options), *settings).trace
+    trace.orderBy(PARTY_KEY).show(options.rows, truncate=False)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    files = (read_list_file(spark, path) for path in (options.uk_path, options.ofac_path))
+    lists = combine_lists(*files).where("corrupt_text IS NULL")
+    found = compare_written_matches(lists, options.matches_dir, options.uk_id, options.ofac_ids)
+    for rows in (*found.written.values(), found.values):
+        rows.orderBy(rows.columns).show(options.rows, truncate=False)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -162,8 +199,19 @@ def build_parser() -> argparse.ArgumentParser:
     add("score", _score, "score candidates with a saved model", "tables_dir", "model", "output")
     purpose = "show written matches, by default the duplicates, beside their raw OFAC records"
     lookup = add("lookup", _lookup, purpose, "match_file", "ofac_path")
-    lookup.add_argument("--uk-id", type=int)
-    lookup.add_argument("--ofac-ids", type=int, nargs="+")
+    purpose = "show written matches of both jobs, and which list knows each of their values"
+    compare = add("compare", _compare, purpose, "matches_dir", "uk_path", "ofac_path")
+    for command in (lookup, compare):
+        command.add_argument("--uk-id", type=int)
+        command.add_argument("--ofac-ids", type=int, nargs="+")
+
+    drift = add("drift", _drift, "check each delivered file against the declared schema")
+    trace = add("trace", _trace, "match delivered files, keep every stage and trace each id")
+    for command in (drift, trace):
+        command.add_argument("files", nargs="+", help=_FILES_HELP)
+        command.add_argument("output")
+    trace.add_argument("--database", help="database in which to register the stages")
+    _add_rule_options(trace)
 
     report = add("report", _report, "run a job or report on a folder of Parquet tables")
     report.add_argument("name", choices=sorted(all_reports()), metavar="name")
@@ -178,7 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="a parameter of the report's function",
     )
     _add_pace_options(report)
-    for command in (follow, lookup, report):
+    for command in (follow, lookup, compare, trace, report):
         command.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show")
     commands.add_parser("reports", help="list the jobs and reports with their purposes")
     return parser

@@ -1,18 +1,15 @@
 """Checking and parsing the raw lines of a delivery."""
 
 import json
-import re
-from collections import Counter
-from collections.abc import Iterator
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from listweave.execution import ships_with_tasks
+from listweave.functions.json_text import Members, Number, parse_json
 from listweave.functions.text import parse_id
 from listweave.schemas import RECORD_FIELDS
 from listweave.sources.list_files import FILE_RECORD_DDL, STRICT_JSON
@@ -23,57 +20,20 @@ REJECT_REASONS = ("malformed", "wrong_shape", "bad_id")
 OUTCOMES = (BLANK, ACCEPTED, *REJECT_REASONS)
 
 _REWRITTEN_NUMBER = r"[:,\[]\s*(?:-?[0-9]+[.eE]|-0)"
-_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
-
-
-class _Members(tuple):
-    """The keys and values of a JSON object in their order, repeated keys included."""
-
-
-class _Integer(str):
-    """A JSON number without fraction or exponent, as it was written."""
-
-
-class _Decimal(str):
-    """Any other JSON number, as it was written."""
-
-
-_JSON_TYPES = {
-    _Members: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    _Integer: "integer",
-    _Decimal: "decimal",
-}
-
-
-def _refuse_constant(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _parse(text: str) -> Any:
-    return json.loads(
-        text,
-        object_pairs_hook=_Members,
-        parse_int=_Integer,
-        parse_float=_Decimal,
-        parse_constant=_refuse_constant,
-    )
 
 
 def _as_json(value: Any, expected: DataType | None = None) -> str:
     """Compact JSON with numbers as they were written, and quoted wherever text is expected."""
     if isinstance(expected, StringType) and value is not None and type(value) is not str:
         return json.dumps(_as_json(value))
-    if isinstance(value, _Members):
+    if isinstance(value, Members):
         fields = {f.name: f.dataType for f in getattr(expected, "fields", ())}
         members = (f"{_as_json(key)}:{_as_json(child, fields.get(key))}" for key, child in value)
         return f"{{{','.join(members)}}}"
     if isinstance(value, list):
         element = getattr(expected, "elementType", None)
         return f"[{','.join(_as_json(child, element) for child in value)}]"
-    if isinstance(value, _Integer | _Decimal):
+    if isinstance(value, Number):
         return str(value)
     plain = json.dumps(value, ensure_ascii=False)
     return plain.encode("utf-8", "backslashreplace").decode()
@@ -82,7 +42,7 @@ def _as_json(value: Any, expected: DataType | None = None) -> str:
 @ships_with_tasks
 def _quote_numbers(text: str | None, record_type: StructType) -> str | None:
     try:
-        return text and _as_json(_parse(text), record_type)
+        return text and _as_json(parse_json(text), record_type)
     except (ValueError, RecursionError):
         return None
 
@@ -146,49 +106,3 @@ def outcome_counts(checked: DataFrame) -> DataFrame:
     """Per file, the number of its lines and of those with each outcome."""
     counts = [F.expr(f"count_if(outcome = '{name}') AS {name}_count") for name in OUTCOMES]
     return checked.groupBy("list_name", "file_name").agg(F.expr("count(*) AS line_count"), *counts)
-
-
-def _typed_paths(text: str | None) -> set[tuple[str, str]]:
-    """The path and JSON type of every non-null value in a line that is one JSON object."""
-    try:
-        root = _parse(text or "")
-    except (ValueError, RecursionError):
-        return set()
-    found = set()
-    pending = list(root) if isinstance(root, _Members) else []
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, _Members):
-            pending += [(f"{path}.{key}", child) for key, child in value]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", child) for child in value]
-        if value is not None:
-            storable = _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", path)
-            found.add((storable, _JSON_TYPES[type(value)]))
-    return found
-
-
-@ships_with_tasks
-def _count_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts = Counter(
-            (list_name, *typed_path)
-            for list_name, text in batch.itertuples(index=False)
-            for typed_path in _typed_paths(text)
-        )
-        totals = [(*key, count) for key, count in counts.items()]
-        yield pd.DataFrame(totals, columns=["list_name", "path", "json_type", "lines"])
-
-
-def observed_paths(lines: DataFrame) -> DataFrame:
-    """Per list, how many lines have a value of each JSON type at each path.
-
-    Spark's JSON functions cannot walk a value of unknown depth, so this is done in Python, and
-    each batch hands on only its totals.
-    """
-    return (
-        lines.select("list_name", "line_text")
-        .mapInPandas(_count_paths, "list_name string, path string, json_type string, lines bigint")
-        .groupBy("list_name", "path", "json_type")
-        .agg(F.sum("lines").alias("line_count"))
-    )

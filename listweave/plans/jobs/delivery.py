@@ -16,6 +16,7 @@ from listweave.operators.timeline import number_rows
 from listweave.plans.jobs.match_job import (
     MatchFileReport,
     duplicates_path,
+    match_file_path,
     read_matches,
     write_duplicates,
     write_matches,
@@ -79,7 +80,7 @@ def run_delivery(
             touch(spark, marker)
 
     def run_job(record_type: str) -> MatchFileReport:
-        path = f"{output}/{record_type.lower()}_matches"
+        path = match_file_path(output, record_type)
         linkage = Linkage(records, rules, [record_type])
         once(path, lambda: write_matches(linkage.matcher(record_type).matches(), path))
         written = read_matches(spark, path, record_type)
@@ -106,16 +107,21 @@ def restore_delivery(spark: SparkSession, tables_dir: str, folder: str | None =
     return folder
 
 
+def archived_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive's ``line_id`` for each ``position`` of a line in a restored file."""
+    archive = read_table(spark, tables_dir, "list_lines").drop("line_text")
+    return number_rows(archive, FILE_KEY, ["line_id"])
+
+
 def ingest_list_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived delivery's files into a typed, nested table, keeping bad lines out.
 
     Each record carries the archive's ``line_id`` in place of its line number in the file.
     """
-    archive = read_table(spark, tables_dir, "list_lines").drop("line_text")
     delivered, archive_ids = in_parallel(
         spark,
         lambda: read_delivery(spark, restore_delivery(spark, tables_dir)),
-        lambda: number_rows(archive, FILE_KEY, ["line_id"]),
+        lambda: archived_line_ids(spark, tables_dir),
     )
     lines = (
         delivered.withColumnRenamed("line_id", "position")

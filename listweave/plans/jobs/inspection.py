@@ -1,18 +1,26 @@
 """Looking into the files of a finished job, without matching anything again."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from listweave.execution import in_parallel
 from listweave.operators.comparisons import COMPARISONS
 from listweave.operators.duplicates import source_records
+from listweave.operators.field_values import compare_fields
+from listweave.operators.file_schemas import observed_paths
 from listweave.operators.frames import union_all
-from listweave.operators.lines import observed_paths
-from listweave.plans.jobs.match_job import duplicates_path
-from listweave.schemas import ENTITY, INDIVIDUAL, OFAC, UK
+from listweave.operators.linkage import Linkage
+from listweave.plans.jobs.match_job import duplicates_path, match_file_path, write_matches
+from listweave.schemas import ENTITY, INDIVIDUAL, MATCHED_TYPES, OFAC, UK
 from listweave.sources.list_files import read_list_file
 from listweave.sources.lists import as_list
 from listweave.sources.match_files import read_match_file
+from listweave.sources.tables import read_lists
+from listweave.workspace import materialize, scratch_path, scratch_scope
 
 
 def look_up_matches(
@@ -40,3 +48,70 @@ def list_file_schemas(spark: SparkSession, uk_path: str, ofac_path: str) -> Data
         for name, path in ((UK, uk_path), (OFAC, ofac_path))
     )
     return observed_paths(lines)
+
+
+@dataclass(frozen=True)
+class ComparedMatches:
+    """Some ``written`` rows of each type's match file, and the ``values`` that their ids have."""
+
+    written: dict[str, DataFrame]
+    values: DataFrame
+
+
+def compare_written_matches(
+    lists: DataFrame,
+    matches_dir: str,
+    uk_id: int | None = None,
+    ofac_ids: Sequence[int] | None = None,
+) -> ComparedMatches:
+    """Read both match files in ``matches_dir`` and compare the two ids of each match.
+
+    ``uk_id`` and ``ofac_ids`` each narrow the lookup to the matches with those ids.
+    """
+    spark = lists.sparkSession
+    is_wanted = F.lit(True) if uk_id is None else F.col("uk_id") == uk_id
+    if ofac_ids is not None:
+        is_wanted &= F.col("ofac_id").isin(list(ofac_ids))
+
+    def read(record_type: str) -> DataFrame:
+        path = match_file_path(matches_dir, record_type)
+        rows = read_match_file(spark, path, COMPARISONS[record_type].match_ddl())
+        return materialize(rows.where(is_wanted), "written-matches")
+
+    files = in_parallel(spark, *(partial(read, record_type) for record_type in MATCHED_TYPES))
+    written = dict(zip(MATCHED_TYPES, files, strict=True))
+    matches = union_all(
+        rows.selectExpr(f"'{record_type}' AS type", "ofac_id", "uk_id", "name_distance")
+        for record_type, rows in written.items()
+    )
+    return ComparedMatches(written, compare_fields(matches, lists))
+
+
+def _write_match_files(lists: DataFrame) -> str:
+    spark = lists.sparkSession
+    folder = scratch_path(spark, "matched")
+
+    def write(linkage: Linkage, record_type: str) -> None:
+        write_matches(linkage.matcher(record_type).matches(), match_file_path(folder, record_type))
+
+    with scratch_scope(spark):
+        prepared = Linkage(lists).prepare()
+        in_parallel(spark, *(partial(write, prepared, name) for name in MATCHED_TYPES))
+    return folder
+
+
+def written_match_lookup(
+    spark: SparkSession,
+    tables_dir: str,
+    matches_dir: str | None = None,
+    uk_id: int | None = None,
+    ofac_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Show for the written matches, field by field, what both lists or only one of them know.
+
+    ``matches_dir`` holds the ``entity_matches`` and ``individual_matches`` of an earlier run. Only
+    without it are the stored lists matched first, to write those files.
+    """
+    lists = read_lists(spark, tables_dir)
+    folder = matches_dir or _write_match_files(lists)
+    return compare_written_matches(lists, folder, uk_id, ofac_ids).values

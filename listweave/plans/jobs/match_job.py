@@ -28,7 +28,8 @@ MATCH_FILE_ORDER = ["uk_id", "ofac_id", "uk_name"]
 _ESCAPES = str.maketrans({"\t": r"\t", "\n": r"\n", "\r": r"\r"})
 
 
-def _as_text(rows: list[Row]) -> str:
+def as_text(rows: list[Row]) -> str:
+    """A few rows as tab-separated lines under a header, for a job's log."""
     if not rows:
         return "(none)"
     lines = [rows[0].asDict().keys(), *rows]
@@ -61,9 +62,9 @@ class MatchFileReport:
 
     def __str__(self) -> str:
         return (
-            f"matches: {self.match_count}\n{_as_text(self.preview)}\n"
+            f"matches: {self.match_count}\n{as_text(self.preview)}\n"
             f"ids matched more than once: {self.duplicate_counts}\n"
-            f"{_as_text(self.duplicate_preview)}"
+            f"{as_text(self.duplicate_preview)}"
         )
 
 
@@ -85,6 +86,11 @@ class MatchJobReport:
         )
 
 
+def match_file_path(folder: str, record_type: str) -> str:
+    """Where one type's match file lies in the folder of a run of both jobs."""
+    return f"{folder}/{record_type.lower()}_matches"
+
+
 def write_matches(matches: DataFrame, path: str) -> None:
     """Replace the match file at ``path``."""
     write_match_file(matches.orderBy(MATCH_FILE_ORDER), path)

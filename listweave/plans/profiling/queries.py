@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from listweave.execution import spread
 from listweave.functions.text import clean, words
+from listweave.operators.file_schemas import observed_paths
 from listweave.operators.frames import of_type, with_every_key
-from listweave.operators.lines import observed_paths
 from listweave.operators.records import birth_ranges, name_rows, names_of_record, usable_records
 from listweave.schemas import INDIVIDUAL, LIST_NAMES, MATCHED_TYPES, PARTY_KEY, RECORD_FIELDS
 from listweave.sources.tables import read_lists, read_table

@@ -1,35 +1,41 @@
 """Keeping every stage of both jobs as a table that SQL can query by name."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from listweave.execution import in_parallel
-from listweave.operators.frames import of_type, union_all
+from listweave.operators.frames import of_list, of_type, union_all
 from listweave.operators.linkage import Linkage
-from listweave.plans.stages import queries
-from listweave.schemas import LIST_NAMES, MATCHED_TYPES
+from listweave.operators.records import birth_ranges, flatten_entities, flatten_individuals
+from listweave.schemas import LIST_NAMES, MATCHED_TYPES, OFAC, UK
 from listweave.sources.tables import read_lists, read_table
-from listweave.workspace import scratch_path, write_table
+from listweave.workspace import scratch_path, scratch_scope, write_table
 
+Stages = dict[str, DataFrame]
+
+
+def _record_stages(lists: Mapping[str, DataFrame], linkage: Linkage) -> Stages:
+    def ranges(list_name: str) -> DataFrame:
+        return birth_ranges(of_list(linkage.records, list_name), linkage.rules.circa, keep=["id"])
 
-def _record_stages(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     stages = {}
-    for list_name in LIST_NAMES:
-        rows = read_table(spark, tables_dir, f"{list_name}_list")
+    for list_name, rows in lists.items():
         stages[f"{list_name}_list"] = rows
         for record_type in MATCHED_TYPES:
             stages[f"{list_name}_{record_type.lower()}"] = of_type(rows, record_type)
     return stages | {
-        "explode_entities": queries.explode_entities(spark, tables_dir),
-        "explode_individuals": queries.explode_individuals(spark, tables_dir),
-        "uk_dob_ranges": queries.uk_dob_ranges(spark, tables_dir),
-        "ofac_dob_ranges": queries.ofac_dob_ranges(spark, tables_dir),
+        "explode_entities": flatten_entities(linkage.lists),
+        "explode_individuals": flatten_individuals(linkage.lists),
+        "uk_dob_ranges": ranges(UK).drop("circa"),
+        "ofac_dob_ranges": ranges(OFAC),
     }
 
 
-def _pair_stages(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    linkage = Linkage(read_lists(spark, tables_dir)).prepare()
+def _pair_stages(linkage: Linkage) -> Stages:
+    linkage.prepare()
     return {
         "entity_scores": linkage.entities.scores(),
         "individual_candidates": linkage.individual_candidates(),
@@ -38,6 +44,52 @@ def _pair_stages(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
+@dataclass(frozen=True)
+class StageCatalog:
+    """Where the stages of a run are kept.
+
+    Attributes:
+        folder: Holds a Parquet table for each stage.
+        database: Where the tables are registered. Without one they are views of the session.
+        prefix: What their registered names start with.
+    """
+
+    folder: str
+    database: str | None = None
+    prefix: str = ""
+
+    def keep(self, lists: Mapping[str, DataFrame], linkage: Linkage) -> Stages:
+        """Replace the stages by the given lists and those of their linkage; return the tables."""
+        records, pairs = in_parallel(
+            linkage.lists.sparkSession,
+            lambda: self._publish_all(_record_stages(lists, linkage)),
+            lambda: self._publish_all(_pair_stages(linkage)),
+        )
+        return records | pairs
+
+    def listing(self, tables: Stages) -> DataFrame:
+        """The ``table_name`` and ``row_count`` of each kept table."""
+        return union_all(
+            table.selectExpr(f"'{self.prefix}{name}' AS table_name", "count(*) AS row_count")
+            for name, table in tables.items()
+        )
+
+    def _publish_all(self, stages: Stages) -> Stages:
+        spark = next(iter(stages.values())).sparkSession
+        tables = in_parallel(spark, *(partial(self._publish, *stage) for stage in stages.items()))
+        return dict(zip(stages, tables, strict=True))
+
+    def _publish(self, stage: str, rows: DataFrame) -> DataFrame:
+        name, path = f"{self.prefix}{stage}", f"{self.folder}/{stage}"
+        if self.database is None:
+            table = write_table(rows, path)
+            table.createOrReplaceTempView(name)
+            return table
+        writer = rows.write.mode("overwrite").option("path", path)
+        writer.saveAsTable(f"{self.database}.{name}", "parquet")
+        return rows.sparkSession.table(f"{self.database}.{name}")
+
+
 def stage_table_catalog(
     spark: SparkSession, tables_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -46,23 +98,7 @@ def stage_table_catalog(
     The tables lie below ``output``. They are registered in ``database`` if one is given, and
     otherwise as views of this session.
     """
-    folder = output or scratch_path(spark, "stages")
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        if database is None:
-            write_table(rows, f"{folder}/{name}").createOrReplaceTempView(name)
-        else:
-            writer = rows.write.mode("overwrite").option("path", f"{folder}/{name}")
-            writer.saveAsTable(f"{database}.{name}", "parquet")
-        table = spark.table(name if database is None else f"{database}.{name}")
-        return table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-
-    def publish_all(stages: dict[str, DataFrame]) -> list[DataFrame]:
-        return in_parallel(spark, *(partial(publish, *stage) for stage in stages.items()))
-
-    record_sizes, pair_sizes = in_parallel(
-        spark,
-        lambda: publish_all(_record_stages(spark, tables_dir)),
-        lambda: publish_all(_pair_stages(spark, tables_dir)),
-    )
-    return union_all(record_sizes + pair_sizes)
+    catalog = StageCatalog(output or scratch_path(spark, "stages"), database)
+    lists = {name: read_table(spark, tables_dir, f"{name}_list") for name in LIST_NAMES}
+    with scratch_scope(spark):
+        return catalog.listing(catalog.keep(lists, Linkage(read_lists(spark, tables_dir))))

@@ -1,9 +1,13 @@
 """A delivery: the raw JSON Lines files of both lists, plain or gzip, read line by line.
 
 A delivery folder holds ``list_name=<uk or ofac>/<file>``. A file too large for one task may come
-in parts, as ``list_name=<uk or ofac>/file_name=<file>/<part>``.
+in parts, as ``list_name=<uk or ofac>/file_name=<file>/<part>``. Where a ``Delivery`` is asked for,
+the files may instead be named by list, as a file, folder or glob pattern for each.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 FILE_KEY = ["list_name", "file_name"]
 
+Delivery = str | Mapping[str, str]
+
 
 def _unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
@@ -35,21 +41,31 @@ def _line_columns() -> list[Column]:
     ]
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def _lines_by_split(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    if isinstance(delivery, str):
+        split = F.expr("struct(_metadata.file_path, _metadata.file_block_start) AS split")
+        return spark.read.options(**_LINE_OPTIONS).text(delivery).select(*_line_columns(), split)
+    lists = (
+        _lines_by_split(spark, path).withColumn("list_name", F.lit(list_name))
+        for list_name, path in delivery.items()
+    )
+    return reduce(DataFrame.union, lists)
+
+
+def read_delivery(spark: SparkSession, delivery: Delivery) -> DataFrame:
     """Read ``line_id`` (the line's number in its file), ``list_name``, ``file_name`` and text."""
-    files = spark.read.options(**_LINE_OPTIONS).text(folder)
-    split = F.expr("struct(_metadata.file_path, _metadata.file_block_start) AS split")
     read_order = F.monotonically_increasing_id().alias("read_order")
-    lines = materialize(files.select(*_line_columns(), split, read_order), "delivered-lines")
+    lines = materialize(_lines_by_split(spark, delivery).select("*", read_order), "delivered-lines")
 
     # A split is read in one go, so its lines only need the size of the splits before it.
     earlier = Window.partitionBy(FILE_KEY).orderBy(F.length("split.file_path"), "split")
     offsets = (
         lines.groupBy(*FILE_KEY, "split")
         .agg(F.expr("count(*) AS lines"), F.expr("max(read_order) AS last_read"))
-        .select("split", (F.sum("lines").over(earlier) - F.col("last_read")).alias("offset"))
+        .withColumn("offset", F.sum("lines").over(earlier) - F.col("last_read"))
+        .select("list_name", "split", "offset")
     )
-    numbered = spread(lines).join(offsets, "split")
+    numbered = spread(lines).join(offsets, ["list_name", "split"])
     return numbered.selectExpr("read_order + offset AS line_id", *FILE_KEY, "line_text")
 
 

@@ -15,6 +15,7 @@ from listweave.operators.lines import check_lines
 from listweave.plans.jobs import delivery
 from listweave.plans.stages.catalog import stage_table_catalog
 from listweave.reports import all_reports
+from listweave.schemas import RECORD_FIELDS
 from listweave.sources.match_files import read_match_file, write_match_file
 from listweave.streaming.job import Pace
 from tests.builders import address, entity, frame, person, tuples, write_tables
@@ -140,6 +141,80 @@ def test_a_finished_job_is_inspected_without_a_name_join(
     assert "uk\tfull_name\tstring\t1" in capsys.readouterr().out
 
 
+def test_a_traced_run_keeps_its_stages_and_replaces_them(spark, tmp_path, caplog):
+    twice = person("21", "Nobody Alike", "unknown", "00/00/1950", nationality=["a", "b", "c"])
+    uk = _write_lines(tmp_path / "uk.gz", [*UK_RECORDS, twice, twice], "", '{"id": 5')
+    ofac = _write_lines(tmp_path / "ofac.gz", [*OFAC_RECORDS, {"id": 8, "type": "Vessel"}])
+    output = tmp_path / "run"
+
+    main(["trace", uk, ofac, str(output)])
+    assert tuples(spark.read.parquet(f"{output}/trace")) == [
+        *(("ofac", "Entity", n, 1, 1, 0, 1, 1) for n in (1, 2, 3)),
+        ("ofac", "Individual", 4, 1, 1, 1, 1, 1),
+        ("uk", "Entity", 9, 1, 1, 0, 2, 2),
+        ("uk", "Entity", 10, 1, 1, 0, 1, 1),
+        ("uk", "Individual", 20, 1, 1, 1, 1, 1),
+        ("uk", "Individual", 21, 2, 6, 4, 0, 0),
+    ]
+    assert "delivery_ofac_list\t5" in caplog.text
+    assert len(_data_lines(output / "individual_matches")) == 1
+
+    main(["trace", uk, ofac, str(output), "--max-name-edits", "0"])
+    assert tuples(spark.table("delivery_entity_scores"), "uk_id", "ofac_id") == [(9, 2)]
+    assert [line[:2] for line in _data_lines(output / "entity_matches")] == [["9", "2"]]
+
+
+def test_an_earlier_runs_matches_are_compared_without_a_name_join(
+    spark, delivery_dir, tmp_path, capsys, monkeypatch
+):
+    run = str(tmp_path / "run")
+    main(["match-delivery", delivery_dir, run])
+    monkeypatch.delattr(edit_join, "close_pairs")
+    tables = write_tables(tmp_path / "input", uk_list=UK_RECORDS * 2, ofac_list=OFAC_RECORDS)
+
+    def look_up(**ids):
+        return tuples(all_reports()["written_match_lookup"](spark, tables, run, **ids))
+
+    assert look_up(uk_id=10) == [
+        ("Entity", 1, 10, 1, "country", "norland", "uk"),
+        ("Entity", 1, 10, 1, "name", "brel shiping", "ofac"),
+        ("Entity", 1, 10, 1, "name", "brel shipping", "uk"),
+    ]
+    assert look_up(ofac_ids=[2, 99]) == [("Entity", 2, 9, 0, "name", "ashcraft metals", "both")]
+
+    files = (f"{delivery_dir}/list_name={name}" for name in ("uk", "ofac"))
+    main(["compare", run, *files, "--ofac-ids", "4"])
+    shown = capsys.readouterr().out
+    assert shown.count("circa 1971") == 2 and "ashcraft" not in shown
+
+
+def test_drift_is_reported_per_file_beside_the_real_schema(spark, tmp_path):
+    whole = dict.fromkeys(["id", *RECORD_FIELDS])
+    renamed = {key.title() if key == "name" else key: None for key in whole}
+    nested = whole | {"aliases": [None, "x", {"value": 5, "more": {"a": 1}}], "position": {"a": 1}}
+    repeated_keys = json.dumps(whole)[:-1] + ', "id": 1, "id": "1", "\\ud83d": 1, "aliases[]": {}}'
+    _write_lines(tmp_path / "uk" / "a.gz", [whole, renamed, renamed, nested], "", "[]", '{"id"')
+    _write_lines(tmp_path / "uk" / "b.gz", [], "oops", repeated_keys)
+    ofac = _write_lines(tmp_path / "ofac.gz", [whole | {"id": 10**30}, whole | {"id": 1.0}])
+
+    main(["drift", str(tmp_path / "uk"), ofac, str(tmp_path / "check")])
+    assert tuples(spark.read.parquet(f"{tmp_path}/check/drift")) == [
+        ("ofac", "ofac.gz", "id", "wrong_type", 1, 2, 0.5),
+        ("uk", "a.gz", "Name", "unknown", 2, 2, 0.5),
+        ("uk", "a.gz", "aliases[]", "wrong_type", 1, 4, 0.25),
+        ("uk", "a.gz", "aliases[].more", "unknown", 1, 4, 0.25),
+        ("uk", "a.gz", "aliases[].type", "missing", 1, 4, 0.25),
+        ("uk", "a.gz", "aliases[].value", "wrong_type", 1, 4, 0.25),
+        ("uk", "a.gz", "name", "missing", 2, 2, 0.5),
+        ("uk", "a.gz", "position", "wrong_type", 1, 4, 0.25),
+        ("uk", "b.gz", "aliases[]", "unknown", 1, 2, 1.0),
+        ("uk", "b.gz", "id", "wrong_type", 1, 2, 1.0),
+        ("uk", "b.gz", "\N{REPLACEMENT CHARACTER}", "unknown", 1, 2, 1.0),
+    ]
+    schemas = tuples(spark.read.parquet(f"{tmp_path}/check/schemas"))
+    assert {("ofac", "id", "decimal", 1), ("uk", "position.a", "integer", 1)} <= set(schemas)
+
+
 def test_every_reader_of_raw_lines_agrees_on_deceptive_ones(spark, tmp_path):
     lines = [
         '{"id":"1","type":"Entity","name":"acme trading"},"x":1',

@@ -19,6 +19,8 @@ STATED = sorted(filter(has_statement, REPORTS))
 # Between them, these reach every method that is kept for frequent keys and large inputs.
 SKEW_SENSITIVE = [
     "address_distance_quantiles",
+    "apply_review_verdicts",
+    "delivery_stage_trace",
     "entity_candidates",
     "entity_match_job",
     "hits_per_listing",
@@ -35,11 +37,15 @@ SKEW_SENSITIVE = [
     "stream_match_changes",
     "stream_screening_alerts",
     "unsupervised_match_probability",
+    "written_match_lookup",
 ]
 
 # These have rows without any input, loop until they are done, or read back what they wrote.
 SENSITIVE_TO_NO_INPUT = [
+    "apply_review_verdicts",
+    "delivery_stage_trace",
     "entity_match_job",
+    "file_schema_drift",
     "incremental_rematch",
     "ingest_list_files",
     "linked_entity_hops",
@@ -48,9 +54,11 @@ SENSITIVE_TO_NO_INPUT = [
     "match_precision_recall",
     "name_threshold_sweep",
     "one_to_one_matches",
+    "position_mentions",
     "stream_ingest_files",
     "stream_respelled_retries",
     "unsupervised_match_probability",
+    "written_match_lookup",
 ]
 
 Checks = dict[str, Future[None]]
