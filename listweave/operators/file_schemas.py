@@ -132,7 +132,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         .agg(F.expr("sum(lines) AS line_count"), F.expr("min(first_line) AS first_line_id")),
         "findings",
     )
-    is_size = F.col("finding") == _USED_LINE
-    sizes = totals.where(is_size).selectExpr(*FILE_KEY, "line_count AS used_lines")
-    findings = totals.where(~is_size).join(sizes, FILE_KEY)
+    # A struct joins even where it holds a null, as it does for a file outside both lists' folders.
+    filed, is_size = totals.withColumn("file", F.struct(*FILE_KEY)), F.col("finding") == _USED_LINE
+    sizes = filed.where(is_size).selectExpr("file", "line_count AS used_lines")
+    findings = filed.where(~is_size).join(sizes, "file")
     return findings.selectExpr(*totals.columns, "line_count / used_lines AS line_share")

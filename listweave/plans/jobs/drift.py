@@ -35,7 +35,8 @@ def check_schemas(spark: SparkSession, delivery: Delivery, output: str) -> Schem
             lambda: write_table(schema_drift(lines), f"{output}/drift"),
         )
     common = schemas.orderBy(schemas.line_count.desc(), *schemas.columns).take(_LOGGED_PATHS)
-    logger.info("most common paths (all are in %s/schemas):\n%s", output, as_text(sorted(common)))
+    common.sort(key=str)
+    logger.info("most common paths (all are in %s/schemas):\n%s", output, as_text(common))
     return SchemaCheck(schemas, drift)
 
 
