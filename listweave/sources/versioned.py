@@ -5,7 +5,9 @@ written again, so repeating a step after a failure neither loses nor doubles row
 a write depends on the new rows alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from listweave.sources.filesystem import matching_paths
 
 VERSIONS_PER_SNAPSHOT = 20
+PARTS_PER_BUNDLE = 20
 _MOST_LISTED_VALUES = 500
 
 
@@ -48,14 +51,22 @@ class AppendTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The complete versions, ascending; all of them or those below ``before``."""
-        markers = matching_paths(self._spark, f"{self._path}/version=*/_SUCCESS")
-        found = sorted(int(path.split("/")[-2].removeprefix("version=")) for path in markers)
-        return [version for version in found if before is None or version < before]
+        return sorted(self.newest_versions(before))
+
+    def newest_versions(self, before: int | None = None) -> Iterator[int]:
+        """The ``versions`` in descending order. A folder is opened only when its turn comes."""
+        folders = matching_paths(self._spark, f"{self._path}/version=*")
+        found = sorted((int(folder.rpartition("=")[2]) for folder in folders), reverse=True)
+        return (v for v in found if (before is None or v < before) and self.is_complete(v))
+
+    def is_complete(self, version: int) -> bool:
+        """Whether a version has been written in full."""
+        return bool(matching_paths(self._spark, f"{self._path}/version={version}/_SUCCESS"))
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``, unless that version is already complete."""
         folder = f"{self._path}/version={version}"
-        if not matching_paths(self._spark, f"{folder}/_SUCCESS"):
+        if not self.is_complete(version):
             writer = rows.select(self.columns).write.mode("overwrite")
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
@@ -63,10 +74,6 @@ class AppendTable:
         """The rows of all complete versions, or of those below ``before``."""
         return self.read_versions(self.versions(before)).drop("version")
 
-    def history(self, up_to: int) -> DataFrame:
-        """The rows up to and including a version, each with its ``version``."""
-        return self.read_versions(self.versions(before=up_to + 1))
-
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its ``version``."""
         schema = StructType([*self._schema, StructField("version", LongType())])
@@ -76,6 +83,60 @@ class AppendTable:
         return reader.parquet(*(f"{self._path}/version={version}" for version in versions))
 
 
+class History:
+    """Rows to which every batch of a stream adds, and which every later batch searches.
+
+    Each twenty versions are merged into a bundle, each twenty bundles into a larger one, and so
+    on. A search thus opens a number of folders that grows with the logarithm of the stream's age,
+    and knows them from the version's digits without listing any.
+
+    Args:
+        order_key: The column by which bundles are sorted, so that a search skips most of each.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        order_key: str,
+        parts_per_bundle: int = PARTS_PER_BUNDLE,
+    ) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        self._order_key, self._base = order_key, parts_per_bundle
+
+    def extend(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store ``rows`` once, and return all rows up to them, each with its ``version``.
+
+        Versions must count up from 0 without gaps, as the batches of a stream do.
+        """
+        self._tier(0).append(rows, version)
+        tiers, level, parts = [], 0, version + 1
+        while parts:
+            if unbundled := range(parts - parts % self._base, parts):
+                tiers.append(self._read(level, unbundled))
+            level, parts = level + 1, parts // self._base
+        return reduce(DataFrame.unionByName, tiers)
+
+    def _tier(self, level: int) -> AppendTable:
+        if level == 0:
+            return AppendTable(self._spark, self._path, self._schema)
+        schema = f"{self._schema}, added_in bigint"
+        return AppendTable(self._spark, f"{self._path}_bundles/{level}", schema)
+
+    def _read(self, level: int, parts: range) -> DataFrame:
+        """The rows of some versions or bundles; bundles that are missing are written first."""
+        tier = self._tier(level)
+        if level == 0:
+            return tier.read_versions(parts)
+        for part in parts:
+            if not tier.is_complete(part):
+                rows = self._read(level - 1, range(part * self._base, (part + 1) * self._base))
+                ordered = rows.orderBy(self._order_key, F.xxhash64(*rows.columns))
+                tier.append(ordered.withColumnRenamed("version", "added_in"), part)
+        return tier.read_versions(parts).drop("version").withColumnRenamed("added_in", "version")
+
+
 class KeyedTable:
     """A table in which a version replaces all earlier rows of the keys that it contains.
 
@@ -104,7 +165,7 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after the last complete version; 0 for a table that was never written."""
-        return max(self.upserts.versions(), default=-1) + 1
+        return next(self.upserts.newest_versions(), -1) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace or insert the keys of ``rows``, unless ``version`` is already complete."""
@@ -126,9 +187,10 @@ class KeyedTable:
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the versions after it."""
-        snapshot = self._snapshots.versions(before)[-1:]
+        snapshot = list(islice(self._snapshots.newest_versions(before), 1))
         covered = snapshot[0] if snapshot else -1
-        return snapshot, [v for v in self.upserts.versions(before) if v > covered]
+        recent = takewhile(lambda version: version > covered, self.upserts.newest_versions(before))
+        return snapshot, sorted(recent)
 
     def _overlay(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
         def restricted(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.schemas import LIST_NAMES, OFAC, PARTY_KEY, RECORD_FIELDS, UK, UNMATCHED_FIELDS
 from listweave.sources.lists import as_list
 from listweave.sources.tables import read_lists, stream_changes, stream_table
-from listweave.sources.versioned import AppendTable, KeyedTable, narrowed_to
+from listweave.sources.versioned import AppendTable, History, KeyedTable, narrowed_to
 from listweave.streaming.job import CATCH_UP, Pace, StreamJob, accumulate, join_new_rows
 from listweave.workspace import materialize, scratch_path
 
@@ -119,11 +119,12 @@ class CrossListingLag(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self._period = period
-        self._added_names = AppendTable(
+        self._added_names = History(
             spark,
             f"{output}/added_names",
             "list_name string, change_id bigint, id bigint, type string, published_at timestamp,"
             " slot bigint, name string",
+            order_key="slot",
         )
         self.pairs = AppendTable(
             spark,
@@ -136,10 +137,10 @@ class CrossListingLag(StreamJob):
         additions = usable_records(batch).where("change_kind = 'add'")
         names = name_rows(additions, *CHANGE_KEY, "id", "type", "published_at").where("name <> ''")
         slot = slot_of("published_at", self._period)
-        self._added_names.append(names.withColumn("slot", slot), version)
+        history = self._added_names.extend(names.withColumn("slot", slot), version)
 
-        history, block = self._added_names.history(version), ["type", "name", "slot"]
-        if self._added_names.versions(before=version):
+        block = ["type", "name", "slot"]
+        if version > 0:
             near = names.withColumn("slot", nearby_slots("published_at", self._period, -1, 1))
             namesakes = narrowed_to(history, near, "slot").join(near, block, "semi")
             history = materialize(namesakes, "namesakes")

@@ -106,7 +106,7 @@ def accumulate(
 ) -> None:
     """Merge ``rows`` with the stored rows of their keys; ``combine`` leaves one row per key."""
     merged = combine(rows)
-    if table.upserts.versions(before=version):
+    if version > 0:
         fresh = materialize(merged, "batch-totals")
         merged = combine(fresh.unionByName(table.lookup(fresh, before=version)))
     table.upsert(merged, version)

@@ -16,7 +16,7 @@ from listweave.operators.screening import Screen, with_profile
 from listweave.operators.skew import join_summary, tiled_join
 from listweave.rules import DEFAULT_RULES, MatchRules
 from listweave.sources.tables import read_lists, stream_table
-from listweave.sources.versioned import AppendTable, KeyedTable, narrowed_to
+from listweave.sources.versioned import AppendTable, History, KeyedTable, narrowed_to
 from listweave.streaming.job import CATCH_UP, Pace, StreamJob, accumulate, join_new_rows
 from listweave.workspace import materialize, scratch_path
 
@@ -130,31 +130,30 @@ class RespelledRetries(ScreeningJob):
         )
 
     @cached_property
-    def _screened(self) -> AppendTable:
-        return AppendTable(
+    def _screened(self) -> History:
+        return History(
             self.spark,
             f"{self.output}/screened",
             "request_id bigint, requester_id bigint, requested_at timestamp, slot bigint,"
             " name string, hits boolean",
+            order_key="slot",
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
         requests = with_profile(batch).where("profile.name <> ''")
         slotted = requests.withColumn("slot", slot_of("requested_at", self.retry_within))
         screened = join_summary(slotted, self.screen.hits(requests), "profile", "left")
-        self._screened.append(
+        history = self._screened.extend(
             screened.selectExpr("*", "profile.name", "name_distance IS NOT NULL AS hits"), version
         )
-        self.pairs.append(self._pair_up(self._neighbours(slotted, version), version), version)
+        nearby = self._neighbours(history, slotted) if version > 0 else history
+        self.pairs.append(self._pair_up(nearby, version), version)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
-    def _neighbours(self, new: DataFrame, version: int) -> DataFrame:
+    def _neighbours(self, history: DataFrame, new: DataFrame) -> DataFrame:
         """The requests, new ones included, that their requester made near the time of a new one."""
-        history = self._screened.history(version)
-        if not self._screened.versions(before=version):
-            return history
         near = new.selectExpr("requester_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
         in_span = narrowed_to(history, near, "slot")
         return materialize(in_span.join(near, near.columns, "semi"), "neighbours")

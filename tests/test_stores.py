@@ -7,7 +7,7 @@ import pytest
 
 from listweave.plans.editions.store import ListStore, MatchStore
 from listweave.sources.tables import read_changes, read_lists
-from listweave.sources.versioned import AppendTable, KeyedTable, narrowed_to, within_span
+from listweave.sources.versioned import AppendTable, History, KeyedTable, narrowed_to, within_span
 from listweave.workspace import materialize, scratch_path, scratch_scope
 from tests.builders import frame, tuples
 from tests.compare import assert_as_stated
@@ -26,6 +26,19 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
     assert tuples(table.read()) == [(1, 2)]
 
 
+def test_a_history_is_read_from_few_bundles_and_mends_an_unfinished_one(spark, tmp_path):
+    history = History(spark, str(tmp_path / "seen"), SCHEMA, "key", parts_per_bundle=2)
+    for version in range(7):
+        rows = history.extend(frame(spark, [(version, 0)] * 2, SCHEMA), version)
+        assert tuples(rows) == sorted([(n, 0, n) for n in range(version + 1)] * 2)
+    folders = {"/".join(path.split("/")[-3:-1]) for path in rows.inputFiles()}
+    assert folders == {"2/version=0", "1/version=2", "seen/version=6"}
+
+    whole = tuples(rows)
+    (tmp_path / "seen_bundles" / "2" / "version=0" / "_SUCCESS").unlink()
+    assert tuples(history.extend(frame(spark, [(9, 9)], SCHEMA), 6)) == whole
+
+
 @pytest.mark.parametrize("order_key", [None, "key"])
 def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path, order_key):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], order_key, versions_per_snapshot=2)
