@@ -107,10 +107,9 @@ def restore_delivery(spark: SparkSession, tables_dir: str, folder: str | None =
     return folder
 
 
-def archived_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archived_line_ids(archive: DataFrame) -> DataFrame:
     """The archive's ``line_id`` for each ``position`` of a line in a restored file."""
-    archive = read_table(spark, tables_dir, "list_lines").drop("line_text")
-    return number_rows(archive, FILE_KEY, ["line_id"])
+    return number_rows(archive.drop("line_text"), FILE_KEY, ["line_id"])
 
 
 def ingest_list_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -121,7 +120,7 @@ def ingest_list_files(spark: SparkSession, tables_dir: str, output: str | None =
     delivered, archive_ids = in_parallel(
         spark,
         lambda: read_delivery(spark, restore_delivery(spark, tables_dir)),
-        lambda: archived_line_ids(spark, tables_dir),
+        lambda: archived_line_ids(read_table(spark, tables_dir, "list_lines")),
     )
     lines = (
         delivered.withColumnRenamed("line_id", "position")

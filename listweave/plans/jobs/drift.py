@@ -10,6 +10,7 @@ from listweave.operators.file_schemas import observed_paths, schema_drift
 from listweave.plans.jobs.delivery import archived_line_ids, restore_delivery
 from listweave.plans.jobs.match_job import as_text
 from listweave.sources.deliveries import FILE_KEY, Delivery, read_delivery
+from listweave.sources.tables import read_table
 from listweave.workspace import scratch_path, scratch_scope, write_table
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def file_schema_drift(spark: SparkSession, tables_dir: str, output: str | None =
     drift, archive_ids = in_parallel(
         spark,
         lambda: check_schemas(spark, restore_delivery(spark, tables_dir), folder).drift,
-        lambda: archived_line_ids(spark, tables_dir),
+        lambda: archived_line_ids(read_table(spark, tables_dir, "list_lines")),
     )
     return (
         drift.withColumnRenamed("first_line_id", "position")
