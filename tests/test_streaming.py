@@ -19,6 +19,7 @@ from listweave.sources.tables import (
     stream_changes,
     stream_table,
 )
+from listweave.sources.versioned import History
 from listweave.streaming.changes import ChangeMatcher, CrossListingLag, LatestListings
 from listweave.streaming.files import FileIngest
 from listweave.streaming.requests import HourlyHitCounts, RespelledRetries, ScreeningAlerts
@@ -62,7 +63,8 @@ def _run_with_a_stop(make_job, stream):
     ("job", "name"),
     [(LatestListings, "stream_apply_changes"), (CrossListingLag, "stream_cross_listing_lag")],
 )
-def test_following_both_feeds(spark, tables, tmp_path, job, name):
+def test_following_both_feeds(spark, tables, tmp_path, monkeypatch, job, name):
+    monkeypatch.setattr("listweave.streaming.changes.History", partial(History, parts_per_bundle=2))
     stream = stream_changes(spark, tables, files_per_batch=1)
     assert_as_stated(_run_with_a_stop(partial(job, spark, str(tmp_path)), stream), tables, name)
 
