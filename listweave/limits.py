@@ -27,6 +27,12 @@ BUCKET_TEXTS = Limit("spark.listweave.bucketTexts", 2000)
 BROADCAST_BYTES = Limit("spark.listweave.broadcastBytes", 64 * 1024 * 1024)
 """The largest measured part of an edit join that is broadcast or held in one hash table."""
 
+BULK_TEXTS = Limit("spark.listweave.bulkTexts", 75_000)
+"""The most texts of an edit index that are joined row by row; more are compared in bulk."""
+
+BULK_BYTES = Limit("spark.listweave.bulkBytes", 8 * 1024 * 1024)
+"""About the size of a group of texts compared in bulk, and of each side of a large key's tiles."""
+
 CROWDED_BEARERS = Limit("spark.listweave.crowdedBearers", 100)
 """The most records with one name that are simply paired with those of a similar name."""
 

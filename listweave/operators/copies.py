@@ -43,6 +43,13 @@ class CopyGroups:
         """The lists without the records of dropped ids."""
         return lists.join(self.dropped, ["list_name", *self.scope, "id"], "anti")
 
+    def between_leads(self, pairs: DataFrame) -> DataFrame:
+        """The pairs in which neither id is dropped."""
+        for side in LIST_NAMES:
+            dropped = of_list(self.dropped, side).selectExpr(*self.scope, f"id AS {side}_id")
+            pairs = pairs.join(dropped, dropped.columns, "anti").select(pairs.columns)
+        return pairs
+
     def with_size(self, leads: DataFrame, side: str | None = None) -> DataFrame:
         """Add ``group_size`` to rows of one id, or ``<side>_group_size`` to rows of pairs."""
         size = "group_size" if side is None else f"{side}_group_size"

@@ -11,6 +11,9 @@ which its texts differ most. If two texts are within k edits, their windows at a
 become equal by deleting k characters from each. So the key's texts are filed under those
 deletions instead (Bocek, Hunt and Stiller, 2007). No pair is lost, and the number of keys doesn't
 depend on the length of the texts.
+
+In a large index most texts have a crowded segment, and detours would multiply its rows many times
+over. It takes none, and leaves the deletions to ``bulk_edits``, which makes them inside its tasks.
 """
 
 import math
@@ -24,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel, spread, task_count
-from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS
+from listweave.limits import BROADCAST_BYTES, BUCKET_TEXTS, BULK_TEXTS
+from listweave.operators.bulk_edits import SKETCH_BITS_PER_EDIT, bulk_candidates, bytes_per_row
 from listweave.operators.frames import union_all
 from listweave.workspace import materialize
 
@@ -32,8 +36,6 @@ ENTRY_DDL = "_sketch bigint, _key bigint, _by_window boolean, _also_under bigint
 DETOUR_DDL = "_key bigint, _start int"
 
 _DETOUR_LEVELS = 2
-_BYTES_PER_FIELD = 16
-_SKETCH_BITS_PER_EDIT = 4
 # Windows begin at, and their variety is measured in, cells of this many characters.
 _CELL = 3
 _MOST_DELETIONS = 100
@@ -53,8 +55,12 @@ def _sketch(text: str) -> str:
 
 
 def _row_bytes(texts: DataFrame, column: str, keys_per_text: int = 1) -> DataFrame:
-    fields = _BYTES_PER_FIELD * len(texts.columns)
-    return texts.selectExpr(f"(octet_length({column}) + {fields}) * {keys_per_text}L AS bytes")
+    return texts.selectExpr(f"{bytes_per_row(texts, column)} * {keys_per_text}L AS bytes")
+
+
+def needs_bulk(texts: DataFrame) -> bool:
+    """Whether an index of these texts is too large to take detours and be joined row by row."""
+    return texts.count() > BULK_TEXTS.of(texts)
 
 
 @dataclass(frozen=True)
@@ -157,19 +163,23 @@ class EditKeys:
         """One row per placement, with its segment hashed into ``_key``.
 
         A text's segments are equally wide, and a probe tries every width that a partner can have.
-        A text too short to be cut has one empty segment.
+        A text too short to be cut has one empty segment. The edits on a segment's far side must
+        make up whatever its shift leaves of the difference in length.
         """
         parts = self.max_edits + 1
         narrowest, widest = (f"int((_length {sign} {slack}) / {parts})" for sign in "-+")
         placements = ", ".join(f"struct{placement}" for placement in self._placements(slack))
         leftover = f"if(2 * _segment < {parts}, 0, _length - {parts} * _width)"
         start = f"_segment * _width + _shift + {leftover}"
+        far_edits = f"greatest(_segment, {self.max_edits} - _segment)"
+        surplus = f"_length - {parts} * _width - if(2 * _segment < {parts}, _shift, -_shift)"
         hashed = [*self.block, "_width", "_segment", f"substr({column}, {start} + 1, _width)"]
         return (
             texts.selectExpr("*", f"length({column}) AS _length")
             .selectExpr("*", f"explode(sequence({narrowest}, {widest})) AS _width")
             .selectExpr("*", f"inline(array({placements})) AS (_segment, _shift)")
             .where(f"{start} BETWEEN 0 AND _length - _width AND (_width > 0 OR _segment = 0)")
+            .where(f"{surplus} BETWEEN -{far_edits} AND {far_edits} + {self.max_edits}")
             .selectExpr(*texts.columns, f"xxhash64({', '.join(hashed)}) AS _key")
             .selectExpr("*", "_key AS _segment_key", "false AS _by_window")
             .selectExpr("*", "bigint(NULL) AS _also_under")
@@ -221,24 +231,44 @@ def _meet(asked: Entries, indexed: Entries, index_first: bool) -> DataFrame:
     return probes.join(indexed.rows.hint("shuffle_hash" if partitions_fit else "merge"), "_key")
 
 
+def _meet_in_bulk(asked: Entries, indexed: Entries, max_edits: int) -> DataFrame:
+    """Candidates from groups of keys; few probes fetch only their own keys from the index."""
+    probes = asked.rows.drop(*(name for name in indexed.rows.columns if name != "_key"))
+    texts = indexed.rows.drop("_sketch", "_by_window", "_also_under")
+    if asked.max_bytes <= min(BROADCAST_BYTES.of(probes), indexed.max_bytes):
+        texts = texts.join(F.broadcast(probes.select("_key")), "_key", "semi")
+        indexed = Entries.from_table(texts, indexed.column)
+    columns, total_bytes = (asked.column, indexed.column), asked.max_bytes + indexed.max_bytes
+    return bulk_candidates((probes, texts), columns, max_edits, total_bytes)
+
+
 def close_pairs(
-    asked: Entries, indexed: Entries, max_edits: int, distance: str, index_first: bool = False
+    asked: Entries,
+    indexed: Entries,
+    max_edits: int,
+    distance: str,
+    index_first: bool = False,
+    in_bulk: bool = False,
 ) -> DataFrame:
     """Each pair of rows within ``max_edits`` once, with its ``distance``.
 
     Args:
         index_first: Broadcast an index that fits without measuring the probes.
+        in_bulk: Compare groups of keys inside tasks, which needs no detours.
     """
     edits = f"levenshtein({asked.column}, {indexed.column}, {max_edits})"
+    measured = f"explode(array_remove(array({edits}), -1)) AS {distance}"
+    if in_bulk:
+        return _meet_in_bulk(asked, indexed, max_edits).selectExpr("*", measured).distinct()
     # Similar windows share many deletions, so their pairs are verified after repeats are dropped.
     return (
         _meet(asked, indexed, index_first)
-        .where(f"bit_count(_probe_sketch ^ _sketch) <= {_SKETCH_BITS_PER_EDIT * max_edits}")
+        .where(f"bit_count(_probe_sketch ^ _sketch) <= {SKETCH_BITS_PER_EDIT * max_edits}")
         .where("(_probe_also_under = _also_under) IS NOT TRUE")
         .where(f"_by_window OR {edits} >= 0")
         .drop("_key", "_probe_sketch", "_sketch", "_by_window", "_probe_also_under", "_also_under")
         .distinct()
-        .selectExpr("*", f"explode(array_remove(array({edits}), -1)) AS {distance}")
+        .selectExpr("*", measured)
     )
 
 
@@ -264,18 +294,30 @@ class EditIndex:
     ) -> None:
         plain = EditKeys(max_edits, tuple(block))
         entries = plain.index_entries(texts, column)
+        self._in_bulk = needs_bulk(texts)
         self.keys, _ = in_parallel(
-            texts.sparkSession, lambda: plain.fitted_to(texts, column), lambda: entries.max_bytes
+            texts.sparkSession,
+            lambda: plain if self._in_bulk else plain.fitted_to(texts, column),
+            lambda: entries.max_bytes,
         )
         self.entries = self.keys.index_entries(texts, column) if self.keys.detours else entries
         if stored:
             self.entries = Entries.from_table(materialize(self.entries.rows, "entries"), column)
-        self._is_plain = self.entries is entries
+        self._texts, self._is_plain = texts, self.entries is entries
 
     def lookup(self, probes: DataFrame, column: str, distance: str = "name_distance") -> DataFrame:
         """Pair each row of the table ``probes`` with every indexed row within the edit limit.
 
         The result has the columns of both sides, which share only the block, and ``distance``.
         """
-        asked = self.keys.probe_entries(probes, column)
-        return close_pairs(asked, self.entries, self.keys.max_edits, distance, self._is_plain)
+        sides = self._sides(probes, column)
+        pairs = close_pairs(*sides, self.keys.max_edits, distance, self._is_plain, self._in_bulk)
+        return pairs.select(*probes.drop(*self.keys.block).columns, *self._texts.columns, distance)
+
+    def _sides(self, probes: DataFrame, column: str) -> tuple[Entries, Entries]:
+        """Asking takes more keys than being filed, so of two shuffled sides the smaller asks."""
+        if self._in_bulk and self._is_plain:
+            filed = self.keys.index_entries(probes, column)
+            if filed.max_bytes > self.entries.max_bytes:
+                return self.keys.probe_entries(self._texts, self.entries.column), filed
+        return self.keys.probe_entries(probes, column), self.entries

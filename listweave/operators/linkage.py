@@ -102,6 +102,12 @@ class Linkage:
         self._in_parallel(*steps)
         return self
 
+    def store_scores(self) -> Self:
+        """Pair and score the records now, which pays if several results are taken from them."""
+        self.prepare()
+        self._in_parallel(*(self.matcher(name).store_scores for name in self.types))
+        return self
+
     def matcher(self, record_type: str) -> Matcher:
         """The matcher of one record type."""
         return self.entities if record_type == ENTITY else self.individuals
@@ -161,7 +167,10 @@ class Linkage:
         if not self.prepare().links.crowded_types:
             return self, CopyGroups.none(self.records.sparkSession)
         copies = grouping(self.records)
-        return self.restricted_to(copies.leads_only(self.lists)), copies
+        leads = self.restricted_to(copies.leads_only(self.lists))
+        for name in self.types:
+            self.matcher(name).share_scores(leads.matcher(name), copies)
+        return leads, copies
 
     def restricted_to(self, lists: DataFrame) -> "Linkage":
         """The same rules on lists from which whole parties have been dropped."""

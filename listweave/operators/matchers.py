@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from listweave.execution import task_count
 from listweave.operators.comparisons import Comparison
+from listweave.operators.copies import CopyGroups
 from listweave.operators.crowds import Crowd
 from listweave.operators.frames import as_side, both_sides, of_type
 from listweave.operators.name_links import NameLinks
 from listweave.operators.ranking import best_per_key, top_per_key
 from listweave.operators.records import name_rows
 from listweave.schemas import LIST_NAMES, OFAC, OTHER_LIST, PARTY_KEY, UK
+from listweave.workspace import materialize
 
 _IDS = both_sides("id")
 
@@ -43,6 +45,18 @@ class Matcher:
         own_type = of_type(records, comparison.record_type)
         named = name_rows(own_type, *PARTY_KEY, *comparison.record_fields)
         self._records = {side: as_side(named, side, "type") for side in LIST_NAMES}
+        self._stored_scores: DataFrame | None = None
+
+    def store_scores(self) -> None:
+        """Pair and score the records under ordinary links once, for all results without texts."""
+        kept = [*_IDS, *self.comparison.score_columns, "closeness"]
+        self._stored_scores = materialize(self._ordinary_scores().select(kept), "scores")
+
+    def share_scores(self, leads: "Matcher", copies: CopyGroups) -> None:
+        """Pass any stored scores on to the matcher of the ids that lead the groups ``copies``."""
+        if self._stored_scores is not None:
+            typed = self._stored_scores.withColumn("type", F.lit(self.comparison.record_type))
+            leads._stored_scores = copies.between_leads(typed).drop("type")
 
     def candidates(self) -> DataFrame:
         """Every distinct pair of offers that passes."""
@@ -60,7 +74,8 @@ class Matcher:
         Ties go to the lowest UK id and then to the lowest texts, so every run gives the same rows.
         """
         texts, scores = self.comparison.text_columns, self.comparison.score_columns
-        best = best_per_key(self._contenders(OFAC), ["ofac_id"], ["closeness", "uk_id", *texts])
+        contenders = self._contenders(OFAC, with_texts=True)
+        best = best_per_key(contenders, ["ofac_id"], ["closeness", "uk_id", *texts])
         return best.selectExpr(*_IDS, *texts, *scores, "1 AS rank")
 
     def best_pairs(self, chooser: str = OFAC) -> DataFrame:
@@ -71,7 +86,7 @@ class Matcher:
 
     def passing_pairs(self) -> DataFrame:
         """Every pair of ids with a candidate, and the least ``name_distance`` among those."""
-        pairs = self._with_crowd(self._closest_offers).groupBy(_IDS)
+        pairs = self._with_crowd(self._ordinary_scores()).groupBy(_IDS)
         return pairs.agg(F.min("name_distance").alias("name_distance"))
 
     def scored_pairs(self) -> DataFrame:
@@ -100,7 +115,7 @@ class Matcher:
 
     def spanning_pairs(self) -> DataFrame:
         """Enough candidate id pairs to reach and connect the same ids as all of them do."""
-        pairs = self._closest_offers.select(_IDS)
+        pairs = self._ordinary_scores().select(_IDS)
         return pairs if self._crowd is None else pairs.unionByName(self._crowd.spanning_pairs())
 
     @cached_property
@@ -136,9 +151,14 @@ class Matcher:
     def _with_crowd(self, ordinary: DataFrame) -> DataFrame:
         return ordinary if self._crowd is None else _stacked(ordinary, self._crowd.all_pairs())
 
-    def _contenders(self, chooser: str, count: int = 1) -> DataFrame:
+    def _ordinary_scores(self, with_texts: bool = False) -> DataFrame:
+        if with_texts or self._stored_scores is None:
+            return self.comparison.scored(self._closest_offers)
+        return self._stored_scores
+
+    def _contenders(self, chooser: str, count: int = 1, with_texts: bool = False) -> DataFrame:
         """Scored candidates that include the best few ids of every id of the list ``chooser``."""
-        ordinary = self.comparison.scored(self._closest_offers)
+        ordinary = self._ordinary_scores(with_texts)
         if self._crowd is None:
             return ordinary
         return _stacked(ordinary, self._crowd.best_candidates(chooser, count))

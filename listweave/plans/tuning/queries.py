@@ -61,7 +61,7 @@ def name_threshold_sweep(spark: SparkSession, tables_dir: str, widest: int = 3)
     once for all ids that differ only in what ranks them.
     """
     rules = MatchRules(max_name_edits=widest)
-    linkage = Linkage(read_lists(spark, tables_dir), rules)
+    linkage = Linkage(read_lists(spark, tables_dir), rules).store_scores()
     leads, copies = linkage.without_copies(ids_with_equal_heads)
     limits = F.expr(f"explode(sequence(name_distance, {widest}))")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listweave import limits
-from listweave.operators import nearest
+from listweave.operators import bulk_edits, nearest
 from listweave.operators.edit_join import EditIndex, EditKeys, close_pairs
 from listweave.operators.nearest import EditDistances, nearest_choices
 from listweave.operators.skew import SharedFacts, tiled_join
@@ -93,6 +93,57 @@ def test_names_of_one_template_meet_far_fewer_than_all_others(spark, padding):
     assert index.lookup(probes, "probe").where("name_distance = 0").count() == 500
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 4])
+@pytest.mark.parametrize(
+    ("few_pairs", "pairs_per_deletion"),
+    [(10**6, 0), (0, 10**6), (0, 0)],
+    ids=["pair by pair", "sketch table", "deletions"],
+)
+def test_each_bulk_method_finds_exactly_the_close_pairs(
+    spark, monkeypatch, max_edits, few_pairs, pairs_per_deletion
+):
+    monkeypatch.setattr(bulk_edits, "_FEW_PAIRS", few_pairs)
+    monkeypatch.setattr(bulk_edits, "_PAIRS_PER_DELETION", pairs_per_deletion)
+    monkeypatch.setattr(bulk_edits, "_NUMBERS_AT_ONCE", 100)
+    session = session_with(spark, {limits.BULK_TEXTS: 0, limits.BULK_BYTES: 1000})
+    expected = [pair for pair in _all_distances() if pair[2] <= max_edits]
+    assert tuples(_lookup(session, max_edits)) == expected
+
+
+@pytest.mark.parametrize("stored", [False, True])
+@pytest.mark.parametrize(("asked_in", "filed_in"), [([1], [1, 2]), ([1, 2, 3], [1]), ([], [1])])
+def test_bulk_lookups_stay_in_their_block_whichever_side_is_larger(
+    spark, asked_in, filed_in, stored
+):
+    session = session_with(spark, {limits.BULK_TEXTS: 0})
+    probes, texts = (
+        frame(session, [(b, t) for b in blocks for t in _texts(seed)], f"block int, {name} string")
+        for blocks, seed, name in ((asked_in, 1, "probe"), (filed_in, 2, "text"))
+    )
+    found = EditIndex(texts, "text", 2, ["block"], stored).lookup(probes, "probe")
+    close = [(probe, 1, text, edits) for probe, text, edits in _all_distances() if edits <= 2]
+    assert tuples(found) == (close if asked_in else [])
+
+
+def test_common_words_do_not_multiply_the_rows_of_a_large_index(spark):
+    def names(column, first, count):
+        name = f"concat('trading company ', substr(md5(string(id)), 1, 12), ' ltd') AS {column}"
+        return spark.range(first, first + count).selectExpr(name)
+
+    index, probes = EditIndex(names("text", 0, 80_000), "text", 2), names("probe", 79_500, 2000)
+    assert index.entries.rows.count() == 3 * 80_000
+    assert index.keys.probe_entries(probes, "probe").rows.count() == 9 * 2000
+    assert index.lookup(probes, "probe").count() == 500
+
+
+def test_a_large_key_is_spread_over_groups_of_bounded_size(spark):
+    session, columns = session_with(spark, {limits.BULK_BYTES: 10_000}), ("probe", "text")
+    sides = tuple(session.range(3000).selectExpr("0L _key", f"string(id) {c}") for c in columns)
+    tiles = bulk_edits.in_groups(sides, columns, 216_000).groupBy("_key", "_group").count()
+    assert tiles.agg(F.max("count")).first()[0] < 6000 / 8
+    assert tiles.groupBy("_group").sum("count").agg(F.max("sum(count)")).first()[0] < 6000 / 2
+
+
 def test_edit_distances_in_bulk_equal_the_textbook_ones():
     ruler = EditDistances([*_texts(2), None], missing=7)
     found = [distance for probe in _texts(1) for distance in ruler.to(probe)[:-1]]
