@@ -28,6 +28,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def active_spark(spark: SparkSession) -> None:
+    """Make ``spark`` the active session, which is whichever one last made a frame of local rows."""
+    spark.createDataFrame([], "id int")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""

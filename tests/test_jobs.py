@@ -20,6 +20,8 @@ from listweave.sources.match_files import read_match_file, write_match_file
 from listweave.streaming.job import Pace
 from tests.builders import address, entity, frame, person, tuples, write_tables
 
+pytestmark = pytest.mark.usefixtures("active_spark")
+
 UK_RECORDS = [
     entity(" 10", "Brel Shipping", address("Norland", "")),
     entity("9", "Ashcraft Metals"),
