@@ -15,6 +15,7 @@ from tests.compare import assert_as_stated
 NAMES = [
     "name_threshold_sweep",
     "near_duplicates_within_list",
+    "reordered_name_pairs",
     "stream_match_changes",
 ]
 
