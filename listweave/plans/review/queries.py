@@ -23,7 +23,7 @@ def review_shortlist(spark: SparkSession, tables_dir: str, length: int = 3) -> D
     Only the leading candidates are scored, one more than is shown in order to see ties. The rest
     are counted, once for all ids that differ only in what ranks them.
     """
-    linkage, asker = Linkage(read_lists(spark, tables_dir)).prepare(), ["type", "ofac_id"]
+    linkage, asker = Linkage(read_lists(spark, tables_dir)).store_scores(), ["type", "ofac_id"]
 
     def count_candidates() -> DataFrame:
         leads, alike = linkage.without_copies(ids_with_equal_heads)

@@ -10,7 +10,7 @@ from tests.builders import session_with
 from tests.compare import assert_as_stated
 
 
-@pytest.mark.parametrize("name", ["name_threshold_sweep"])
+@pytest.mark.parametrize("name", ["name_threshold_sweep", "review_shortlist"])
 def test_records_are_paired_once_for_counts_and_ranks(spark, awkward_tables, monkeypatch, name):
     pairings, join = [], NameLinks.join_ordinary
 
