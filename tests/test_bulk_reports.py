@@ -18,6 +18,7 @@ NAMES = [
     "reordered_name_pairs",
     "review_shortlist",
     "stream_match_changes",
+    "strict_alias_matches",
 ]
 
 
