@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel
 from listweave.operators.changes import LISTING_KEY
-from listweave.operators.edit_join import DETOUR_DDL, ENTRY_DDL, EditKeys, Entries, close_pairs
+from listweave.operators.edit_join import (
+    DETOUR_DDL,
+    ENTRY_DDL,
+    EditKeys,
+    Entries,
+    close_pairs,
+    needs_bulk,
+)
 from listweave.operators.records import name_rows, usable_records
 from listweave.schemas import OFAC, PARTY_KEY, UK
 from listweave.sources.versioned import AppendTable
@@ -40,7 +47,8 @@ class NameStore:
             names = bearers.select(_NAME).distinct()
             if not self._entries.versions():
                 names = materialize(names, "names")
-                for level, detours in enumerate(self._keys().fitted_to(names, "name").detours):
+                keys = self._keys() if needs_bulk(names) else self._keys().fitted_to(names, "name")
+                for level, detours in enumerate(keys.detours):
                     self._detours.append(detours, level)
             self._entries.append(self._keys().index_entries(names, "name").rows, version)
 
@@ -53,8 +61,9 @@ class NameStore:
         names = name_rows(usable_records(records), *_BLOCK).withColumn("list_name", other_list)
         asked = self._keys().probe_entries(names.toDF(*_BLOCK, "asked").distinct(), "asked")
         indexed = Entries.from_table(self._entries.read(), "name")
-        similar = close_pairs(asked, indexed, self._max_edits, "edits")
-        return self._bearers.read().join(similar, _NAME, "semi").select(LISTING_KEY)
+        bearers = self._bearers.read()
+        similar = close_pairs(asked, indexed, self._max_edits, "edits", in_bulk=needs_bulk(bearers))
+        return bearers.join(similar, _NAME, "semi").select(LISTING_KEY)
 
     def _keys(self) -> EditKeys:
         levels = (self._detours.read_versions([level]) for level in self._detours.versions())
