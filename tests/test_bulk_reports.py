@@ -19,6 +19,7 @@ NAMES = [
     "name_threshold_sweep",
     "near_duplicates_within_list",
     "reordered_name_pairs",
+    "review_sample",
     "review_shortlist",
     "stream_match_changes",
     "strict_alias_matches",
