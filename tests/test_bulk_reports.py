@@ -20,6 +20,7 @@ NAMES = [
     "mutual_best_matches",
     "name_threshold_sweep",
     "near_duplicates_within_list",
+    "one_sided_delistings",
     "reordered_name_pairs",
     "review_sample",
     "review_shortlist",
