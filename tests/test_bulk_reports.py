@@ -15,6 +15,7 @@ from tests.compare import assert_as_stated
 NAMES = [
     "apply_review_verdicts",
     "incremental_rematch",
+    "match_clusters",
     "match_differences",
     "match_score_histogram",
     "mutual_best_matches",
