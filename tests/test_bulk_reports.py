@@ -28,6 +28,7 @@ NAMES = [
     "review_shortlist",
     "stream_match_changes",
     "strict_alias_matches",
+    "unmatched_records",
 ]
 
 
