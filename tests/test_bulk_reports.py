@@ -20,6 +20,7 @@ NAMES = [
     "match_precision_recall",
     "match_score_histogram",
     "mutual_best_matches",
+    "name_pairs",
     "name_threshold_sweep",
     "near_duplicates_within_list",
     "one_sided_delistings",
