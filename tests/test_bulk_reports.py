@@ -14,6 +14,7 @@ from tests.compare import assert_as_stated
 
 NAMES = [
     "apply_review_verdicts",
+    "id_number_matches",
     "incremental_rematch",
     "match_clusters",
     "match_differences",
