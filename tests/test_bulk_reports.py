@@ -29,6 +29,7 @@ NAMES = [
     "reordered_name_pairs",
     "review_sample",
     "review_shortlist",
+    "stage_table_catalog",
     "stream_match_changes",
     "stream_respelled_retries",
     "strict_alias_matches",
