@@ -33,6 +33,9 @@ BULK_TEXTS = Limit("spark.listweave.bulkTexts", 75_000)
 BULK_BYTES = Limit("spark.listweave.bulkBytes", 8 * 1024 * 1024)
 """About the size of a group of texts compared in bulk, and of each side of a large key's tiles."""
 
+MANY_LINKS = Limit("spark.listweave.manyLinks", 75_000)
+"""The most name links whose rows may be broadcast; the rows of more links are shuffled."""
+
 CROWDED_BEARERS = Limit("spark.listweave.crowdedBearers", 100)
 """The most records with one name that are simply paired with those of a similar name."""
 

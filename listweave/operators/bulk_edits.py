@@ -3,9 +3,13 @@
 The more texts there are, the more of their segments are crowded. Were the deletion keys of those
 rows in Spark, the shuffle would grow faster than the input. Here a text is shuffled once per
 segment key, and its deletion keys exist only as numbers inside the task that receives it.
+
+The rows travel in compressed packs, in which they are sorted by key. Neighbours then share their
+key and a segment of their text, and take far less room than they do as single rows.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import combinations, pairwise
 
@@ -28,6 +32,7 @@ _BYTES_PER_FIELD = 16
 # Key sizes are estimated from a share of the rows that holds this much of a key at the limit.
 _SAMPLED_BYTES_AT_LIMIT = 16 * 1024
 _GROUPS_PER_TASK = 12
+_PACKED_BYTES_AT_ONCE = 16 * 1024 * 1024
 _NUMBERS_AT_ONCE = 1 << 17
 _FEW_PAIRS = 1000
 # A deletion key costs about as much as comparing this many pairs of sketches.
@@ -212,6 +217,50 @@ def _candidate_rows(
     yield from as_rows(waiting)
 
 
+def _runs(rows: pa.Table, column: str) -> Iterator[pa.Table]:
+    """The stretches of rows that agree in a column of numbers."""
+    changes = np.flatnonzero(np.diff(rows[column].to_numpy())) + 1
+    return (rows[low:high] for low, high in pairwise([0, *changes, len(rows)]))
+
+
+def _packs_by_task(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    order = np.lexsort([rows[name].to_numpy() for name in ("_key", "_group", "_task")])
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    tasks, packs = [], []
+    for some in _runs(rows.take(order), "_task"):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, some.schema, options=options) as writer:
+            writer.write_table(some)
+        tasks.append(some["_task"][0].as_py())
+        packs.append(sink.getvalue().to_pybytes())
+    return pa.record_batch({"_task": pa.array(tasks, pa.int32()), "_pack": packs})
+
+
+@ships_with_tasks
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a bounded number of rows at a time into one ``_pack`` for each ``_task``."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size > _PACKED_BYTES_AT_ONCE:
+            yield _packs_by_task(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _packs_by_task(waiting)
+
+
+def _unpacked_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``_group`` in the packs of one task."""
+    options, groups = pa.ipc.IpcReadOptions(use_threads=False), defaultdict(list)
+    for batch in batches:
+        for pack in batch["_pack"].to_pylist():
+            for some in _runs(pa.ipc.open_stream(pack, options=options).read_all(), "_group"):
+                groups[some["_group"][0].as_py()].append(some)
+    return map(pa.concat_tables, groups.values())
+
+
 def _bands_of_large_keys(sides: tuple[DataFrame, DataFrame], columns: tuple[str, str]) -> DataFrame:
     """The keys that would overfill a group, with the number of ``_bands`` that each side needs."""
     room = BULK_BYTES.of(sides[0])
@@ -233,6 +282,7 @@ def in_groups(
     """Stack both sides, with a ``_group`` of bounded size in which the rows of a ``_key`` meet.
 
     A large key is cut into bands on each side, and each pair of bands gets a key of its own.
+    About ``_GROUPS_PER_TASK`` groups at most have the same ``_task``.
     """
     large, tasks = F.broadcast(_bands_of_large_keys(sides, columns)), task_count(sides[0])
     tiles = large.selectExpr("sum(bigint(_bands[0]) * _bands[1])").first()[0] or 0
@@ -250,7 +300,7 @@ def in_groups(
         )
 
     stacked = grouped(0).unionByName(grouped(1), allowMissingColumns=True)
-    return stacked.repartitionById(max(tasks, groups // _GROUPS_PER_TASK), "_group")
+    return stacked.withColumn("_task", F.col("_group") % max(tasks, groups // _GROUPS_PER_TASK))
 
 
 def bulk_candidates(
@@ -267,7 +317,15 @@ def bulk_candidates(
     carried, arrow_schema = [rows.columns for rows in sides], to_arrow_schema(schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _candidate_rows(pa.Table.from_batches(batches), carried, columns, max_edits):
-            yield batch.cast(arrow_schema)
-
-    return in_groups(sides, columns, total_bytes).groupBy("_group").applyInArrow(compare, schema)
+        for group in _unpacked_groups(batches):
+            for batch in _candidate_rows(group, carried, columns, max_edits):
+                yield batch.cast(arrow_schema)
+
+    needed = total_bytes // (_GROUPS_PER_TASK * BULK_BYTES.of(sides[0]))
+    return (
+        in_groups(sides, columns, total_bytes)
+        .mapInArrow(_packed, "_task int, _pack binary")
+        .repartitionById(max(task_count(sides[0]), needed), "_task")
+        .groupBy("_task")
+        .applyInArrow(compare, schema)
+    )

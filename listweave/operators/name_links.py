@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listweave.execution import in_parallel
-from listweave.limits import CROWDED_BEARERS
+from listweave.limits import CROWDED_BEARERS, MANY_LINKS
 from listweave.operators.edit_join import EditIndex
 from listweave.operators.frames import as_side
 from listweave.operators.skew import tiled_join
 from listweave.schemas import LIST_NAMES, OFAC, UK
-from listweave.workspace import materialize
+from listweave.workspace import materialize, materialize_if_any
 
 
 @dataclass(frozen=True)
@@ -25,15 +25,20 @@ class NameLinks:
 
     Attributes:
         table: The block, ``<side>_name`` for both sides, ``name_distance`` and ``is_crowded``.
+        crowded: The crowded links, without that flag. As a table of their own they are known to be
+            few, so their bearers are found without shuffling all other rows.
         crowded_types: The record types that may have a crowded link.
         sides: What the columns of the left and the right side start with.
         block: The columns in which both names of a link agree, ``type`` among them.
+        are_many: Whether there are more than ``MANY_LINKS``.
     """
 
     table: DataFrame
+    crowded: DataFrame
     crowded_types: frozenset[str]
     sides: tuple[str, str]
     block: tuple[str, ...]
+    are_many: bool
 
     @classmethod
     def store(
@@ -47,40 +52,51 @@ class NameLinks:
         is_crowded = f"greatest({', '.join(bearers)}) > {CROWDED_BEARERS.of(links)}"
         flagged = links.selectExpr("*", f"{is_crowded} AS is_crowded").drop(*bearers)
         table = materialize(flagged, "name-links")
-        crowded = table.where("is_crowded")
-        types = [] if crowded.isEmpty() else crowded.agg(F.collect_set("type")).first()[0]
-        return cls(table, frozenset(types), sides, block)
-
-    @property
-    def crowded(self) -> DataFrame:
-        """The crowded links."""
-        return self.table.where("is_crowded").drop("is_crowded")
+        crowded = table.where("is_crowded").drop("is_crowded")
+        stored, count = in_parallel(
+            links.sparkSession, lambda: materialize_if_any(crowded, "crowded-links"), table.count
+        )
+        are_many = count > MANY_LINKS.of(links)
+        if stored is None:
+            return cls(table, crowded, frozenset(), sides, block, are_many)
+        types = stored.agg(F.collect_set("type")).first()[0]
+        return cls(table, stored, frozenset(types), sides, block, are_many)
 
     def where(self, condition: Column | str) -> Self:
         """The links that meet a further condition."""
-        return replace(self, table=self.table.where(condition))
+        table, crowded = self.table.where(condition), self.crowded.where(condition)
+        return replace(self, table=table, crowded=crowded)
 
     def linked(self, rows: DataFrame, side: str) -> DataFrame:
         """Those of one side's rows whose name has a link."""
         return rows.join(self.table, self._key(side), "semi")
 
+    def narrowed(self, rows: DataFrame, side: str) -> DataFrame:
+        """Rows for a join: the ``linked`` ones, or all if finding those would take a shuffle."""
+        return rows if self.are_many else self.linked(rows, side)
+
+    def in_crowds(self, rows: DataFrame, side: str) -> DataFrame:
+        """Those of one side's rows whose name has a crowded link."""
+        return rows.join(self.crowded, self._key(side), "semi")
+
     def join_ordinary(self, left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Like ``join``, for the links that are not crowded."""
         left_key, right_key = map(self._key, self.sides)
         ordinary = self.table.where("NOT is_crowded").drop("is_crowded")
+        if self.are_many:
+            # The planner sizes exploded rows by their compressed files, and would broadcast
+            # whole lists.
+            left, right = left.hint("merge"), right.hint("merge")
         return ordinary.join(left, left_key).join(right, [*right_key, *on])
 
     def join_crowded(self, left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Like ``join``, for the crowded links, whose pairs are spread over many tasks."""
         left_key, right_key = map(self._key, self.sides)
-
-        def bearers(rows: DataFrame, key: list[str]) -> DataFrame:
-            return rows.join(self.crowded, key, "semi").distinct()
-
+        left, right = self.in_crowds(left, self.sides[0]), self.in_crowds(right, self.sides[1])
         crowds = in_parallel(
             left.sparkSession,
-            lambda: materialize(self.crowded.join(bearers(left, left_key), left_key), "crowd"),
-            lambda: materialize(bearers(right, right_key), "crowd"),
+            lambda: materialize(self.crowded.join(left.distinct(), left_key), "crowd"),
+            lambda: materialize(right.distinct(), "crowd"),
         )
         return tiled_join(*crowds, [*right_key, *on])
 
@@ -97,7 +113,7 @@ class NameLinks:
     def fan_out(self, rows: DataFrame) -> DataFrame:
         """``join`` the UK and OFAC rows of a frame with ``list_name``, ``type`` and ``name``."""
         uk, ofac = (as_side(rows, side, "type") for side in LIST_NAMES)
-        return self.join(uk, self.linked(ofac, OFAC))
+        return self.join(uk, self.narrowed(ofac, OFAC))
 
     def _key(self, side: str) -> list[str]:
         return [*self.block, f"{side}_name"]

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listweave.execution import in_parallel, spread
+from listweave.execution import spread
 from listweave.functions.dates import years_covered
 from listweave.functions.scripts import latin_forms, script_of
 from listweave.functions.text import sorted_words, sound_codes
 from listweave.operators.births import Births, parse_births
 from listweave.operators.edit_join import EditIndex
-from listweave.operators.frames import as_side, prefixed
+from listweave.operators.frames import as_side, both_ends, prefixed
 from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import NameLinks, count_bearers, link_names
 from listweave.operators.records import name_rows, usable_records
@@ -23,14 +23,17 @@ from listweave.workspace import materialize
 
 
 def reordered_name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids whose names are similar once their words are sorted; ``is_new`` if only then."""
+    """Ids whose names are similar once their words are sorted; ``is_new`` if only then.
+
+    Names as written only decide ``is_new``, so they are linked for the ids that have a pair.
+    """
     linkage = Linkage(read_lists(spark, tables_dir))
     forms = linkage.names.withColumn("name", sorted_words("name")).where("name <> ''")
-    reordered, as_written = in_parallel(
-        spark,
-        lambda: link_names(forms, linkage.rules.max_name_edits).fan_out(forms),
-        lambda: linkage.links.fan_out(linkage.names),
-    )
+    pairs = link_names(forms, linkage.rules.max_name_edits).fan_out(forms)
+    reordered = materialize(pairs.select(*PAIR_KEY, "name_distance"), "reordered")
+    paired = both_ends(reordered, "id", "type").distinct().hint("merge")
+    names = materialize(linkage.names.join(paired, PARTY_KEY, "semi"), "paired-names")
+    as_written = link_names(names, linkage.rules.max_name_edits).fan_out(names)
     return (
         reordered.selectExpr(*PAIR_KEY, "name_distance", "true AS is_new")
         .union(as_written.selectExpr(*PAIR_KEY, "NULL", "false"))
