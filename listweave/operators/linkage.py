@@ -157,6 +157,13 @@ class Linkage:
             self._births if rules.circa == own.circa else None,
         )
 
+    def with_strict_aliases(self) -> "Linkage":
+        """The linkage in which a null alias list means no names; it reuses any stored scores."""
+        strict = self.with_rules(strict_aliases=True)
+        for name in self.types:
+            self.matcher(name).share_strict_scores(strict.matcher(name))
+        return strict
+
     def without_copies(
         self, grouping: Callable[[DataFrame], CopyGroups] = interchangeable_ids
     ) -> tuple["Linkage", CopyGroups]:

@@ -43,13 +43,15 @@ class Matcher:
         self.comparison = comparison
         self._links = links.where(F.col("type") == comparison.record_type)
         own_type = of_type(records, comparison.record_type)
-        named = name_rows(own_type, *PARTY_KEY, *comparison.record_fields)
+        flagged = own_type.withColumn("has_alias_list", F.isnotnull("aliases"))
+        self._fields = (*comparison.record_fields, "has_alias_list")
+        named = name_rows(flagged, *PARTY_KEY, *self._fields)
         self._records = {side: as_side(named, side, "type") for side in LIST_NAMES}
         self._stored_scores: DataFrame | None = None
 
     def store_scores(self) -> None:
         """Pair and score the records under ordinary links once, for all results without texts."""
-        kept = [*_IDS, *self.comparison.score_columns, "closeness"]
+        kept = [*_IDS, *both_sides("has_alias_list"), *self.comparison.score_columns, "closeness"]
         self._stored_scores = materialize(self._ordinary_scores().select(kept), "scores")
 
     def share_scores(self, leads: "Matcher", copies: CopyGroups) -> None:
@@ -58,6 +60,12 @@ class Matcher:
             typed = self._stored_scores.withColumn("type", F.lit(self.comparison.record_type))
             leads._stored_scores = copies.between_leads(typed).drop("type")
 
+    def share_strict_scores(self, strict: "Matcher") -> None:
+        """Pass any stored scores on to the matcher in which a null alias list means no names."""
+        if self._stored_scores is not None:
+            both_named = " AND ".join(both_sides("has_alias_list"))
+            strict._stored_scores = self._stored_scores.where(both_named)
+
     def candidates(self) -> DataFrame:
         """Every distinct pair of offers that passes."""
         return self._distinct(self._with_crowd(self._every_offer()))
@@ -120,13 +128,13 @@ class Matcher:
 
     @cached_property
     def _record_pairs(self) -> DataFrame:
-        linked = self._links.linked(self._records[OFAC], OFAC)
+        linked = self._links.narrowed(self._records[OFAC], OFAC)
         return self._links.join_ordinary(self._records[UK], linked).drop("type")
 
     @cached_property
     def _closest_offers(self) -> DataFrame:
         """Passing offers that include the best of every pair of records under ordinary links."""
-        records = both_sides("id", *self.comparison.record_fields)
+        records = both_sides("id", *self._fields)
         closest_names = F.expr("min(struct(name_distance, uk_name, ofac_name)) AS names")
         pairs = self._record_pairs.groupBy(records).agg(closest_names).select(*records, "names.*")
         return self.comparison.passing_offers(pairs, every=False)

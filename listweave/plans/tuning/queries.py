@@ -25,8 +25,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 def strict_alias_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each match beside what is left of it if records with a null alias list lose their name."""
-    linkage = Linkage(read_lists(spark, tables_dir))
-    strict = linkage.with_rules(strict_aliases=True).matches()
+    linkage = Linkage(read_lists(spark, tables_dir)).store_scores()
+    strict = linkage.with_strict_aliases().matches()
     renamed = strict.toDF("type", "ofac_id", "strict_uk_id", "strict_name_distance")
     return linkage.matches().join(renamed, ["type", "ofac_id"], "left")
 

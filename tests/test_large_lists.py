@@ -17,6 +17,7 @@ from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import NameLinks
 from listweave.plans.names import queries as name_queries
 from listweave.reports import all_reports
+from listweave.schemas import MATCHED_TYPES
 from listweave.sources.tables import read_lists
 from listweave.sql_statements import has_statement
 from tests.builders import address, entity, session_with, tuples, write_tables
@@ -24,6 +25,7 @@ from tests.compare import assert_as_stated
 
 NAMES = [
     "reordered_name_pairs",
+    "strict_alias_matches",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -107,3 +109,14 @@ def test_written_names_are_linked_for_the_ids_with_a_reordered_pair(spark, firms
     linked = _calls(monkeypatch, name_queries, "link_names")
     assert tuples(name_queries.reordered_name_pairs(spark, firms)) == [("Entity", 1, 7, 1, False)]
     assert [names.count() for names, *_ in linked] == [4, 2]
+
+
+def test_strict_matches_come_from_the_same_pairing_and_go_by_record(spark, tmp_path, monkeypatch):
+    office = address("Orvania")
+    uk = [entity("1", "Brel Mining", office), entity("1", "Brell Mining", office, aliases=[])]
+    ofac = [entity(7, "Brel Mining", office, aliases=[]), entity(8, "Brel Mining", office)]
+    pairings = _calls(monkeypatch, NameLinks, "join_ordinary")
+    tables = write_tables(tmp_path, uk_list=uk, ofac_list=ofac)
+    matches = all_reports()["strict_alias_matches"](spark, tables)
+    assert tuples(matches) == [("Entity", 7, 1, 0, 1, 1), ("Entity", 8, 1, 0, None, None)]
+    assert len(pairings) == len(MATCHED_TYPES)
