@@ -12,7 +12,7 @@ from listweave.execution import in_parallel
 from listweave.operators.births import Births, parse_births
 from listweave.operators.comparisons import EntityComparison, PersonComparison, with_each_origin
 from listweave.operators.copies import CopyGroups, interchangeable_ids
-from listweave.operators.frames import both_sides, of_type, union_all
+from listweave.operators.frames import both_sides, of_list, of_type, union_all
 from listweave.operators.matchers import Matcher
 from listweave.operators.name_links import NameLinks, link_names
 from listweave.operators.records import name_rows, usable_records
@@ -25,7 +25,9 @@ from listweave.schemas import (
     OFAC,
     PAIR_KEY,
     PARTY_KEY,
+    UK,
 )
+from listweave.workspace import materialize
 
 
 class Linkage:
@@ -184,5 +186,15 @@ class Linkage:
         self.prepare()
         return Linkage(lists, self.rules, self.types, self._links, self._births)
 
+    def for_ofac_ids(self, ids: DataFrame) -> "Linkage":
+        """The whole UK list against each ``type`` and ``ofac_id`` given, reusing stored scores."""
+        asking = materialize(ids.selectExpr("type", "ofac_id AS id"), "asking-ids")
+        ofac = of_list(self.lists, OFAC).join(asking, ["type", "id"], "semi")
+        lists = of_list(self.lists, UK).unionByName(materialize(ofac, "asking-records"))
+        restricted = self.restricted_to(lists)
+        for name in self.types:
+            self.matcher(name).share_scores_of(asking, restricted.matcher(name))
+        return restricted
+
     def _in_parallel(self, *steps: Callable[[], Any]) -> list[Any]:
         return in_parallel(self.records.sparkSession, *steps)

@@ -66,6 +66,12 @@ class Matcher:
             both_named = " AND ".join(both_sides("has_alias_list"))
             strict._stored_scores = self._stored_scores.where(both_named)
 
+    def share_scores_of(self, ofac_ids: DataFrame, asking: "Matcher") -> None:
+        """Pass any stored scores on to the matcher whose OFAC list has only ``ofac_ids``."""
+        if self._stored_scores is not None:
+            own = of_type(ofac_ids, self.comparison.record_type).selectExpr("id AS ofac_id")
+            asking._stored_scores = self._stored_scores.join(own, "ofac_id", "semi")
+
     def candidates(self) -> DataFrame:
         """Every distinct pair of offers that passes."""
         return self._distinct(self._with_crowd(self._every_offer()))

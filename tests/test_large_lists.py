@@ -26,6 +26,7 @@ from tests.compare import assert_as_stated
 NAMES = [
     "reordered_name_pairs",
     "strict_alias_matches",
+    "apply_review_verdicts",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -120,3 +121,10 @@ def test_strict_matches_come_from_the_same_pairing_and_go_by_record(spark, tmp_p
     matches = all_reports()["strict_alias_matches"](spark, tables)
     assert tuples(matches) == [("Entity", 7, 1, 0, 1, 1), ("Entity", 8, 1, 0, None, None)]
     assert len(pairings) == len(MATCHED_TYPES)
+
+
+def test_next_best_candidates_need_no_further_pairing(spark, awkward_tables, monkeypatch):
+    pairings = _calls(monkeypatch, NameLinks, "join_ordinary")
+    crosswalk = all_reports()["apply_review_verdicts"](spark, awkward_tables)
+    assert not crosswalk.where("basis IN ('fallback', 'withdrawn')").isEmpty()
+    assert len(pairings) == len(MATCHED_TYPES)
