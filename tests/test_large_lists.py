@@ -27,6 +27,7 @@ NAMES = [
     "reordered_name_pairs",
     "strict_alias_matches",
     "apply_review_verdicts",
+    "mutual_best_matches",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -128,3 +129,9 @@ def test_next_best_candidates_need_no_further_pairing(spark, awkward_tables, mon
     crosswalk = all_reports()["apply_review_verdicts"](spark, awkward_tables)
     assert not crosswalk.where("basis IN ('fallback', 'withdrawn')").isEmpty()
     assert len(pairings) == len(MATCHED_TYPES)
+
+
+def test_both_lists_choose_from_scores_that_are_computed_once(spark, firms):
+    matches = all_reports()["mutual_best_matches"](spark, firms)
+    assert "levenshtein" not in _plan(matches)
+    assert tuples(matches) == [("Entity", 7, 1, 1)]
