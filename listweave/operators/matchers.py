@@ -105,7 +105,8 @@ class Matcher:
 
     def scored_pairs(self) -> DataFrame:
         """Every pair of ids with a candidate, and the ``closeness`` of its best one."""
-        pairs = self.comparison.scored(self._with_crowd(self._closest_offers)).groupBy(_IDS)
+        offers = self._with_crowd(self._nameless_offers(self._record_pairs))
+        pairs = self.comparison.scored(offers).groupBy(_IDS)
         return pairs.agg(F.min("closeness").alias("closeness"))
 
     def leading_pairs(self, count: int) -> DataFrame:
@@ -151,6 +152,12 @@ class Matcher:
             return None
         return Crowd(self._records, self._links.crowded.drop("type"), self.comparison)
 
+    def _nameless_offers(self, record_pairs: DataFrame) -> DataFrame:
+        """Like ``_closest_offers`` without the names, which then take part in no later shuffle."""
+        records = record_pairs.groupBy(both_sides("id", *self._fields))
+        closest = records.agg(F.min("name_distance").alias("name_distance"))
+        return self.comparison.passing_offers(closest, every=False)
+
     def _every_offer(self) -> DataFrame:
         """All passing offers under ordinary links."""
         pairs = self._record_pairs
@@ -166,8 +173,10 @@ class Matcher:
         return ordinary if self._crowd is None else _stacked(ordinary, self._crowd.all_pairs())
 
     def _ordinary_scores(self, with_texts: bool = False) -> DataFrame:
-        if with_texts or self._stored_scores is None:
+        if with_texts:
             return self.comparison.scored(self._closest_offers)
+        if self._stored_scores is None:
+            return self.comparison.scored(self._nameless_offers(self._record_pairs))
         return self._stored_scores
 
     def _contenders(self, chooser: str, count: int = 1, with_texts: bool = False) -> DataFrame:

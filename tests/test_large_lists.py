@@ -28,6 +28,7 @@ NAMES = [
     "strict_alias_matches",
     "apply_review_verdicts",
     "mutual_best_matches",
+    "review_sample",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -135,3 +136,9 @@ def test_both_lists_choose_from_scores_that_are_computed_once(spark, firms):
     matches = all_reports()["mutual_best_matches"](spark, firms)
     assert "levenshtein" not in _plan(matches)
     assert tuples(matches) == [("Entity", 7, 1, 1)]
+
+
+def test_matches_without_texts_shuffle_no_names_after_the_pairing(spark, firms):
+    matches = Linkage(read_lists(spark, firms)).matches()
+    assert not re.search(r"Aggregate.*uk_name", _plan(matches))
+    assert tuples(matches) == [("Entity", 7, 1, 1)]
