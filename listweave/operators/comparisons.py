@@ -54,6 +54,10 @@ class Comparison(ABC):
     def passing_offers(self, record_pairs: DataFrame, every: bool) -> DataFrame:
         """Turn pairs of such rows into pairs of offers that pass: all, or at least the best."""
 
+    @abstractmethod
+    def without_details(self, records: DataFrame, side: str) -> DataFrame:
+        """Make null whatever in one list's ``record_fields`` only orders candidates."""
+
     @abstractmethod
     def head_test(self) -> Column:
         """Whether two heads with linked names make a candidate."""
@@ -111,6 +115,12 @@ class EntityComparison(Comparison):
             record_pairs = self.offers(record_pairs, side)
         return record_pairs.where(self.head_test())
 
+    def without_details(self, records: DataFrame, side: str) -> DataFrame:
+        addresses = f"{side}_addresses"
+        bare = "named_struct('country', c, 'postal_code', string(NULL), 'value', string(NULL))"
+        countries = f"transform(array_distinct({addresses}.country), c -> {bare})"
+        return records.withColumn(addresses, F.expr(countries))
+
     def head_test(self) -> Column:
         limit, missing = self._rules.max_country_edits, self._rules.missing_distance
         return within_distance(*both_sides("address_country"), limit, missing)
@@ -181,6 +191,10 @@ class PersonComparison(Comparison):
         agreeing = self._births.agreeing(record_pairs, self._rules.birth_test, every)
         return with_each_origin(agreeing, *LIST_NAMES)
 
+    def without_details(self, records: DataFrame, side: str) -> DataFrame:
+        fields = (records.schema[f"{side}_{name}"] for name in self.record_fields)
+        return records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in fields})
+
     def head_test(self) -> Column:
         return birth_test(self._rules.birth_test)
 

@@ -100,7 +100,7 @@ class Matcher:
 
     def passing_pairs(self) -> DataFrame:
         """Every pair of ids with a candidate, and the least ``name_distance`` among those."""
-        pairs = self._with_crowd(self._ordinary_scores()).groupBy(_IDS)
+        pairs = self._with_crowd(self._ordinary_passes()).groupBy(_IDS)
         return pairs.agg(F.min("name_distance").alias("name_distance"))
 
     def scored_pairs(self) -> DataFrame:
@@ -130,13 +130,12 @@ class Matcher:
 
     def spanning_pairs(self) -> DataFrame:
         """Enough candidate id pairs to reach and connect the same ids as all of them do."""
-        pairs = self._ordinary_scores().select(_IDS)
+        pairs = self._ordinary_passes().select(_IDS)
         return pairs if self._crowd is None else pairs.unionByName(self._crowd.spanning_pairs())
 
     @cached_property
     def _record_pairs(self) -> DataFrame:
-        linked = self._links.narrowed(self._records[OFAC], OFAC)
-        return self._links.join_ordinary(self._records[UK], linked).drop("type")
+        return self._paired(self._records[UK], self._records[OFAC])
 
     @cached_property
     def _closest_offers(self) -> DataFrame:
@@ -152,6 +151,9 @@ class Matcher:
             return None
         return Crowd(self._records, self._links.crowded.drop("type"), self.comparison)
 
+    def _paired(self, uk: DataFrame, ofac: DataFrame) -> DataFrame:
+        return self._links.join_ordinary(uk, self._links.narrowed(ofac, OFAC)).drop("type")
+
     def _nameless_offers(self, record_pairs: DataFrame) -> DataFrame:
         """Like ``_closest_offers`` without the names, which then take part in no later shuffle."""
         records = record_pairs.groupBy(both_sides("id", *self._fields))
@@ -179,6 +181,14 @@ class Matcher:
             return self.comparison.scored(self._nameless_offers(self._record_pairs))
         return self._stored_scores
 
+    def _ordinary_passes(self) -> DataFrame:
+        """The ids and ``name_distance`` of candidates under ordinary links, found from heads."""
+        passing = self._stored_scores
+        if passing is None:
+            heads = (self.comparison.without_details(self._records[s], s) for s in LIST_NAMES)
+            passing = self._nameless_offers(self._paired(*heads))
+        return passing.select(*_IDS, "name_distance")
+
     def _contenders(self, chooser: str, count: int = 1, with_texts: bool = False) -> DataFrame:
         """Scored candidates that include the best few ids of every id of the list ``chooser``."""
         ordinary = self._ordinary_scores(with_texts)

@@ -32,6 +32,7 @@ NAMES = [
     "match_score_histogram",
     "match_differences",
     "one_sided_delistings",
+    "match_clusters",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -145,3 +146,10 @@ def test_matches_without_texts_shuffle_no_names_after_the_pairing(spark, firms):
     matches = Linkage(read_lists(spark, firms)).matches()
     assert not re.search(r"Aggregate.*uk_name", _plan(matches))
     assert tuples(matches) == [("Entity", 7, 1, 1)]
+
+
+def test_candidates_that_are_not_ranked_are_paired_without_details(spark, firms, monkeypatch):
+    pairings = _calls(monkeypatch, NameLinks, "join_ordinary")
+    assert tuples(Linkage(read_lists(spark, firms)).entities.spanning_pairs()) == [(1, 7)]
+    ((*_, pairs),) = pairings
+    assert tuples(pairs, "uk_addresses.country", "uk_addresses.value") == [(["Orvania"], [None])]
