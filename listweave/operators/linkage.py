@@ -12,7 +12,7 @@ from listweave.execution import in_parallel
 from listweave.operators.births import Births, parse_births
 from listweave.operators.comparisons import EntityComparison, PersonComparison, with_each_origin
 from listweave.operators.copies import CopyGroups, interchangeable_ids
-from listweave.operators.frames import both_sides, of_list, of_type, union_all
+from listweave.operators.frames import both_ends, both_sides, of_list, of_type, union_all
 from listweave.operators.matchers import Matcher
 from listweave.operators.name_links import NameLinks, link_names
 from listweave.operators.records import name_rows, usable_records
@@ -171,11 +171,11 @@ class Linkage:
     ) -> tuple["Linkage", CopyGroups]:
         """The linkage of one id from each group that ``grouping`` finds, and those groups.
 
-        A large group makes its names crowded, so without crowded names none is looked for.
+        A large group makes its names crowded, so only the bearers of such names are grouped.
         """
         if not self.prepare().links.crowded_types:
             return self, CopyGroups.none(self.records.sparkSession)
-        copies = grouping(self.records)
+        copies = grouping(self._crowded_records())
         leads = self.restricted_to(copies.leads_only(self.lists))
         for name in self.types:
             self.matcher(name).share_scores(leads.matcher(name), copies)
@@ -196,5 +196,12 @@ class Linkage:
             self.matcher(name).share_scores_of(asking, restricted.matcher(name))
         return restricted
 
+    def _crowded_records(self) -> DataFrame:
+        """All records of the ids that bear a name with a crowded link."""
+        names = both_ends(self.links.crowded, "name", "type")
+        bearers = self.names.join(names, names.columns, "semi").select("list_name", "id")
+        ids = materialize(bearers.distinct(), "crowded-ids")
+        return self.records.join(ids, ids.columns, "semi")
+
     def _in_parallel(self, *steps: Callable[[], Any]) -> list[Any]:
         return in_parallel(self.records.sparkSession, *steps)

@@ -33,6 +33,7 @@ NAMES = [
     "match_differences",
     "one_sided_delistings",
     "match_clusters",
+    "one_to_one_matches",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -153,3 +154,12 @@ def test_candidates_that_are_not_ranked_are_paired_without_details(spark, firms,
     assert tuples(Linkage(read_lists(spark, firms)).entities.spanning_pairs()) == [(1, 7)]
     ((*_, pairs),) = pairings
     assert tuples(pairs, "uk_addresses.country", "uk_addresses.value") == [(["Orvania"], [None])]
+
+
+def test_copies_are_sought_among_all_records_of_the_bearers_of_crowded_names(spark, tmp_path):
+    names = {1: "Brel Mining", 2: "Brel Mining", 3: "Brel Mining", 4: "Quodrun", 5: "Quodrun"}
+    uk = [*(entity(str(n), name) for n, name in names.items()), entity("3", "Zhavik Timber")]
+    tables = write_tables(tmp_path, uk_list=uk, ofac_list=[entity(7, "Brel Mining")])
+    session = session_with(spark, {limits.CROWDED_BEARERS: 2})
+    _, copies = Linkage(read_lists(session, tables)).without_copies()
+    assert tuples(copies.members, "id", "keep_id") == [(1, 1), (2, 1)]
