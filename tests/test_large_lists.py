@@ -34,6 +34,7 @@ NAMES = [
     "one_sided_delistings",
     "match_clusters",
     "one_to_one_matches",
+    "unmatched_records",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -163,3 +164,9 @@ def test_copies_are_sought_among_all_records_of_the_bearers_of_crowded_names(spa
     session = session_with(spark, {limits.CROWDED_BEARERS: 2})
     _, copies = Linkage(read_lists(session, tables)).without_copies()
     assert tuples(copies.members, "id", "keep_id") == [(1, 1), (2, 1)]
+
+
+def test_unmatched_records_take_candidates_and_matches_from_one_scoring(spark, firms):
+    unmatched = all_reports()["unmatched_records"](spark, firms)
+    assert "levenshtein" not in _plan(unmatched)
+    assert tuples(unmatched, "id", "reason") == [(2, "no_similar_name"), (8, "no_similar_name")]
