@@ -36,6 +36,7 @@ NAMES = [
     "one_to_one_matches",
     "unmatched_records",
     "match_precision_recall",
+    "name_pairs",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
