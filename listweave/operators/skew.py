@@ -46,7 +46,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         return f"int(least({needed}, {_BANDS_PER_TASK * tasks}))"
 
     sides = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false"))
-    grid = materialize_if_any(
+    # Asking for emptiness before storing would shuffle the keys of both sides a second time.
+    grid = materialize(
         sides.groupBy(*on)
         .agg(
             F.expr(f"{bands('_left')} AS _left_bands"),
@@ -55,7 +56,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         .where("greatest(_left_bands, _right_bands) > 1"),
         "frequent-keys",
     )
-    if grid is None:
+    if grid.isEmpty():
         return left.join(right, on)
 
     tile = [*on, "_left_band", "_right_band"]

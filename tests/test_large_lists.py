@@ -15,6 +15,7 @@ from listweave import limits
 from listweave.operators import bulk_edits
 from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import NameLinks
+from listweave.operators.skew import tiled_join
 from listweave.plans.names import queries as name_queries
 from listweave.reports import all_reports
 from listweave.schemas import MATCHED_TYPES
@@ -37,6 +38,7 @@ NAMES = [
     "unmatched_records",
     "match_precision_recall",
     "name_pairs",
+    "id_number_matches",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -172,3 +174,17 @@ def test_unmatched_records_take_candidates_and_matches_from_one_scoring(spark, f
     unmatched = all_reports()["unmatched_records"](spark, firms)
     assert "levenshtein" not in _plan(unmatched)
     assert tuples(unmatched, "id", "reason") == [(2, "no_similar_name"), (8, "no_similar_name")]
+
+
+def test_frequent_keys_are_counted_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    left, right = (spark.range(500).selectExpr("0L AS key", f"id AS {name}") for name in "ab")
+    pairs = tiled_join(left.mapInArrow(counted, left.schema), right, ["key"])
+    assert seen.value == 500
+    assert pairs.count() == 500 * 500
