@@ -281,7 +281,8 @@ class EditIndex:
         column: The text column. Null texts pair with nothing.
         max_edits: The largest distance that a lookup returns.
         block: Columns that must be equal in both rows of a pair.
-        stored: Whether to store the entries, which pays from the second lookup on.
+        stored: Whether to store the entries, which pays from the second lookup on. Those of a large
+            index need no sketches or detours, so they are made anew from ``texts`` instead.
     """
 
     def __init__(
@@ -301,7 +302,7 @@ class EditIndex:
             lambda: entries.max_bytes,
         )
         self.entries = self.keys.index_entries(texts, column) if self.keys.detours else entries
-        if stored:
+        if stored and not self._in_bulk:
             self.entries = Entries.from_table(materialize(self.entries.rows, "entries"), column)
         self._texts, self._is_plain = texts, self.entries is entries
 

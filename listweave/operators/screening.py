@@ -112,15 +112,16 @@ class Screen:
         return EditIndex(names, "listed_name", self._rules.max_name_edits, ["type"], stored)
 
     def _link(self, requests: DataFrame) -> tuple[NameLinks, DataFrame]:
-        """The links from requested to listed names, and the probes that have one."""
+        """The links from requested to listed names, and at least the probes that have one."""
         index, probes = in_parallel(
             requests.sparkSession,
             lambda: self._index or self._index_names(stored=False),
             lambda: materialize(_probes(requests), "screening-probes"),
         )
-        names = probes.groupBy("type", "asked_name").agg(F.expr("count(*) AS asked_bearers"))
+        bearers = count_bearers(probes.selectExpr("type", "asked_name AS name"), scope=["type"])
+        names = prefixed(bearers, "asked", "type")
         links = NameLinks.store(index.lookup(names, "asked_name"), sides=("asked", "listed"))
-        return links, _with_asked_range(links.linked(probes, "asked"))
+        return links, _with_asked_range(links.narrowed(probes, "asked"))
 
     def _test(self, links: NameLinks, asked: DataFrame, targets: DataFrame) -> DataFrame:
         """Apply the country or birth date test to the probes and targets with linked names.
@@ -134,7 +135,7 @@ class Screen:
         hit = ["profile", *self._keys, "name_distance"]
         hits = links.join_ordinary(asked, targets, ["year"]).where(passes).select(hit)
         if links.crowded_types:
-            common = links.where("is_crowded").linked(targets, "listed")
+            common = links.in_crowds(targets, "listed")
             common = common.withColumn("target", F.struct(*_TARGET))
 
             def tested() -> DataFrame:
@@ -151,7 +152,7 @@ class Screen:
     def _targets(self, links: NameLinks) -> DataFrame:
         if self._stored_targets is None:
             return self._unfold(links.linked(self._named(), "listed"))
-        return links.linked(self._stored_targets, "listed")
+        return links.narrowed(self._stored_targets, "listed")
 
     def _named(self) -> DataFrame:
         """Each name of a record, with its countries or birth dates as ``data``."""

@@ -165,6 +165,7 @@ class RespelledRetries(ScreeningJob):
         firsts = prefixed(requests.where("hits"), "first", *block, "version").withColumn(
             "slot", F.expr("explode(array(slot, slot + 1))")
         )
+        retries = materialize(retries.join(firsts.select(block), block, "semi"), "near-hits")
 
         def names_of(rows: DataFrame, column: str) -> DataFrame:
             return materialize(rows.select(*block, column).distinct(), "names")
@@ -176,8 +177,10 @@ class RespelledRetries(ScreeningJob):
         )
         respellings = index.lookup(first_names, "first_name", "edit_count").where("edit_count > 0")
         respelled = materialize(firsts.join(respellings, [*block, "first_name"]), "respelled")
+        retry_key = [*block, "retry_name"]
+        retried = materialize(retries.join(respelled, retry_key, "semi"), "retries")
         pause = micros_between("first_requested_at", "retry_requested_at")
-        pairs = join_new_rows(respelled, retries, [*block, "retry_name"], version)
+        pairs = join_new_rows(respelled, retried, retry_key, version)
         return pairs.where(pause.between(1, micros(self.retry_within)))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from listweave import limits
 from listweave.operators import bulk_edits
+from listweave.operators.edit_join import EditIndex
 from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import NameLinks
 from listweave.operators.skew import tiled_join
@@ -21,7 +22,8 @@ from listweave.reports import all_reports
 from listweave.schemas import MATCHED_TYPES
 from listweave.sources.tables import read_lists
 from listweave.sql_statements import has_statement
-from tests.builders import address, entity, session_with, tuples, write_tables
+from listweave.streaming import requests
+from tests.builders import address, entity, frame, session_with, tuples, write_tables
 from tests.compare import assert_as_stated
 
 NAMES = [
@@ -39,6 +41,7 @@ NAMES = [
     "match_precision_recall",
     "name_pairs",
     "id_number_matches",
+    "stream_respelled_retries",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -188,3 +191,30 @@ def test_frequent_keys_are_counted_in_one_pass(spark):
     pairs = tiled_join(left.mapInArrow(counted, left.schema), right, ["key"])
     assert seen.value == 500
     assert pairs.count() == 500 * 500
+
+
+def test_a_large_index_stores_no_second_copy_of_its_texts(spark):
+    session = session_with(spark, {limits.BULK_TEXTS: 0})
+    index = EditIndex(session.range(5).selectExpr("string(id) AS text"), "text", 0, stored=True)
+    assert not index.entries.rows.inputFiles()
+    assert tuples(index.lookup(session.sql("SELECT '3' AS probe"), "probe")) == [("3", "3", 0)]
+
+
+def _requests(spark, *asked: tuple[int, str]) -> DataFrame:
+    """Requests of a requester and a name, one second apart."""
+    rows = [(number, *request) for number, request in enumerate(asked)]
+    return frame(spark, rows, "request_id bigint, requester_id bigint, name string").selectExpr(
+        "*",
+        *(f"timestamp_seconds(request_id) AS {name}" for name in ("requested_at", "received_at")),
+        *(f"string(NULL) AS {name}" for name in ("type", "date_of_birth", "country")),
+    )
+
+
+def test_retries_are_sought_only_near_a_hit(spark, firms, tmp_path, monkeypatch):
+    job = requests.RespelledRetries(spark, str(tmp_path / "job"), read_lists(spark, firms))
+    indexed = _calls(monkeypatch, requests, "EditIndex")
+    joined = _calls(monkeypatch, requests, "join_new_rows")
+    job.process(_requests(spark, (1, "Brel Mining"), (1, "Brel Minin"), (2, "Nobody")), version=0)
+    assert tuples(job.result(), "first_request_id", "retry_request_id") == [(0, 1)]
+    assert [texts.count() for texts, *_ in indexed] == [2]
+    assert [retries.count() for _, retries, *_ in joined] == [1]
