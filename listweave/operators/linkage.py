@@ -60,6 +60,7 @@ class Linkage:
         self.types = tuple(types)
         self._links = links
         self._births = births
+        self._has_stored_pairs = False
 
     @cached_property
     def names(self) -> DataFrame:
@@ -104,6 +105,13 @@ class Linkage:
         self._in_parallel(*steps)
         return self
 
+    def store_pairs(self) -> Self:
+        """Pair the records now, which pays if several results with texts are taken from them."""
+        self.prepare()
+        self._in_parallel(*(self.matcher(name).store_pairs for name in self.types))
+        self._has_stored_pairs = True
+        return self
+
     def store_scores(self) -> Self:
         """Pair and score the records now, which pays if several results are taken from them."""
         self.prepare()
@@ -140,8 +148,12 @@ class Linkage:
     def individual_candidates(self) -> DataFrame:
         """The people with linked names, with birth places and nationalities but no birth test."""
         fields = PersonComparison.record_fields
-        people = name_rows(of_type(self.records, INDIVIDUAL), *PARTY_KEY, *fields)
-        pairs = with_each_origin(self.links.fan_out(people), *LIST_NAMES)
+        if self._has_stored_pairs and INDIVIDUAL in self.types:
+            named_alike = self.individuals.named_alike()
+        else:
+            people = name_rows(of_type(self.records, INDIVIDUAL), *PARTY_KEY, *fields)
+            named_alike = self.links.fan_out(people)
+        pairs = with_each_origin(named_alike, *LIST_NAMES)
         return pairs.select(both_sides("id", "name", *fields)).distinct()
 
     def with_rules(self, **changes: Any) -> "Linkage":

@@ -49,6 +49,10 @@ class Matcher:
         self._records = {side: as_side(named, side, "type") for side in LIST_NAMES}
         self._stored_scores: DataFrame | None = None
 
+    def store_pairs(self) -> None:
+        """Pair the records under ordinary links once, for all results that are asked for later."""
+        self._record_pairs = materialize(self._record_pairs, "record-pairs")
+
     def store_scores(self) -> None:
         """Pair and score the records under ordinary links once, for all results without texts."""
         kept = [*_IDS, *both_sides("has_alias_list"), *self.comparison.score_columns, "closeness"]
@@ -72,6 +76,13 @@ class Matcher:
             own = of_type(ofac_ids, self.comparison.record_type).selectExpr("id AS ofac_id")
             asking._stored_scores = self._stored_scores.join(own, "ofac_id", "semi")
 
+    def named_alike(self) -> DataFrame:
+        """The pairs of records under each link, before any other test; rows may repeat."""
+        if self.comparison.record_type not in self._links.crowded_types:
+            return self._record_pairs
+        crowded = self._links.join_crowded(self._records[UK], self._records[OFAC])
+        return _stacked(self._record_pairs, crowded)
+
     def candidates(self) -> DataFrame:
         """Every distinct pair of offers that passes."""
         return self._distinct(self._with_crowd(self._every_offer()))

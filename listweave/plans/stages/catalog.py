@@ -35,7 +35,7 @@ def _record_stages(lists: Mapping[str, DataFrame], linkage: Linkage) -> Stages:
 
 
 def _pair_stages(linkage: Linkage) -> Stages:
-    linkage.prepare()
+    linkage.store_pairs()
     return {
         "entity_scores": linkage.entities.scores(),
         "individual_candidates": linkage.individual_candidates(),

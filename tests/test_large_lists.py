@@ -18,6 +18,7 @@ from listweave.operators.linkage import Linkage
 from listweave.operators.name_links import NameLinks
 from listweave.operators.skew import tiled_join
 from listweave.plans.names import queries as name_queries
+from listweave.plans.stages import catalog
 from listweave.reports import all_reports
 from listweave.schemas import MATCHED_TYPES
 from listweave.sources.tables import read_lists
@@ -42,6 +43,7 @@ NAMES = [
     "name_pairs",
     "id_number_matches",
     "stream_respelled_retries",
+    "stage_table_catalog",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -218,3 +220,9 @@ def test_retries_are_sought_only_near_a_hit(spark, firms, tmp_path, monkeypatch)
     assert tuples(job.result(), "first_request_id", "retry_request_id") == [(0, 1)]
     assert [texts.count() for texts, *_ in indexed] == [2]
     assert [retries.count() for _, retries, *_ in joined] == [1]
+
+
+def test_all_stages_of_pairs_read_one_stored_pairing(spark, firms):
+    stages = catalog._pair_stages(Linkage(read_lists(spark, firms)))
+    assert not any(firms in path for rows in stages.values() for path in rows.inputFiles())
+    assert tuples(stages["entity_match_job"], "uk_id", "ofac_id") == [(1, 7)]
