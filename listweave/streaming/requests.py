@@ -54,17 +54,16 @@ class ScreeningAlerts(ScreeningJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         requests = with_profile(batch)
-        by_day = requests.groupBy(
+        hits = materialize(self.screen.hits(requests), "hits")
+        # Most requests hit nothing, so they are dropped before anything is summed up.
+        hitting = materialize(requests.drop("received_at").join(hits, "profile", "semi"), "hitting")
+        by_day = hitting.groupBy(
             "profile", "requester_id", utc_date("requested_at").alias("alert_day")
         ).agg(
             F.expr("count(*) AS request_count"),
             F.expr("min(struct(requested_at, request_id)) AS first"),
         )
-        asked, hits = in_parallel(
-            self.spark,
-            lambda: materialize(by_day, "daily-requests"),
-            lambda: materialize(self.screen.hits(requests), "hits"),
-        )
+        asked = materialize(by_day, "daily-requests")
         accumulate(self.alerts, tiled_join(asked, hits, ["profile"]), version, self._combine)
 
     def result(self) -> DataFrame:

@@ -44,6 +44,7 @@ NAMES = [
     "id_number_matches",
     "stream_respelled_retries",
     "stage_table_catalog",
+    "stream_screening_alerts",
 ]
 
 LARGE = {limits.BULK_TEXTS: 0, limits.MANY_LINKS: 0, limits.CROWDED_BEARERS: 4}
@@ -226,3 +227,11 @@ def test_all_stages_of_pairs_read_one_stored_pairing(spark, firms):
     stages = catalog._pair_stages(Linkage(read_lists(spark, firms)))
     assert not any(firms in path for rows in stages.values() for path in rows.inputFiles())
     assert tuples(stages["entity_match_job"], "uk_id", "ofac_id") == [(1, 7)]
+
+
+def test_requests_without_a_hit_are_not_summed_up_for_alerts(spark, firms, tmp_path, monkeypatch):
+    job = requests.ScreeningAlerts(spark, str(tmp_path / "job"), read_lists(spark, firms))
+    joined = _calls(monkeypatch, requests, "tiled_join")
+    job.process(_requests(spark, *[(1, "Zhavik Timber")] * 2, (2, "Nobody")), version=0)
+    assert tuples(job.result(), "requester_id", "id", "request_count") == [(1, 8, 2)]
+    assert [asked.count() for asked, *_ in joined] == [1]
