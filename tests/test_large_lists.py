@@ -6,6 +6,7 @@ All names and places are made up for these tests.
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
@@ -141,10 +142,15 @@ def test_strict_matches_come_from_the_same_pairing_and_go_by_record(spark, tmp_p
     assert len(pairings) == len(MATCHED_TYPES)
 
 
-def test_next_best_candidates_need_no_further_pairing(spark, awkward_tables, monkeypatch):
+def test_next_best_candidates_need_no_further_pairing(spark, tmp_path, monkeypatch):
+    office, when = address("Orvania"), datetime(2024, 1, 1, tzinfo=UTC)
+    review = {"review_id": 1, "uk_id": "1", "ofac_id": 7, "reviewed_at": when, "confirmed": False}
+    uk = [entity("1", "Brel Mining", office), entity("2", "Brell Mining", office)]
+    ofac = [entity(7, "Brel Mining", office)]
+    tables = write_tables(tmp_path, uk_list=uk, ofac_list=ofac, match_reviews=[review])
     pairings = _calls(monkeypatch, NameLinks, "join_ordinary")
-    crosswalk = all_reports()["apply_review_verdicts"](spark, awkward_tables)
-    assert not crosswalk.where("basis IN ('fallback', 'withdrawn')").isEmpty()
+    crosswalk = all_reports()["apply_review_verdicts"](spark, tables)
+    assert tuples(crosswalk) == [("Entity", 7, 2, 1, "fallback")]
     assert len(pairings) == len(MATCHED_TYPES)
 
 
