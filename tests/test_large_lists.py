@@ -223,7 +223,7 @@ def test_retries_are_sought_only_near_a_hit(spark, firms, tmp_path, monkeypatch)
     job = requests.RespelledRetries(spark, str(tmp_path / "job"), read_lists(spark, firms))
     indexed = _calls(monkeypatch, requests, "EditIndex")
     joined = _calls(monkeypatch, requests, "join_new_rows")
-    job.process(_requests(spark, (1, "Brel Mining"), (1, "Brel Minin"), (2, "Nobody")), version=0)
+    job.process(_requests(spark, (1, "Brel Mini"), (1, "Brel Min"), (2, "Nobody")), version=0)
     assert tuples(job.result(), "first_request_id", "retry_request_id") == [(0, 1)]
     assert [texts.count() for texts, *_ in indexed] == [2]
     assert [retries.count() for _, retries, *_ in joined] == [1]
