@@ -36,6 +36,9 @@ BULK_BYTES = Limit("spark.listweave.bulkBytes", 8 * 1024 * 1024)
 MANY_LINKS = Limit("spark.listweave.manyLinks", 75_000)
 """The most name links whose rows may be broadcast; the rows of more links are shuffled."""
 
+FEW_OFFERS = Limit("spark.listweave.fewOffers", 32)
+"""The most pairs of offers of two records that are compared anew under each of their links."""
+
 CROWDED_BEARERS = Limit("spark.listweave.crowdedBearers", 100)
 """The most records with one name that are simply paired with those of a similar name."""
 

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listweave.functions.dates import ends_within, share_a_day, years_covered
+from listweave.limits import BUSY_FACTS
 from listweave.operators.frames import as_side
+from listweave.operators.ranking import top_per_key
 from listweave.operators.records import birth_ranges
 from listweave.operators.skew import SharedFacts
 from listweave.rules import BirthTest, CircaPadding
@@ -50,6 +52,17 @@ class Births:
         """One list's ranges, with the list's name before each column name."""
         return as_side(self.ranges, list_name)
 
+    def pooled(self) -> DataFrame:
+        """Store each ``list_name`` and ``id`` that has a range with the array of its ``births``.
+
+        The array is null for a busy id, whose ranges are too many to be repeated for each partner.
+        """
+        owner, bounds = ["list_name", "id"], ["min_dob", "max_dob"]
+        most = BUSY_FACTS.of(self.ranges)
+        enough = top_per_key(self.ranges.dropna(subset=bounds), owner, bounds, most + 1)
+        births = F.when(F.count("*") <= most, F.sort_array(F.collect_set(F.struct(*bounds))))
+        return materialize(enough.groupBy(owner).agg(births.alias("births")), "pooled-births")
+
     def agreeing(self, pairs: DataFrame, test: BirthTest, every: bool = False) -> DataFrame:
         """Extend rows with ``uk_id`` and ``ofac_id`` by two ranges that agree under ``test``.
 

@@ -7,6 +7,7 @@ candidate for another: the name and the country, or the name and the birth range
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,18 @@ from pyspark.sql import functions as F
 from listweave.functions.dates import years_covered
 from listweave.functions.text import clean, distance_or, piece_overlap, within_distance
 from listweave.operators.births import DOB_DISTANCE, Births, birth_test
-from listweave.operators.frames import both_sides
+from listweave.operators.frames import both_sides, of_list
 from listweave.operators.nearest import nearest_choices
 from listweave.operators.skew import tiled_join
 from listweave.rules import MatchRules
 from listweave.schemas import ADDRESS_PARTS, ENTITY, INDIVIDUAL, LIST_NAMES, OTHER_LIST
 
 
+def _entries(array: str) -> Column:
+    """How many rows ``explode_outer`` makes of an array."""
+    return F.greatest(F.array_size(array), F.lit(1)).cast("bigint")
+
+
 class Comparison(ABC):
     """The test and the scores for one record type."""
 
@@ -30,6 +36,8 @@ class Comparison(ABC):
     """The fields that a record's offers take from that record alone, besides its names."""
     source_fields: ClassVar[tuple[str, ...]]
     """The ``record_fields``, and those that are pooled over the records of an id."""
+    carried_fields: ClassVar[tuple[str, ...]]
+    """The ``record_fields``, and those that ``self_contained`` adds."""
     head_fields: ClassVar[tuple[str, ...]]
     detail_fields: ClassVar[tuple[str, ...]]
     text_columns: ClassVar[list[str]]
@@ -54,6 +62,22 @@ class Comparison(ABC):
     def passing_offers(self, record_pairs: DataFrame, every: bool) -> DataFrame:
         """Turn pairs of such rows into pairs of offers that pass: all, or at least the best."""
 
+    def self_contained(self, records: DataFrame, side: str) -> DataFrame:
+        """Those records of one list that make an offer, with their ``carried_fields``."""
+        return of_list(records, side)
+
+    @abstractmethod
+    def offer_count(self, side: str) -> Column:
+        """At most how many offers the ``carried_fields`` of one side make under one name."""
+
+    def carried_offers(self, record_pairs: DataFrame) -> DataFrame:
+        """The passing offers of pairs with ``carried_fields``, found without a shuffle."""
+        return self.passing_offers(record_pairs, every=False)
+
+    def lacks_fields(self) -> Column | None:
+        """Whether a pair has a record with too much to carry; None if there is no such record."""
+        return None
+
     @abstractmethod
     def without_details(self, records: DataFrame, side: str) -> DataFrame:
         """Make null whatever in one list's ``record_fields`` only orders candidates."""
@@ -92,7 +116,7 @@ class EntityComparison(Comparison):
     """Organisations: similar names in similar countries, ranked by how close the addresses are."""
 
     record_type = ENTITY
-    record_fields = source_fields = ("addresses",)
+    record_fields = source_fields = carried_fields = ("addresses",)
     head_fields = ("name", "address_country")
     detail_fields = ("address_value", "address_postal_code")
     text_columns = both_sides(*head_fields, *detail_fields)
@@ -115,6 +139,9 @@ class EntityComparison(Comparison):
             record_pairs = self.offers(record_pairs, side)
         return record_pairs.where(self.head_test())
 
+    def offer_count(self, side: str) -> Column:
+        return _entries(f"{side}_addresses")
+
     def without_details(self, records: DataFrame, side: str) -> DataFrame:
         addresses = f"{side}_addresses"
         bare = "named_struct('country', c, 'postal_code', string(NULL), 'value', string(NULL))"
@@ -170,6 +197,7 @@ class PersonComparison(Comparison):
     record_type = INDIVIDUAL
     record_fields = ("place_of_birth", "nationality")
     source_fields = (*record_fields, "reported_dates_of_birth")
+    carried_fields = (*record_fields, "births")
     head_fields = ("name", "min_dob", "max_dob")
     detail_fields = ("dob", *record_fields)
     text_columns = both_sides("name", *detail_fields)
@@ -191,6 +219,29 @@ class PersonComparison(Comparison):
         agreeing = self._births.agreeing(record_pairs, self._rules.birth_test, every)
         return with_each_origin(agreeing, *LIST_NAMES)
 
+    @cached_property
+    def _pooled_births(self) -> DataFrame:
+        return self._births.pooled()
+
+    def self_contained(self, records: DataFrame, side: str) -> DataFrame:
+        births = of_list(self._pooled_births, side).drop("list_name")
+        # The planner would size these arrays by their compressed file, and broadcast them.
+        return of_list(records, side).join(births.hint("merge"), "id")
+
+    def offer_count(self, side: str) -> Column:
+        return _entries(f"{side}_births") * _entries(f"{side}_nationality")
+
+    def carried_offers(self, record_pairs: DataFrame) -> DataFrame:
+        for side in LIST_NAMES:
+            ranges = f"inline_outer({side}_births) AS ({side}_min_dob, {side}_max_dob)"
+            record_pairs = record_pairs.selectExpr(f"* EXCEPT ({side}_births)", ranges)
+        return with_each_origin(record_pairs.where(self.head_test()), *LIST_NAMES)
+
+    def lacks_fields(self) -> Column | None:
+        if self._pooled_births.where("births IS NULL").isEmpty():
+            return None
+        return F.isnull("uk_births") | F.isnull("ofac_births")
+
     def without_details(self, records: DataFrame, side: str) -> DataFrame:
         fields = (records.schema[f"{side}_{name}"] for name in self.record_fields)
         return records.withColumns({f.name: F.lit(None).cast(f.dataType) for f in fields})

@@ -4,6 +4,9 @@ Under an ordinary link, the records that bear its names are paired, and only the
 offers. Which names two records have in common has no bearing on their other scores. So where only
 the best candidate matters, each pair of records keeps its closest names and is scored once, rather
 than once for each pair of aliases. Crowded links are left to ``Crowd``.
+
+Namesakes multiply faster than the lists grow. So in large lists a record carries all that its test
+needs, and a pair is scored by the task that makes it, unless it has many offers.
 """
 
 from functools import cached_property
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listweave.execution import task_count
+from listweave.limits import FEW_OFFERS
 from listweave.operators.comparisons import Comparison
 from listweave.operators.copies import CopyGroups
 from listweave.operators.crowds import Crowd
@@ -30,6 +34,12 @@ def _stacked(ordinary: DataFrame, crowded: DataFrame) -> DataFrame:
     return ordinary.select(shared).union(crowded.select(shared))
 
 
+def _least_distance(record_pairs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Each pair of records once, without its names."""
+    records = record_pairs.groupBy(both_sides("id", *fields))
+    return records.agg(F.min("name_distance").alias("name_distance"))
+
+
 class Matcher:
     """Candidates and best matches among the records of one type.
 
@@ -43,20 +53,24 @@ class Matcher:
         self.comparison = comparison
         self._links = links.where(F.col("type") == comparison.record_type)
         own_type = of_type(records, comparison.record_type)
-        flagged = own_type.withColumn("has_alias_list", F.isnotnull("aliases"))
+        self._flagged = own_type.withColumn("has_alias_list", F.isnotnull("aliases"))
         self._fields = (*comparison.record_fields, "has_alias_list")
-        named = name_rows(flagged, *PARTY_KEY, *self._fields)
+        named = name_rows(self._flagged, *PARTY_KEY, *self._fields)
         self._records = {side: as_side(named, side, "type") for side in LIST_NAMES}
+        self._has_stored_pairs = False
         self._stored_scores: DataFrame | None = None
 
     def store_pairs(self) -> None:
         """Pair the records under ordinary links once, for all results that are asked for later."""
         self._record_pairs = materialize(self._record_pairs, "record-pairs")
+        self._has_stored_pairs = True
 
     def store_scores(self) -> None:
         """Pair and score the records under ordinary links once, for all results without texts."""
         kept = [*_IDS, *both_sides("has_alias_list"), *self.comparison.score_columns, "closeness"]
-        self._stored_scores = materialize(self._ordinary_scores().select(kept), "scores")
+        if self._stored_scores is None:
+            self._stored_scores = self.comparison.scored(self._ranked_offers("has_alias_list"))
+        self._stored_scores = materialize(self._stored_scores.select(kept), "scores")
 
     def share_scores(self, leads: "Matcher", copies: CopyGroups) -> None:
         """Pass any stored scores on to the matcher of the ids that lead the groups ``copies``."""
@@ -116,7 +130,7 @@ class Matcher:
 
     def scored_pairs(self) -> DataFrame:
         """Every pair of ids with a candidate, and the ``closeness`` of its best one."""
-        offers = self._with_crowd(self._nameless_offers(self._record_pairs))
+        offers = self._with_crowd(self._ranked_offers())
         pairs = self.comparison.scored(offers).groupBy(_IDS)
         return pairs.agg(F.min("closeness").alias("closeness"))
 
@@ -167,10 +181,31 @@ class Matcher:
 
     def _nameless_offers(self, record_pairs: DataFrame) -> DataFrame:
         """Like ``_closest_offers`` without the names, which then take part in no later shuffle."""
-        records = record_pairs.groupBy(both_sides("id", *self._fields))
-        closest = records.agg(F.min("name_distance").alias("name_distance"))
+        closest = _least_distance(record_pairs, self._fields)
         return self.comparison.passing_offers(closest, every=False)
 
+    def _ranked_offers(self, *flags: str) -> DataFrame:
+        """The ``_nameless_offers`` of all records, with their details and the given ``flags``."""
+        if self._has_stored_pairs or not self._links.are_many:
+            return self._nameless_offers(self._record_pairs)
+        comparison = self.comparison
+        # The parts below share the shuffles of the pairing only if each reads all of these fields.
+        fields = (*comparison.carried_fields, *flags)
+
+        def named(side: str) -> DataFrame:
+            records = comparison.self_contained(self._flagged, side)
+            return as_side(name_rows(records, *PARTY_KEY, *fields), side, "type")
+
+        pairs = self._paired(named(UK), named(OFAC)).drop(*both_sides("name"))
+        are_few = comparison.offer_count(UK) * comparison.offer_count(OFAC) <= FEW_OFFERS.of(pairs)
+        others = _least_distance(pairs.where(~are_few), fields)
+        offers = comparison.carried_offers(pairs.where(are_few).unionByName(others))
+        lacks_fields = comparison.lacks_fields()
+        if lacks_fields is None:
+            return offers
+        lacking = _least_distance(pairs.where(lacks_fields), fields)
+        return _stacked(offers, comparison.passing_offers(lacking, every=False))
+
     def _every_offer(self) -> DataFrame:
         """All passing offers under ordinary links."""
         pairs = self._record_pairs
@@ -189,7 +224,7 @@ class Matcher:
         if with_texts:
             return self.comparison.scored(self._closest_offers)
         if self._stored_scores is None:
-            return self.comparison.scored(self._nameless_offers(self._record_pairs))
+            return self.comparison.scored(self._ranked_offers())
         return self._stored_scores
 
     def _ordinary_passes(self) -> DataFrame:
