@@ -187,7 +187,7 @@ class Linkage:
         """
         if not self.prepare().links.crowded_types:
             return self, CopyGroups.none(self.records.sparkSession)
-        copies = grouping(self._crowded_records())
+        copies = grouping(self.crowded_records())
         leads = self.restricted_to(copies.leads_only(self.lists))
         for name in self.types:
             self.matcher(name).share_scores(leads.matcher(name), copies)
@@ -208,8 +208,10 @@ class Linkage:
             self.matcher(name).share_scores_of(asking, restricted.matcher(name))
         return restricted
 
-    def _crowded_records(self) -> DataFrame:
+    def crowded_records(self) -> DataFrame:
         """All records of the ids that bear a name with a crowded link."""
+        if not self.links.crowded_types:
+            return self.records.limit(0)
         names = both_ends(self.links.crowded, "name", "type")
         bearers = self.names.join(names, names.columns, "semi").select("list_name", "id")
         ids = materialize(bearers.distinct(), "crowded-ids")

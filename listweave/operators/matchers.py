@@ -9,6 +9,7 @@ Namesakes multiply faster than the lists grow. So in large lists a record carrie
 needs, and a pair is scored by the task that makes it, unless it has many offers.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -90,6 +91,12 @@ class Matcher:
             own = of_type(ofac_ids, self.comparison.record_type).selectExpr("id AS ofac_id")
             asking._stored_scores = self._stored_scores.join(own, "ofac_id", "semi")
 
+    def share_edition_scores(
+        self, edition: "Matcher", select: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Pass the stored scores on to the matcher of an edition, whose pairs ``select`` finds."""
+        edition._stored_scores = select(self._stored_scores)
+
     def named_alike(self) -> DataFrame:
         """The pairs of records under each link, before any other test; rows may repeat."""
         if self.comparison.record_type not in self._links.crowded_types:

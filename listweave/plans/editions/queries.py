@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from listweave.execution import in_parallel
 from listweave.operators.changes import (
     LISTING_KEY,
-    changed_lists,
     latest_per_listing,
     usable_changes,
     version_history,
 )
-from listweave.operators.frames import as_side, union_all
+from listweave.operators.editions import edition_matches
+from listweave.operators.frames import as_side
 from listweave.operators.linkage import Linkage
 from listweave.operators.skew import join_summary
 from listweave.plans.editions.store import ListStore, MatchStore
-from listweave.schemas import LIST_NAMES, OFAC, PAIR_KEY, UK, UNMATCHED_FIELDS
+from listweave.schemas import LIST_NAMES, OFAC, PAIR_KEY, UK
 from listweave.sources.tables import read_changes, read_lists
 from listweave.workspace import materialize, scratch_path, write_table
 
@@ -67,16 +67,8 @@ def compare_matches(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def match_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which matches appear, vanish or move to another UK record when the changes are applied."""
-    lists = read_lists(spark, tables_dir)
-    changes = read_changes(spark, tables_dir)
-    changed = changed_lists(lists, changes).drop(*UNMATCHED_FIELDS)
-    either = union_all([lists, latest_per_listing(usable_changes(changes))])
-    # Most names are in both editions, so all that either can have are linked in one go.
-    links, records = in_parallel(
-        spark, lambda: Linkage(either).links, lambda: materialize(changed, "records")
-    )
-    editions = (Linkage(edition, links=links) for edition in (lists, records))
-    return compare_matches(*in_parallel(spark, *(linkage.matches for linkage in editions)))
+    lists, changes = read_lists(spark, tables_dir), read_changes(spark, tables_dir)
+    return compare_matches(*edition_matches(lists, changes))
 
 
 def one_sided_delistings(spark: SparkSession, tables_dir: str) -> DataFrame:
