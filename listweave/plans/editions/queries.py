@@ -84,8 +84,11 @@ def one_sided_delistings(spark: SparkSession, tables_dir: str) -> DataFrame:
     for side in LIST_NAMES:
         matches = matches.join(as_side(removals, side), f"{side}_id", "left")
     matches, party = materialize(matches, "matches"), ["type", "uk_id"]
-    parties = matches.groupBy(party).agg(F.expr("bool_or(ofac_change_id IS NULL) AS on_ofac"))
     one_sided = matches.where("isnull(uk_change_id) <> isnull(ofac_change_id)")
+    # Stored on their own they are known to be few, so the other parties need not be summed up.
+    one_sided = materialize(one_sided, "one-sided")
+    concerned = matches.join(one_sided, party, "semi")
+    parties = concerned.groupBy(party).agg(F.expr("bool_or(ofac_change_id IS NULL) AS on_ofac"))
     delisted = join_summary(one_sided, parties, party).where("on_ofac = isnotnull(uk_change_id)")
     return delisted.selectExpr(
         *PAIR_KEY,
