@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listweave.functions.text import parse_id
 from listweave.operators.copies import CopyGroups
-from listweave.operators.frames import as_side
+from listweave.operators.frames import as_side, both_ends
 from listweave.schemas import OFAC, PAIR_KEY, PARTY_KEY, UK
 from listweave.workspace import materialize
 
@@ -33,7 +33,9 @@ def typed_verdicts(reviews: DataFrame, records: DataFrame) -> DataFrame:
 
     Has the latest ``verdict``, and the time and id of that review as ``deciding_review``.
     """
-    parties = materialize(records.select(PARTY_KEY).distinct(), "parties")
+    ids = both_ends(reviews.withColumn("uk_id", parse_id("uk_id")), "id").distinct()
+    reviewed = records.select(PARTY_KEY).join(ids, ids.columns, "semi")
+    parties = materialize(reviewed.distinct(), "parties")
     return (
         _decided_pairs(reviews)
         .join(as_side(parties, UK, "type"), "uk_id")
