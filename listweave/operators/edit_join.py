@@ -68,7 +68,8 @@ class Entries:
     """One side of the join.
 
     Attributes:
-        rows: The texts, once for each of their keys, with the columns of ``ENTRY_DDL``.
+        rows: The texts, once for each of their keys, with the columns of ``ENTRY_DDL``. Probes
+            also have the number of the ``_segment`` that they ask for.
         column: The text column.
         sizes: Rows whose ``bytes`` add up to at least the size of ``rows``.
     """
@@ -120,7 +121,8 @@ class EditKeys:
 
     def index_entries(self, texts: DataFrame, column: str) -> Entries:
         """File texts so that probes can find them."""
-        return self._entries(texts, column, slack=0)
+        entries = self._entries(texts, column, slack=0)
+        return replace(entries, rows=entries.rows.drop("_segment"))
 
     def probe_entries(self, texts: DataFrame, column: str) -> Entries:
         """The keys under which each text's partners can be filed."""
@@ -180,7 +182,8 @@ class EditKeys:
             .selectExpr("*", f"inline(array({placements})) AS (_segment, _shift)")
             .where(f"{start} BETWEEN 0 AND _length - _width AND (_width > 0 OR _segment = 0)")
             .where(f"{surplus} BETWEEN -{far_edits} AND {far_edits} + {self.max_edits}")
-            .selectExpr(*texts.columns, f"xxhash64({', '.join(hashed)}) AS _key")
+            .selectExpr(*texts.columns, f"xxhash64({', '.join(hashed)}) AS _key", "_segment")
+            .withColumn("_segment", F.col("_segment").cast("tinyint"))
             .selectExpr("*", "_key AS _segment_key", "false AS _by_window")
             .selectExpr("*", "bigint(NULL) AS _also_under")
         )
@@ -221,7 +224,7 @@ def _meet(asked: Entries, indexed: Entries, index_first: bool) -> DataFrame:
     """Join by measured sizes: broadcast the smaller side if it fits, and otherwise shuffle."""
     probes = asked.rows.withColumnsRenamed({c: f"_probe{c}" for c in ("_sketch", "_also_under")})
     # The block is part of every key, and a single number is the fastest key to join on.
-    probes = probes.drop(*(name for name in indexed.rows.columns if name != "_key"))
+    probes = probes.drop("_segment", *(name for name in indexed.rows.columns if name != "_key"))
     room = BROADCAST_BYTES.of(probes)
     if indexed.max_bytes <= room and (index_first or indexed.max_bytes <= asked.max_bytes):
         return probes.join(F.broadcast(indexed.rows), "_key")
@@ -242,6 +245,17 @@ def _meet_in_bulk(asked: Entries, indexed: Entries, max_edits: int) -> DataFrame
     return bulk_candidates((probes, texts), columns, max_edits, total_bytes)
 
 
+def _meet_elsewhere(probe: str, text: str, max_edits: int) -> str:
+    """SQL for whether two texts, if close, also meet under a segment preferred to ``_segment``.
+
+    The first segment is preferred to all others, and the last to those in between. Neither of the
+    two ever moves, so close texts that agree in one always meet under it.
+    """
+    width = f"int(length({text}) / {max_edits + 1})"
+    first, last = (f"{end}({probe}, {width}) = {end}({text}, {width})" for end in ("left", "right"))
+    return f"_segment > 0 AND ({first} OR _segment < {max_edits} AND {last})"
+
+
 def close_pairs(
     asked: Entries,
     indexed: Entries,
@@ -259,7 +273,9 @@ def close_pairs(
     edits = f"levenshtein({asked.column}, {indexed.column}, {max_edits})"
     measured = f"explode(array_remove(array({edits}), -1)) AS {distance}"
     if in_bulk:
-        return _meet_in_bulk(asked, indexed, max_edits).selectExpr("*", measured).distinct()
+        is_repeat = _meet_elsewhere(asked.column, indexed.column, max_edits)
+        met = _meet_in_bulk(asked, indexed, max_edits).where(f"NOT ({is_repeat})")
+        return met.drop("_segment").selectExpr("*", measured).distinct()
     # Similar windows share many deletions, so their pairs are verified after repeats are dropped.
     return (
         _meet(asked, indexed, index_first)
