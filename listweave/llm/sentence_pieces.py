@@ -1,30 +1,23 @@
 """SentencePiece encoding by backtracking, and decoding.
 
-Merging a text gives the one sequence of pieces in which every two neighbours are *compatible*:
-merging their joined text gives just those two again. So the encoder never merges a whole text. It
-takes the longest piece at each position that is compatible with the one before, steps back where
-there is none, and marks such positions so as never to try them again. That takes linear time.
+Texts are cut into *words* wherever no piece can span the cut, as before a space. The distinct words
+of a batch are encoded once, by the search in ``piece_search``.
 
 Token ids are a binary column of little-endian unsigned 32-bit integers.
 """
 
-import math
 import re
 import struct
-from collections import defaultdict
-from itertools import pairwise
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listweave.llm.batches import map_texts, map_values
 from listweave.llm.frames import with_fields
 from listweave.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-
-_WORD_GAP = re.compile(" (?<=[^ ] )")
-_CACHE_ENTRIES, _LONGEST_CACHED_WORD = 1 << 19, 32
+from listweave.llm.piece_search import PieceSearch
 
 # While decoding, lone surrogates stand for control pieces and for bytes above 127.
 _CONTROL_MARK = "\ud800"
@@ -36,99 +29,53 @@ def _packed(index: int) -> bytes:
     return struct.pack("<I", index)
 
 
-class _WordIds(dict):
-    """The ids of any word. Recent short ones are kept, until there are too many."""
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each bound and the next, without copying them."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
-    def __init__(self, model: PieceModel) -> None:
-        normal = model.ids_of(NORMAL)
-        self._scores = {model.pieces[index]: model.scores[index] for index in normal}
-        self._ids = {model.pieces[index]: _packed(index) for index in normal}
-        self._byte_ids = {model.byte_of(index): _packed(index) for index in model.ids_of(BYTE)}
-        self._shorter = {piece: self._longest_prefix(piece) for piece in self._ids}
-        self._matcher = ahocorasick.Automaton()
-        for piece in self._ids:
-            self._matcher.add_word(piece, (len(piece) - 1, piece))
-        self._matcher.make_automaton()
-        self._compatible: dict[str, dict[str, bool]] = defaultdict(dict)
-        self._pairs_known = 0
-
-    def _longest_prefix(self, piece: str) -> str:
-        prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
-        return next((prefix for prefix in prefixes if prefix in self._ids), piece[0])
-
-    def _merges_back(self, left: str, right: str) -> bool:
-        """Whether merging both texts, best and then leftmost pair first, gives the two pieces."""
-        score, never = self._scores.get, -math.inf
-        symbols = list(left + right)
-        gains = [score(first + second, never) for first, second in pairwise(symbols)]
-        while gains and (best := max(gains)) > never:
-            at = gains.index(best)
-            symbols[at] += symbols.pop(at + 1)
-            del gains[at]
-            if at:
-                gains[at - 1] = score(symbols[at - 1] + symbols[at], never)
-            if at < len(gains):
-                gains[at] = score(symbols[at] + symbols[at + 1], never)
-        return symbols == ([left, right] if left else [right])
-
-    def _check_pair(self, left: str, right: str) -> bool:
-        self._pairs_known += 1
-        if self._pairs_known % _CACHE_ENTRIES == 0:
-            self._compatible.clear()
-        verdict = self._compatible[left][right] = self._merges_back(left, right)
-        return verdict
-
-    def _backtrack(self, word: str) -> list[str]:
-        """The pieces of a word. A character outside the vocabulary is a piece of its own."""
-        compatible, length, longest = self._compatible, len(word), list(word)
-        for end, (reach, piece) in self._matcher.iter(word):
-            longest[end - reach] = piece
-        failed = bytearray(length // 8 + 1)
-        chosen, at, last, piece = [], 0, "", longest[0]
-        while True:
-            end, fits = at + len(piece), compatible[last].get(piece)
-            if fits is None:
-                fits = self._check_pair(last, piece)
-            if fits and not failed[end >> 3] >> (end & 7) & 1:
-                chosen.append(piece)
-                if end == length:
-                    return chosen
-                at, last, piece = end, piece, longest[end]
-            elif len(piece) > 1:
-                piece = self._shorter[piece]
-            else:
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = chosen.pop()
-                at, last = at - len(piece), chosen[-1] if chosen else ""
-
-    def _as_bytes(self, character: str) -> bytes:
-        return b"".join(self._byte_ids[byte] for byte in character.encode())
-
-    def __missing__(self, word: str) -> bytes:
-        known = self._ids.get
-        ids = b"".join([known(p) or self._as_bytes(p) for p in self._backtrack(" " + word)])
-        if len(self) >= _CACHE_ENTRIES:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+
+def _joined(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and bounds of a newly made array: the reverse of ``_cut``."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
+
+
+def _gather(values: pa.Array, picks: np.ndarray, groups: np.ndarray) -> pa.Array:
+    """The picked values, joined between each bound in ``groups`` and the next."""
+    data, bounds = _joined(values.take(picks))
+    return _cut(data, bounds[groups])
 
 
 class PieceEncoder:
     """Encodes texts exactly as the SentencePiece library does without sampling."""
 
     def __init__(self, model: PieceModel, begin_and_end: bool = True) -> None:
-        self._word_ids = _WordIds(model).__getitem__
+        normal = model.ids_of(NORMAL)
+        self._search = PieceSearch({model.pieces[index]: model.scores[index] for index in normal})
+        known = {model.pieces[index].encode(): _packed(index) for index in normal}
+        byte_ids = {model.byte_of(index): _packed(index) for index in model.ids_of(BYTE)}
+        ids = [known.get(s) or b"".join(byte_ids[b] for b in s) for s in self._search.spellings]
+        self._symbol_ids = pa.array(ids, pa.large_binary())
         self._begin = _packed(model.begin_id) if begin_and_end else b""
         self._end = _packed(model.end_id) if begin_and_end else b""
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text. No piece spans words, so each word is encoded alone and cached."""
-        words = _WORD_GAP.split(text.replace(SPACE_MARK, " ")) if text else []
-        return b"".join([self._begin, *map(self._word_ids, words), self._end])
+        """The ids of a text. Many texts are encoded faster in one call of the encoder."""
+        return self([text])[0]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        return list(map(self.encode, texts))
+        spaced = [(text and " " + text.replace(SPACE_MARK, " ")).encode() for text in texts]
+        data, text_bounds = _joined(pa.array(spaced, pa.large_binary()))
+        is_bound = np.ones(len(data) + 1, bool)
+        is_bound[1:-1] = self._search.gaps(data)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        words = _cut(data, word_bounds).dictionary_encode()
+        word_ids = _gather(self._symbol_ids, *self._search.symbols_of(*_joined(words.dictionary)))
+        ids = _gather(word_ids, words.indices.to_numpy(), np.searchsorted(word_bounds, text_bounds))
+        return [self._begin + packed + self._end for packed in ids.to_pylist()]
 
 
 def _join_bytes(run: re.Match[str]) -> str:
@@ -165,7 +112,8 @@ def encode_pieces(
     documents: DataFrame, model: PieceModel, text: str = "text", begin_and_end: bool = True
 ) -> DataFrame:
     """Add ``ids``, the tokens of each text. A null or empty one has only the begin and end ids."""
-    ids = map_texts(lambda: PieceEncoder(model, begin_and_end), text, "binary")
+    encoder = PieceEncoder(model, begin_and_end)
+    ids = map_texts(lambda: encoder, text, "binary")
     return with_fields(documents, F.struct(ids.alias("ids")))
 
 

@@ -1,6 +1,11 @@
 """The backtracking encoder and the decoder against the SentencePiece library."""
 
+import cProfile
 import hashlib
+import pstats
+import random
+from itertools import pairwise, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -8,7 +13,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from listweave.llm.piece_model import read_piece_model
+from listweave.llm.piece_model import BYTE, NORMAL, PieceModel, read_piece_model
 from listweave.llm.queries import PIECE_MODEL_FILE, sentence_piece_round_trip
 from listweave.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from listweave.llm.tables import tokenizer_file
@@ -37,6 +42,48 @@ def test_every_piece_and_every_run_of_tied_merges_is_encoded_as_the_library_does
     assert list(map(ENCODER.encode, texts)) == list(map(_packed, LIBRARY.encode(texts)))
 
 
+def test_a_batch_of_new_words_takes_fewer_python_calls_than_it_has_words():
+    chance = random.Random(0)
+    words = ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(100_000)]
+    texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+    with cProfile.Profile() as profile:
+        found = ENCODER(texts)
+    assert found == list(map(_packed, LIBRARY.encode(texts)))
+    assert pstats.Stats(profile).total_calls < len(words)
+
+
+def test_texts_of_one_batch_are_encoded_as_the_library_encodes_each():
+    chance = random.Random(1)
+    runs = [sign * length + tail for sign in " -a=" for length in range(200) for tail in ("", "x")]
+    joined = ["".join(chance.choices(MODEL.pieces, k=3)) for _ in range(20_000)]
+    mixed = ["".join(chance.choices(" ▁aest-.\n\0éя日龘😀🧿", k=30)) for _ in range(2_000)]
+    texts = [*MODEL.pieces, *runs, *joined, *mixed, "ab" * 50_000, *ODD_TEXTS[1:], ""]
+    assert ENCODER(texts) == list(map(_packed, LIBRARY.encode(texts)))
+    assert ENCODER([]) == []
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_ties_and_pieces_that_no_merge_reaches_give_the_ids_of_plain_merging(seed):
+    chance = random.Random(seed)
+    spelled = ["".join(letters) for n in range(1, 5) for letters in product("abé", repeat=n)]
+    scores = {piece: chance.randrange(6) for piece in chance.sample(spelled, 70)}
+    pieces = (*(f"<0x{byte:02X}>" for byte in range(256)), *scores)
+    types = (BYTE,) * 256 + (NORMAL,) * len(scores)
+    model = PieceModel(pieces, (0,) * 256 + tuple(scores.values()), types, 0, 0, "")
+
+    def merged(text: str) -> bytes:
+        parts = list(" " + text)
+        while max(gains := [scores.get(a + b, -1) for a, b in pairwise(parts)]) >= 0:
+            at = gains.index(max(gains))
+            parts[at] += parts.pop(at + 1)
+        ids = ([pieces.index(part)] if part in scores else list(part.encode()) for part in parts)
+        return b"".join(map(_packed, ids))
+
+    encoder = PieceEncoder(model, begin_and_end=False)
+    texts = ["".join(chance.choices("abé", k=chance.randint(1, 30))) for _ in range(3_000)]
+    assert encoder(texts) == list(map(merged, texts))
+
+
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 2, 35, 28_705])))
 def test_any_ids_are_decoded_as_the_library_does(ids):
